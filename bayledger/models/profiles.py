@@ -37,19 +37,7 @@ def cluster_car_parks(parking: DataFrame, n_kinds: int = 4, n_starts: int = 4) -
 
     k-means can settle on a poor grouping, so the best of ``n_starts`` seeded starts is kept.
     """
-    points = materialise(profiles(parking), "profiles").withColumn(
-        "features", array_to_vector(F.col("profile"))
-    )
-    if points.isEmpty():
-        assigned = points.withColumn("cluster_id", F.lit(0))
-    else:
-        starts = [
-            KMeans(k=n_kinds, seed=seed, maxIter=100, tol=1e-3, predictionCol="cluster_id")
-            for seed in range(n_starts)
-        ]
-        models = run_together(parking.sparkSession, *[partial(s.fit, points) for s in starts])
-        assigned = min(models, key=lambda model: model.summary.trainingCost).transform(points)
-
+    assigned = _with_cluster_id(materialise(profiles(parking), "profiles"), n_kinds, n_starts)
     values = [F.col("profile")[i] for i in range(len(PROFILE_HOURS))]
     means = assigned.groupBy("cluster_id").agg(F.array(*map(F.avg, values)).alias("mean"))
     squares = [(value - F.col("mean")[i]) ** 2 for i, value in enumerate(values)]
@@ -60,3 +48,20 @@ def cluster_car_parks(parking: DataFrame, n_kinds: int = 4, n_starts: int = 4) -
         "cluster_id",
         F.sqrt(sum(squares)).alias("distance"),
     )
+
+
+def _with_cluster_id(points: DataFrame, n_kinds: int, n_starts: int) -> DataFrame:
+    # Spark's k-means fails unless it finds n_kinds different starting points. So few profiles are
+    # each a kind of their own, and otherwise it gets a seeding step per kind.
+    few = sorted(row.profile for row in points.select("profile").distinct().take(n_kinds + 1))
+    if len(few) <= n_kinds:
+        kinds = F.lit(few).cast("array<array<double>>")
+        return points.withColumn(
+            "cluster_id", (F.array_position(kinds, F.col("profile")) - 1).cast("int")
+        )
+
+    points = points.withColumn("features", array_to_vector(F.col("profile")))
+    k_means = partial(KMeans, k=n_kinds, initSteps=n_kinds, maxIter=100, tol=1e-3)
+    starts = [k_means(seed=seed, predictionCol="cluster_id") for seed in range(n_starts)]
+    models = run_together(points.sparkSession, *[partial(start.fit, points) for start in starts])
+    return min(models, key=lambda model: model.summary.trainingCost).transform(points)

@@ -24,11 +24,16 @@ class Folder:
 
     def names(self, subfolder: str) -> list[str]:
         """What lies directly in ``subfolder``, sorted; nothing if it is absent."""
-        if not self._files.exists(self._child(subfolder)):
+        if not (self._files.isDirectory(self._root) and self._files.exists(self._child(subfolder))):
             return []
         entries = self._files.listStatus(self._child(subfolder))
         return sorted(entry.getPath().getName() for entry in entries)
 
+    def holds(self, pattern: str) -> bool:
+        """Whether this is a folder in which some name matches the glob ``pattern``."""
+        is_folder = self._files.isDirectory(self._root)
+        return is_folder and bool(self._files.globStatus(self._child(pattern)))
+
     def make_temporary(self, name: str) -> str:
         """Create a subfolder that did not exist, to be removed when the application ends."""
         if self._files.exists(self._child(name)):

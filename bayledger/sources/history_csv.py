@@ -64,7 +64,10 @@ def scan_centre_lines(
     fields = [field for field in HISTORIES[feed] if field.name != "centre_id"]
     header = ",".join(field.name for field in fields)
     text = spark.read.text(root, lineSep="\n", pathGlobFilter=f"{feed}.csv")
-    centre = F.col("centre_id") if "centre_id" in text.columns else F.lit(centre_id)
+    in_folder_names = "centre_id" in text.columns
+    if not in_folder_names and centre_id is None and text.inputFiles():
+        raise ValueError(f"no folder in {root} names a centre, so a centre id must be given")
+    centre = F.col("centre_id") if in_folder_names else F.lit(centre_id)
     lines = text.where(~F.col("value").isin("", "\r", header, f"{header}\r")).select(
         centre.cast("bigint").alias("centre_id"),
         F.lit(feed).alias("feed"),

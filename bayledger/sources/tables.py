@@ -3,11 +3,24 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from bayledger import schemas
+from bayledger.sources.folders import Folder
+from bayledger.sources.history_csv import read_history
+from bayledger.sources.versioned import VersionedTable
 
 
 def read_table(spark: SparkSession, name: str, path: str) -> DataFrame:
-    """Read the Parquet file or folder at ``path`` with the declared schema of table ``name``."""
-    return spark.read.schema(schemas.TABLES[name]).parquet(path)
+    """Read table ``name`` with its declared schema, in whichever form a job left it at ``path``.
+
+    That is plain Parquet, a versioned table or, for a history, a folder of appended CSV.
+    """
+    schema = schemas.TABLES[name]
+    versioned = VersionedTable(spark, path)
+    if versioned.exists:
+        return versioned.read().select(*schema.names)
+    feed = name.removesuffix("_history")
+    if feed in schemas.FEEDS and Folder(spark, path).holds("part-00000-*.csv"):
+        return read_history(spark, path, feed)
+    return spark.read.schema(schema).parquet(path)
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:

@@ -9,11 +9,13 @@ from bayledger.plans.catalogue import expand_sql
 from bayledger.schemas import TABLES
 
 
-def run_sql(data_dir: str, sql: str) -> pa.Table:
+def run_sql(data_dir: str, sql: str, **stand_ins: pa.Table) -> pa.Table:
     """Run SQL, which may use the shared subqueries, over the tables of a data folder."""
     with duckdb.connect() as connection:
-        for name in TABLES:
+        for name in TABLES.keys() - stand_ins.keys():
             connection.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
+        for name, rows in stand_ins.items():
+            connection.register(name, rows)
         return connection.sql(expand_sql(sql)).to_arrow_table()
 
 
