@@ -1,7 +1,9 @@
-"""Ways to have a costly expression evaluated once, however often its value is used."""
+"""Ways to pay for a costly expression once, however often it is used."""
 
 from collections.abc import Callable
+from functools import lru_cache
 
+from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,3 +20,12 @@ def with_column_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     would parse a response once per condition. Filters can't pass a generator's own output.
     """
     return rows.withColumn(name, F.explode(F.array(value)))
+
+
+@lru_cache(maxsize=16)
+def built_once(context: SparkContext, build: Callable[[Column], Column], column: str) -> Column:
+    """``build(col(column))``, remembered for the life of ``context``.
+
+    A decoder takes hundreds of calls into the JVM to put together, which a small batch would notice.
+    """
+    return build(F.col(column))

@@ -32,6 +32,26 @@ _TRAFFIC_MEMBERS = """struct<traffic: struct<days: array<struct<
     datestamp: variant,
     hours: array<struct<timestamp: variant, occupancy: variant, alertLevel: variant>>>>>>"""
 
+# Traffic bodies are most of the bytes, and nine in ten are laid out exactly like this. A body that
+# matches is certain to be accepted, so it is spared the check of every value. The pattern need not
+# match all good bodies: any other, even one with a leap day, simply takes the full check.
+_USUAL_DATE = (
+    r"[1-9]\d{3}-(?!02-29|02-30|(?:0[2469]|11)-31)(?:0[1-9]|1[0-2])-(?:0[1-9]|[12]\d|3[01])"
+)
+_USUAL_HOUR = (
+    r'\{"timestamp":"[\d-]{10}T\d\d[\d:.+Z-]*+",'
+    r'"occupancy":-?(?:0|[1-9]\d{0,9}+)(?:\.\d{1,30}+)?+(?:e-\d{1,3}+)?+,'
+    r'"alertLevel":"[A-Z]*+"\}'
+)
+_USUAL_DAY = rf'\{{"datestamp":"{_USUAL_DATE}","hours":\[{_USUAL_HOUR}(?:,{_USUAL_HOUR})*+\]\}}'
+_USUAL_TRAFFIC = rf'^\{{"traffic":\{{"days":\[{_USUAL_DAY}(?:,{_USUAL_DAY})*+\]\}}\}}\z'
+_USUAL_TRAFFIC_TYPE = """struct<traffic: struct<days: array<struct<
+    datestamp: date,
+    hours: array<struct<timestamp: string, occupancy: double, alertLevel: string>>>>>>"""
+_DAYS_TYPE = """array<struct<
+    datestamp: date,
+    hours: array<struct<hour_text: string, raw_occupancy: double, alert_level: string>>>>"""
+
 
 def decode_parking(body: Column) -> Column:
     """``reject_reason``, the two totals and ``entries`` (region_id, occupied, vacant)."""
@@ -71,7 +91,30 @@ def decode_traffic(body: Column) -> Column:
 
     An hour holds hour_text, raw_occupancy and alert_level as the feed sent them.
     """
+    days = F.from_json(body, _USUAL_TRAFFIC_TYPE)["traffic"]["days"].cast(_DAYS_TYPE)
+    usual = F.struct(F.lit(None).cast("string").alias("reject_reason"), days.alias("days"))
+    return F.when(body.rlike(_USUAL_TRAFFIC), usual).otherwise(_decode_any_traffic(body))
+
+
+def judge_traffic(body: Column) -> Column:
+    """:func:`decode_traffic` with only the ``reject_reason``, which seldom needs any parsing."""
+    checked = _decode_any_traffic(body)["reject_reason"]
+    reason = F.when(body.rlike(_USUAL_TRAFFIC), None).otherwise(checked)
+    return F.struct(reason.alias("reject_reason"))
+
+
+def hour_of_text(timestamp: Column) -> Column:
+    """The hour that a forecast's timestamp text names; null if it names none.
+
+    The hour is what follows the ``T`` within the first 13 characters, or 0 when there is no ``T``
+    at all. It is read as written: offsets are ignored and its range is not checked.
+    """
+    head = F.substring(timestamp, 1, 13)
+    after_t = F.substring_index(F.substring_index(head, "T", 2), "T", -1)
+    return F.when(head.contains("T"), after_t.try_cast("int")).when(~timestamp.contains("T"), 0)
+
 
+def _decode_any_traffic(body: Column) -> Column:
     def typed_hour(hour: Column) -> Column:
         values = F.struct(
             json.only_string(hour["timestamp"]).alias("hour_text"),
@@ -104,16 +147,6 @@ def decode_traffic(body: Column) -> Column:
     )
 
 
-def hour_of_text(timestamp: Column) -> Column:
-    """The hour that a forecast's timestamp text names; null if it names none.
-
-    The hour is what follows the ``T`` within the first 13 characters, or 0 when there is no ``T``
-    at all. It is read as written: offsets are ignored and its range is not checked.
-    """
-    after_t = F.split_part(F.substring(timestamp, 1, 13), F.lit("T"), F.lit(2))
-    return F.when(timestamp.contains("T"), after_t.try_cast("int")).when(timestamp.isNotNull(), 0)
-
-
 def _decode(
     body: Column,
     extract: Callable[[Column], Column],

@@ -31,8 +31,12 @@ class Upsert:
         if table.has(change):
             return
         if not table.exists:
-            table.replace(self.combine(rows), change)
+            table.replace(self._filed(rows), change)
             return
         with cached(self.combine(rows)) as news:
             dates = table.dates_of(news)
-            table.replace_dates(self.combine(table.read(dates).unionByName(news)), dates, change)
+            table.replace_dates(self._filed(table.read(dates).unionByName(news)), dates, change)
+
+    def _filed(self, rows: DataFrame) -> DataFrame:
+        """Rebalancing gathers a small date into one file and cuts a large one into many."""
+        return self.combine(rows).hint("rebalance", self.split_by)

@@ -1,22 +1,18 @@
-"""The demand behind the counts: its level by day, its daily pattern, lasting shifts, and the part
-that full car parks turn away.
+"""The demand behind the counts: its level by date and its pattern through the day.
 
-Everything is fitted to hourly means. A centre has at most 144 of those a day however often it is
-polled, so the two fits that are sequential by nature can take a centre or a car park at a time.
+Both fits are sequential by nature, so they run in NumPy on one centre or car park at a time. They
+see only hourly means, of which a centre has at most 144 a day however often it is polled.
 """
 
-import math
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bayledger.functions import clock
-from bayledger.functions.numbers import clamp
-from bayledger.operators.forecasts import newest_forecasts
-from bayledger.operators.readings import FULL_FROM, PROFILE_HOURS, hourly
+from bayledger.operators.readings import hourly
 from bayledger.schemas import CAR_PARK
 
 
@@ -49,148 +45,6 @@ def smoothed_pattern(
     )
 
 
-def lasting_shifts(
-    parking: DataFrame,
-    min_change: float = 0.15,
-    min_agreement: float = 0.85,
-    horizon_weeks: int = 3,
-) -> DataFrame:
-    """The dates from which a car park's demand stayed higher or lower by ``min_change`` or more.
-
-    A date is judged by comparing the days from it on with the same weekdays before it, up to
-    ``horizon_weeks`` either way and at least a week's worth on each side. ``change`` is the median
-    of those comparisons and ``agreement`` the share that point the same way, so a sale or a closure
-    of a few days moves neither. Of neighbouring dates that qualify, the sharpest is reported.
-    """
-    horizon = 7 * horizon_weeks
-    day, earlier, step = F.col("day"), F.col("earlier"), F.col("step")
-    same_weekday = Window.partitionBy(*CAR_PARK, day % 7).orderBy("day")
-    earlier_days = F.collect_list(F.struct("day", "demand")).over(
-        same_weekday.rangeBetween(1 - 2 * horizon, -1)
-    )
-    dates_between = F.sequence(
-        F.greatest(earlier["day"], day - horizon) + 1, F.least(day, earlier["day"] + horizon)
-    )
-    comparisons = (
-        _daily_demand(parking)
-        .withColumn("earlier_days", earlier_days)
-        .withColumn("earlier", F.explode("earlier_days"))
-        .withColumn("shift_day", F.explode(dates_between))
-        .withColumn("step", F.log1p("demand") - F.log1p(earlier["demand"]))
-    )
-    rises, falls = (F.avg(moved.cast("double")) for moved in (step > 0, step < 0))
-    candidates = comparisons.groupBy(*CAR_PARK, "shift_day").agg(
-        F.median(step).alias("step"),
-        F.greatest(rises, falls).alias("agreement"),
-        F.abs(F.avg(clamp(step, -0.5, 0.5))).alias("sharpness"),
-        F.median(earlier["demand"]).alias("occupied_before"),
-        F.median("demand").alias("occupied_after"),
-        F.size(F.collect_set(earlier["day"])).alias("days_before"),
-        F.size(F.collect_set(day)).alias("days_after"),
-    )
-    nearby = Window.partitionBy(*CAR_PARK).orderBy("shift_day").rangeBetween(-horizon, horizon)
-    standing = F.struct("sharpness", "shift_day")
-    return (
-        candidates.where(
-            (F.abs(step) >= math.log1p(min_change))
-            & (F.col("agreement") >= min_agreement)
-            & (F.least("days_before", "days_after") >= 7)
-        )
-        .withColumn("is_sharpest", standing == F.max(standing).over(nearby))
-        .where("is_sharpest")
-        .select(
-            *CAR_PARK,
-            F.date_from_unix_date("shift_day").alias("shift_date"),
-            F.when(step > 0, "up").otherwise("down").alias("direction"),
-            F.expm1(step).alias("change"),
-            "agreement",
-            "occupied_before",
-            "occupied_after",
-            "days_before",
-            "days_after",
-        )
-    )
-
-
-def unmet_demand(parking: DataFrame, traffic: DataFrame, n_sweeps: int = 3) -> DataFrame:
-    """For each hour in which a car park was full, how many more cars would have been parked.
-
-    Counts show demand only while there is room. So demand is modelled as the centre's forecast
-    times a level for the car park's hour of day times an index for its date, fitted to the hours
-    with room and carried over to the full ones. The forecast, which is free to exceed capacity,
-    supplies the shape where an hour is always full.
-    """
-    forecast = newest_forecasts(traffic).select("centre_id", "hour_no", "occupancy")
-    same_hour = Window.partitionBy(*CAR_PARK, clock.hour_of_day("hour_no"))
-    same_date = Window.partitionBy(*CAR_PARK, clock.date_of_hour("hour_no"))
-    car_park = Window.partitionBy(*CAR_PARK)
-    had_room = F.col("max_fill") < FULL_FROM
-    occupied, demand = F.col("mean_occupied"), F.col("demand")
-
-    def correction(window) -> Column:
-        return F.try_divide(
-            F.sum(F.when(had_room, occupied)).over(window),
-            F.sum(F.when(had_room, demand)).over(window),
-        )
-
-    outlook = F.coalesce("occupancy", F.avg("occupancy").over(same_hour), F.lit(1.0))
-    hours = (
-        _sound_hours(hourly(parking).join(forecast, ["centre_id", "hour_no"], "left"))
-        .withColumn("demand", outlook + _ALWAYS_PARKED)
-        .withColumn("demand", demand * correction(car_park))
-    )
-    for window in [same_hour, same_date] * n_sweeps:
-        hours = hours.withColumn("demand", demand * F.coalesce(correction(window), F.lit(1.0)))
-    estimate = F.greatest(demand, occupied)
-    return hours.where(~had_room).select(
-        *CAR_PARK,
-        clock.hour_start("hour_no").alias("hour_start"),
-        F.col("mean_capacity").alias("capacity"),
-        occupied.alias("occupied"),
-        F.col("occupancy").alias("forecast_occupancy"),
-        estimate.alias("estimated_demand"),
-        (estimate - occupied).alias("unmet_cars"),
-    )
-
-
-_ALWAYS_PARKED = 0.5
-
-
-def _sound_hours(hours: DataFrame) -> DataFrame:
-    """Hours without signs of a faulty counter: a size far above the usual, or frozen counts."""
-    car_park = Window.partitionBy(*CAR_PARK)
-    timeline = car_park.orderBy("hour_no")
-    occupied = F.col("mean_occupied")
-    same = [F.lag(occupied, offset).over(timeline).eqNullSafe(occupied) for offset in (2, 1, -1, -2)]
-    frozen = (same[0] & same[1]) | (same[1] & same[2]) | (same[2] & same[3])
-    # Empty and full car parks really do stand still.
-    moving_expected = (F.col("mean_fill") >= 0.1) & (F.col("mean_fill") < FULL_FROM)
-    absurd = F.col("mean_capacity") > 2 * F.median("mean_capacity").over(car_park)
-    return hours.withColumn("faulty", absurd | (frozen & moving_expected)).where(~F.col("faulty"))
-
-
-def _daily_demand(parking: DataFrame) -> DataFrame:
-    """Mean occupied spaces over the opening hours of each ``day`` that has most of them.
-
-    Missing hours are made up for by the share of the day that they usually hold.
-    """
-    hour = clock.hour_of_day("hour_no")
-    opening = _sound_hours(hourly(parking)).where(hour.between(PROFILE_HOURS[0], PROFILE_HOURS[-1]))
-    usual = F.avg("mean_occupied")
-    weight = F.try_divide(
-        usual.over(Window.partitionBy(*CAR_PARK, hour)), usual.over(Window.partitionBy(*CAR_PARK))
-    )
-    return (
-        opening.withColumn("weight", weight)
-        .groupBy(*CAR_PARK, clock.period_no("hour_no", 24).cast("int").alias("day"))
-        .agg(
-            F.try_divide(F.sum("mean_occupied"), F.sum("weight")).alias("demand"),
-            F.count("*").alias("n_hours"),
-        )
-        .where((2 * F.col("n_hours") >= len(PROFILE_HOURS)) & F.col("demand").isNotNull())
-    )
-
-
 def _ratio(numerators: np.ndarray, denominators: np.ndarray) -> np.ndarray:
     zeros = np.zeros_like(numerators)
     return np.divide(numerators, denominators, out=zeros, where=denominators != 0)

@@ -11,8 +11,8 @@ from bayledger.operators.traffic import all_hours
 from bayledger.schemas import FEEDS, PUBLIC_LETTERS, RUN, UNKNOWN_LETTER
 
 
-def rejected_bodies(runs: DataFrame) -> DataFrame:
-    """One row per rejected response of decoded runs, with its text unchanged."""
+def verdicts(runs: DataFrame) -> DataFrame:
+    """Two rows per judged or decoded run: each feed's ``reject_reason`` and ``body``."""
     responses = [
         F.struct(
             F.lit(feed).alias("feed"),
@@ -21,8 +21,13 @@ def rejected_bodies(runs: DataFrame) -> DataFrame:
         )
         for feed in FEEDS
     ]
+    return runs.select(*RUN, "captured_at", F.inline(F.array(*responses)))
+
+
+def rejected_bodies(runs: DataFrame) -> DataFrame:
+    """One row per rejected response, with its text unchanged."""
     return (
-        runs.select(*RUN, F.inline(F.array(*responses)))
+        verdicts(runs)
         .where(F.col("reject_reason").isNotNull())
         .select("run_id", "feed", "centre_id", "reject_reason", "body")
     )
@@ -39,9 +44,7 @@ def feed_outcomes(runs: DataFrame) -> DataFrame:
         )
         for feed in FEEDS
     ]
-    return runs.select(*RUN, "captured_at", F.inline(F.array(*outcomes))).withColumn(
-        "status", _status()
-    )
+    return runs.select(*RUN, F.inline(F.array(*outcomes))).withColumn("status", _status())
 
 
 def tally_entries(runs: DataFrame, fallback_regions: DataFrame, *carried: str) -> DataFrame:
@@ -111,17 +114,14 @@ def run_log(runs: DataFrame, fallback_regions: DataFrame) -> DataFrame:
         F.when(accepted, letters_differ()).alias("mismatch"),
     )
 
-    occupancy_sum = F.aggregate(
-        "hours", F.lit(0.0), lambda total, hour: total + six_decimals(hour["raw_occupancy"])
-    )
-    traffic = runs.withColumn("hours", all_hours()).select(
-        *RUN,
-        F.lit("traffic").alias("feed"),
-        "retrieved_at",
-        "traffic.reject_reason",
-        _length(F.col("hours")).alias("n_rows"),
-        _length(F.filter("hours", lambda hour: hour["alert_level"] == "RED")).alias("n_flagged"),
-        F.when(F.array_size("hours") > 0, occupancy_sum).alias("value_sum"),
+    traffic = (
+        runs.withColumn("hour", F.explode_outer(all_hours()))
+        .groupBy(*RUN, F.lit("traffic").alias("feed"), "retrieved_at", "traffic.reject_reason")
+        .agg(
+            F.count("hour").alias("n_rows"),
+            F.count_if(F.col("hour.alert_level") == "RED").alias("n_flagged"),
+            F.sum(six_decimals(F.col("hour.raw_occupancy"))).alias("value_sum"),
+        )
     )
     return parking.unionByName(traffic, allowMissingColumns=True).withColumn("status", _status())
 

@@ -8,6 +8,7 @@ geometrically. No neighbourhood is ever gathered into a row.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from bayledger.operators.groups import with_group_aggregates
 from bayledger.workspace import materialise
 
 
@@ -41,11 +42,10 @@ def _is_settled(edges: DataFrame, scope: str) -> bool:
 
 def _large_star(edges: DataFrame, scope: str) -> DataFrame:
     """Hang each node's greater neighbours on the least node around it."""
-    neighbours = _both_ways(edges, scope)
-    least = neighbours.groupBy(scope, "node").agg(F.least(F.min("other"), "node").alias("root"))
+    least = F.least(F.min("other"), "node").alias("root")
     return (
-        neighbours.where(F.col("other") > F.col("node"))
-        .join(least, [scope, "node"])
+        with_group_aggregates(_both_ways(edges, scope), [scope, "node"], least)
+        .where(F.col("other") > F.col("node"))
         .select(scope, F.col("other").alias("node"), "root")
         .distinct()
     )
@@ -53,6 +53,10 @@ def _large_star(edges: DataFrame, scope: str) -> DataFrame:
 
 def _small_star(edges: DataFrame, scope: str) -> DataFrame:
     """Hang each node and its lesser neighbours on the least of them."""
-    least = edges.groupBy(scope, "node").agg(F.min("root").alias("least"))
-    others = edges.join(least, [scope, "node"]).where(F.col("root") != F.col("least"))
-    return least.union(others.select(scope, "root", "least")).toDF(scope, "node", "root").distinct()
+    root, least = F.col("root"), F.col("least")
+    moved = F.when(root == least, F.col("node")).otherwise(root)
+    return (
+        with_group_aggregates(edges, [scope, "node"], F.min(root).alias("least"))
+        .select(scope, moved.alias("node"), least.alias("root"))
+        .distinct()
+    )

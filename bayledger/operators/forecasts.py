@@ -33,33 +33,52 @@ def lead_days() -> Column:
     return F.datediff("datestamp", clock.date_of("retrieved_at"))
 
 
-def level() -> Column:
-    """The alert level if it is a documented one, else ``OTHER``."""
-    return F.when(F.col("alert_level").isin(*ALERT_LEVELS), F.col("alert_level")).otherwise("OTHER")
-
-
 def forecasts(traffic: DataFrame) -> DataFrame:
-    """One row per forecast hour and retrieval; retrievals that contradict themselves give none."""
-    claim = F.struct("occupancy", "alert_level")
+    """One row per forecast hour and retrieval; retrievals that contradict themselves give none.
+
+    Beside the verbatim ``alert_level`` there is ``level``: a documented level, or ``OTHER``. Spark
+    has to sort in order to aggregate text, so a query that can do with ``level`` runs about twice
+    as fast.
+    """
+    agree = (F.min("occupancy") == F.max("occupancy")) & (F.min("code") == F.max("code"))
     return (
         traffic.where(names_clock_hour() & (F.col("occupancy") >= 0))
+        .withColumn("code", _level_code())
         .groupBy("retrieved_at", *FORECAST_HOUR)
-        .agg(F.min(claim).alias("least"), F.max(claim).alias("greatest"))
-        .where(F.col("least") == F.col("greatest"))
-        .select(*FORECAST_HOUR, "retrieved_at", "least.*")
+        .agg(
+            agree.alias("agree"),
+            *[F.max(name).alias(name) for name in ("occupancy", "alert_level", "code")],
+        )
+        .where("agree")
+        .drop("agree")
+        .withColumn("level", _level_of(F.col("code")))
     )
 
 
 def newest_forecasts(traffic: DataFrame) -> DataFrame:
-    """The last forecast made for each hour."""
+    """The ``occupancy`` and ``level`` of the last forecast made for each hour."""
     return (
         forecasts(traffic)
         .groupBy(*FORECAST_HOUR)
-        .agg(F.max(F.struct("retrieved_at", "occupancy", "alert_level")).alias("newest"))
-        .select(*FORECAST_HOUR, target_hour_no().alias("hour_no"), "newest.*")
+        .agg(
+            F.max_by("occupancy", "retrieved_at").alias("occupancy"),
+            _level_of(F.max_by("code", "retrieved_at")).alias("level"),
+        )
+        .withColumn("hour_no", target_hour_no())
     )
 
 
 def day_ahead_forecasts(traffic: DataFrame) -> DataFrame:
     """The last forecast made for each hour before its date began."""
     return newest_forecasts(traffic.where(lead_days() > 0))
+
+
+def _level_code() -> Column:
+    """A number for each ``alert_level``: its place if it is documented, else its 64-bit hash."""
+    places = [F.when(F.col("alert_level") == name, i) for i, name in enumerate(ALERT_LEVELS)]
+    return F.coalesce(*places, F.xxhash64("alert_level"))
+
+
+def _level_of(code: Column) -> Column:
+    names = [F.when(code == i, name) for i, name in enumerate(ALERT_LEVELS)]
+    return F.coalesce(*names, F.lit("OTHER"))

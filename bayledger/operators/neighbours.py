@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from bayledger.operators.groups import with_group_aggregates
 from bayledger.workspace import materialise
 
 # The cuts are placed by a sample, as Spark's own range partitioning does. These bound the sample
@@ -83,9 +84,9 @@ def _without_spare_copies(points: DataFrame, k: int) -> DataFrame:
 
 def _blocks(points: DataFrame, name: str, cell_size: int) -> DataFrame:
     """Deal the points of each cell into arrays of at most about twice ``cell_size``."""
-    sizes = points.groupBy("cell").agg(F.ceil(F.count("*") / (2 * cell_size)).alias("n_blocks"))
+    n_blocks = F.ceil(F.count("*") / (2 * cell_size)).alias("n_blocks")
     return (
-        points.join(sizes, "cell")
+        with_group_aggregates(points, ["cell"], n_blocks)
         .groupBy("cell", F.pmod(F.xxhash64("id"), "n_blocks"))
         .agg(F.sort_array(F.collect_list(F.struct("id", "group", "vector"))).alias(name))
         .select("cell", name)

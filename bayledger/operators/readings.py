@@ -5,7 +5,7 @@ the second, so copies collapse before the shuffle and a much-polled centre sprea
 From there on the clock bounds every group: a car park has at most 86,400 readings a day.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bayledger.functions import clock
@@ -74,11 +74,28 @@ def hourly(parking: DataFrame) -> DataFrame:
             F.avg("occupied").alias("mean_occupied"),
             F.avg("capacity").alias("mean_capacity"),
             F.max_by("fill", "retrieved_at").alias("last_fill"),
-            F.max("retrieved_at").alias("last_at"),
         )
     )
 
 
+def without_faulty_hours(hours: DataFrame) -> DataFrame:
+    """The :func:`hourly` rows that show no sign of a broken counter.
+
+    The signs are over twice the car park's usual size, or one count for three hours on end in a
+    car park that is neither nearly empty nor completely full.
+    """
+    car_park = Window.partitionBy(*CAR_PARK)
+    occupied, mean_fill = F.col("mean_occupied"), F.col("mean_fill")
+    same = {
+        offset: F.lag(occupied, offset).over(car_park.orderBy("hour_no")).eqNullSafe(occupied)
+        for offset in (2, 1, -1, -2)
+    }
+    still = (same[2] & same[1]) | (same[1] & same[-1]) | (same[-1] & same[-2])
+    frozen = still & (mean_fill >= 0.1) & (mean_fill < 1)
+    absurd = F.col("mean_capacity") > 2 * F.median("mean_capacity").over(car_park)
+    return hours.withColumn("faulty", frozen | absurd).where(~F.col("faulty")).drop("faulty")
+
+
 def profiles(parking: DataFrame) -> DataFrame:
     """Each car park's ``profile``: its mean fill in every opening hour, if it has them all."""
     hour = F.hour("retrieved_at")

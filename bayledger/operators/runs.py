@@ -1,10 +1,12 @@
 """Columns added to a table of captures. Each run stays one row, and nothing is shuffled."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bayledger.functions import clock, pages, payloads
-from bayledger.functions.binding import with_column_once
+from bayledger.functions.binding import built_once, with_column_once
 from bayledger.functions.json_values import allow_repeated_keys
 
 
@@ -22,22 +24,19 @@ def stamp_start_date(runs: DataFrame) -> DataFrame:
 
 def parse_parking(captures: DataFrame) -> DataFrame:
     """Add ``parking``, the decoded or rejected parking response."""
-    allow_repeated_keys(captures.sparkSession)
-    return with_column_once(captures, "parking", payloads.decode_parking(F.col("parking_body")))
+    return _with_feed(captures, "parking", payloads.decode_parking)
 
 
 def parse_traffic(captures: DataFrame) -> DataFrame:
     """Add ``traffic``, the decoded or rejected traffic response."""
-    allow_repeated_keys(captures.sparkSession)
-    return with_column_once(captures, "traffic", payloads.decode_traffic(F.col("traffic_body")))
+    return _with_feed(captures, "traffic", payloads.decode_traffic)
 
 
 def parse_page(captures: DataFrame) -> DataFrame:
     """Add ``page_map`` from region id to letter, and ``used_fallback`` where there is none."""
-    page = F.col("page_html")
-    return captures.withColumns(
-        {"page_map": pages.page_map(page), "used_fallback": ~pages.lists_regions(page)}
-    )
+    page_map = built_once(captures.sparkSession.sparkContext, pages.page_map, "page_html")
+    used_fallback = ~pages.lists_regions(F.col("page_html"))
+    return captures.withColumns({"page_map": page_map, "used_fallback": used_fallback})
 
 
 def parking_runs(captures: DataFrame) -> DataFrame:
@@ -55,11 +54,17 @@ def decoded_runs(captures: DataFrame) -> DataFrame:
     return parse_traffic(parking_runs(captures))
 
 
+def judged_runs(captures: DataFrame) -> DataFrame:
+    """Like :func:`decoded_runs` but cheaper, as ``traffic`` holds only its ``reject_reason``."""
+    return _with_feed(parking_runs(captures), "traffic", payloads.judge_traffic)
+
+
 def capture_order() -> Column:
     """A run's place among its centre's runs; unique even when two share an instant."""
     return F.struct("captured_at", "run_id")
 
 
-def capture_minute(instant: str) -> Column:
-    """The bucket by which a centre's runs are split wherever their order matters."""
-    return clock.period_no(F.unix_seconds(instant), clock.MINUTE)
+def _with_feed(captures: DataFrame, feed: str, decode: Callable[[Column], Column]) -> DataFrame:
+    spark = captures.sparkSession
+    allow_repeated_keys(spark)
+    return with_column_once(captures, feed, built_once(spark.sparkContext, decode, f"{feed}_body"))

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bayledger.functions import clock
+from bayledger.workspace import materialise
 
 
 def with_previous(
@@ -80,10 +81,10 @@ def with_row_number(
 def stretches(
     rows: DataFrame,
     keys: Sequence[str],
-    bucket: Column,
     position: Column,
     state: Sequence[str],
     *,
+    bucket: Column | None = None,
     max_gap: int | None = None,
     sums: Sequence[str] = (),
     keep: Column | None = None,
@@ -94,24 +95,29 @@ def stretches(
     ``next`` in the series, ``n_rows`` and the totals of ``sums``. With ``max_gap``, numeric
     positions further apart than that also end a stretch. ``keep`` selects stretches by the result
     columns, as early as each is known to be complete. Positions must be unique within a series.
+
+    Pass a ``bucket`` if something bounds its size. Otherwise buckets of equal size are cut from the
+    data, at the price of another pass. The result names the ``bucket`` that each stretch starts in.
     """
     keep = F.lit(True) if keep is None else keep
 
-    def fuse(pieces: DataFrame, lane: str, may_continue: Column) -> DataFrame:
-        ordered = Window.partitionBy(*keys, lane).orderBy("first")
+    def fuse(pieces: DataFrame, lane: Column, may_continue: Column) -> DataFrame:
+        ordered = Window.partitionBy(*keys, "_lane").orderBy("first")
         continues = may_continue & (F.lag(F.struct(*state)).over(ordered) == F.struct(*state))
         if max_gap is not None:
             continues &= F.col("first") - F.lag("last").over(ordered) <= max_gap
         return (
-            pieces.withColumns(
+            pieces.withColumn("_lane", lane)
+            .withColumns(
                 {
                     "_starts": F.when(continues, 0).otherwise(1),
                     "next": F.coalesce("next", F.lead("first").over(ordered)),
                 }
             )
             .withColumn("_no", F.sum("_starts").over(ordered))
-            .groupBy(*keys, lane, "_no", *state)
+            .groupBy(*keys, "_lane", "_no", *state)
             .agg(
+                F.min("bucket").alias("bucket"),
                 F.min("first").alias("first"),
                 F.max("last").alias("last"),
                 F.max_by("next", "last").alias("next"),
@@ -119,23 +125,24 @@ def stretches(
             )
         )
 
-    singles = rows.select(
-        *keys,
-        *state,
-        *sums,
-        bucket.alias("_bucket"),
-        position.alias("first"),
-        position.alias("last"),
-        F.when(F.lit(False), position).alias("next"),
-        F.lit(1).alias("n_rows"),
-    )
+    narrow = [*keys, *state, *sums, position.alias("first")]
+    if bucket is None:
+        rows = _with_even_buckets(rows.select(narrow), *keys, "first")
+    else:
+        rows = rows.select(*narrow, bucket.alias("bucket"))
+    first = F.col("first")
+    singles = rows.withColumns({"last": first, "next": F.nullif(first, first), "n_rows": F.lit(1)})
+
     # Only a bucket's first and last piece can go on in another bucket. Those meet in one lane of
     # their series, while the finished pieces between them keep a lane per bucket.
     opens_bucket = F.col("_no") == 1
     at_edge = opens_bucket | F.col("next").isNull()
-    pieces = (
-        fuse(singles, "_bucket", F.lit(True))
-        .where(at_edge | keep)
-        .withColumn("_lane", F.when(~at_edge, F.col("_bucket")))
-    )
-    return fuse(pieces, "_lane", opens_bucket).where(keep).drop("_lane", "_no")
+    pieces = fuse(singles, F.col("bucket"), may_continue=F.lit(True)).where(at_edge | keep)
+    whole = fuse(pieces, F.when(~at_edge, F.col("bucket")), may_continue=opens_bucket)
+    return whole.where(keep).drop("_lane", "_no")
+
+
+def _with_even_buckets(rows: DataFrame, *order: str) -> DataFrame:
+    """Range partitioning reads its input twice, first for a sample, so that is written out."""
+    ranged = materialise(rows, "series").repartitionByRange(*order)
+    return ranged.withColumn("bucket", F.spark_partition_id())

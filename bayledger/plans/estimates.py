@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from bayledger.models import alerts, demand, fill, letters, profiles
+from bayledger.models import alerts, demand, fill, letters, profiles, shifts, unmet
 from bayledger.sources.tables import Tables
 
 
@@ -28,13 +28,13 @@ def seasonal_smoothing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def demand_shift_detection(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dates on which a car park's usual demand changed for good."""
-    return demand.lasting_shifts(Tables(spark, data_dir).parking_history)
+    return shifts.lasting_shifts(Tables(spark, data_dir).parking_history)
 
 
 def unmet_demand_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many more cars would have parked in the hours in which a car park was full."""
     tables = Tables(spark, data_dir)
-    return demand.unmet_demand(tables.parking_history, tables.traffic_history)
+    return unmet.unmet_demand(tables.parking_history, tables.traffic_history)
 
 
 def alert_threshold_fit(spark: SparkSession, data_dir: str) -> DataFrame:

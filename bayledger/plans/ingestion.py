@@ -85,7 +85,7 @@ def traffic_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def payload_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep every rejected response in a table, so that it can be inspected and replayed."""
-    rejected = audit.rejected_bodies(runs.decoded_runs(Tables(spark, data_dir).captures))
+    rejected = audit.rejected_bodies(runs.judged_runs(Tables(spark, data_dir).captures))
     return publish(rejected, scratch_dir(spark, "quarantine"))
 
 

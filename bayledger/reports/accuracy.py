@@ -12,7 +12,6 @@ from bayledger.operators.forecasts import (
     day_ahead_forecasts,
     forecasts,
     lead_days,
-    level,
     newest_forecasts,
     target_hour_no,
 )
@@ -104,7 +103,7 @@ def alert_outcomes(parking: DataFrame, traffic: DataFrame) -> DataFrame:
     return (
         day_ahead_forecasts(traffic)
         .join(outcomes, CENTRE_HOUR)
-        .groupBy("centre_id", level().alias("level"))
+        .groupBy("centre_id", "level")
         .agg(F.count("*").alias("n_hours"), F.count_if("was_full").alias("n_full"))
         .withColumn("full_rate", F.col("n_full") / F.col("n_hours"))
     )

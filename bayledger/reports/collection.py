@@ -21,7 +21,7 @@ FORECAST_DAYS = 7
 def daily_health(captures: DataFrame, fallback_regions: DataFrame) -> DataFrame:
     """Each centre's failed feeds and warnings per date."""
     parking_ok, traffic_ok = F.col("parking_ok"), F.col("traffic_ok")
-    judged = runs.decoded_runs(captures).withColumns(
+    judged = runs.judged_runs(captures).withColumns(
         {f"{feed}_ok": F.col(f"{feed}.reject_reason").isNull() for feed in FEEDS}
     )
     return (
@@ -43,17 +43,20 @@ def daily_health(captures: DataFrame, fallback_regions: DataFrame) -> DataFrame:
 
 def outages(captures: DataFrame, min_runs: int = 2) -> DataFrame:
     """The stretches in which a centre's feed failed run after run, and when it recovered."""
-    verdicts = audit.feed_outcomes(runs.decoded_runs(captures)).withColumn(
-        "n_fetch_failed", F.col("reject_reason").eqNullSafe(FETCH_FAILED).cast("int")
+    reason = F.col("reject_reason")
+    verdicts = audit.verdicts(runs.judged_runs(captures)).withColumns(
+        {
+            "failed": reason.isNotNull(),
+            "n_fetch_failed": reason.eqNullSafe(FETCH_FAILED).cast("int"),
+        }
     )
     return stretches(
         verdicts,
         keys=["centre_id", "feed"],
-        bucket=runs.capture_minute("captured_at"),
         position=runs.capture_order(),
-        state=["status"],
+        state=["failed"],
         sums=["n_fetch_failed"],
-        keep=(F.col("status") == "failed") & (F.col("n_rows") >= min_runs),
+        keep=F.col("failed") & (F.col("n_rows") >= min_runs),
     ).select(
         "feed",
         F.col("first.run_id").alias("first_run_id"),

@@ -9,7 +9,6 @@ from bayledger.operators.forecasts import (
     forecasts,
     is_red,
     lead_days,
-    level,
     newest_forecasts,
 )
 from bayledger.operators.histories import newest_retrieval
@@ -93,7 +92,7 @@ def red_windows(traffic: DataFrame) -> DataFrame:
     in_order = Window.partitionBy("centre_id").orderBy("hour_no")
     return (
         newest_forecasts(traffic)
-        .where(is_red())
+        .where(F.col("level") == "RED")
         .withColumn("window_no", F.col("hour_no") - F.row_number().over(in_order))
         .groupBy("centre_id", "window_no")
         .agg(
@@ -117,7 +116,7 @@ def quietest_visit_window(
         F.sum(F.rint(F.col("occupancy") * 1e6)).over(visit).alias("millionths"),
         F.col("hour").alias("start_hour"),
         F.avg("occupancy").over(visit).alias("mean_occupancy"),
-        F.min(level() == "GREEN").over(visit).alias("all_green"),
+        F.min(F.col("level") == "GREEN").over(visit).alias("all_green"),
     )
     return (
         newest_forecasts(traffic.where(F.col("hour").between(opens, closes - 1)))
@@ -165,8 +164,8 @@ def alert_transitions(traffic: DataFrame) -> DataFrame:
         forecasts(traffic)
         .select(
             lead_days().alias("lead_days"),
-            F.lag(level()).over(by_retrieval).alias("from_level"),
-            level().alias("to_level"),
+            F.lag("level").over(by_retrieval).alias("from_level"),
+            F.col("level").alias("to_level"),
             F.abs(F.col("occupancy") - F.lag("occupancy").over(by_retrieval)).alias("revision"),
         )
         .where(F.col("from_level").isNotNull())

@@ -5,11 +5,11 @@ from pyspark.sql import functions as F
 
 from bayledger.functions import clock
 from bayledger.functions.numbers import fill
-from bayledger.operators.forecasts import lead_days, level
+from bayledger.operators.forecasts import lead_days
 from bayledger.operators.histories import run_date
 from bayledger.operators.readings import readings
 from bayledger.operators.sequences import stretches
-from bayledger.schemas import CAR_PARK, HISTORIES, PRIVATE_LETTER, UNKNOWN_LETTER
+from bayledger.schemas import ALERT_LEVELS, CAR_PARK, HISTORIES, PRIVATE_LETTER, UNKNOWN_LETTER
 
 _COUNTS = ("occupied", "vacant", "total_occupied", "total_vacant")
 
@@ -28,7 +28,7 @@ def range_checks(parking: DataFrame, traffic: DataFrame) -> DataFrame:
         "outside_week": ~lead_days().between(0, 6),
         "bad_hour": ~F.col("hour").between(0, 23),
         "negative_occupancy": F.col("occupancy") < 0,
-        "bad_level": level() == "OTHER",
+        "bad_level": ~F.col("alert_level").isin(*ALERT_LEVELS).eqNullSafe(True),
     }
     return _count_failures(parking, "parking", parking_checks).unionByName(
         _count_failures(traffic, "traffic", traffic_checks)
@@ -72,14 +72,13 @@ def stuck_counters(
 
     Those below ``min_fill`` are left out, because a quiet night really is constant.
     """
-    second = clock.to_seconds("retrieved_at")
     is_long = F.col("last") - F.col("first") >= min_length_s
     return stretches(
         readings(parking),
         keys=CAR_PARK,
-        bucket=clock.date_of("retrieved_at"),
-        position=second,
+        position=clock.to_seconds("retrieved_at"),
         state=["occupied", "vacant"],
+        bucket=clock.date_of("retrieved_at"),
         max_gap=max_gap_s,
         keep=is_long & (fill("occupied", "vacant") >= min_fill),
     ).select(

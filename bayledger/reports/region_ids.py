@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from bayledger.functions import clock, pages
 from bayledger.operators import parking, regions, runs
 from bayledger.operators.components import component_roots
+from bayledger.operators.groups import with_group_aggregates
 from bayledger.operators.sequences import stretches, with_extremes, with_row_number
 from bayledger.schemas import PUBLIC_LETTERS, UNKNOWN_LETTER
 from bayledger.workspace import materialise
@@ -15,19 +16,9 @@ REGION = ["centre_id", "region_id"]
 
 def letter_periods(captures: DataFrame) -> DataFrame:
     """The numbered periods in which each region id kept one letter on the page."""
-    periods = stretches(
-        regions.page_letters(captures),
-        keys=REGION,
-        bucket=runs.capture_minute("captured_at"),
-        position=runs.capture_order(),
-        state=["car_park"],
-    )
+    periods = stretches(regions.page_letters(captures), REGION, runs.capture_order(), ["car_park"])
     return with_row_number(
-        materialise(periods, "periods"),
-        "period_no",
-        keys=REGION,
-        bucket=runs.capture_minute("first.captured_at"),
-        position="first",
+        materialise(periods, "periods"), "period_no", REGION, F.col("bucket"), position="first"
     ).select(
         *REGION,
         F.col("period_no").cast("int"),
@@ -119,24 +110,19 @@ def repair_unknown_ids(
 def lineages(captures: DataFrame) -> DataFrame:
     """Link the ids of one physical car park: those that ever shared a name, through any chain."""
     label = pages.label_of(F.col("region_name")).alias("label")
-    names = materialise(regions.extract_regions(captures).select(*REGION, label).distinct(), "names")
+    matches = regions.extract_regions(captures)
+    names = materialise(matches.select(*REGION, label).distinct(), "names")
     # The ids of a name are tied to its least id only, which connects them without pairing them.
-    least_ids = names.groupBy("centre_id", "label").agg(F.min("region_id").alias("root"))
     links = (
-        names.join(least_ids, ["centre_id", "label"])
+        with_group_aggregates(names, ["centre_id", "label"], F.min("region_id").alias("root"))
         .where(F.col("region_id") != F.col("root"))
         .withColumnRenamed("region_id", "node")
     )
     roots = component_roots(links, scope="centre_id").withColumnRenamed("node", "region_id")
-    members = names.join(roots, REGION, "left").withColumn(
-        "lineage_id", F.coalesce("root", "region_id")
-    )
-    sizes = members.groupBy("centre_id", "lineage_id").agg(
-        F.count_distinct("region_id").alias("n_ids"), F.count_distinct("label").alias("n_labels")
-    )
-    return (
-        members.select(*REGION, "lineage_id")
-        .distinct()
-        .join(sizes, ["centre_id", "lineage_id"])
-        .select(*REGION, "lineage_id", "n_ids", "n_labels")
+    members = with_group_aggregates(
+        names.join(roots, REGION, "left").withColumn("lineage_id", F.coalesce("root", "region_id")),
+        ["centre_id", "lineage_id"],
+        F.count_distinct("region_id").alias("n_ids"),
+        F.count_distinct("label").alias("n_labels"),
     )
+    return members.select(*REGION, "lineage_id", "n_ids", "n_labels").distinct()

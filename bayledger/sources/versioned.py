@@ -110,12 +110,7 @@ class VersionedTable:
             return
         number = self._manifest["version"] + 1
         version = f"version={number}-{uuid.uuid4().hex[:12]}"
-        if self.split_by is None:
-            writer = rows.write
-        else:
-            # Rebalancing gathers small dates into few files and cuts large ones into many.
-            writer = rows.hint("rebalance", self.split_by).write.partitionBy(self.split_by)
-        writer.parquet(f"{self._folder.path}/{version}")
+        rows.write.parquet(f"{self._folder.path}/{version}", partitionBy=self.split_by)
 
         kept = [folder for folder in self._manifest["folders"] if not displaces(folder)]
         manifest = {

@@ -124,9 +124,8 @@ class LateRuns(LiveView):
             .groupBy("centre_id", "landed_at")
             .agg(F.max("captured_at").alias("newest"))
         )
-        frontiers = with_extremes(
-            instants, ["centre_id"], runs.capture_minute("landed_at"), "landed_at", "newest"
-        )
+        minute = clock.period_no(F.unix_seconds("landed_at"), clock.MINUTE)
+        frontiers = with_extremes(instants, ["centre_id"], minute, "landed_at", "newest")
         behind = F.unix_micros("before") - F.unix_micros("captured_at")
         return (
             runs.stamp_retrieved_at(landings)

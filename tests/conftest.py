@@ -39,3 +39,9 @@ def awkward_dir(tmp_path_factory) -> str:
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory) -> str:
     return write_empty_tables(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture(params=["data_dir", "awkward_dir"])
+def folder(request) -> str:
+    """The sample tables, then the awkward ones."""
+    return request.getfixturevalue(request.param)

@@ -10,11 +10,6 @@ from tests.builders import at, rows_of, table
 from tests.comparison import assert_same_rows, run_sql
 
 
-@pytest.fixture(params=["data_dir", "awkward_dir"])
-def folder(request) -> str:
-    return request.getfixturevalue(request.param)
-
-
 def accuracy_of(occupancy: np.ndarray, level: np.ndarray, yellow_from, red_from) -> float:
     predicted = np.select([occupancy >= red_from, occupancy >= yellow_from], ["RED", "YELLOW"], "GREEN")
     return (predicted == level).mean()

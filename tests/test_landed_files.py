@@ -6,7 +6,6 @@ from datetime import UTC, datetime
 
 import pyarrow as pa
 import pyarrow.parquet as pq
-import pytest
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from bayledger.plans import ingestion
@@ -19,11 +18,6 @@ from tests.comparison import assert_same_rows, run_sql
 COLUMNS = ["centre_id", "run_id", "captured_at", *RESPONSE_FILES]
 
 
-@pytest.fixture(params=["data_dir", "awkward_dir"])
-def folder(request) -> str:
-    return request.getfixturevalue(request.param)
-
-
 def assembled_by_hand(folder: str) -> pa.Table:
     column_of = {name: column for column, name in RESPONSE_FILES.items()}
     found = {}

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from bayledger.functions.json_shapes import json_shapes
 from bayledger.functions.numbers import six_decimals
+from bayledger.functions.payloads import decode_traffic, judge_traffic
 from bayledger.operators import parking, runs, traffic
 from tests.builders import at, capture, on, parking_body, rows_of, table, traffic_body
 
@@ -127,6 +128,31 @@ def test_each_body_gets_its_verdict(spark, feed, verdicts):
     assert dict(rows_of(decoded, f"{feed}_body", f"{feed}.reject_reason")) == expected
 
 
+def test_bodies_in_the_usual_layout_decode_like_any_other(spark):
+    rng = random.Random(8)
+    usual = hour_body(timestamp='"2024-01-02T09:00:00.000+11:00"', occupancy="10.5000015e-05")
+    bodies = [
+        usual.replace('"2024-01-02"', f'"{year}-{month:02}-{day:02}"')
+        for year in (2023, 2024)
+        for month in range(14)
+        for day in range(33)
+    ]
+    for _ in range(6000):
+        cut = rng.randrange(len(usual) + 1)
+        inserted = rng.choice(["", *'0123456789T-+.e:,"{}[]\\ '])
+        bodies.append(usual[:cut] + inserted + usual[cut + rng.randint(0, 1) :])
+
+    # A leading space changes nothing about JSON, but takes a body out of the usual layout.
+    decoded = spark.createDataFrame(bodies, "string").select(
+        "value",
+        decode_traffic(F.col("value")).alias("quick"),
+        judge_traffic(F.col("value"))["reject_reason"].alias("reason"),
+        decode_traffic(F.concat(F.lit(" "), "value")).alias("checked"),
+    )
+    for row in decoded.collect():
+        assert (row.quick, row.reason) == (row.checked, row.checked.reject_reason), row.value
+
+
 def test_ids_are_read_as_text_and_the_last_repeated_key_counts(spark):
     body = parking_body((7, 1, 1), (True, 1, 1), ("é ", 1, 1), ("null", 1, 1), (None, 1, 1))
     body = body.replace('"totalVacant": 700', '"totalVacant": 700, "totalVacant": 9')

@@ -31,7 +31,7 @@ def bucket(width: int):
     return F.floor(F.col("position") / width)
 
 
-@pytest.mark.parametrize("width", WIDTHS)
+@pytest.mark.parametrize("width", [*WIDTHS, None])
 @pytest.mark.parametrize("max_gap", [None, 2])
 def test_stretches(frame, series, width, max_gap):
     expected = []
@@ -50,9 +50,9 @@ def test_stretches(frame, series, width, max_gap):
     found = sequences.stretches(
         frame,
         ["key"],
-        bucket(width),
         F.col("position"),
         ["value"],
+        bucket=None if width is None else bucket(width),
         max_gap=max_gap,
         keep=F.col("n_rows") != 2,
     )
