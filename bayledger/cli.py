@@ -71,6 +71,7 @@ def ingest_new(spark: SparkSession, args: argparse.Namespace) -> None:
         args.checkpoint,
         args.continuous,
         args.max_bytes_per_batch,
+        args.quarantine,
     )
 
 
@@ -169,7 +170,9 @@ def build_parser() -> argparse.ArgumentParser:
 
     command(ingest_captures, "captures", "fallback_regions", "output")
     command(ingest_files, "landing", "fallback_regions", "output")
-    _add_stream_options(command(ingest_new, "captures", "fallback_regions", "output", "checkpoint"))
+    sub = command(ingest_new, "captures", "fallback_regions", "output", "checkpoint")
+    sub.add_argument("--quarantine", metavar="PATH", help="where to keep rejected responses")
+    _add_stream_options(sub)
     sub = command(import_csv, "files", "output")
     sub.add_argument("--centre-id", type=int, help="whose files they are, if no folder name says")
 

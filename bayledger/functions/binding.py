@@ -26,6 +26,6 @@ def with_column_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
 def built_once(context: SparkContext, build: Callable[[Column], Column], column: str) -> Column:
     """``build(col(column))``, remembered for the life of ``context``.
 
-    A decoder takes hundreds of calls into the JVM to put together, which a small batch would notice.
+    A decoder takes hundreds of calls into the JVM to build, which a small batch would notice.
     """
     return build(F.col(column))

@@ -153,7 +153,7 @@ def _decode(
     fits: Callable[[Column], Column],
     fields: Callable[[Column], dict[str, Column]],
 ) -> Column:
-    """Parse ``body``, ``extract`` its content, and give that content's ``fields`` if it ``fits``."""
+    """Parse ``body``, ``extract`` its content, and give its ``fields`` if it ``fits``."""
 
     def verdict(document: Column, content: Column) -> Column:
         return (

@@ -2,6 +2,7 @@
 
 from functools import partial
 
+import numpy as np
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
@@ -35,7 +36,8 @@ def similar_car_parks(parking: DataFrame, n_peers: int = 5, slack: float = 1.1)
 def cluster_car_parks(parking: DataFrame, n_kinds: int = 4, n_starts: int = 4) -> DataFrame:
     """Each car park's kind by k-means, and its distance from the mean profile of that kind.
 
-    k-means can settle on a poor grouping, so the best of ``n_starts`` seeded starts is kept.
+    k-means can settle on a poor grouping, so the best of ``n_starts`` seeded starts is kept. Kinds
+    are numbered from the emptiest to the fullest.
     """
     assigned = _with_cluster_id(materialise(profiles(parking), "profiles"), n_kinds, n_starts)
     values = [F.col("profile")[i] for i in range(len(PROFILE_HOURS))]
@@ -53,15 +55,17 @@ def cluster_car_parks(parking: DataFrame, n_kinds: int = 4, n_starts: int = 4) -
 def _with_cluster_id(points: DataFrame, n_kinds: int, n_starts: int) -> DataFrame:
     # Spark's k-means fails unless it finds n_kinds different starting points. So few profiles are
     # each a kind of their own, and otherwise it gets a seeding step per kind.
-    few = sorted(row.profile for row in points.select("profile").distinct().take(n_kinds + 1))
+    few = [row.profile for row in points.select("profile").distinct().take(n_kinds + 1)]
     if len(few) <= n_kinds:
-        kinds = F.lit(few).cast("array<array<double>>")
+        kinds = F.lit(sorted(few, key=sum)).cast("array<array<double>>")
         return points.withColumn(
             "cluster_id", (F.array_position(kinds, F.col("profile")) - 1).cast("int")
         )
 
     points = points.withColumn("features", array_to_vector(F.col("profile")))
     k_means = partial(KMeans, k=n_kinds, initSteps=n_kinds, maxIter=100, tol=1e-3)
-    starts = [k_means(seed=seed, predictionCol="cluster_id") for seed in range(n_starts)]
+    starts = [k_means(seed=seed) for seed in range(n_starts)]
     models = run_together(points.sparkSession, *[partial(start.fit, points) for start in starts])
-    return min(models, key=lambda model: model.summary.trainingCost).transform(points)
+    best = min(models, key=lambda model: model.summary.trainingCost)
+    numbers = np.sum(best.clusterCenters(), axis=1).argsort().argsort().tolist()
+    return best.transform(points).withColumn("cluster_id", F.lit(numbers)[F.col("prediction")])

@@ -1,15 +1,19 @@
-"""Aggregates of a group on each of its rows, where one group may hold much of the table."""
+"""Joining rows with a summary of their own group, where one group may hold much of the table."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 
 
-def with_group_aggregates(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
-    """What a window over ``keys`` would add, without sending a whole group to one task.
+def for_skewed_join(summaries: DataFrame) -> DataFrame:
+    """Prepare an aggregate for a join on its own grouping keys.
 
-    The aggregates are combined before their shuffle and then joined back. Spark splits a skewed
-    join only if both sides come straight from a shuffle, so the small side is dealt out afresh.
+    Spark splits a skewed join only if both sides come straight from a shuffle. An aggregate that is
+    already partitioned by the join keys would not, so it is dealt out afresh.
     """
-    summaries = rows.groupBy(*keys).agg(*aggregates).hint("rebalance")
-    return rows.join(summaries, list(keys))
+    return summaries.hint("rebalance")
+
+
+def with_group_aggregates(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
+    """What a window over ``keys`` would add, without sending a whole group to one task."""
+    return rows.join(for_skewed_join(rows.groupBy(*keys).agg(*aggregates)), list(keys))

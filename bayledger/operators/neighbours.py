@@ -13,7 +13,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -44,31 +44,34 @@ def nearest_neighbours(
     ``points`` has a unique ``id``, a numeric ``group`` and a ``vector``. No distance is more than
     ``slack`` times that of the true neighbour of its rank; more slack visits fewer cells.
     """
-    points = materialise(points, "points")
+    points = materialise(points.withColumn("to_beat", F.lit(math.inf)), "points")
     cells = _fit_cells(points, cell_size)
+    id_type = points.schema["id"].dataType
+    found_type = StructType().add("id", id_type).add("peer", id_type).add("distance", "double")
 
     @F.arrow_udf("array<int>")
     def reach(vectors: pa.Array, radii: pa.Array) -> pa.Array:
         return _cells_within(cells, vectors, radii)
 
-    def placed(rows: DataFrame, radius: Column) -> DataFrame:
-        return rows.withColumn("cell", F.explode(reach("vector", radius)))
+    at_home = materialise(points.withColumn("cell", reach("vector", F.lit(0.0))[0]), "placed")
+    candidates = materialise(
+        _blocks(_without_spare_copies(at_home, k), "candidates", cell_size), "candidates"
+    )
 
     def search(seekers: DataFrame) -> DataFrame:
         pairs = _blocks(seekers, "seekers", cell_size).join(candidates, "cell")
-        id_type = points.schema["id"].dataType
-        result = StructType().add("id", id_type).add("peer", id_type).add("distance", "double")
-        return pairs.mapInArrow(partial(_search_blocks, k), result)
-
-    needed = placed(_without_spare_copies(points, k), F.lit(0.0))
-    candidates = materialise(_blocks(needed, "candidates", cell_size), "candidates")
-    at_home = placed(points, F.lit(0.0))
-    near = materialise(search(at_home), "near")
-    radius = F.when(F.count("*") >= k, F.max("distance") / slack).alias("radius")
-    radii = _best(near, k).groupBy("id").agg(radius)
-    travellers = at_home.withColumnRenamed("cell", "home").join(radii, "id", "left")
-    away = placed(travellers, F.coalesce("radius", F.lit(math.inf)))
-    return _best(near.unionByName(search(away.where(F.col("cell") != F.col("home")))), k)
+        return pairs.mapInArrow(partial(_search_blocks, k), found_type)
+
+    near = materialise(_best(search(at_home), k), "near")
+    kth = near.where(F.col("rank") == k).select("id", "distance")
+    away = (
+        at_home.withColumnRenamed("cell", "home")
+        .join(kth, "id", "left")
+        .withColumn("to_beat", F.least("to_beat", "distance"))
+        .withColumn("cell", F.explode(reach("vector", F.col("to_beat") / slack)))
+        .where(F.col("cell") != F.col("home"))
+    )
+    return _best(near.drop("rank").unionByName(search(away)), k)
 
 
 def _best(found: DataFrame, k: int) -> DataFrame:
@@ -88,7 +91,7 @@ def _blocks(points: DataFrame, name: str, cell_size: int) -> DataFrame:
     return (
         with_group_aggregates(points, ["cell"], n_blocks)
         .groupBy("cell", F.pmod(F.xxhash64("id"), "n_blocks"))
-        .agg(F.sort_array(F.collect_list(F.struct("id", "group", "vector"))).alias(name))
+        .agg(F.sort_array(F.collect_list(F.struct("id", "group", "vector", "to_beat"))).alias(name))
         .select("cell", name)
     )
 
@@ -146,21 +149,30 @@ def _cells_within(cells: _Cells, vectors: pa.Array, radii: pa.Array) -> pa.Array
 
 
 def _search_blocks(k: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each pair of blocks, every seeker's ``k`` nearest candidates of other groups."""
     for batch in batches:
         for seekers, candidates in zip(batch["seekers"], batch["candidates"]):
-            ids, groups, vectors = seekers.values.flatten()
-            peers, peer_groups, peer_vectors = candidates.values.flatten()
-            squares = np.where(groups.to_numpy()[:, None] == peer_groups.to_numpy(), np.inf, 0.0)
-            for own, theirs in zip(_matrix(vectors).T, _matrix(peer_vectors).T):
-                squares += (own[:, None] - theirs) ** 2
-            nearest = squares.argsort(axis=1, kind="stable")[:, :k]
-            distances = np.sqrt(np.take_along_axis(squares, nearest, axis=1))
-            found = np.isfinite(distances)
-            yield pa.record_batch(
-                {
-                    "id": ids.take(found.nonzero()[0]),
-                    "peer": peers.take(nearest[found]),
-                    "distance": distances[found],
-                }
-            )
+            yield _search_block(k, seekers.values, candidates.values)
+
+
+def _search_block(k: int, seekers: pa.StructArray, candidates: pa.StructArray) -> pa.RecordBatch:
+    """Each seeker's ``k`` nearest candidates of other groups, where they beat what it has."""
+    ids, groups, vectors, to_beat = seekers.flatten()
+    peers, peer_groups, peer_vectors, _ = candidates.flatten()
+    # A seeker s ranks candidates c by |c|^2 - 2 s.c, which is most precise near the origin.
+    origin = _matrix(peer_vectors)[0]
+    own, theirs = _matrix(vectors) - origin, _matrix(peer_vectors) - origin
+    scores = own @ (-2 * theirs.T)
+    scores += (theirs**2).sum(axis=1)
+    scores[groups.to_numpy()[:, None] == peer_groups.to_numpy()] = np.inf
+
+    nearest = scores.argpartition(min(k, len(theirs)) - 1, axis=1)[:, :k]
+    distances = np.linalg.norm(own[:, None] - theirs[nearest], axis=2)
+    allowed = np.isfinite(np.take_along_axis(scores, nearest, axis=1))
+    found = allowed & (distances <= to_beat.to_numpy()[:, None])
+    return pa.record_batch(
+        {
+            "id": ids.take(found.nonzero()[0]),
+            "peer": peers.take(nearest[found]),
+            "distance": distances[found],
+        }
+    )

@@ -28,24 +28,27 @@ def snapshots_with_forecast(parking: DataFrame, traffic: DataFrame) -> DataFrame
     """Each parking snapshot with the forecast for its hour that was known at that moment.
 
     This is an as-of join by one window per centre and hour. Of the forecasts made before the hour
-    only the last can matter, so a window holds at most 3,600 rows from either side.
+    only the last of each level is kept, so a window holds about 3,600 rows of either side at most.
     """
-    forecast = F.struct(F.col("retrieved_at").alias("forecast_at"), "occupancy", "alert_level")
     known_from = F.greatest("retrieved_at", clock.hour_start(target_hour_no()))
+    last = F.struct(
+        F.max("retrieved_at").alias("forecast_at"),
+        F.max_by("occupancy", "retrieved_at").alias("occupancy"),
+        "alert_level",
+    )
     known = (
         forecasts(traffic.where(clock.hour_no("retrieved_at") <= target_hour_no()))
-        .groupBy("centre_id", known_from.alias("at"))
-        .agg(F.max(forecast).alias("forecast"))
+        .groupBy("centre_id", known_from.alias("at"), "alert_level")
+        .agg(last.alias("forecast"))
     )
     snapshots = parking.groupBy("centre_id", F.col("retrieved_at").alias("at")).agg(
         F.max("total_occupied").alias("total_occupied")
     )
-    is_snapshot = F.col("forecast").isNull()
-    so_far = Window.partitionBy("centre_id", clock.hour_no("at")).orderBy("at", is_snapshot)
+    so_far = Window.partitionBy("centre_id", clock.hour_no("at")).orderBy("at")
     return (
         snapshots.unionByName(known, allowMissingColumns=True)
-        .withColumn("current", F.last("forecast", ignorenulls=True).over(so_far))
-        .where(is_snapshot)
+        .withColumn("current", F.max("forecast").over(so_far))
+        .where(F.col("forecast").isNull())
         .select("centre_id", F.col("at").alias("retrieved_at"), "total_occupied", "current.*")
     )
 

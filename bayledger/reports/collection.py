@@ -10,7 +10,8 @@ from bayledger.operators import audit, runs
 from bayledger.operators.histories import newest_retrieval, run_date
 from bayledger.operators.sequences import stretches
 from bayledger.operators.traffic import all_hours
-from bayledger.schemas import FEEDS
+from bayledger.schemas import FEEDS, RUN
+from bayledger.workspace import materialise
 
 # The main timer and the backup schedule.
 TRIGGER_KINDS = ("dispatch", "schedule")
@@ -21,13 +22,14 @@ FORECAST_DAYS = 7
 def daily_health(captures: DataFrame, fallback_regions: DataFrame) -> DataFrame:
     """Each centre's failed feeds and warnings per date."""
     parking_ok, traffic_ok = F.col("parking_ok"), F.col("traffic_ok")
+    carried = ["retrieved_at", "parking_ok", "traffic_ok", "used_fallback"]
     judged = runs.judged_runs(captures).withColumns(
         {f"{feed}_ok": F.col(f"{feed}.reject_reason").isNull() for feed in FEEDS}
     )
+    # The letter lookup reads its input twice, so the large responses are left behind first.
+    slim = materialise(judged.select(*RUN, *carried, "parking", "page_map"), "judged")
     return (
-        audit.tally_entries(
-            judged, fallback_regions, "retrieved_at", "parking_ok", "traffic_ok", "used_fallback"
-        )
+        audit.tally_entries(slim, fallback_regions, *carried)
         .groupBy("centre_id", run_date())
         .agg(
             F.count("*").alias("n_runs"),

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from bayledger.functions import clock, pages
 from bayledger.operators import parking, regions, runs
 from bayledger.operators.components import component_roots
-from bayledger.operators.groups import with_group_aggregates
+from bayledger.operators.groups import for_skewed_join, with_group_aggregates
 from bayledger.operators.sequences import stretches, with_extremes, with_row_number
 from bayledger.schemas import PUBLIC_LETTERS, UNKNOWN_LETTER
 from bayledger.workspace import materialise
@@ -56,7 +56,7 @@ def fallback_changes(captures: DataFrame, fallback_regions: DataFrame) -> DataFr
     has_page = F.col("source_run_id").isNotNull()
     return (
         before.join(after, REGION, "full")
-        .join(newest.drop("entries"), "centre_id", "left")
+        .join(for_skewed_join(newest.drop("entries")), "centre_id", "left")
         .withColumn("new_car_park", F.when(has_page, F.col("page_car_park")).otherwise(old))
         .select(*REGION, old, new, action.alias("action"), "source_run_id")
     )

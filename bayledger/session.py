@@ -14,8 +14,17 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # These tables compress so well that a file's size says little about its rows' size in memory.
+    "spark.sql.autoBroadcastJoinThreshold": "1m",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "10m",
     # Medians and sketches here have small buffers, so far more than 128 groups fit in memory.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
+    # A capture is 16 KB and can be 400 KB, so the default batches of thousands of rows are huge.
+    "spark.sql.parquet.columnarReaderBatchSize": "256",
+    "spark.sql.inMemoryColumnarStorage.batchSize": "256",
+    # Generated code is reused between batches and streams, and plans are built without tracing.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
@@ -23,6 +32,12 @@ LOCAL_SETTINGS = {
     # Local files are cheap to open and list, and captures inflate a hundredfold when read.
     "spark.sql.files.openCostInBytes": "65536",
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "4096",
+    # All tasks share one heap, in which most objects die young and pauses don't matter.
+    "spark.driver.memory": "6g",
+    "spark.driver.extraJavaOptions": (
+        "-XX:+UseParallelGC -Xmn512m -XX:MetaspaceSize=256m -XX:+UseTransparentHugePages"
+    ),
+    "spark.buffer.pageSize": "2m",
     "spark.ui.showConsoleProgress": "false",
 }
 

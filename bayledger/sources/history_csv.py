@@ -22,6 +22,9 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
+# Quoted text may span lines, so one task reads a part file. This keeps it to about 100 MB.
+_ROWS_PER_FILE = 2_000_000
+
 # How a value of each type is spelled. Spark's own conversions accept more, such as "1,234".
 _DATE = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 _SPELLINGS = {
@@ -40,9 +43,8 @@ def append_history(rows: DataFrame, path: str, feed: str) -> None:
     Every append makes new part files with a header each; earlier files are not touched, and
     nothing is deduplicated.
     """
-    rows.select(*HISTORIES[feed].names).write.options(**_DIALECT).csv(
-        path, mode="append", lineSep="\r\n", emptyValue=""
-    )
+    writer = rows.select(*HISTORIES[feed].names).write.option("maxRecordsPerFile", _ROWS_PER_FILE)
+    writer.options(**_DIALECT).csv(path, mode="append", lineSep="\r\n", emptyValue="")
 
 
 def read_history(spark: SparkSession, path: str, feed: str) -> DataFrame:

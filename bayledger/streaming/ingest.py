@@ -1,8 +1,9 @@
 """The half-hourly job as a stream: each landed run reaches both histories exactly once."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamWriter
 
-from bayledger.operators import parking, traffic
+from bayledger.operators import audit, parking, runs, traffic
 from bayledger.operators.histories import month_start
 from bayledger.schemas import HISTORIES
 from bayledger.streaming.runner import read_stream, run_streams
@@ -15,26 +16,34 @@ def ingest_stream(
     checkpoint_dir: str,
     continuous: bool = False,
     max_bytes_per_batch: int | None = None,
+    quarantine_dir: str | None = None,
 ) -> None:
     """Append the runs of new capture files to ``<output_dir>/parking`` and ``/traffic``.
 
     A run is one row, so there is no state and no watermark, and a late run is simply appended.
     Each feed is its own query with its own checkpoint. The histories are Parquet, split by month.
+    With a ``quarantine_dir``, a third query keeps the rejected responses there.
     """
     spark = fallback_regions.sparkSession
     captures = read_stream(spark, "captures", captures_dir, max_bytes_per_batch)
-    histories = {
-        "parking": parking.snapshots(captures, fallback_regions),
-        "traffic": traffic.forecasts(captures),
-    }
+
+    def sink(name: str, rows: DataFrame, path: str) -> DataStreamWriter:
+        return rows.writeStream.format("parquet").options(
+            path=path, checkpointLocation=f"{checkpoint_dir}/{name}"
+        )
+
+    def history_sink(feed: str, rows: DataFrame) -> DataStreamWriter:
+        history = rows.select(*HISTORIES[feed].names, month_start())
+        return sink(feed, history, f"{output_dir}/{feed}").partitionBy("month_start")
+
     writers = [
-        rows.select(*HISTORIES[feed].names, month_start())
-        .writeStream.format("parquet")
-        .partitionBy("month_start")
-        .options(path=f"{output_dir}/{feed}", checkpointLocation=f"{checkpoint_dir}/{feed}")
-        for feed, rows in histories.items()
+        history_sink("traffic", traffic.forecasts(captures)),
+        history_sink("parking", parking.snapshots(captures, fallback_regions)),
     ]
-    run_streams(spark, writers, continuous)
+    if quarantine_dir is not None:
+        rejected = audit.rejected_bodies(runs.judged_runs(captures))
+        writers.append(sink("quarantine", rejected, quarantine_dir))
+    run_streams(writers, continuous)
 
 
 def read_ingested(spark: SparkSession, output_dir: str, feed: str) -> DataFrame:

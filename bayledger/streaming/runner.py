@@ -1,12 +1,13 @@
 """Starting streams from folders of Parquet files, and running them."""
 
 from collections.abc import Sequence
+from contextlib import ExitStack, suppress
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from bayledger import schemas
-from bayledger.workspace import run_together
 
 COLLECTION_INTERVAL = "30 minutes"
 
@@ -25,13 +26,20 @@ def read_stream(
     return reader.option("maxFileAge", "36500d").parquet(inbox_dir)
 
 
-def run_streams(
-    spark: SparkSession, writers: Sequence[DataStreamWriter], continuous: bool = False
-) -> None:
+def run_streams(writers: Sequence[DataStreamWriter], continuous: bool = False) -> None:
     """Run until caught up or, if ``continuous``, every half hour until stopped.
 
     The streams are independent: when one fails the others go on, and its error is raised last.
     """
     trigger = {"processingTime": COLLECTION_INTERVAL} if continuous else {"availableNow": True}
-    queries = [writer.trigger(**trigger).start() for writer in writers]
-    run_together(spark, *[query.awaitTermination for query in queries])
+    with ExitStack() as cleanup:
+        queries = []
+        for writer in writers:
+            queries.append(writer.trigger(**trigger).start())
+            cleanup.callback(queries[-1].stop)
+        for query in queries:
+            with suppress(StreamingQueryException):
+                query.awaitTermination()
+    for query in queries:
+        if query.exception() is not None:
+            raise query.exception()

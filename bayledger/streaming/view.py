@@ -64,4 +64,4 @@ class LiveView(ABC):
             .option("checkpointLocation", f"{self.view_dir}/checkpoint")
             .foreachBatch(lambda batch, number: self.write_batch(batch, Change("stream", number)))
         )
-        run_streams(self.spark, [writer], continuous)
+        run_streams([writer], continuous)

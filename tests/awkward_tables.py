@@ -101,7 +101,8 @@ def _captures(rng: random.Random) -> list[tuple]:
         )
         landed_at = captured_at + timedelta(hours=rng.choice([0, 0, 0, 1, 2, 50]))
         ids = [f"r-{x}" for x in "ABCEF"] + rng.sample(["r-A", "r-D", "new", "R-A", None, 7], 2)
-        entries = [(i, *rng.choice(COUNTS + BAD_COUNTS)) for i in ids[: rng.choice([0, 4, 5, 5, 7])]]
+        listed = ids[: rng.choice([0, 4, 5, 5, 7])]
+        entries = [(region, *rng.choice(COUNTS + BAD_COUNTS)) for region in listed]
         regions = [(f"r-{x}", f"{x} - Deck {x}") for x in "ABCEF" if rng.random() < 0.9]
         regions += rng.choice([[]] * 5 + [[("new", "B - Deck A")], [("r-A", "D - Dach\nÖst")]])
         rng.shuffle(regions)

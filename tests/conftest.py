@@ -17,7 +17,6 @@ def spark(tmp_path_factory):
         local_cores=8,
         settings={
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
-            "spark.driver.memory": "4g",
             "spark.sql.session.timeZone": "Australia/Sydney",
         },
     )

@@ -28,7 +28,8 @@ def mean_error(rows, column: str) -> float:
 
 def test_next_hour_beats_repeating_the_previous_hour(spark, data_dir):
     result = estimates.next_hour_fill_model(spark, data_dir)
-    sql = "SELECT centre_id, car_park, hour_start, mean_fill AS actual_fill, previous_fill FROM steps"
+    sql = """SELECT centre_id, car_park, hour_start, mean_fill AS actual_fill, previous_fill
+             FROM steps"""
     assert_same_rows(result.drop("predicted_fill"), run_sql(data_dir, TEST_HOURS + sql))
     rows = result.toPandas()
     assert rows.predicted_fill.between(0, 1).all()
@@ -37,7 +38,8 @@ def test_next_hour_beats_repeating_the_previous_hour(spark, data_dir):
 
 def test_week_ahead_keeps_up_with_the_weekly_mean(spark, data_dir):
     result = estimates.week_ahead_fill_forecast(spark, data_dir)
-    sql = """, past AS (SELECT * FROM {{readings}} WHERE retrieved_at < (SELECT day FROM first_test))
+    sql = """,
+    past AS (SELECT * FROM {{readings}} WHERE retrieved_at < (SELECT day FROM first_test))
     SELECT centre_id, car_park, hour_start, mean_fill AS actual_fill,
            coalesce(weekly.fill, daily.fill, overall.fill) AS baseline_fill
     FROM (SELECT *, hour(hour_start) AS h, isodow(hour_start) AS d FROM test)

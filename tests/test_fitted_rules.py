@@ -6,13 +6,14 @@ import pytest
 from bayledger.models.alerts import fit_thresholds
 from bayledger.models.letters import guess_letters
 from bayledger.plans import estimates
+from bayledger.schemas import ALERT_LEVELS
 from tests.builders import at, rows_of, table
 from tests.comparison import assert_same_rows, run_sql
 
 
 def accuracy_of(occupancy: np.ndarray, level: np.ndarray, yellow_from, red_from) -> float:
-    predicted = np.select([occupancy >= red_from, occupancy >= yellow_from], ["RED", "YELLOW"], "GREEN")
-    return (predicted == level).mean()
+    reached = [occupancy >= red_from, occupancy >= yellow_from]
+    return (np.select(reached, ["RED", "YELLOW"], "GREEN") == level).mean()
 
 
 def test_thresholds_report_their_true_accuracy_and_cannot_be_bettered(spark, folder):
@@ -28,7 +29,7 @@ def test_thresholds_report_their_true_accuracy_and_cannot_be_bettered(spark, fol
         fit = fits[centre]
         counts = rows.value_counts(["occupancy", "alert_level"]).unstack(fill_value=0).sort_index()
         as_green = as_yellow = as_red = 0
-        for green, yellow, red in counts.reindex(columns=["GREEN", "YELLOW", "RED"]).fillna(0).values:
+        for green, yellow, red in counts.reindex(columns=ALERT_LEVELS).fillna(0).values:
             as_red = max(as_green, as_yellow, as_red) + red
             as_yellow = max(as_green, as_yellow) + yellow
             as_green += green
@@ -42,7 +43,7 @@ def test_thresholds_report_their_true_accuracy_and_cannot_be_bettered(spark, fol
 
 def test_thresholds_match_trying_every_pair_on_noisy_levels(spark):
     rng = np.random.default_rng(2)
-    level_sets = [["GREEN"], ["RED"], ["YELLOW"], ["GREEN", "RED"]] + [["GREEN", "YELLOW", "RED"]] * 30
+    level_sets = [["GREEN"], ["RED"], ["YELLOW"], ["GREEN", "RED"]] + [ALERT_LEVELS] * 30
     centres = [(rng.integers(0, 30, 25) / 100, rng.choice(levels, 25)) for levels in level_sets]
     rows = [
         (centre, at("2024-01-01"), None, 0, float(occupancy), str(level))

@@ -1,10 +1,12 @@
 """Batch and streaming ingestion, down to the rows on disk. All responses are made up."""
 
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from bayledger.jobs.ingest import ingest_captures
 from bayledger.operators import parking, traffic
+from bayledger.plans.ingestion import payload_quarantine
 from bayledger.schemas import FEEDS, HISTORIES
 from bayledger.sources.history_csv import read_history
 from bayledger.sources.tables import Tables
@@ -64,8 +66,8 @@ def test_one_run_reaches_every_output(spark, tmp_path):
 
 
 def test_the_job_ends_normally_when_every_fetch_failed(spark, tmp_path):
-    captures, fallback = table(spark, "captures", [capture(1)]), table(spark, "fallback_regions", [])
-    ledger = ingest_captures(captures, fallback, str(tmp_path))
+    captures = table(spark, "captures", [capture(1)])
+    ledger = ingest_captures(captures, table(spark, "fallback_regions", []), str(tmp_path))
     assert rows_of(spark.read.parquet(ledger.run_log), "status", "n_rows") == [("failed", 0)] * 2
     assert all(read_history(spark, ledger.history(feed), feed).isEmpty() for feed in FEEDS)
 
@@ -95,3 +97,18 @@ def test_the_stream_writes_each_run_once_across_stops(spark, awkward_dir, tmp_pa
     for feed in FEEDS:
         expected = history_rows(tables.captures, tables.fallback_regions, feed)
         assert rows_of(read_ingested(spark, output, feed)) == expected
+
+
+def test_a_failing_history_stops_neither_the_other_nor_the_quarantine(spark, awkward_dir, tmp_path):
+    tables = Tables(spark, awkward_dir)
+    inbox, output, progress, rejected = (str(tmp_path / name) for name in "abcd")
+    tables.captures.write.parquet(inbox)
+    failing = F.raise_error("made up for the test").cast("string")
+    broken_maps = tables.fallback_regions.withColumn("car_park", failing)
+
+    with pytest.raises(StreamingQueryException, match="made up for the test"):
+        ingest_stream(inbox, broken_maps, output, progress, quarantine_dir=rejected)
+
+    expected = history_rows(tables.captures, tables.fallback_regions, "traffic")
+    assert rows_of(read_ingested(spark, output, "traffic")) == expected
+    assert rows_of(spark.read.parquet(rejected)) == rows_of(payload_quarantine(spark, awkward_dir))

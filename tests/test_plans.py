@@ -31,6 +31,7 @@ def as_if_large(spark):
     """Nothing is small enough to broadcast, and a few kilobytes make a partition skewed."""
     settings = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "4k",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k",
         "spark.sql.shuffle.partitions": "64",
@@ -77,7 +78,8 @@ def test_filters_and_column_choices_reach_the_scan(spark, data_dir):
 
 
 def test_newest_forecasts_need_no_sort(spark, data_dir):
-    assert "Sort" not in plan_of(forecasts.newest_forecasts(Tables(spark, data_dir).traffic_history))
+    newest = forecasts.newest_forecasts(Tables(spark, data_dir).traffic_history)
+    assert "Sort" not in plan_of(newest)
 
 
 @pytest.mark.parametrize(

@@ -46,7 +46,8 @@ def test_search_keeps_its_bound_when_a_third_of_the_points_are_copies(spark, sla
 
     assert not found.duplicated(["id", "peer"]).any()
     np.testing.assert_allclose(found.distance, truth[found.id, found.peer], atol=1e-12)
-    assert (found.distance.to_numpy().reshape(900, 5) <= slack * np.sort(truth)[:, :5] + 1e-12).all()
+    by_rank = found.distance.to_numpy().reshape(900, 5)
+    assert (by_rank <= slack * np.sort(truth)[:, :5] + 1e-12).all()
 
 
 def test_search_leaves_a_cell_that_holds_only_its_own_group(spark):
