@@ -139,6 +139,11 @@ def _summary(documented: object) -> str:
     return inspect.getdoc(documented).splitlines()[0].replace("``", "")
 
 
+def _setting(text: str) -> tuple[str, str]:
+    key, value = text.split("=", 1)
+    return key, value
+
+
 def _add_locations(parser: argparse.ArgumentParser, *locations: str) -> None:
     for location in locations:
         parser.add_argument(f"--{location.replace('_', '-')}", required=True, metavar="PATH")
@@ -154,6 +159,14 @@ def _add_stream_options(parser: argparse.ArgumentParser) -> None:
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="bayledger", description=__doc__)
     parser.add_argument("--local", type=int, metavar="CORES", help="run on this machine")
+    parser.add_argument(
+        "--conf",
+        action="append",
+        default=[],
+        type=_setting,
+        metavar="KEY=VALUE",
+        help="a Spark setting that overrides this package's own",
+    )
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
 
     def command(job: Callable, *locations: str) -> argparse.ArgumentParser:
@@ -201,4 +214,4 @@ def main(argv: Sequence[str] | None = None) -> None:
         for name, named_query in named_queries().items():
             print(f"{name}: {_summary(named_query)}")
     else:
-        args.job(build_session(args.local), args)
+        args.job(build_session(args.local, dict(args.conf)), args)

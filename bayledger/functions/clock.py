@@ -40,6 +40,11 @@ def local_seconds(instant: Column | str, utc_offset_hours: float = UTC_OFFSET_HO
     return F.unix_seconds(instant) + int(utc_offset_hours * HOUR)
 
 
+def instant_of(seconds: Column | str, utc_offset_hours: float = UTC_OFFSET_HOURS) -> Column:
+    """The inverse of :func:`local_seconds`."""
+    return F.timestamp_seconds(_column(seconds) - int(utc_offset_hours * HOUR))
+
+
 def local_time(instant: Column | str, utc_offset_hours: float = UTC_OFFSET_HOURS) -> Column:
     """What the wall clock showed at an instant, to the second."""
     return from_seconds(local_seconds(instant, utc_offset_hours))

@@ -10,7 +10,7 @@ from bayledger.operators.runs import decoded_runs
 from bayledger.schemas import FEEDS
 from bayledger.sources import history_csv
 from bayledger.sources.landed import scan_captures
-from bayledger.workspace import cached, run_together
+from bayledger.workspace import materialise, run_together
 
 
 @dataclass(frozen=True)
@@ -51,17 +51,18 @@ def ingest_captures(captures: DataFrame, fallback_regions: DataFrame, output_dir
         f"{feed}_body": F.when(F.col(f"{feed}.reject_reason").isNotNull(), F.col(f"{feed}_body"))
         for feed in FEEDS
     }
-    with cached(decoded_runs(captures).withColumns(rejected_only).drop("page_html")) as runs:
-        entries = parking.lettered_entries(runs, fallback_regions)
-        hours = traffic.forecast_rows(runs)
-        run_together(
-            captures.sparkSession,
-            lambda: history_csv.append_history(hours, ledger.history("traffic"), "traffic"),
-            lambda: history_csv.append_history(entries, ledger.history("parking"), "parking"),
-            lambda: audit.run_log(runs, fallback_regions).write.parquet(ledger.run_log, "append"),
-            lambda: audit.rejected_bodies(runs).write.parquet(ledger.quarantine, "append"),
-            lambda: parking.unknown_ids(entries).write.parquet(ledger.unknown_ids, "append"),
-        )
+    decoded = decoded_runs(captures).withColumns(rejected_only).drop("page_html")
+    runs = materialise(decoded, "decoded")
+    entries = parking.lettered_entries(runs, fallback_regions)
+    hours = traffic.forecast_rows(runs)
+    run_together(
+        captures.sparkSession,
+        lambda: history_csv.append_history(hours, ledger.history("traffic"), "traffic"),
+        lambda: history_csv.append_history(entries, ledger.history("parking"), "parking"),
+        lambda: audit.run_log(runs, fallback_regions).write.parquet(ledger.run_log, "append"),
+        lambda: audit.rejected_bodies(runs).write.parquet(ledger.quarantine, "append"),
+        lambda: parking.unknown_ids(entries).write.parquet(ledger.unknown_ids, "append"),
+    )
     return ledger
 
 

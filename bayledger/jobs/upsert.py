@@ -6,7 +6,6 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 
 from bayledger.sources.versioned import Change, VersionedTable
-from bayledger.workspace import cached
 
 
 @dataclass(frozen=True)
@@ -21,22 +20,17 @@ class Upsert:
     split_by: str
     measures: Mapping[str, Callable[[str], Column]]
 
-    def combine(self, rows: DataFrame) -> DataFrame:
-        merged = [merge(name).alias(name) for name, merge in self.measures.items()]
-        return rows.groupBy(*self.keys).agg(*merged)
-
     def apply(self, rows: DataFrame, table_dir: str, change: Change) -> None:
         """Merge ``rows`` into the table, rewriting only the dates they touch, once per change."""
         table = VersionedTable(rows.sparkSession, table_dir, self.split_by)
-        if table.has(change):
-            return
         if not table.exists:
-            table.replace(self._filed(rows), change)
-            return
-        with cached(self.combine(rows)) as news:
-            dates = table.dates_of(news)
-            table.replace_dates(self._filed(table.read(dates).unionByName(news)), dates, change)
-
-    def _filed(self, rows: DataFrame) -> DataFrame:
-        """Rebalancing gathers a small date into one file and cuts a large one into many."""
-        return self.combine(rows).hint("rebalance", self.split_by)
+            table.replace(self._merged(rows), change)
+        elif not table.has(change):
+            dates = table.dates_of(rows)
+            both = table.read(dates).unionByName(rows.select(*self.keys, *self.measures))
+            table.replace_dates(self._merged(both), dates, change)
+
+    def _merged(self, rows: DataFrame) -> DataFrame:
+        measures = [merge(name).alias(name) for name, merge in self.measures.items()]
+        # Rebalancing gathers a small date into one file and cuts a large one into many.
+        return rows.groupBy(*self.keys).agg(*measures).hint("rebalance", self.split_by)

@@ -33,36 +33,40 @@ def lead_days() -> Column:
     return F.datediff("datestamp", clock.date_of("retrieved_at"))
 
 
-def forecasts(traffic: DataFrame) -> DataFrame:
-    """One row per forecast hour and retrieval; retrievals that contradict themselves give none.
+def level() -> Column:
+    """The alert level if it is a documented one, else ``OTHER``."""
+    return _level_name(_level_no())
 
-    Beside the verbatim ``alert_level`` there is ``level``: a documented level, or ``OTHER``. Spark
-    has to sort in order to aggregate text, so a query that can do with ``level`` runs about twice
-    as fast.
-    """
-    agree = (F.min("occupancy") == F.max("occupancy")) & (F.min("code") == F.max("code"))
+
+def forecasts(traffic: DataFrame) -> DataFrame:
+    """One row per forecast hour and retrieval; retrievals that contradict themselves give none."""
+    one_occupancy = F.min("occupancy") == F.max("occupancy")
+    one_level = F.min("alert_level").eqNullSafe(F.max("alert_level"))
+    all_or_no_levels = F.count("alert_level").isin(F.lit(0), F.count("*"))
     return (
         traffic.where(names_clock_hour() & (F.col("occupancy") >= 0))
-        .withColumn("code", _level_code())
         .groupBy("retrieved_at", *FORECAST_HOUR)
         .agg(
-            agree.alias("agree"),
-            *[F.max(name).alias(name) for name in ("occupancy", "alert_level", "code")],
+            F.max("occupancy").alias("occupancy"),
+            F.max("alert_level").alias("alert_level"),
+            (one_occupancy & one_level & all_or_no_levels).alias("agree"),
         )
         .where("agree")
         .drop("agree")
-        .withColumn("level", _level_of(F.col("code")))
     )
 
 
 def newest_forecasts(traffic: DataFrame) -> DataFrame:
-    """The ``occupancy`` and ``level`` of the last forecast made for each hour."""
+    """The ``occupancy`` and :func:`level` of the last forecast made for each hour.
+
+    The level goes through the aggregation as a number, because text would make Spark sort.
+    """
     return (
         forecasts(traffic)
         .groupBy(*FORECAST_HOUR)
         .agg(
             F.max_by("occupancy", "retrieved_at").alias("occupancy"),
-            _level_of(F.max_by("code", "retrieved_at")).alias("level"),
+            _level_name(F.max_by(_level_no(), "retrieved_at")).alias("level"),
         )
         .withColumn("hour_no", target_hour_no())
     )
@@ -73,12 +77,9 @@ def day_ahead_forecasts(traffic: DataFrame) -> DataFrame:
     return newest_forecasts(traffic.where(lead_days() > 0))
 
 
-def _level_code() -> Column:
-    """A number for each ``alert_level``: its place if it is documented, else its 64-bit hash."""
-    places = [F.when(F.col("alert_level") == name, i) for i, name in enumerate(ALERT_LEVELS)]
-    return F.coalesce(*places, F.xxhash64("alert_level"))
+def _level_no() -> Column:
+    return F.array_position(F.lit(list(ALERT_LEVELS)), F.col("alert_level"))
 
 
-def _level_of(code: Column) -> Column:
-    names = [F.when(code == i, name) for i, name in enumerate(ALERT_LEVELS)]
-    return F.coalesce(*names, F.lit("OTHER"))
+def _level_name(number: Column) -> Column:
+    return F.lit(["OTHER", *ALERT_LEVELS])[F.coalesce(number, F.lit(0))]

@@ -14,6 +14,8 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Beyond 2,000 partitions Spark keeps only average block sizes, which would hide a hot key.
+    "spark.shuffle.accurateBlockSkewedFactor": "5",
     # These tables compress so well that a file's size says little about its rows' size in memory.
     "spark.sql.autoBroadcastJoinThreshold": "1m",
     "spark.sql.adaptive.autoBroadcastJoinThreshold": "10m",
@@ -28,12 +30,17 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+CLUSTER_SETTINGS = {
+    # Small splits and many partitions keep sorts in memory. Spark merges the ones that stay small.
+    "spark.sql.files.maxPartitionBytes": "32m",
+    "spark.sql.adaptive.coalescePartitions.initialPartitionNum": "8192",
+}
+
 LOCAL_SETTINGS = {
     # Local files are cheap to open and list, and captures inflate a hundredfold when read.
     "spark.sql.files.openCostInBytes": "65536",
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "4096",
     # All tasks share one heap, in which most objects die young and pauses don't matter.
-    "spark.driver.memory": "6g",
     "spark.driver.extraJavaOptions": (
         "-XX:+UseParallelGC -Xmn512m -XX:MetaspaceSize=256m -XX:+UseTransparentHugePages"
     ),
@@ -45,12 +52,18 @@ LOCAL_SETTINGS = {
 def build_session(
     local_cores: int | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Start a session on ``local_cores`` threads, or wherever ``spark-submit`` points."""
+    """Start a session on ``local_cores`` threads, or wherever ``spark-submit`` points.
+
+    ``settings`` override the ones above.
+    """
     builder = SparkSession.builder.appName("bayledger").config(map=SETTINGS)
-    if local_cores is not None:
+    if local_cores is None:
+        builder = builder.config(map=CLUSTER_SETTINGS)
+    else:
         builder = (
             builder.master(f"local[{local_cores}]")
             .config(map=LOCAL_SETTINGS)
             .config("spark.sql.shuffle.partitions", str(local_cores))
+            .config("spark.driver.memory", f"{1024 + 256 * local_cores}m")
         )
     return builder.config(map=dict(settings or {})).getOrCreate()

@@ -32,7 +32,7 @@ _SPELLINGS = {
     "date": _DATE,
     "int": r"[+-]?[0-9]+",
     "bigint": r"[+-]?[0-9]+",
-    "double": r"[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?",
+    "double": r"[+-]?(?:[0-9]++\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?",
 }
 _ANY_TEXT = r'"(?:[^"]++|"")*+"|[^",][^,]*+'
 

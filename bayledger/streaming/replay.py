@@ -8,29 +8,38 @@ from pyspark.sql import functions as F
 from bayledger.functions import clock
 
 
-def _arrival(table: str) -> Column:
-    """When a row arrived, in wall-clock seconds. Histories know only their time of retrieval."""
-    if table == "captures":
-        return clock.local_seconds("landed_at")
-    return clock.to_seconds("retrieved_at")
-
-
 def replay(
     tables: Mapping[str, DataFrame], inbox_root: str, n_deliveries: int = 3
 ) -> Iterator[dict[str, str]]:
     """Copy every row, unchanged, to ``<inbox_root>/<table>`` in deliveries of equal time spans.
 
-    After each delivery this yields the inbox of each table, for the caller to run its job on.
+    Captures arrive when they landed, and history rows when they were retrieved. After each delivery
+    this yields the inbox of each table, for the caller to run its job on.
     """
     inboxes = {name: f"{inbox_root}/{name}" for name in tables}
-    spans = [
-        rows.agg(F.min(_arrival(name)), F.max(_arrival(name))).first()
-        for name, rows in tables.items()
-    ]
-    times = [time for span in spans for time in span if time is not None] or [0]
-    length = (max(times) - min(times)) // n_deliveries + 1
-    for delivery in range(n_deliveries):
+    ends = [second for name, rows in tables.items() for second in _first_and_last(name, rows)]
+    first, last = min(ends, default=0), max(ends, default=0)
+    length = (last - first) // n_deliveries + 1
+    for start in range(first, last + 1, length):
         for name, rows in tables.items():
-            is_due = clock.period_no(_arrival(name) - min(times), length) == delivery
-            rows.where(is_due).write.parquet(inboxes[name], "append")
+            due = rows.where(_arrives_between(name, start, start + length))
+            due.write.parquet(inboxes[name], "append")
         yield inboxes
+
+
+def _first_and_last(table: str, rows: DataFrame) -> list[int]:
+    """The wall-clock seconds of a table's first and last arrival; none if it is empty."""
+    if table == "captures":
+        second = clock.local_seconds("landed_at")
+    else:
+        second = clock.to_seconds("retrieved_at")
+    return [end for end in rows.agg(F.min(second), F.max(second)).first() if end is not None]
+
+
+def _arrives_between(table: str, start: int, end: int) -> Column:
+    """The stored column is compared with constants, so that the scan can skip other times."""
+    if table == "captures":
+        arrival, time_of = F.col("landed_at"), clock.instant_of
+    else:
+        arrival, time_of = F.col("retrieved_at"), clock.from_seconds
+    return (arrival >= time_of(F.lit(start))) & (arrival < time_of(F.lit(end)))

@@ -9,13 +9,15 @@ from bayledger.plans.catalogue import expand_sql
 from bayledger.schemas import TABLES
 
 
-def run_sql(data_dir: str, sql: str, **stand_ins: pa.Table) -> pa.Table:
-    """Run SQL, which may use the shared subqueries, over the tables of a data folder."""
+def run_sql(data_dir: str, sql: str, **stand_ins: str) -> pa.Table:
+    """Run SQL, which may use the shared subqueries, over the tables of a data folder.
+
+    ``stand_ins`` name other Parquet files to use for some of the tables.
+    """
+    paths = {name: f"{data_dir}/{name}.parquet" for name in TABLES} | stand_ins
     with duckdb.connect() as connection:
-        for name in TABLES.keys() - stand_ins.keys():
-            connection.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
-        for name, rows in stand_ins.items():
-            connection.register(name, rows)
+        for name, path in paths.items():
+            connection.read_parquet(path).create_view(name)
         return connection.sql(expand_sql(sql)).to_arrow_table()
 
 

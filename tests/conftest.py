@@ -12,12 +12,18 @@ def pytest_addoption(parser):
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    """A session in a zone that skips an hour inside the test data, which no result may show."""
     session = build_session(
         local_cores=8,
         settings={
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+            # This zone skips an hour inside the test data, which no result may show.
             "spark.sql.session.timeZone": "Australia/Sydney",
+            # A failed task gets a second attempt, as it would on a cluster.
+            "spark.master": "local[8,2]",
+            # Small jobs are over before the optimising compiler would pay off.
+            "spark.driver.defaultJavaOptions": (
+                "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+            ),
         },
     )
     session.sparkContext.setLogLevel("OFF")

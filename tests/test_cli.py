@@ -17,7 +17,7 @@ def run(spark, awkward_dir, tmp_path):
     def run_line(line: str) -> None:
         line = line.replace("FALLBACK", "--fallback-regions DATA/fallback_regions.parquet")
         line = line.replace("CAPTURES", "--captures DATA/captures.parquet")
-        words = line.split()
+        words = ["--local", "8", *line.split()]
         cli.main([w.replace("DATA", awkward_dir).replace("WORK", str(tmp_path)) for w in words])
 
     return run_line

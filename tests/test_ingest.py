@@ -1,6 +1,7 @@
 """Batch and streaming ingestion, down to the rows on disk. All responses are made up."""
 
 import pytest
+from pyspark import TaskContext
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
@@ -83,6 +84,21 @@ def test_the_log_accounts_for_every_row_of_two_appends(spark, awkward_dir, tmp_p
         assert written[::2] == history_rows(tables.captures, tables.fallback_regions, feed)
 
 
+def test_tasks_that_die_halfway_double_nothing(spark, awkward_dir, tmp_path):
+    def die_on_first_attempt(batches):
+        for batch in batches:
+            yield batch
+            if TaskContext.get().attemptNumber() == 0:
+                raise RuntimeError("made up for the test")
+
+    tables = Tables(spark, awkward_dir)
+    flaky = tables.captures.mapInArrow(die_on_first_attempt, tables.captures.schema)
+    ledger = ingest_captures(flaky, tables.fallback_regions, str(tmp_path))
+    for feed in FEEDS:
+        expected = history_rows(tables.captures, tables.fallback_regions, feed)
+        assert rows_of(read_history(spark, ledger.history(feed), feed)) == expected
+
+
 def test_the_stream_writes_each_run_once_across_stops(spark, awkward_dir, tmp_path):
     tables = Tables(spark, awkward_dir)
     inbox, output, progress = (str(tmp_path / name) for name in ("inbox", "output", "progress"))

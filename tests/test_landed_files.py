@@ -37,7 +37,7 @@ def test_files_become_one_row_per_run(spark, folder):
     assert_same_rows(ingestion.capture_scan(spark, folder), assembled_by_hand(folder))
 
 
-def test_the_run_log_of_ingested_files_agrees_with_sql(spark, folder):
+def test_the_run_log_of_ingested_files_agrees_with_sql(spark, folder, tmp_path):
     sql = """
     WITH written AS (
         SELECT centre_id, run_id, 'parking' AS feed, car_park = '?' AS flagged, occupied AS amount
@@ -49,7 +49,8 @@ def test_the_run_log_of_ingested_files_agrees_with_sql(spark, folder):
            count(*) FILTER (flagged) AS n_flagged, sum(amount) AS value_sum
     FROM {{verdicts}} AS verdicts LEFT JOIN written USING (centre_id, run_id, feed) GROUP BY ALL
     """
-    expected = run_sql(folder, sql, captures=assembled_by_hand(folder))
+    pq.write_table(assembled_by_hand(folder), tmp_path / "runs.parquet")
+    expected = run_sql(folder, sql, captures=str(tmp_path / "runs.parquet"))
     assert_same_rows(ingestion.landed_files_ingest(spark, folder), expected)
 
 

@@ -153,6 +153,15 @@ def test_bodies_in_the_usual_layout_decode_like_any_other(spark):
         assert (row.quick, row.reason) == (row.checked, row.checked.reject_reason), row.value
 
 
+def test_a_very_long_body_is_read_to_its_end(spark):
+    hours = [("2024-01-02T09:00", 0.5, "RED")] * 50_000
+    spaced = traffic_body(("2024-01-02", *hours))
+    usual = spaced.replace(" ", "")
+    flawed_at_the_end = usual.replace('0.5,"alertLevel":"RED"}]', 'null,"alertLevel":"RED"}]')
+    found = traffic.forecasts(captures_of(spark, "traffic", [spaced, usual, flawed_at_the_end]))
+    assert rows_of(found.groupBy("run_id").count()) == [(0, 50_000), (1, 50_000)]
+
+
 def test_ids_are_read_as_text_and_the_last_repeated_key_counts(spark):
     body = parking_body((7, 1, 1), (True, 1, 1), ("é ", 1, 1), ("null", 1, 1), (None, 1, 1))
     body = body.replace('"totalVacant": 700', '"totalVacant": 700, "totalVacant": 9')

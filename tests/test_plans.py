@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from bayledger.operators import forecasts, parking, traffic
 from bayledger.operators.groups import with_group_aggregates
+from bayledger.operators.readings import readings
 from bayledger.plans import car_parks
 from bayledger.plans import forecasts as forecast_plans
 from bayledger.plans.catalogue import named_queries
@@ -27,14 +28,14 @@ def plan_of(result: DataFrame) -> str:
 
 
 @contextmanager
-def as_if_large(spark):
+def as_if_large(spark, n_partitions: int = 64):
     """Nothing is small enough to broadcast, and a few kilobytes make a partition skewed."""
     settings = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "4k",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k",
-        "spark.sql.shuffle.partitions": "64",
+        "spark.sql.shuffle.partitions": str(n_partitions),
     }
     before = {key: spark.conf.get(key, None) for key in settings}
     for key, value in settings.items():
@@ -77,9 +78,10 @@ def test_filters_and_column_choices_reach_the_scan(spark, data_dir):
     assert "partial_avg" in busiest
 
 
-def test_newest_forecasts_need_no_sort(spark, data_dir):
-    newest = forecasts.newest_forecasts(Tables(spark, data_dir).traffic_history)
-    assert "Sort" not in plan_of(newest)
+def test_copies_collapse_before_the_first_shuffle(spark, data_dir):
+    tables = Tables(spark, data_dir)
+    for result in (readings(tables.parking_history), forecasts.forecasts(tables.traffic_history)):
+        assert "partial_max" in plan_of(result).rpartition("Exchange")[2]
 
 
 @pytest.mark.parametrize(
@@ -92,7 +94,8 @@ def test_newest_forecasts_need_no_sort(spark, data_dir):
         ),
     ],
 )
-def test_a_key_with_a_third_of_the_rows_is_split_between_tasks(spark, join):
+@pytest.mark.parametrize("n_partitions", [64, 8192])
+def test_a_key_with_a_third_of_the_rows_is_split_between_tasks(spark, join, n_partitions):
     rows = spark.range(90_000).selectExpr(
         "id",
         "if(id % 3 = 0, 0, id) AS centre_id",
@@ -100,7 +103,7 @@ def test_a_key_with_a_third_of_the_rows_is_split_between_tasks(spark, join):
         "date_from_unix_date(int(id div 90000)) AS datestamp",
         "timestamp_seconds(id div 90000) AS retrieved_at",
     )
-    with as_if_large(spark):
+    with as_if_large(spark, n_partitions):
         result = join(rows)
         assert result.toArrow().num_rows == 90_000
         assert "skew=true" in plan_of(result)
