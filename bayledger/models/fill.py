@@ -7,7 +7,7 @@ it is polled, so its windows are small, and they all share one shuffle.
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from bayledger.functions import clock
@@ -51,21 +51,10 @@ def usual_hours(parking: DataFrame) -> DataFrame:
     pooled = clamp(F.col("hour_fill") * F.coalesce(weekday_factor, F.lit(1.0)))
     own_sum, own_weeks = over_others(F.col("mean_fill"), "weekday", "hour")
     times_full, times_seen = over_others(F.col("is_full").cast("double"), "hour")
-    day = clock.date_of_hour("hour_no")
     return (
-        hourly(parking)
-        .withColumns(
-            {
-                "hour": clock.hour_of_day("hour_no"),
-                "weekday": F.weekday(day),
-                "is_training": is_training_date(day, parking),
-                "is_full": F.col("max_fill") >= FULL_FROM,
-            }
-        )
-        .repartition(*CAR_PARK)
+        _split_hours(parking)
         .withColumns({"hour_fill": hour_fill, "full_rate": times_full / (times_seen + 1)})
         .withColumn("usual_fill", (own_sum + _PRIOR_WEEKS * pooled) / (own_weeks + _PRIOR_WEEKS))
-        .withColumn("hour_start", clock.hour_start("hour_no"))
     )
 
 
@@ -73,22 +62,30 @@ def week_ahead(parking: DataFrame) -> DataFrame:
     """A forecast of every held-out hour from the training dates alone, beside a plain baseline.
 
     The baseline is the mean reading for that weekday and hour, else that hour, else the car park.
+    The forecast lies midway between the mean of past weeks and their median, which a sale, a
+    closure or a frozen counter in one of those weeks doesn't move.
     """
+    past = F.when(F.col("is_training"), F.col("mean_fill"))
     weight = F.when(F.col("is_training"), F.col("n_readings"))
-    means = [
-        F.sum(weight * F.col("mean_fill")).over(_per(*keys)) / F.sum(weight).over(_per(*keys))
-        for keys in (["weekday", "hour"], ["hour"], [])
-    ]
+    weekly, daily, overall = _per("weekday", "hour"), _per("hour"), _per()
+    baseline = F.coalesce(
+        *[F.sum(weight * past).over(w) / F.sum(weight).over(w) for w in (weekly, daily, overall)]
+    )
+    predicted = F.coalesce(
+        (F.avg(past).over(weekly) + F.median(past).over(weekly)) / 2,
+        F.median(past).over(daily),
+        F.avg(past).over(overall),
+    )
     return (
-        usual_hours(parking)
-        .withColumn("baseline_fill", F.coalesce(*means))
+        _split_hours(parking)
+        .withColumns({"baseline_fill": baseline, "predicted_fill": clamp(predicted)})
         .where(~F.col("is_training") & F.col("baseline_fill").isNotNull())
         .select(
             *CAR_PARK,
             "hour_start",
             F.col("mean_fill").alias("actual_fill"),
             "baseline_fill",
-            F.col("usual_fill").alias("predicted_fill"),
+            "predicted_fill",
         )
     )
 
@@ -182,7 +179,20 @@ def full_risk(parking: DataFrame) -> DataFrame:
     return scored.select(*CAR_PARK, "hour_start", "became_full", "risk")
 
 
-def _per(*keys: str):
+def _split_hours(parking: DataFrame) -> DataFrame:
+    """Each car park's clock hours, placed in the week and marked as training or held out."""
+    day = clock.date_of_hour("hour_no")
+    placed = {
+        "hour_start": clock.hour_start("hour_no"),
+        "hour": clock.hour_of_day("hour_no"),
+        "weekday": F.weekday(day),
+        "is_training": is_training_date(day, parking),
+        "is_full": F.col("max_fill") >= FULL_FROM,
+    }
+    return hourly(parking).withColumns(placed).repartition(*CAR_PARK)
+
+
+def _per(*keys: str) -> WindowSpec:
     return Window.partitionBy(*CAR_PARK, *keys)
 
 

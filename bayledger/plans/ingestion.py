@@ -1,6 +1,6 @@
 """From raw responses to the histories, step by step and from end to end."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bayledger.jobs import ingest
@@ -111,7 +111,7 @@ def incremental_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     for inboxes in replay({"captures": tables.captures}, f"{work}/inbox", n_deliveries=2):
         ingest_stream(inboxes["captures"], tables.fallback_regions, output_dir, f"{work}/progress")
 
-    def tally(feed: str, flagged, value: str) -> DataFrame:
+    def tally(feed: str, flagged: Column, value: str) -> DataFrame:
         return (
             read_ingested(spark, output_dir, feed)
             .groupBy("centre_id", F.lit(feed).alias("feed"), "retrieved_at")

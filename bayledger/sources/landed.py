@@ -1,6 +1,6 @@
 """Runs whose responses landed as files: ``centre_id=<centre>/run_id=<epoch seconds>/<file>``."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bayledger.sources.folders import Folder
@@ -39,7 +39,7 @@ def scan_captures(spark: SparkSession, root: str) -> DataFrame:
         .where(F.col("centre_id").isNotNull())
     )
 
-    def response(column: str):
+    def response(column: str) -> Column:
         decode = F.make_valid_utf8 if column == "page_html" else F.try_validate_utf8
         own_file = F.col("file_name") == RESPONSE_FILES[column]
         return F.first(F.when(own_file, decode("content")), ignorenulls=True).alias(column)
