@@ -5,6 +5,8 @@ aggregation and one join over the edges, whose number never grows, and long chai
 geometrically. No neighbourhood is ever gathered into a row.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,51 +14,51 @@ from bayledger.operators.groups import with_group_aggregates
 from bayledger.workspace import materialise
 
 
-def component_roots(edges: DataFrame, scope: str) -> DataFrame:
+def component_roots(edges: DataFrame, *scope: str) -> DataFrame:
     """Map each ``node`` to its component's least node, ``root``. Roots themselves get no row.
 
-    ``edges`` has the columns ``scope``, ``node`` and ``root`` with ``root < node``. Nodes in
-    different scopes are different nodes.
+    ``edges`` has the columns ``node`` and ``root`` with ``root < node``, and any that ``scope``
+    names. Nodes in different scopes are different nodes.
     """
-    edges = materialise(edges.select(scope, "node", "root").distinct(), "edges")
+    edges = materialise(edges.select(*scope, "node", "root").distinct(), "edges")
     while not _is_settled(edges, scope):
         edges = materialise(_small_star(_large_star(edges, scope), scope), "edges")
     return edges
 
 
-def _both_ways(edges: DataFrame, scope: str) -> DataFrame:
-    return edges.union(edges.select(scope, "root", "node")).toDF(scope, "node", "other")
+def _both_ways(edges: DataFrame, scope: Sequence[str]) -> DataFrame:
+    return edges.union(edges.select(*scope, "root", "node")).toDF(*scope, "node", "other")
 
 
-def _is_settled(edges: DataFrame, scope: str) -> bool:
+def _is_settled(edges: DataFrame, scope: Sequence[str]) -> bool:
     """Whether every component is a star: a node with a lesser neighbour has no other."""
     has_lesser = F.min("other") < F.col("node")
     return (
         _both_ways(edges, scope)
-        .groupBy(scope, "node")
+        .groupBy(*scope, "node")
         .agg((has_lesser & (F.count("*") > 1)).alias("unsettled"))
         .where("unsettled")
         .isEmpty()
     )
 
 
-def _large_star(edges: DataFrame, scope: str) -> DataFrame:
+def _large_star(edges: DataFrame, scope: Sequence[str]) -> DataFrame:
     """Hang each node's greater neighbours on the least node around it."""
     least = F.least(F.min("other"), "node").alias("root")
     return (
-        with_group_aggregates(_both_ways(edges, scope), [scope, "node"], least)
+        with_group_aggregates(_both_ways(edges, scope), [*scope, "node"], least)
         .where(F.col("other") > F.col("node"))
-        .select(scope, F.col("other").alias("node"), "root")
+        .select(*scope, F.col("other").alias("node"), "root")
         .distinct()
     )
 
 
-def _small_star(edges: DataFrame, scope: str) -> DataFrame:
+def _small_star(edges: DataFrame, scope: Sequence[str]) -> DataFrame:
     """Hang each node and its lesser neighbours on the least of them."""
     root, least = F.col("root"), F.col("least")
     moved = F.when(root == least, F.col("node")).otherwise(root)
     return (
-        with_group_aggregates(edges, [scope, "node"], F.min(root).alias("least"))
-        .select(scope, moved.alias("node"), least.alias("root"))
+        with_group_aggregates(edges, [*scope, "node"], F.min(root).alias("least"))
+        .select(*scope, moved.alias("node"), least.alias("root"))
         .distinct()
     )

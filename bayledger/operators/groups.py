@@ -1,8 +1,18 @@
 """Joining rows with a summary of their own group, where one group may hold much of the table."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+# An aggregate that can be applied again to its own results, such as min or sum, and its input.
+Total = tuple[Callable[[Column], Column], Column]
+
+
+def salt(rows: DataFrame, *columns: Column | str) -> Column:
+    """A number below the count of shuffle partitions, fixed by ``columns``."""
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return F.pmod(F.xxhash64(*columns), F.lit(partitions)).cast("int")
 
 
 def for_skewed_join(summaries: DataFrame) -> DataFrame:
@@ -17,3 +27,45 @@ def for_skewed_join(summaries: DataFrame) -> DataFrame:
 def with_group_aggregates(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
     """What a window over ``keys`` would add, without sending a whole group to one task."""
     return rows.join(for_skewed_join(rows.groupBy(*keys).agg(*aggregates)), list(keys))
+
+
+def with_salted_totals(
+    rows: DataFrame,
+    keys: Sequence[str],
+    totals: Mapping[str, Total],
+    spread_by: Sequence[str],
+    having: Column | None = None,
+) -> DataFrame:
+    """Add to each row the ``totals`` of its group, keeping the groups that pass ``having``.
+
+    A group is dealt over all partitions by the columns ``spread_by``. Each share is reduced to one
+    row, only those rows meet, and the totals go back to the shares. No key is ever whole in one
+    task, and no small group is replicated. Rows with a null key are dropped. ``rows`` is computed
+    twice, so it should be a stored table or a cheap view of one.
+    """
+    salted = rows.withColumn("_salt", salt(rows, *spread_by))
+    group = Window.partitionBy(*keys)
+    shares = (
+        salted.groupBy(*keys, "_salt")
+        .agg(*(total(value).alias(name) for name, (total, value) in totals.items()))
+        .withColumns({name: total(F.col(name)).over(group) for name, (total, _) in totals.items()})
+    )
+    wanted = shares if having is None else shares.where(having)
+    return salted.join(wanted, [*keys, "_salt"]).drop("_salt")
+
+
+def salted_join(
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    spread_by: Sequence[str],
+    how: str = "inner",
+) -> DataFrame:
+    """An inner or left join that deals each key of ``rows`` over all partitions.
+
+    A row of ``lookup`` is copied only to the shares in which its key occurs. ``rows`` is computed
+    twice, so it should be a stored table or a cheap view of one.
+    """
+    salted = rows.withColumn("_salt", salt(rows, *spread_by))
+    copies = salted.select(*keys, "_salt").distinct().join(lookup, list(keys))
+    return salted.join(copies, [*keys, "_salt"], how).drop("_salt")

@@ -42,6 +42,11 @@ class Folder:
         self._files.deleteOnExit(self._child(name))
         return f"{self.path}/{name}"
 
+    def remove(self, name: str) -> None:
+        """Remove a subfolder or file that this application made."""
+        self._files.cancelDeleteOnExit(self._child(name))
+        self._files.delete(self._child(name), True)
+
     def read_text(self, name: str) -> str:
         stream = self._files.open(self._child(name))
         try:

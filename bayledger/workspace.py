@@ -2,14 +2,18 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from typing import Self
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from bayledger.sources.folders import Folder
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def _shared_root(spark: SparkSession) -> str:
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
@@ -20,11 +24,18 @@ def _shared_root(spark: SparkSession) -> str:
     return f"file://{tempfile.gettempdir()}"
 
 
+def _new_name(label: str) -> str:
+    return f"bayledger-{label}-{uuid.uuid4().hex}"
+
+
+def _write_and_reopen(rows: DataFrame, folder: str) -> DataFrame:
+    rows.write.parquet(f"{folder}/rows")
+    return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/rows")
+
+
 def scratch_dir(spark: SparkSession, label: str) -> str:
     """Make a new folder under ``spark.checkpoint.dir`` that lasts until the application ends."""
-    return Folder(spark, _shared_root(spark)).make_temporary(
-        f"bayledger-{label}-{uuid.uuid4().hex}"
-    )
+    return Folder(spark, _shared_root(spark)).make_temporary(_new_name(label))
 
 
 def materialise(rows: DataFrame, label: str) -> DataFrame:
@@ -32,10 +43,51 @@ def materialise(rows: DataFrame, label: str) -> DataFrame:
 
     This cuts the lineage, and later steps get column pruning and a true size to plan joins by.
     """
-    spark = rows.sparkSession
-    path = f"{scratch_dir(spark, label)}/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _write_and_reopen(rows, scratch_dir(rows.sparkSession, label))
+
+
+@contextmanager
+def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free each action's shuffle files as it ends, instead of at some later time."""
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
+
+
+class Scratch:
+    """The intermediate tables of a job with many steps, removed when its ``with`` block ends.
+
+    Each step's shuffle files are freed once its table is written, so the job needs local disk for
+    its largest step only.
+    """
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._root = Folder(spark, _shared_root(spark))
+        self._made: list[str] = []
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *error: object) -> None:
+        while self._made:
+            self._root.remove(self._made.pop())
+
+    def table(self, rows: DataFrame, label: str) -> DataFrame:
+        """Compute ``rows`` once, for use inside the block."""
+        name = _new_name(label)
+        folder = self._root.make_temporary(name)
+        self._made.append(name)
+        with freeing_shuffles(self._spark):
+            return _write_and_reopen(rows, folder)
+
+    def result(self, rows: DataFrame, label: str) -> DataFrame:
+        """Compute ``rows`` once into a table that outlives the block."""
+        with freeing_shuffles(self._spark):
+            return materialise(rows, label)
 
 
 def run_together[T](spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
