@@ -118,7 +118,7 @@ def lineages(captures: DataFrame) -> DataFrame:
         .where(F.col("region_id") != F.col("root"))
         .withColumnRenamed("region_id", "node")
     )
-    roots = component_roots(links, scope="centre_id").withColumnRenamed("node", "region_id")
+    roots = component_roots(links, "centre_id").withColumnRenamed("node", "region_id")
     members = with_group_aggregates(
         names.join(roots, REGION, "left").withColumn("lineage_id", F.coalesce("root", "region_id")),
         ["centre_id", "lineage_id"],
