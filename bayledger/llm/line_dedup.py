@@ -1,8 +1,8 @@
 """Deleting runs of lines that stood earlier in the corpus, by winnowing over line hashes.
 
-After Schleimer, Wilkerson and Aiken, "Winnowing" (2003). A *window* is the shortest run from a line
-on that is long enough to delete. Its least line hash is a fingerprint, so two copies of a long
-enough run are sure to choose the same line, whatever surrounds them.
+After Schleimer, Wilkerson and Aiken, "Winnowing" (2003). A *window* is the shortest run, from a line
+on or up to it, that is long enough to delete. Its least line hash is a fingerprint, so two copies
+of a long enough run are sure to choose the same line, whatever surrounds them.
 
 Each fingerprinted position is joined with the first position of its fingerprint, and the match is
 extended backwards and forwards over the neighbouring hashes that both carry. Every window has a
@@ -117,7 +117,7 @@ def _winnow(docs: DataFrame, min_lines: int, min_words: int) -> DataFrame:
 
     def window(back: int, ahead: int) -> Column:
         steps = range(-back, ahead + 1)
-        chosen = n_words(steps[:-1]) < min_words
+        chosen = (n_words(steps[:-1]) < min_words) | (n_words(steps[1:]) < min_words)
         chosen &= n_words(steps) >= (1 if len(steps) == min_lines else min_words)
         for step in steps:
             own, other = line(0, "hash"), line(step, "hash")
