@@ -3,6 +3,7 @@
 import argparse
 import inspect
 from collections.abc import Callable, Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,7 +11,7 @@ from bayledger.jobs import ingest, upkeep
 from bayledger.plans.catalogue import named_queries
 from bayledger.schemas import FEEDS, HISTORIES
 from bayledger.session import build_session
-from bayledger.sources.tables import read_table, spread
+from bayledger.sources.tables import read_table
 from bayledger.streaming import car_parks, collection, forecasts
 from bayledger.streaming.ingest import ingest_stream
 
@@ -28,8 +29,7 @@ LIVE_VIEWS = {
 
 
 def _input(spark: SparkSession, args: argparse.Namespace, table: str) -> DataFrame:
-    rows = read_table(spark, table, getattr(args, table))
-    return spread(rows, "run_id") if table == "captures" else rows
+    return read_table(spark, table, getattr(args, table))
 
 
 def _run_inputs(spark: SparkSession, args: argparse.Namespace) -> tuple[DataFrame, DataFrame]:
@@ -37,7 +37,7 @@ def _run_inputs(spark: SparkSession, args: argparse.Namespace) -> tuple[DataFram
 
 
 def _history(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    return read_table(spark, f"{args.feed}_history", args.history)
+    return read_table(spark, f"{args.feed}_history", args.history or args.table)
 
 
 def _deliver(result: DataFrame, output: str | None) -> None:
@@ -54,16 +54,17 @@ def query(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def ingest_captures(spark: SparkSession, args: argparse.Namespace) -> None:
     """Append a table of captured runs to both CSV histories."""
-    ingest.ingest_captures(*_run_inputs(spark, args), args.output)
+    ingest.ingest_captures(*_run_inputs(spark, args), args.output, args.delivery)
 
 
 def ingest_files(spark: SparkSession, args: argparse.Namespace) -> None:
     """Append a folder tree of landed response files to both CSV histories."""
-    ingest.ingest_landed_files(args.landing, _input(spark, args, "fallback_regions"), args.output)
+    fallback_regions = _input(spark, args, "fallback_regions")
+    ingest.ingest_landed_files(args.landing, fallback_regions, args.output, args.delivery)
 
 
 def ingest_new(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Append each capture file not yet seen to both Parquet histories, exactly once."""
+    """Append each capture file not yet seen to both stored histories and the log, exactly once."""
     ingest_stream(
         args.captures,
         _input(spark, args, "fallback_regions"),
@@ -71,7 +72,7 @@ def ingest_new(spark: SparkSession, args: argparse.Namespace) -> None:
         args.checkpoint,
         args.continuous,
         args.max_bytes_per_batch,
-        args.quarantine,
+        args.landed_from,
     )
 
 
@@ -86,7 +87,7 @@ def import_csv(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def store(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Make a history the stored table that backfill and catch-up work on."""
+    """Make an existing history the stored one that ingest-new and the upkeep jobs go on from."""
     upkeep.store_history(_history(spark, args), args.feed, args.table)
 
 
@@ -101,7 +102,7 @@ def catch_up(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def compact(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Rewrite a history split by month, without repeated rows."""
+    """Rewrite a stored history in place, or another into it, without repeated rows."""
     upkeep.compact_history(_history(spark, args), args.feed, args.table)
 
 
@@ -128,10 +129,11 @@ def update_summary(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def live(spark: SparkSession, args: argparse.Namespace) -> None:
     """Bring a live view up to date from its inbox folders, and show it or write it as Parquet."""
-    view = LIVE_VIEWS[args.view](spark, args.view_dir)
+    view_type = LIVE_VIEWS[args.view]
+    lookups = {table: _input(spark, args, table) for table in view_type.lookups}
+    view = view_type(spark, args.view_dir, **lookups)
     inboxes = {table: getattr(args, table) for table in view.streams}
-    lookups = {table: _input(spark, args, table) for table in view.lookups}
-    view.update(inboxes, lookups, args.continuous, args.max_bytes_per_batch)
+    view.update(inboxes, args.continuous, args.max_bytes_per_batch)
     _deliver(view.read(), args.output)
 
 
@@ -144,6 +146,12 @@ def _setting(text: str) -> tuple[str, str]:
     return key, value
 
 
+def _instant(text: str) -> datetime:
+    if (instant := datetime.fromisoformat(text)).tzinfo is None:
+        raise argparse.ArgumentTypeError("give the offset too, as in 2023-10-01T12:00+10:00")
+    return instant
+
+
 def _add_locations(parser: argparse.ArgumentParser, *locations: str) -> None:
     for location in locations:
         parser.add_argument(f"--{location.replace('_', '-')}", required=True, metavar="PATH")
@@ -181,23 +189,26 @@ def build_parser() -> argparse.ArgumentParser:
     sub.add_argument("name", choices=named_queries(), metavar="NAME")
     sub.add_argument("--output", metavar="PATH")
 
-    command(ingest_captures, "captures", "fallback_regions", "output")
-    command(ingest_files, "landing", "fallback_regions", "output")
+    for job, source in ((ingest_captures, "captures"), (ingest_files, "landing")):
+        sub = command(job, source, "fallback_regions", "output")
+        sub.add_argument("--delivery", metavar="NAME", help="a name under which it counts once")
     sub = command(ingest_new, "captures", "fallback_regions", "output", "checkpoint")
-    sub.add_argument("--quarantine", metavar="PATH", help="where to keep rejected responses")
+    sub.add_argument("--landed-from", type=_instant, help="pass over runs that landed earlier")
     _add_stream_options(sub)
     sub = command(import_csv, "files", "output")
     sub.add_argument("--centre-id", type=int, help="whose files they are, if no folder name says")
 
-    for job in (store, compact):
-        command(job, "history", "table").add_argument("feed", choices=FEEDS)
+    command(store, "history", "table").add_argument("feed", choices=FEEDS)
+    sub = command(compact, "table")
+    sub.add_argument("feed", choices=FEEDS)
+    sub.add_argument("--history", metavar="PATH", help="what to compact, if not the table itself")
     command(backfill, "captures", "fallback_regions", "table")
     command(catch_up, "captures", "table")
     command(clean, "parking_history", "table", "quarantine")
     command(refresh_fallback, "captures", "fallback_regions", "table")
     command(start_summary, "parking_history", "table")
     sub = command(update_summary, "captures", "fallback_regions", "table")
-    sub.add_argument("--update-no", type=int, required=True, help="higher for each new delivery")
+    sub.add_argument("--update-no", type=int, required=True, help="another for each delivery")
 
     views = command(live).add_subparsers(dest="view", required=True, metavar="VIEW")
     for name, view in LIVE_VIEWS.items():

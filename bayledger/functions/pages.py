@@ -9,11 +9,6 @@ from bayledger.functions.binding import let
 REGION_PATTERN = r'"parking_region_id":"([^"]+)","parking_region_name":"([A-F] - [^"]+)"'
 
 
-def lists_regions(page: Column) -> Column:
-    """Whether the page was fetched and names at least one region."""
-    return F.coalesce(page.rlike(REGION_PATTERN), F.lit(False))
-
-
 def region_matches(page: Column) -> Column:
     """Every (region_id, region_name) in page order, from one pass over the page."""
     return F.transform(

@@ -1,16 +1,17 @@
 """The main job: append captured runs to both histories and record what became of each."""
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from bayledger.operators import audit, parking, traffic
-from bayledger.operators.runs import decoded_runs
+from bayledger.operators.runs import slim_decoded_runs
 from bayledger.schemas import FEEDS
 from bayledger.sources import history_csv
+from bayledger.sources.appends import append_together
 from bayledger.sources.landed import scan_captures
-from bayledger.workspace import materialise, run_together
+from bayledger.workspace import Scratch
 
 
 @dataclass(frozen=True)
@@ -39,46 +40,49 @@ class Ledger:
         return f"{self.root}/unknown_ids"
 
 
-def ingest_captures(captures: DataFrame, fallback_regions: DataFrame, output_dir: str) -> Ledger:
+def ingest_captures(
+    captures: DataFrame, fallback_regions: DataFrame, output_dir: str, delivery: str | None = None
+) -> Ledger:
     """Append every run to the histories under ``output_dir``, which need not exist.
 
     A rejected response is recorded and affects nothing else, so the job ends normally even if
-    every fetch failed. Nothing is deduplicated: ingesting a run twice stores it twice.
+    every fetch failed. If one of the five outputs can't be written, none gets any rows. Nothing is
+    deduplicated: ingesting a run twice stores it twice, unless both calls name the same
+    ``delivery``.
     """
-    ledger = Ledger(output_dir)
-    # Responses are decoded once for all five outputs. Only rejected text is worth keeping.
-    rejected_only = {
-        f"{feed}_body": F.when(F.col(f"{feed}.reject_reason").isNotNull(), F.col(f"{feed}_body"))
-        for feed in FEEDS
-    }
-    decoded = decoded_runs(captures).withColumns(rejected_only).drop("page_html")
-    runs = materialise(decoded, "decoded")
-    entries = parking.lettered_entries(runs, fallback_regions)
-    hours = traffic.forecast_rows(runs)
-    run_together(
-        captures.sparkSession,
-        lambda: history_csv.append_history(hours, ledger.history("traffic"), "traffic"),
-        lambda: history_csv.append_history(entries, ledger.history("parking"), "parking"),
-        lambda: audit.run_log(runs, fallback_regions).write.parquet(ledger.run_log, "append"),
-        lambda: audit.rejected_bodies(runs).write.parquet(ledger.quarantine, "append"),
-        lambda: parking.unknown_ids(entries).write.parquet(ledger.unknown_ids, "append"),
-    )
-    return ledger
-
-
-def ingest_landed_files(landing_dir: str, fallback_regions: DataFrame, output_dir: str) -> Ledger:
+    spark = captures.sparkSession
+    with Scratch(spark) as scratch:
+        # Responses are decoded once for all five outputs.
+        runs = scratch.table(slim_decoded_runs(captures), "decoded")
+        entries = parking.lettered_entries(runs, fallback_regions)
+        hours = traffic.forecast_rows(runs)
+        writers = {
+            "traffic": partial(history_csv.append_history, hours, feed="traffic"),
+            "parking": partial(history_csv.append_history, entries, feed="parking"),
+            "run_log": audit.run_log(runs, fallback_regions).write.parquet,
+            "quarantine": audit.rejected_bodies(runs).write.parquet,
+            "unknown_ids": parking.unknown_ids(entries).write.parquet,
+        }
+        append_together(spark, output_dir, writers, delivery)
+    return Ledger(output_dir)
+
+
+def ingest_landed_files(
+    landing_dir: str, fallback_regions: DataFrame, output_dir: str, delivery: str | None = None
+) -> Ledger:
     """:func:`ingest_captures` for a folder tree of response files."""
     captures = scan_captures(fallback_regions.sparkSession, landing_dir)
-    return ingest_captures(captures, fallback_regions, output_dir)
+    return ingest_captures(captures, fallback_regions, output_dir, delivery)
 
 
 def import_centre_histories(
-    spark: SparkSession, root: str, quarantine_dir: str, centre_id: int | None = None
+    spark: SparkSession, root: str, quarantine_dir: str | None, centre_id: int | None = None
 ) -> DataFrame:
-    """The rows of both feeds' single-centre CSV files; bad lines go to ``quarantine_dir``."""
+    """The rows of both feeds' single-centre CSV files; bad lines go to ``quarantine_dir``, if any."""
     first, second = (history_csv.scan_centre_lines(spark, root, f, centre_id) for f in FEEDS)
-    bad_lines = history_csv.bad_lines(first).unionByName(history_csv.bad_lines(second))
-    bad_lines.write.parquet(quarantine_dir, "append")
+    if quarantine_dir is not None:
+        bad_lines = history_csv.bad_lines(first).unionByName(history_csv.bad_lines(second))
+        bad_lines.write.parquet(quarantine_dir, "append")
     return history_csv.good_rows(first).unionByName(
         history_csv.good_rows(second), allowMissingColumns=True
     )

@@ -1,11 +1,13 @@
 """Stored aggregates that take in new rows without going back to the old ones."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
+from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from bayledger.sources.versioned import Change, VersionedTable
+from bayledger.workspace import Scratch
 
 
 @dataclass(frozen=True)
@@ -13,24 +15,74 @@ class Upsert:
     """How rows with equal ``keys`` merge: each measure by its own sum, minimum or maximum.
 
     Those give the same result in any order and grouping, so it never matters how late a row comes
-    or how rows are batched. The table is split by the date column ``split_by``, one of the keys.
+    or how rows are batched. The table is split by the date column ``split_by``, one of the keys,
+    unless that is None.
     """
 
     keys: Sequence[str]
-    split_by: str
+    split_by: str | None
     measures: Mapping[str, Callable[[str], Column]]
 
     def apply(self, rows: DataFrame, table_dir: str, change: Change) -> None:
-        """Merge ``rows`` into the table, rewriting only the dates they touch, once per change."""
-        table = VersionedTable(rows.sparkSession, table_dir, self.split_by)
+        """Merge ``rows`` into the table, rewriting only the dates they touch, once per change.
+
+        ``rows`` is computed once.
+        """
+        table = self._open(rows.sparkSession, table_dir)
+        rows = rows.select(*self.keys, *self.measures)
+        if table.has(change):
+            return
         if not table.exists:
-            table.replace(self._merged(rows), change)
-        elif not table.has(change):
-            dates = table.dates_of(rows)
-            both = table.read(dates).unionByName(rows.select(*self.keys, *self.measures))
-            table.replace_dates(self._merged(both), dates, change)
+            table.replace(self._filed(rows), change)
+        elif self.split_by is None:
+            table.replace(self._filed(table.read().unionByName(rows)), change)
+        else:
+            with Scratch(rows.sparkSession) as scratch:
+                news = scratch.table(self.merged(rows), "news")
+                dates = table.dates_of(news)
+                table.replace_dates(self._filed(table.read(dates).unionByName(news)), dates, change)
+
+    def read(self, spark: SparkSession, table_dir: str) -> DataFrame:
+        """The table, with one row per key."""
+        return self._open(spark, table_dir).read()
 
-    def _merged(self, rows: DataFrame) -> DataFrame:
+    def merged(self, rows: DataFrame) -> DataFrame:
         measures = [merge(name).alias(name) for name, merge in self.measures.items()]
+        return rows.groupBy(*self.keys).agg(*measures)
+
+    def _open(self, spark: SparkSession, table_dir: str) -> VersionedTable:
+        return VersionedTable(spark, table_dir, *filter(None, [self.split_by]))
+
+    def _filed(self, rows: DataFrame) -> DataFrame:
         # Rebalancing gathers a small date into one file and cuts a large one into many.
-        return rows.groupBy(*self.keys).agg(*measures).hint("rebalance", self.split_by)
+        merged = self.merged(rows)
+        return merged.hint("rebalance", self.split_by) if self.split_by else merged
+
+
+@dataclass(frozen=True)
+class LayeredUpsert(Upsert):
+    """An :class:`Upsert` for dates that are too large to rewrite with every batch.
+
+    Each batch is appended as a layer, and readers merge the layers. A date is rewritten only when
+    it has more than ``max_layers``.
+    """
+
+    max_layers: int = 12
+
+    def apply(self, rows: DataFrame, table_dir: str, change: Change) -> None:
+        table = self._open(rows.sparkSession, table_dir)
+        table.append(self._filed(rows), change)
+        if deep := [day for day, layers in table.layers().items() if layers > self.max_layers]:
+            table.replace_dates(self._filed(table.read(deep)), deep)
+
+    def read(self, spark: SparkSession, table_dir: str) -> DataFrame:
+        return self.merged(self.unmerged(spark, table_dir))
+
+    def unmerged(
+        self, spark: SparkSession, table_dir: str, dates: Iterable[date] | None = None
+    ) -> DataFrame:
+        """The rows of all layers, for a reader that picks some keys before it merges."""
+        return self._open(spark, table_dir).read(dates)
+
+    def dates(self, spark: SparkSession, table_dir: str) -> list[date]:
+        return sorted(self._open(spark, table_dir).layers())

@@ -1,11 +1,14 @@
 """What became of each run: rejections, row counts and doubts about its car parks."""
 
 from collections.abc import Sequence
+from operator import add
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from bayledger.functions.binding import with_column_once
 from bayledger.functions.numbers import six_decimals
+from bayledger.functions.payloads import FETCH_FAILED
 from bayledger.operators.parking import flatten_entries, look_up_letters
 from bayledger.operators.traffic import all_hours
 from bayledger.schemas import FEEDS, PUBLIC_LETTERS, RUN, UNKNOWN_LETTER
@@ -114,16 +117,66 @@ def run_log(runs: DataFrame, fallback_regions: DataFrame) -> DataFrame:
         F.when(accepted, letters_differ()).alias("mismatch"),
     )
 
-    traffic = (
-        runs.withColumn("hour", F.explode_outer(all_hours()))
-        .groupBy(*RUN, F.lit("traffic").alias("feed"), "retrieved_at", "traffic.reject_reason")
+    # Each run's hours are tallied within its own row.
+    hours = F.col("hours")
+    ratios = F.transform(hours["raw_occupancy"], lambda ratio: six_decimals(ratio))
+    traffic = with_column_once(runs, "hours", all_hours()).select(
+        *RUN,
+        F.lit("traffic").alias("feed"),
+        "retrieved_at",
+        "traffic.reject_reason",
+        _length(hours).alias("n_rows"),
+        _length(F.filter(hours["alert_level"], lambda level: level == "RED")).alias("n_flagged"),
+        F.when(_length(hours) > 0, F.aggregate(ratios, F.lit(0.0), add)).alias("value_sum"),
+    )
+    return parking.unionByName(traffic, allowMissingColumns=True).withColumn("status", _status())
+
+
+def run_messages(runs: DataFrame, fallback_regions: DataFrame) -> DataFrame:
+    """What the half-hourly job has to say about each decoded run, one row per message.
+
+    Each feed was ``appended``, with ``n_rows``, or ``failed``, with the reason as ``detail``. An
+    accepted parking response may add warnings: ``fallback`` with why the page was of no use,
+    ``unknown_id`` with each such entry's ``pos`` and id, and ``set_mismatch`` with the letters seen.
+    """
+
+    def message(feed: str, kind: str, **given: Column) -> Column:
+        optional = {"pos": "int", "detail": "string", "n_rows": "bigint"}
+        values = [F.lit(given.get(name)).cast(type_).alias(name) for name, type_ in optional.items()]
+        return F.struct(F.lit(feed).alias("feed"), F.lit(kind).alias("kind"), *values)
+
+    def outcome(feed: str, rows: Column) -> Column:
+        reason = F.col(f"{feed}.reject_reason")
+        appended = message(feed, "appended", n_rows=_length(rows))
+        return F.when(reason.isNull(), appended).otherwise(message(feed, "failed", detail=reason))
+
+    accepted = F.col("parking.reject_reason").isNull()
+    why_fallback = F.when(F.col("page_map").isNull(), FETCH_FAILED).otherwise("no_match")
+    about_run = F.array(
+        outcome("parking", F.col("parking.entries")),
+        outcome("traffic", all_hours()),
+        F.when(accepted & F.col("used_fallback"), message("parking", "fallback", detail=why_fallback)),
+    )
+
+    letter = F.when(F.col("pos").isNotNull(), F.col("car_park"))
+    unknown = message("parking", "unknown_id", pos=F.col("pos"), detail=F.col("region_id"))
+    mismatch = message("parking", "set_mismatch", detail=F.array_join("letters", ","))
+    entries = flatten_entries(runs.where(accepted), keep_empty_runs=True)
+    about_letters = (
+        look_up_letters(entries, fallback_regions)
+        .groupBy(*RUN, "retrieved_at")
         .agg(
-            F.count("hour").alias("n_rows"),
-            F.count_if(F.col("hour.alert_level") == "RED").alias("n_flagged"),
-            F.sum(six_decimals(F.col("hour.raw_occupancy"))).alias("value_sum"),
+            F.collect_list(F.when(letter == UNKNOWN_LETTER, unknown)).alias("unknown"),
+            F.sort_array(F.collect_set(letter)).alias("letters"),
         )
+        .select(*RUN, "retrieved_at", F.array_append("unknown", F.when(letters_differ(), mismatch)))
+    )
+    return (
+        runs.select(*RUN, "retrieved_at", about_run.alias("messages"))
+        .union(about_letters)
+        .select("*", F.inline(F.array_compact("messages")))
+        .select("run_id", "feed", "kind", "pos", "centre_id", "retrieved_at", "detail", "n_rows")
     )
-    return parking.unionByName(traffic, allowMissingColumns=True).withColumn("status", _status())
 
 
 def _status() -> Column:

@@ -4,6 +4,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bayledger.functions import clock
+from bayledger.operators.forecasts import is_red
+from bayledger.schemas import UNKNOWN_LETTER
 
 
 def run_date() -> Column:
@@ -19,3 +21,30 @@ def month_start() -> Column:
 def newest_retrieval(history: DataFrame) -> Column:
     """The greatest ``retrieved_at`` of the whole table, as a scalar subquery."""
     return history.agg(F.max("retrieved_at")).scalar()
+
+
+def tally_histories(parking: DataFrame, traffic: DataFrame, *keys: Column | str) -> DataFrame:
+    """Sum both histories up by ``keys``, which are made of feed, centre_id and retrieved_at.
+
+    ``n_flagged`` counts unknown letters or RED hours. ``value_sum`` adds occupied spaces or
+    occupancy.
+    """
+
+    def by_retrieval(rows: DataFrame, feed: str, flagged: Column, value: str) -> DataFrame:
+        return rows.groupBy(F.lit(feed).alias("feed"), "centre_id", "retrieved_at").agg(
+            F.count("*").alias("n_rows"),
+            F.count_if(flagged).alias("n_flagged"),
+            F.sum(F.col(value).cast("double")).alias("value_sum"),
+        )
+
+    return (
+        by_retrieval(parking, "parking", F.col("car_park") == UNKNOWN_LETTER, "occupied")
+        .union(by_retrieval(traffic, "traffic", is_red(), "occupancy"))
+        .groupBy(*keys)
+        .agg(
+            F.sum("n_rows").alias("n_rows"),
+            F.count("*").alias("n_times"),
+            F.sum("n_flagged").alias("n_flagged"),
+            F.sum("value_sum").alias("value_sum"),
+        )
+    )

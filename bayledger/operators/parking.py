@@ -4,7 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bayledger.operators.runs import parking_runs
-from bayledger.schemas import PARKING_HISTORY, UNKNOWN_LETTER
+from bayledger.schemas import PARKING_HISTORY, RUN, UNKNOWN_LETTER
+
+_FALLBACK = ("fallback_centre", "fallback_region", "fallback_letter")
 
 
 def flatten_entries(runs: DataFrame, keep_empty_runs: bool = False) -> DataFrame:
@@ -24,16 +26,20 @@ def flatten_entries(runs: DataFrame, keep_empty_runs: bool = False) -> DataFrame
 def look_up_letters(entries: DataFrame, fallback_regions: DataFrame) -> DataFrame:
     """Add ``car_park``: the letter of the entry's id in its run's map, or ``?``.
 
-    Entries that carry their page's map are resolved where they are. Only the few runs without a
-    usable page take part in the join, and each run is decoded on one side only.
+    The entries are read once. Those that carry their page's map join on their own run, which finds
+    nothing and spreads them evenly. Only the few without a usable page meet by centre and id.
     """
-    by_page = entries.where(~F.col("used_fallback")).withColumn(
-        "car_park", F.try_element_at("page_map", "region_id")
-    )
-    by_fallback = entries.where("used_fallback").join(
-        fallback_regions, ["centre_id", "region_id"], "left"
+    maps = fallback_regions.select("centre_id", "region_id", "car_park").toDF(*_FALLBACK)
+    used_fallback = F.col("used_fallback")
+    centre = F.when(used_fallback, F.col("centre_id")).otherwise(F.xxhash64(*RUN))
+    region = F.when(used_fallback, F.col("region_id"))
+    in_map = (centre == F.col("fallback_centre")) & (region == F.col("fallback_region"))
+    on_page = F.try_element_at("page_map", "region_id")
+    return (
+        entries.join(maps, in_map, "left")
+        .withColumn("car_park", F.coalesce(on_page, "fallback_letter", F.lit(UNKNOWN_LETTER)))
+        .drop(*_FALLBACK)
     )
-    return by_page.unionByName(by_fallback).fillna({"car_park": UNKNOWN_LETTER})
 
 
 def lettered_entries(runs: DataFrame, fallback_regions: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from bayledger.functions import pages
 from bayledger.operators.runs import parse_page
+from bayledger.schemas import RUN
 
 
 def extract_regions(captures: DataFrame) -> DataFrame:
@@ -26,8 +27,23 @@ def page_letters(captures: DataFrame) -> DataFrame:
 
 
 def region_maps(captures: DataFrame, fallback_regions: DataFrame) -> DataFrame:
-    """One row per run and region id of the map that the run uses."""
-    from_page = page_letters(captures).withColumn("used_fallback", F.lit(False))
-    from_fallback = parse_page(captures).where("used_fallback").join(fallback_regions, "centre_id")
-    columns = ["run_id", "region_id", "centre_id", "car_park", "used_fallback"]
-    return from_page.select(columns).unionByName(from_fallback.select(columns))
+    """One row per run and region id of the map that the run uses, from one pass over the pages.
+
+    As in the letter lookup, rows from a page join on their own run, which spreads them evenly.
+    """
+    used_fallback = F.col("used_fallback")
+    centre = F.when(used_fallback, F.col("centre_id")).otherwise(F.xxhash64(*RUN))
+    maps = fallback_regions.select(F.struct("centre_id", "region_id", "car_park").alias("fallback"))
+    return (
+        parse_page(captures)
+        .select(*RUN, used_fallback, F.explode_outer("page_map"))
+        .join(maps, used_fallback & (centre == F.col("fallback.centre_id")), "left")
+        .select(
+            "run_id",
+            F.coalesce("key", "fallback.region_id").alias("region_id"),
+            "centre_id",
+            F.coalesce("value", "fallback.car_park").alias("car_park"),
+            used_fallback,
+        )
+        .where(F.col("region_id").isNotNull())
+    )

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from bayledger.functions import clock, pages, payloads
 from bayledger.functions.binding import built_once, with_column_once
 from bayledger.functions.json_values import allow_repeated_keys
+from bayledger.schemas import FEEDS
 
 
 def stamp_retrieved_at(
@@ -35,8 +36,8 @@ def parse_traffic(captures: DataFrame) -> DataFrame:
 def parse_page(captures: DataFrame) -> DataFrame:
     """Add ``page_map`` from region id to letter, and ``used_fallback`` where there is none."""
     page_map = built_once(captures.sparkSession.sparkContext, pages.page_map, "page_html")
-    used_fallback = ~pages.lists_regions(F.col("page_html"))
-    return captures.withColumns({"page_map": page_map, "used_fallback": used_fallback})
+    used_fallback = F.zeroifnull(F.size("page_map")) <= 0
+    return with_column_once(captures, "page_map", page_map).withColumn("used_fallback", used_fallback)
 
 
 def parking_runs(captures: DataFrame) -> DataFrame:
@@ -54,6 +55,15 @@ def decoded_runs(captures: DataFrame) -> DataFrame:
     return parse_traffic(parking_runs(captures))
 
 
+def slim_decoded_runs(captures: DataFrame) -> DataFrame:
+    """:func:`decoded_runs` for storing: of the responses' text, only what was rejected is kept."""
+    rejected_only = {
+        f"{feed}_body": F.when(F.col(f"{feed}.reject_reason").isNotNull(), F.col(f"{feed}_body"))
+        for feed in FEEDS
+    }
+    return decoded_runs(captures).withColumns(rejected_only).drop("page_html")
+
+
 def judged_runs(captures: DataFrame) -> DataFrame:
     """Like :func:`decoded_runs` but cheaper, as ``traffic`` holds only its ``reject_reason``."""
     return _with_feed(parking_runs(captures), "traffic", payloads.judge_traffic)

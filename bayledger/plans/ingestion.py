@@ -1,13 +1,13 @@
 """From raw responses to the histories, step by step and from end to end."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bayledger.jobs import ingest
 from bayledger.operators import audit, parking, runs, traffic
-from bayledger.operators.forecasts import is_red
+from bayledger.operators.histories import tally_histories
 from bayledger.reports import occupancy, outlook
-from bayledger.schemas import RUN, UNKNOWN_LETTER
+from bayledger.schemas import FEEDS, RUN
 from bayledger.sources import archives, landed
 from bayledger.sources.tables import Tables
 from bayledger.sources.versioned import publish
@@ -105,26 +105,14 @@ def batch_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def incremental_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the captures into two new histories, restarting between deliveries; tally both."""
-    tables = Tables(spark, data_dir)
-    work = scratch_dir(spark, "stream-ingest")
-    output_dir = f"{work}/histories"
-    for inboxes in replay({"captures": tables.captures}, f"{work}/inbox", n_deliveries=2):
-        ingest_stream(inboxes["captures"], tables.fallback_regions, output_dir, f"{work}/progress")
+    output_dir = _streamed(spark, data_dir)
+    histories = (read_ingested(spark, output_dir, feed) for feed in FEEDS)
+    return tally_histories(*histories, "centre_id", "feed", "retrieved_at").drop("n_times")
 
-    def tally(feed: str, flagged: Column, value: str) -> DataFrame:
-        return (
-            read_ingested(spark, output_dir, feed)
-            .groupBy("centre_id", F.lit(feed).alias("feed"), "retrieved_at")
-            .agg(
-                F.count("*").alias("n_rows"),
-                F.count_if(flagged).alias("n_flagged"),
-                F.sum(F.col(value).cast("double")).alias("value_sum"),
-            )
-        )
 
-    return tally("parking", F.col("car_park") == UNKNOWN_LETTER, "occupied").unionByName(
-        tally("traffic", is_red(), "occupancy")
-    )
+def stream_run_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the captures into two new histories, and give the job's messages about each run."""
+    return read_ingested(spark, _streamed(spark, data_dir), "messages")
 
 
 def capture_scan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -146,14 +134,13 @@ def landed_files_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def history_csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Restore the archived CSV histories and read them as typed rows, setting bad lines aside."""
-    files_dir = scratch_dir(spark, "csv-files")
-    archives.unpack_history_files(Tables(spark, data_dir).history_files, files_dir)
+    files_dir = _restored_csv_dir(spark, data_dir)
     return ingest.import_centre_histories(spark, files_dir, scratch_dir(spark, "bad-lines"))
 
 
 def csv_history_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean occupied spaces per car park and RED rows per date, straight from the CSV histories."""
-    rows = history_csv_scan(spark, data_dir)
+    rows = ingest.import_centre_histories(spark, _restored_csv_dir(spark, data_dir), None)
 
     def listed(result: DataFrame, item: str, amount: str) -> DataFrame:
         return result.select(
@@ -178,3 +165,19 @@ def _restored_landing_dir(spark: SparkSession, data_dir: str) -> str:
     landing_dir = scratch_dir(spark, "landing")
     archives.unpack_landed_files(Tables(spark, data_dir).landed_files, landing_dir)
     return landing_dir
+
+
+def _restored_csv_dir(spark: SparkSession, data_dir: str) -> str:
+    files_dir = scratch_dir(spark, "csv-files")
+    archives.unpack_history_files(Tables(spark, data_dir).history_files, files_dir)
+    return files_dir
+
+
+def _streamed(spark: SparkSession, data_dir: str) -> str:
+    """The output folder of streaming ingestion, which stops between two deliveries."""
+    tables = Tables(spark, data_dir)
+    work = scratch_dir(spark, "stream-ingest")
+    output_dir = f"{work}/output"
+    for inboxes in replay({"captures": tables.captures}, f"{work}/inbox", n_deliveries=2):
+        ingest_stream(inboxes["captures"], tables.fallback_regions, output_dir, f"{work}/progress")
+    return output_dir

@@ -58,8 +58,8 @@ def _replayed(spark: SparkSession, data_dir: str, view_type: type[LiveView]) ->
     """The stream stops after each delivery and resumes from its checkpoint for the next."""
     tables = Tables(spark, data_dir)
     work = scratch_dir(spark, "live-view")
-    view = view_type(spark, f"{work}/view")
-    lookups = {name: tables.read(name) for name in view.lookups}
+    lookups = {name: tables.read(name) for name in view_type.lookups}
+    view = view_type(spark, f"{work}/view", **lookups)
     for inboxes in replay({name: tables.read(name) for name in view.streams}, f"{work}/inbox"):
-        view.update(inboxes, lookups)
+        view.update(inboxes)
     return view.read()

@@ -69,6 +69,7 @@ HISTORIES = {"parking": PARKING_HISTORY, "traffic": TRAFFIC_HISTORY}
 TABLES = {
     "captures": CAPTURES,
     "parking_history": PARKING_HISTORY,
+    "parking_archive": StructType([f for f in PARKING_HISTORY if not f.name.startswith("total_")]),
     "traffic_history": TRAFFIC_HISTORY,
     "fallback_regions": _struct(
         centre_id=LongType(), region_id=StringType(), car_park=StringType()

@@ -22,17 +22,32 @@ class Folder:
         """The absolute location with its scheme, the same from every machine."""
         return self._files.makeQualified(self._root).toString()
 
+    @property
+    def exists(self) -> bool:
+        return self._files.isDirectory(self._root)
+
+    def create(self) -> None:
+        self._files.mkdirs(self._root)
+
     def names(self, subfolder: str) -> list[str]:
         """What lies directly in ``subfolder``, sorted; nothing if it is absent."""
-        if not (self._files.isDirectory(self._root) and self._files.exists(self._child(subfolder))):
+        if not (self.exists and self._files.exists(self._child(subfolder))):
             return []
         entries = self._files.listStatus(self._child(subfolder))
         return sorted(entry.getPath().getName() for entry in entries)
 
+    def matches(self, pattern: str) -> list[str]:
+        """The names that match the glob ``pattern``, sorted."""
+        steps = pattern.count("/") + 1
+        paths = (entry.getPath().toString() for entry in self._glob(pattern))
+        return sorted("/".join(path.split("/")[-steps:]) for path in paths)
+
     def holds(self, pattern: str) -> bool:
         """Whether this is a folder in which some name matches the glob ``pattern``."""
-        is_folder = self._files.isDirectory(self._root)
-        return is_folder and bool(self._files.globStatus(self._child(pattern)))
+        return bool(self._glob(pattern))
+
+    def _glob(self, pattern: str):
+        return self.exists and self._files.globStatus(self._child(pattern)) or []
 
     def make_temporary(self, name: str) -> str:
         """Create a subfolder that did not exist, to be removed when the application ends."""
@@ -47,6 +62,16 @@ class Folder:
         self._files.cancelDeleteOnExit(self._child(name))
         self._files.delete(self._child(name), True)
 
+    def move(self, name: str, new_name: str) -> None:
+        """Rename a subfolder or file to a name that is free. Nothing happens if it is gone."""
+        source, target = self._child(name), self._child(new_name)
+        if not self._files.exists(source):
+            return
+        self._files.mkdirs(target.getParent())
+        moved = not self._files.exists(target) and self._files.rename(source, target)
+        if not moved and self._files.exists(source):
+            raise OSError(f"could not move {name} to {new_name} in {self.path}")
+
     def read_text(self, name: str) -> str:
         stream = self._files.open(self._child(name))
         try:

@@ -18,20 +18,11 @@ def read_table(spark: SparkSession, name: str, path: str) -> DataFrame:
     if versioned.exists:
         return versioned.read().select(*schema.names)
     feed = name.removesuffix("_history")
-    if feed in schemas.FEEDS and Folder(spark, path).holds("part-00000-*.csv"):
+    if feed in schemas.FEEDS and Folder(spark, path).holds("part-*.csv"):
         return read_history(spark, path, feed)
     return spark.read.schema(schema).parquet(path)
 
 
-def spread(rows: DataFrame, *keys: str) -> DataFrame:
-    """Deal a scan with fewer splits than cores out to all cores; larger scans are left alone.
-
-    Responses compress so well that one split can hold minutes of decoding.
-    """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores, *keys) if 2 * rows.rdd.getNumPartitions() <= cores else rows
-
-
 class Tables:
     """Opens the tables of one data folder."""
 
@@ -45,13 +36,18 @@ class Tables:
     @property
     def captures(self) -> DataFrame:
         """One row per run with its three responses; a null response is a failed fetch."""
-        return spread(self.read("captures"), "run_id")
+        return self.read("captures")
 
     @property
     def parking_history(self) -> DataFrame:
         """One row per run and car park entry. It has no key."""
         return self.read("parking_history")
 
+    @property
+    def parking_archive(self) -> DataFrame:
+        """Earlier months of the parking history, thinned and without the totals."""
+        return self.read("parking_archive")
+
     @property
     def traffic_history(self) -> DataFrame:
         """One row per run and forecast hour. It has no key."""
@@ -70,9 +66,9 @@ class Tables:
     @property
     def landed_files(self) -> DataFrame:
         """An archive of response files, one row per file."""
-        return spread(self.read("landed_files"), "centre_id", "file_path")
+        return self.read("landed_files")
 
     @property
     def history_files(self) -> DataFrame:
         """An archive of single-centre CSV histories, one row per file."""
-        return spread(self.read("history_files"), "centre_id", "feed")
+        return self.read("history_files")

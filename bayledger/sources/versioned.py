@@ -1,13 +1,19 @@
-"""Parquet output that can be changed in place without a moment of being half written.
+"""Parquet output that can be changed in place without losing or doubling rows.
 
 Overwriting a Parquet folder deletes before it writes, so a job that stops midway loses the table
-it was merging into. Here each write goes to a new folder, and a small manifest, written last,
-lists the folders that now make up the table. Nothing is ever deleted, and a table has one writer
-at a time.
+it was merging into. Here new rows are written under ``_staging``, and a small manifest commits
+them. Only then do the folders they replace leave the table and the new ones enter it. If a job
+stops in between, whoever opens the table next finishes those moves. A plain Parquet read of the
+folder therefore gives each row once.
+
+A replaced folder is deleted only by the application that wrote it. Any other is set aside under
+``_retired``, for its owner to expire. A table has one writer at a time, and a query that is still
+reading a replaced folder fails rather than give part of the rows.
 """
 
 import json
 import uuid
+from collections import Counter
 from collections.abc import Callable, Iterable
 from datetime import date
 from typing import NamedTuple
@@ -17,32 +23,38 @@ from pyspark.sql.types import StructType
 
 from bayledger.sources.folders import Folder
 
-_MANIFESTS = "_manifests"
+_MANIFESTS, _STAGING, _RETIRED = "_manifests", "_staging", "_retired"
+
+# The folders and manifests that this application wrote and has not yet replaced.
+_own_paths: set[str] = set()
 
 
 class Change(NamedTuple):
-    """Names a write so that repeating it does nothing. A source's numbers must increase."""
+    """Names a write so that repeating it does nothing. Numbers may come in any order."""
 
     source: str
     number: int
 
 
 class VersionedTable:
-    """A table at ``path``, optionally split by the non-null date column ``split_by``."""
+    """A table at ``path``, in nested folders by the non-null date columns ``split_by``, if any.
+
+    The last of those columns is the finest, and the *dates* of the methods below are its values.
+    """
 
-    def __init__(self, spark: SparkSession, path: str, split_by: str | None = None):
+    def __init__(self, spark: SparkSession, path: str, *split_by: str):
         self._spark = spark
         self._folder = Folder(spark, path)
-        names = [name for name in self._folder.names(_MANIFESTS) if name.endswith(".json")]
-        if names:
-            self._manifest = json.loads(self._folder.read_text(f"{_MANIFESTS}/{names[-1]}"))
-        else:
-            self._manifest = {"version": 0, "split_by": split_by, "folders": [], "applied": {}}
-        if split_by not in (None, self.split_by):
-            raise ValueError(f"{path} is split by {self.split_by}, not by {split_by}")
+        self._manifest = {"version": 0, "split_by": list(split_by), "folders": [], "applied": {}}
+        if names := self._manifest_names():
+            self._manifest = json.loads(self._folder.read_text(names[-1]))
+            self._settle()
+        if split_by and list(split_by) != self.split_by:
+            stored, asked = (", ".join(columns) for columns in (self.split_by, split_by))
+            raise ValueError(f"{path} is split by {stored or 'nothing'}, not by {asked}")
 
     @property
-    def split_by(self) -> str | None:
+    def split_by(self) -> list[str]:
         return self._manifest["split_by"]
 
     @property
@@ -51,21 +63,25 @@ class VersionedTable:
 
     def has(self, change: Change | None) -> bool:
         """Whether ``change`` is already part of the table."""
-        applied = self._manifest["applied"]
-        return change is not None and change.number <= applied.get(change.source, -1)
+        spans = self._manifest["applied"].get(change.source, []) if change else []
+        return any(first <= change.number <= last for first, last in spans)
 
     def dates_of(self, rows: DataFrame) -> list[date]:
-        """The splits that ``rows`` fall in; the calendar bounds how many there are."""
-        return [row[0] for row in rows.select(self.split_by).distinct().collect()]
+        """The dates that ``rows`` fall on; the calendar bounds how many there are."""
+        return [row[0] for row in rows.select(self.split_by[-1]).distinct().collect()]
+
+    def layers(self) -> Counter[date]:
+        """For each stored date, the number of writes that its rows come from."""
+        return Counter(map(_date_of, self._manifest["folders"]))
 
     def read(self, dates: Iterable[date] | None = None) -> DataFrame:
-        """The whole table, or only the given splits. Later writes don't change the result."""
+        """The whole table, or only the given dates."""
         if not self.exists:
             raise FileNotFoundError(f"no table has been written to {self._folder.path}")
         schema = StructType.fromJson(self._manifest["schema"])
         folders = self._manifest["folders"]
         if dates is not None:
-            folders = list(filter(self._holds(dates), folders))
+            folders = list(filter(_holds(dates), folders))
         if not folders:
             return self._spark.createDataFrame([], schema).limit(0)
         reader = self._spark.read.schema(schema).option("basePath", self._folder.path)
@@ -79,29 +95,15 @@ class VersionedTable:
     def replace_dates(
         self, rows: DataFrame, dates: Iterable[date], change: Change | None = None
     ) -> None:
-        """Make ``rows`` the content of the given splits, leaving the other splits as they are."""
-        self._write(rows, self._holds(dates), change)
+        """Make ``rows`` the content of the given dates, leaving the other dates as they are."""
+        self._write(rows, _holds(dates), change)
 
     def append(self, rows: DataFrame, change: Change | None = None) -> None:
         """Add ``rows``, leaving every stored file as it is."""
         self._write(rows, lambda folder: False, change)
 
-    def superseded(self) -> list[str]:
-        """The folders the table no longer uses, for a retention policy to expire."""
-        versions = [name for name in self._folder.names(".") if name.startswith("version=")]
-        stored = {folder for version in versions for folder in self._folders_of(version)}
-        unused = sorted(stored - set(self._manifest["folders"]))
-        return [f"{self._folder.path}/{folder}" for folder in unused]
-
-    def _holds(self, dates: Iterable[date]) -> Callable[[str], bool]:
-        splits = {f"{self.split_by}={day.isoformat()}" for day in dates}
-        return lambda folder: folder.rpartition("/")[2] in splits
-
-    def _folders_of(self, version: str) -> list[str]:
-        if self.split_by is None:
-            return [version]
-        names = self._folder.names(version)
-        return [f"{version}/{name}" for name in names if name.startswith(f"{self.split_by}=")]
+    def _manifest_names(self) -> list[str]:
+        return self._folder.matches(f"{_MANIFESTS}/*.json")
 
     def _write(
         self, rows: DataFrame, displaces: Callable[[str], bool], change: Change | None
@@ -110,22 +112,71 @@ class VersionedTable:
             return
         number = self._manifest["version"] + 1
         version = f"version={number}-{uuid.uuid4().hex[:12]}"
-        rows.write.parquet(f"{self._folder.path}/{version}", partitionBy=self.split_by)
+        rows.write.parquet(f"{self._folder.path}/{_STAGING}/{version}", partitionBy=self.split_by)
+        pattern = "/".join([_STAGING, version, *(f"{column}=*" for column in self.split_by)])
+        added = [name.removeprefix(f"{_STAGING}/") for name in self._folder.matches(pattern)]
 
-        kept = [folder for folder in self._manifest["folders"] if not displaces(folder)]
+        before, applied = self._manifest["folders"], dict(self._manifest["applied"])
+        if change:
+            applied[change.source] = _with_number(applied.get(change.source, []), change.number)
         manifest = {
             "version": number,
             "split_by": self.split_by,
             "schema": rows.schema.jsonValue(),
-            "folders": kept + self._folders_of(version),
-            "applied": self._manifest["applied"] | dict([change] if change else []),
+            "folders": [folder for folder in before if not displaces(folder)] + added,
+            "applied": applied,
+            "staged": version,
+            "displaced": list(filter(displaces, before)),
         }
-        self._folder.create_text(f"{_MANIFESTS}/{number:012d}.json", json.dumps(manifest))
+        name = f"{_MANIFESTS}/{number:012d}.json"
+        if any(other >= name for other in self._manifest_names()):
+            raise FileExistsError(f"another writer has changed {self._folder.path}")
+        self._folder.create_text(name, json.dumps(manifest))
         self._manifest = manifest
+        _own_paths.update(f"{self._folder.path}/{own}" for own in [name, version, *added])
+        self._settle()
+
+    def _settle(self) -> None:
+        """Make the visible folders those of the manifest. The last move marks this as done."""
+        version = self._manifest["staged"]
+        if not self._folder.holds(f"{_STAGING}/{version}"):
+            return
+        in_use = {folder.partition("/")[0] for folder in self._manifest["folders"]}
+        emptied = set(self._folder.matches("version=*")) - in_use - {version}
+        for name in [*emptied, *self._manifest["displaced"], *self._manifest_names()[:-1]]:
+            self._let_go(name)
+        self._folder.move(f"{_STAGING}/{version}", version)
+
+    def _let_go(self, name: str) -> None:
+        if (path := f"{self._folder.path}/{name}") in _own_paths:
+            _own_paths.remove(path)
+            self._folder.remove(name)
+        else:
+            self._folder.move(name, f"{_RETIRED}/{self._manifest['version']}/{name}")
+
+
+def _date_of(folder: str) -> date:
+    return date.fromisoformat(folder.rpartition("=")[2])
+
+
+def _holds(dates: Iterable[date]) -> Callable[[str], bool]:
+    wanted = set(dates)
+    return lambda folder: _date_of(folder) in wanted
+
+
+def _with_number(spans: list[list[int]], number: int) -> list[list[int]]:
+    """Add ``number`` to ranges of consecutive numbers, so that a stream needs only one range."""
+    merged: list[list[int]] = []
+    for first, last in sorted([*spans, [number, number]]):
+        if merged and first == merged[-1][1] + 1:
+            merged[-1][1] = last
+        else:
+            merged.append([first, last])
+    return merged
 
 
-def publish(rows: DataFrame, path: str, split_by: str | None = None) -> DataFrame:
+def publish(rows: DataFrame, path: str, *split_by: str) -> DataFrame:
     """Make ``rows`` the whole table at ``path`` and return the table as written."""
-    table = VersionedTable(rows.sparkSession, path, split_by)
+    table = VersionedTable(rows.sparkSession, path, *split_by)
     table.replace(rows)
     return table.read()

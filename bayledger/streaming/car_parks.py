@@ -5,45 +5,37 @@ from pyspark.sql import functions as F
 
 from bayledger.functions import clock
 from bayledger.functions.numbers import fill
-from bayledger.jobs.upsert import Upsert
+from bayledger.jobs.upsert import LayeredUpsert, Upsert
 from bayledger.operators import parking, readings
 from bayledger.operators.histories import newest_retrieval, run_date
 from bayledger.reports.occupancy import with_names
 from bayledger.schemas import CAR_PARK, PRIVATE_LETTER, UNKNOWN_LETTER
-from bayledger.sources.versioned import Change, VersionedTable
+from bayledger.sources.versioned import Change
 from bayledger.streaming.view import LiveView
 
+_HALF_HOUR = [*CAR_PARK, "run_date", "tick_at"]
+
 
 class AvailabilityBoard(LiveView):
     """The newest reading of every public car park, marked stale when it lags the board.
 
-    The state is one row per car park however long the stream runs, so it lives in Spark's state
-    store, and every batch writes the whole board.
+    The state is one row per car park however long the stream runs. Names are joined when the board
+    is read, so a renamed car park shows at once.
     """
 
     streams = ("parking_history",)
     lookups = ("car_parks",)
-    output_mode = "complete"
+    upsert = Upsert(keys=CAR_PARK, split_by=None, measures={"newest": F.max})
     stale_after_s = clock.HOUR
 
-    def prepare(self, parking_history: DataFrame, car_parks: DataFrame) -> DataFrame:
-        newest = (
-            parking_history.where(readings.is_usable() & (F.col("car_park") != PRIVATE_LETTER))
-            .groupBy(*CAR_PARK)
-            .agg(F.max(F.struct("retrieved_at", "occupied", "vacant")).alias("newest"))
-            .select(*CAR_PARK, "newest.*")
-        )
-        return with_names(newest, car_parks)
-
-    def write_batch(self, batch: DataFrame, change: Change) -> None:
-        # Replacing the board is harmless to repeat, and Spark saves its state only if the batch
-        # is computed, so a repeated batch is not skipped.
-        VersionedTable(batch.sparkSession, self.state_dir).replace(batch)
+    def prepare(self, parking_history: DataFrame) -> DataFrame:
+        public = parking_history.where(readings.is_usable() & (F.col("car_park") != PRIVATE_LETTER))
+        return public.select(*CAR_PARK, F.struct("retrieved_at", "occupied", "vacant").alias("newest"))
 
     def read(self) -> DataFrame:
-        board = self.state()
+        board = self.state().select(*CAR_PARK, "newest.*")
         age_s = clock.to_seconds(newest_retrieval(board)) - clock.to_seconds("retrieved_at")
-        return board.select(
+        return with_names(board, self.tables["car_parks"]).select(
             *CAR_PARK,
             "car_park_name",
             "retrieved_at",
@@ -69,10 +61,10 @@ class HourlyOccupancy(LiveView):
         },
     )
 
-    def prepare(self, captures: DataFrame, fallback_regions: DataFrame) -> DataFrame:
+    def prepare(self, captures: DataFrame) -> DataFrame:
         occupied = F.col("occupied")
         return (
-            parking.snapshots(captures, fallback_regions)
+            parking.snapshots(captures, self.tables["fallback_regions"])
             .where((F.col("car_park") != UNKNOWN_LETTER) & occupied.isNotNull())
             .select(
                 *CAR_PARK,
@@ -100,56 +92,64 @@ class FullEpisodes(LiveView):
     """The episodes in which a car park stayed full.
 
     A late row can displace the reading of its second and so make or break an episode. The state
-    therefore holds all readings, and the episodes of each date that a batch touches are worked out
-    afresh. Reading the view joins those that run over midnight.
+    therefore holds all readings, to which each batch is appended. The full readings of a half hour
+    are too close together to be in different episodes, so each half hour has at most one *span*. A
+    batch works out again only the spans of the car parks and half hours that it touches, and
+    reading the view joins the spans up.
     """
 
     streams = ("parking_history",)
-    upsert = Upsert(
-        keys=[*CAR_PARK, "retrieved_at", "run_date"],
-        split_by="run_date",
-        measures={"counts": F.max},
+    upsert = LayeredUpsert(
+        keys=[*_HALF_HOUR, "retrieved_at"], split_by="run_date", measures={"counts": F.max}
     )
+    spans = LayeredUpsert(keys=_HALF_HOUR, split_by="run_date", measures={"span": F.max})
     ends_after_s = 45 * clock.MINUTE
 
     def prepare(self, parking_history: DataFrame) -> DataFrame:
         return parking_history.where(readings.is_usable()).select(
-            *CAR_PARK, "retrieved_at", run_date(), readings.counts().alias("counts")
+            *CAR_PARK,
+            run_date(),
+            clock.period_start("retrieved_at", clock.HALF_HOUR).alias("tick_at"),
+            "retrieved_at",
+            readings.counts().alias("counts"),
         )
 
     def write_batch(self, batch: DataFrame, change: Change) -> None:
         super().write_batch(batch, change)
-        state = VersionedTable(self.spark, self.state_dir)
-        dates = state.dates_of(batch)
-        moments = (
-            state.read(dates)
-            .withColumn("fill", fill("counts.occupied", "counts.vacant"))
-            .where(readings.is_full())
-            .select(
-                *CAR_PARK,
-                "run_date",
-                F.col("retrieved_at").alias("started_at"),
-                F.col("retrieved_at").alias("last_full_at"),
-                F.lit(1).alias("n_readings"),
-                F.col("counts.vacant").alias("min_vacant"),
-            )
+        dates, first, last = batch.agg(
+            F.collect_set("run_date"), F.min("tick_at").cast("string"), F.max("tick_at").cast("string")
+        ).first()
+        in_reach = F.col("tick_at").between(*(F.lit(t).cast("timestamp_ntz") for t in (first, last)))
+        is_full = fill("counts.occupied", "counts.vacant") >= readings.FULL_FROM
+        full_at = F.when(is_full, F.col("retrieved_at"))
+        span = F.struct(
+            F.lit(change.number).cast("bigint").alias("batch_no"),
+            F.min(full_at).alias("started_at"),
+            F.max(full_at).alias("last_full_at"),
+            F.count(full_at).alias("n_readings"),
+            F.min(F.when(is_full, F.col("counts.vacant"))).alias("min_vacant"),
         )
-        self._episodes().replace_dates(self._join_up(moments, *CAR_PARK, "run_date"), dates, change)
+        spans = (
+            self.upsert.unmerged(self.spark, self.state_dir, dates)
+            .where(in_reach)
+            .join(batch.select(_HALF_HOUR).distinct(), _HALF_HOUR, "left_semi")
+            .transform(self.upsert.merged)
+            .groupBy(_HALF_HOUR)
+            .agg(span.alias("span"))
+        )
+        self.spans.apply(spans, f"{self.view_dir}/spans", change)
 
     def read(self) -> DataFrame:
-        return self._join_up(self._episodes().read(), *CAR_PARK)
-
-    def _episodes(self) -> VersionedTable:
-        return VersionedTable(self.spark, f"{self.view_dir}/episodes", "run_date")
-
-    def _join_up(self, spans: DataFrame, *keys: str) -> DataFrame:
-        in_order = Window.partitionBy(*keys).orderBy("started_at")
+        in_order = Window.partitionBy(*CAR_PARK).orderBy("started_at")
         last_end = F.lag("last_full_at").over(in_order)
         pause_s = clock.to_seconds("started_at") - clock.to_seconds(last_end)
         return (
-            spans.withColumn("starts", F.when(pause_s < self.ends_after_s, 0).otherwise(1))
+            self.spans.read(self.spark, f"{self.view_dir}/spans")
+            .select(*CAR_PARK, "span.*")
+            .where(F.col("n_readings") > 0)
+            .withColumn("starts", F.when(pause_s < self.ends_after_s, 0).otherwise(1))
             .withColumn("episode_no", F.sum("starts").over(in_order))
-            .groupBy(*keys, "episode_no")
+            .groupBy(*CAR_PARK, "episode_no")
             .agg(
                 F.min("started_at").alias("started_at"),
                 F.max("last_full_at").alias("last_full_at"),

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bayledger.functions import clock
-from bayledger.jobs.upsert import Upsert
+from bayledger.jobs.upsert import LayeredUpsert, Upsert
 from bayledger.operators import runs
 from bayledger.operators.histories import run_date
 from bayledger.operators.sequences import with_extremes
@@ -95,6 +95,9 @@ class LateRuns(LiveView):
         split_by="landing_date",
         measures={"landed_at": F.max, "captured_at": F.max},
     )
+    landings = LayeredUpsert(
+        keys=["run_id", "centre_id", "landing_date"], split_by="landing_date", measures=upsert.measures
+    )
     late_after_s = clock.HOUR
 
     def prepare(self, captures: DataFrame) -> DataFrame:
@@ -102,21 +105,21 @@ class LateRuns(LiveView):
         return captures.select("run_id", "centre_id", "captured_at", "landed_at", landing_date)
 
     def write_batch(self, batch: DataFrame, change: Change) -> None:
-        landings = self._table("landings")
-        landings.append(batch, change)
+        landings_dir = f"{self.view_dir}/landings"
+        self.landings.apply(batch, landings_dir, change)
         super().write_batch(batch, change)
 
-        since = min(landings.dates_of(batch), default=date.max)
-        affected = landings.read().where(F.col("landing_date") >= since)
+        since = batch.agg(F.min("landing_date")).first()[0] or date.max
+        dates = [day for day in self.landings.dates(self.spark, landings_dir) if day >= since]
+        affected = self.landings.unmerged(self.spark, landings_dir, dates)
         settled = self.state().where(F.col("landing_date") < since)
-        late = self._late_among(affected, settled)
-        self._table("late").replace_dates(late, landings.dates_of(affected), change)
+        self._late().replace_dates(self._late_among(affected, settled), dates, change)
 
     def read(self) -> DataFrame:
-        return self._table("late").read().drop("landing_date")
+        return self._late().read().drop("landing_date")
 
-    def _table(self, name: str) -> VersionedTable:
-        return VersionedTable(self.spark, f"{self.view_dir}/{name}", "landing_date")
+    def _late(self) -> VersionedTable:
+        return VersionedTable(self.spark, f"{self.view_dir}/late", "landing_date")
 
     def _late_among(self, landings: DataFrame, settled: DataFrame) -> DataFrame:
         instants = (

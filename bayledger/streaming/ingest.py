@@ -1,12 +1,17 @@
 """The half-hourly job as a stream: each landed run reaches both histories exactly once."""
 
+from datetime import datetime
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql import functions as F
 
 from bayledger.operators import audit, parking, runs, traffic
-from bayledger.operators.histories import month_start
 from bayledger.schemas import HISTORIES
-from bayledger.streaming.runner import read_stream, run_streams
+from bayledger.sources.histories import as_stored, open_history
+from bayledger.sources.versioned import Change, VersionedTable
+from bayledger.streaming.runner import read_stream, run_stream, stream_id
+from bayledger.workspace import Scratch, run_together
 
 
 def ingest_stream(
@@ -16,37 +21,51 @@ def ingest_stream(
     checkpoint_dir: str,
     continuous: bool = False,
     max_bytes_per_batch: int | None = None,
-    quarantine_dir: str | None = None,
+    landed_from: datetime | None = None,
 ) -> None:
-    """Append the runs of new capture files to ``<output_dir>/parking`` and ``/traffic``.
+    """Append the runs of new capture files to four tables under ``output_dir``.
+
+    ``parking`` and ``traffic`` are the stored histories, on which catch-up, backfill and compaction
+    work too. ``messages`` says what became of each run, and ``quarantine`` keeps rejected bodies.
+
+    A run is one row, so there is no state and no watermark, and a late run is simply appended. A
+    batch is decoded once. Each table then commits it on its own, together with the batch's number,
+    so a failure in one neither holds up the others nor makes them take the batch twice.
 
-    A run is one row, so there is no state and no watermark, and a late run is simply appended.
-    Each feed is its own query with its own checkpoint. The histories are Parquet, split by month.
-    With a ``quarantine_dir``, a third query keeps the rejected responses there.
+    After losing the checkpoint, catch up and backfill with what landed before some instant, and
+    go on with a new checkpoint and that instant as ``landed_from``.
     """
     spark = fallback_regions.sparkSession
     captures = read_stream(spark, "captures", captures_dir, max_bytes_per_batch)
+    if landed_from is not None:
+        captures = captures.where(F.col("landed_at") >= landed_from)
+
+    def write_batch(batch: DataFrame, number: int) -> None:
+        change = Change(stream_id(spark, checkpoint_dir), number)
+        with Scratch(spark) as scratch:
+            decoded = scratch.table(batch, "decoded")
+            histories = {
+                "traffic": traffic.forecast_rows(decoded),
+                "parking": parking.lettered_entries(decoded, fallback_regions),
+            }
+            records = {
+                "messages": audit.run_messages(decoded, fallback_regions),
+                "quarantine": audit.rejected_bodies(decoded),
+            }
+            appends = [
+                partial(open_history(spark, f"{output_dir}/{feed}").append, as_stored(rows, feed))
+                for feed, rows in histories.items()
+            ] + [
+                partial(VersionedTable(spark, f"{output_dir}/{name}").append, rows)
+                for name, rows in records.items()
+            ]
+            run_together(spark, *(partial(append, change) for append in appends))
+
+    writer = runs.slim_decoded_runs(captures).writeStream.foreachBatch(write_batch)
+    run_stream(writer, checkpoint_dir, continuous)
+
 
-    def sink(name: str, rows: DataFrame, path: str) -> DataStreamWriter:
-        return rows.writeStream.format("parquet").options(
-            path=path, checkpointLocation=f"{checkpoint_dir}/{name}"
-        )
-
-    def history_sink(feed: str, rows: DataFrame) -> DataStreamWriter:
-        history = rows.select(*HISTORIES[feed].names, month_start())
-        return sink(feed, history, f"{output_dir}/{feed}").partitionBy("month_start")
-
-    writers = [
-        history_sink("traffic", traffic.forecasts(captures)),
-        history_sink("parking", parking.snapshots(captures, fallback_regions)),
-    ]
-    if quarantine_dir is not None:
-        rejected = audit.rejected_bodies(runs.judged_runs(captures))
-        writers.append(sink("quarantine", rejected, quarantine_dir))
-    run_streams(writers, continuous)
-
-
-def read_ingested(spark: SparkSession, output_dir: str, feed: str) -> DataFrame:
-    """The committed rows of a history that :func:`ingest_stream` writes."""
-    schema = HISTORIES[feed]
-    return spark.read.schema(schema).parquet(f"{output_dir}/{feed}").select(*schema.names)
+def read_ingested(spark: SparkSession, output_dir: str, table: str) -> DataFrame:
+    """The committed rows of one of the tables that :func:`ingest_stream` writes."""
+    rows = VersionedTable(spark, f"{output_dir}/{table}").read()
+    return rows.select(*HISTORIES[table].names) if table in HISTORIES else rows

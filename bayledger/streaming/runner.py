@@ -1,13 +1,12 @@
 """Starting streams from folders of Parquet files, and running them."""
 
-from collections.abc import Sequence
-from contextlib import ExitStack, suppress
+import json
 
-from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from bayledger import schemas
+from bayledger.sources.folders import Folder
 
 COLLECTION_INTERVAL = "30 minutes"
 
@@ -26,20 +25,16 @@ def read_stream(
     return reader.option("maxFileAge", "36500d").parquet(inbox_dir)
 
 
-def run_streams(writers: Sequence[DataStreamWriter], continuous: bool = False) -> None:
-    """Run until caught up or, if ``continuous``, every half hour until stopped.
-
-    The streams are independent: when one fails the others go on, and its error is raised last.
-    """
+def run_stream(writer: DataStreamWriter, checkpoint_dir: str, continuous: bool = False) -> None:
+    """Run until caught up or, if ``continuous``, every half hour until stopped."""
     trigger = {"processingTime": COLLECTION_INTERVAL} if continuous else {"availableNow": True}
-    with ExitStack() as cleanup:
-        queries = []
-        for writer in writers:
-            queries.append(writer.trigger(**trigger).start())
-            cleanup.callback(queries[-1].stop)
-        for query in queries:
-            with suppress(StreamingQueryException):
-                query.awaitTermination()
-    for query in queries:
-        if query.exception() is not None:
-            raise query.exception()
+    query = writer.option("checkpointLocation", checkpoint_dir).trigger(**trigger).start()
+    try:
+        query.awaitTermination()
+    finally:
+        query.stop()
+
+
+def stream_id(spark: SparkSession, checkpoint_dir: str) -> str:
+    """The id that a stream keeps across restarts. A new checkpoint has a new one, and counts anew."""
+    return json.loads(Folder(spark, checkpoint_dir).read_text("metadata"))["id"]

@@ -12,22 +12,23 @@ from typing import ClassVar
 from pyspark.sql import DataFrame, SparkSession
 
 from bayledger.jobs.upsert import Upsert
-from bayledger.sources.versioned import Change, VersionedTable
-from bayledger.streaming.runner import read_stream, run_streams
+from bayledger.sources.versioned import Change
+from bayledger.streaming.runner import read_stream, run_stream
 
 
 class LiveView(ABC):
     """A view kept in ``view_dir``, which holds its tables together with its checkpoint."""
 
-    #: The tables read as streams, and those read whole. ``prepare`` takes them by these names.
+    #: The tables read as streams, which ``prepare`` takes by these names.
     streams: ClassVar[tuple[str, ...]]
+    #: The tables read whole, which the view is given by these names when it is opened.
     lookups: ClassVar[tuple[str, ...]] = ()
     #: How a batch merges into the stored state, unless ``write_batch`` is overridden.
     upsert: ClassVar[Upsert]
-    output_mode: ClassVar[str] = "append"
 
-    def __init__(self, spark: SparkSession, view_dir: str):
+    def __init__(self, spark: SparkSession, view_dir: str, **lookups: DataFrame):
         self.spark = spark
+        self.tables = {name: lookups[name] for name in self.lookups}
         self.view_dir = view_dir
         self.state_dir = f"{view_dir}/state"
 
@@ -44,12 +45,11 @@ class LiveView(ABC):
         self.upsert.apply(batch, self.state_dir, change)
 
     def state(self) -> DataFrame:
-        return VersionedTable(self.spark, self.state_dir).read()
+        return self.upsert.read(self.spark, self.state_dir)
 
     def update(
         self,
         inboxes: Mapping[str, str],
-        lookups: Mapping[str, DataFrame] | None = None,
         continuous: bool = False,
         max_bytes_per_batch: int | None = None,
     ) -> None:
@@ -58,10 +58,7 @@ class LiveView(ABC):
             name: read_stream(self.spark, name, inboxes[name], max_bytes_per_batch)
             for name in self.streams
         }
-        writer = (
-            self.prepare(**streams, **(lookups or {}))
-            .writeStream.outputMode(self.output_mode)
-            .option("checkpointLocation", f"{self.view_dir}/checkpoint")
-            .foreachBatch(lambda batch, number: self.write_batch(batch, Change("stream", number)))
+        writer = self.prepare(**streams).writeStream.foreachBatch(
+            lambda batch, number: self.write_batch(batch, Change("stream", number))
         )
-        run_streams([writer], continuous)
+        run_stream(writer, f"{self.view_dir}/checkpoint", continuous)

@@ -28,9 +28,9 @@ def _new_name(label: str) -> str:
     return f"bayledger-{label}-{uuid.uuid4().hex}"
 
 
-def _write_and_reopen(rows: DataFrame, folder: str) -> DataFrame:
+def _write_and_reopen(spark: SparkSession, rows: DataFrame, folder: str) -> DataFrame:
     rows.write.parquet(f"{folder}/rows")
-    return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/rows")
+    return spark.read.schema(rows.schema).parquet(f"{folder}/rows")
 
 
 def scratch_dir(spark: SparkSession, label: str) -> str:
@@ -43,7 +43,8 @@ def materialise(rows: DataFrame, label: str) -> DataFrame:
 
     This cuts the lineage, and later steps get column pruning and a true size to plan joins by.
     """
-    return _write_and_reopen(rows, scratch_dir(rows.sparkSession, label))
+    spark = rows.sparkSession
+    return _write_and_reopen(spark, rows, scratch_dir(spark, label))
 
 
 @contextmanager
@@ -82,7 +83,7 @@ class Scratch:
         folder = self._root.make_temporary(name)
         self._made.append(name)
         with freeing_shuffles(self._spark):
-            return _write_and_reopen(rows, folder)
+            return _write_and_reopen(self._spark, rows, folder)
 
     def result(self, rows: DataFrame, label: str) -> DataFrame:
         """Compute ``rows`` once into a table that outlives the block."""

@@ -28,11 +28,13 @@ def write_empty_tables(folder: Path) -> str:
 def write_awkward_tables(folder: Path, seed: int = 0) -> str:
     rng = random.Random(seed)
     captures = _captures(rng)
+    parking = _parking_history(rng)
     return _write(
         folder,
         {
             "captures": captures,
-            "parking_history": _parking_history(rng),
+            "parking_history": parking,
+            "parking_archive": [(c, t - timedelta(weeks=8), *rest[:3]) for c, t, *rest in parking],
             "traffic_history": _traffic_history(rng),
             "fallback_regions": [(c, f"r-{x}", x) for c in (1, 2, 9) for x in "ABCEF"],
             "car_parks": [(1, "A", "Nördlich"), (1, "D", "Staff"), (2, "B", ""), (9, "A", "None")],

@@ -3,11 +3,14 @@
 import pytest
 
 from bayledger import cli
-from bayledger.plans.catalogue import named_queries
+from bayledger.operators.histories import run_date, tally_histories
+from bayledger.plans.catalogue import duckdb_sql, named_queries
+from bayledger.schemas import FEEDS
 from bayledger.sources import archives
 from bayledger.sources.tables import Tables, read_table
 from bayledger.sources.versioned import VersionedTable
 from tests.builders import rows_of
+from tests.comparison import assert_same_rows, run_sql
 
 
 @pytest.fixture
@@ -77,3 +80,36 @@ def test_a_live_view_is_updated_and_shown(spark, run, awkward_dir, tmp_path, cap
         "--car-parks DATA/car_parks.parquet --view-dir WORK/board"
     )
     assert "Nördlich" in capsys.readouterr().out
+
+
+def test_all_jobs_share_one_history_through_the_loss_of_a_checkpoint(
+    spark, run, awkward_dir, tmp_path
+):
+    def deliver(start: str, end: str) -> None:
+        landed = f"landed_at >= '{start}:00:00+10:00' AND landed_at < '{end}:00:00+10:00'"
+        captures = Tables(spark, awkward_dir).captures.where(landed)
+        captures.write.parquet(str(tmp_path / "inbox"), "append")
+
+    def run_twice(*lines: str) -> None:
+        for line in lines * 2:
+            run(line)
+
+    stream = "ingest-new --captures WORK/inbox FALLBACK --output WORK --checkpoint"
+    for feed in FEEDS:
+        run(f"store {feed} --history DATA/{feed}_history.parquet --table WORK/{feed}")
+    deliver("2000-01-01 00", "2023-10-01 00")
+    run_twice(f"{stream} WORK/lost")
+    run_twice(*(f"compact {feed} --table WORK/{feed}" for feed in FEEDS))
+    deliver("2023-10-01 00", "2023-10-01 12")
+    run_twice(
+        "catch-up --captures WORK/inbox --table WORK/traffic",
+        "backfill --captures WORK/inbox FALLBACK --table WORK/parking",
+    )
+    deliver("2023-10-01 12", "2100-01-01 00")
+    run_twice(f"{stream} WORK/new --landed-from 2023-10-01T12:00+10:00")
+
+    histories = (spark.read.parquet(str(tmp_path / feed)) for feed in FEEDS)
+    assert_same_rows(
+        tally_histories(*histories, "feed", "centre_id", run_date()),
+        run_sql(awkward_dir, duckdb_sql()["shared_history_upkeep"]),
+    )

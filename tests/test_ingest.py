@@ -7,12 +7,14 @@ from pyspark.sql import functions as F
 
 from bayledger.jobs.ingest import ingest_captures
 from bayledger.operators import parking, traffic
+from bayledger.plans.catalogue import duckdb_sql
 from bayledger.plans.ingestion import payload_quarantine
 from bayledger.schemas import FEEDS, HISTORIES
 from bayledger.sources.history_csv import read_history
 from bayledger.sources.tables import Tables
 from bayledger.streaming.ingest import ingest_stream, read_ingested
 from tests.builders import at, capture, on, page, parking_body, rows_of, table, traffic_body
+from tests.comparison import assert_same_rows, run_sql
 from tests.restarts import forget_last_commit
 
 
@@ -106,25 +108,82 @@ def test_the_stream_writes_each_run_once_across_stops(spark, awkward_dir, tmp_pa
     for delivery in range(2):
         tables.captures.where(F.col("run_id") % 2 == delivery).write.parquet(inbox, "append")
         ingest_stream(inbox, tables.fallback_regions, output, progress)
-        forget_last_commit(tmp_path / "progress" / FEEDS[delivery])
+        forget_last_commit(tmp_path / "progress")
     for _ in range(2):
         ingest_stream(inbox, tables.fallback_regions, output, progress)
 
     for feed in FEEDS:
         expected = history_rows(tables.captures, tables.fallback_regions, feed)
         assert rows_of(read_ingested(spark, output, feed)) == expected
+    messages = run_sql(awkward_dir, duckdb_sql()["stream_run_log"])
+    assert_same_rows(read_ingested(spark, output, "messages"), messages)
+
+
+def test_the_stream_says_what_became_of_each_run(spark, tmp_path):
+    complete = [(f"r-{x}", f"{x} - Deck") for x in "ABCEF"]
+    runs = [
+        capture(
+            1,
+            page_html=page(*complete),
+            parking_body=parking_body(*((region, 1, 2) for region, _ in complete)),
+            traffic_body=traffic_body(),
+        ),
+        capture(2, parking_body=parking_body(("r-A", 1, 2), ("new", 1, 2), (None, 1, 2))),
+        capture(3, page_html="<html>", parking_body=parking_body(), traffic_body="{}"),
+        capture(4, parking_body="{"),
+    ]
+    inbox, output = str(tmp_path / "inbox"), str(tmp_path / "output")
+    table(spark, "captures", runs).write.parquet(inbox)
+
+    maps = table(spark, "fallback_regions", [(1, "r-A", "A")])
+    ingest_stream(inbox, maps, output, str(tmp_path / "progress"))
+
+    said = read_ingested(spark, output, "messages").drop("centre_id", "retrieved_at")
+    assert rows_of(said) == [
+        (1, "parking", "appended", None, None, 5),
+        (1, "traffic", "appended", None, None, 0),
+        (2, "parking", "appended", None, None, 3),
+        (2, "parking", "fallback", None, "fetch_failed", None),
+        (2, "parking", "set_mismatch", None, "?,A", None),
+        (2, "parking", "unknown_id", 1, "new", None),
+        (2, "parking", "unknown_id", 2, None, None),
+        (2, "traffic", "failed", None, "fetch_failed", None),
+        (3, "parking", "appended", None, None, 0),
+        (3, "parking", "fallback", None, "no_match", None),
+        (3, "parking", "set_mismatch", None, "", None),
+        (3, "traffic", "failed", None, "invalid_payload", None),
+        (4, "parking", "failed", None, "invalid_json", None),
+        (4, "traffic", "failed", None, "fetch_failed", None),
+    ]
+
+
+def test_a_retried_delivery_doubles_no_output(spark, awkward_dir, tmp_path):
+    tables = Tables(spark, awkward_dir)
+    failing = F.raise_error("made up for the test").cast("string")
+    broken_maps = tables.fallback_regions.withColumn("car_park", failing)
+
+    with pytest.raises(Exception, match="made up for the test"):
+        ingest_captures(tables.captures, broken_maps, str(tmp_path), "monday")
+    assert not (tmp_path / "traffic").exists()
+    for _ in range(2):
+        ledger = ingest_captures(tables.captures, tables.fallback_regions, str(tmp_path), "monday")
+
+    for feed in FEEDS:
+        expected = history_rows(tables.captures, tables.fallback_regions, feed)
+        assert rows_of(read_history(spark, ledger.history(feed), feed)) == expected
 
 
 def test_a_failing_history_stops_neither_the_other_nor_the_quarantine(spark, awkward_dir, tmp_path):
     tables = Tables(spark, awkward_dir)
-    inbox, output, progress, rejected = (str(tmp_path / name) for name in "abcd")
+    inbox, output, progress = (str(tmp_path / name) for name in "abc")
     tables.captures.write.parquet(inbox)
     failing = F.raise_error("made up for the test").cast("string")
     broken_maps = tables.fallback_regions.withColumn("car_park", failing)
 
     with pytest.raises(StreamingQueryException, match="made up for the test"):
-        ingest_stream(inbox, broken_maps, output, progress, quarantine_dir=rejected)
+        ingest_stream(inbox, broken_maps, output, progress)
 
     expected = history_rows(tables.captures, tables.fallback_regions, "traffic")
     assert rows_of(read_ingested(spark, output, "traffic")) == expected
-    assert rows_of(spark.read.parquet(rejected)) == rows_of(payload_quarantine(spark, awkward_dir))
+    quarantined = read_ingested(spark, output, "quarantine")
+    assert rows_of(quarantined) == rows_of(payload_quarantine(spark, awkward_dir))

@@ -1,10 +1,15 @@
 """Live views under the worst delivery: rows in random order, and a stop before a commit."""
 
+from dataclasses import replace
+from datetime import timedelta
+
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from bayledger.plans.catalogue import duckdb_sql
 from bayledger.sources.tables import Tables
+from bayledger.sources.versioned import Change
 from bayledger.streaming import car_parks, collection, forecasts
 from tests.builders import at, rows_of, table
 from tests.comparison import assert_same_rows, run_sql
@@ -26,18 +31,18 @@ VIEWS = {
 @pytest.mark.parametrize("name", VIEWS)
 def test_order_batching_and_stops_do_not_matter(spark, awkward_dir, tmp_path, name):
     tables = Tables(spark, awkward_dir)
-    view = VIEWS[name](spark, str(tmp_path / "view"))
+    lookups = {lookup: tables.read(lookup) for lookup in VIEWS[name].lookups}
+    view = VIEWS[name](spark, str(tmp_path / "view"), **lookups)
     inboxes = {stream: str(tmp_path / stream) for stream in view.streams}
-    lookups = {lookup: tables.read(lookup) for lookup in view.lookups}
 
     for delivery in range(3):
         for stream, inbox in inboxes.items():
             rows = tables.read(stream).where(F.floor(F.rand(seed=7) * 3) == delivery)
             rows.write.parquet(inbox, "append")
-        view.update(inboxes, lookups)
+        view.update(inboxes)
         if delivery == 1:
             forget_last_commit(tmp_path / "view" / "checkpoint")
-    view.update(inboxes, lookups)
+    view.update(inboxes)
 
     assert_same_rows(view.read(), run_sql(awkward_dir, duckdb_sql()[name]))
 
@@ -69,3 +74,62 @@ def test_a_backlog_can_be_worked_off_in_batches(spark, awkward_dir, tmp_path):
 
     assert len(list(tmp_path.glob("view/checkpoint/commits/[0-9]*"))) == 3
     assert_same_rows(view.read(), run_sql(awkward_dir, duckdb_sql()["stream_run_dedup"]))
+
+
+def stored_rows(folder) -> dict:
+    return {file: pq.read_metadata(file).num_rows for file in folder.rglob("*.parquet")}
+
+
+def test_a_small_late_batch_rewrites_nothing_and_adds_little(spark, tmp_path):
+    view = car_parks.FullEpisodes(spark, str(tmp_path))
+    times = [at("2024-01-01") + timedelta(minutes=30 * tick) for tick in range(48)]
+    day = [(centre, time, "A", 99, 1, None, None) for centre in range(20) for time in times]
+    late = [(3, times[20], "A", 100, 100, None, None)]
+
+    view.write_batch(view.prepare(table(spark, "parking_history", day)), Change("stream", 0))
+    before = stored_rows(tmp_path)
+    view.write_batch(view.prepare(table(spark, "parking_history", late)), Change("stream", 1))
+
+    after = stored_rows(tmp_path)
+    assert before.items() <= after.items()
+    assert sum(after.values()) - sum(before.values()) == 2
+    assert rows_of(view.read().where("centre_id = 3"), "n_readings") == [(20,), (27,)]
+
+
+def test_the_board_does_not_grow_over_twenty_batches_on_the_same_keys(spark, tmp_path):
+    names = table(spark, "car_parks", [(1, "A", "North")])
+    view = car_parks.AvailabilityBoard(spark, str(tmp_path), car_parks=names)
+    reading = table(spark, "parking_history", [(1, at("2024-01-01"), "A", 5, 5, None, None)])
+    batch = view.prepare(reading).coalesce(1).cache()
+    sizes = []
+    for number in range(20):
+        view.write_batch(batch, Change("stream", number))
+        sizes.append(len(list(tmp_path.rglob("*"))))
+    assert max(sizes) == sizes[0]
+    assert rows_of(view.read(), "car_park_name", "vacant") == [("North", 5)]
+
+
+def test_layers_are_folded_before_they_pile_up(spark, tmp_path):
+    view = car_parks.FullEpisodes(spark, str(tmp_path))
+    upsert = replace(view.upsert, max_layers=2)
+    reading = table(spark, "parking_history", [(1, at("2024-01-01"), "A", 5, 5, None, None)])
+    sizes = []
+    for number in range(5):
+        upsert.apply(view.prepare(reading), str(tmp_path), Change("stream", number))
+        sizes.append(sum(stored_rows(tmp_path).values()))
+    assert sizes == [1, 2, 1, 2, 1]
+
+
+def test_an_upsert_computes_its_batch_once(spark, awkward_dir, tmp_path):
+    captures, n_read = Tables(spark, awkward_dir).captures, spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            n_read.add(len(batch))
+            yield batch
+
+    view = collection.KeptRuns(spark, str(tmp_path))
+    batch = view.prepare(captures.mapInArrow(count, captures.schema))
+    for number in (0, 1, 1):
+        view.write_batch(batch, Change("stream", number))
+    assert n_read.value == 2 * captures.count()

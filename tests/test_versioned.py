@@ -1,6 +1,9 @@
+import shutil
+
 import pytest
 from pyspark.sql import functions as F
 
+from bayledger.sources.folders import Folder
 from bayledger.sources.versioned import Change, VersionedTable, publish
 from tests.builders import on, rows_of
 
@@ -18,14 +21,46 @@ def stored(spark, tmp_path, days) -> VersionedTable:
     return VersionedTable(spark, str(tmp_path))
 
 
-def test_replacing_dates_rewrites_only_those_and_can_empty_one(stored, days):
-    before, friday_files = stored.read(), stored.read([FRIDAY]).inputFiles()
+def test_replacing_dates_rewrites_only_those_and_can_empty_one(spark, tmp_path, stored, days):
+    friday_files = stored.read([FRIDAY]).inputFiles()
     stored.replace_dates(days((MONDAY, 10)), [MONDAY, TUESDAY])
 
     assert rows_of(stored.read()) == [(MONDAY, 10), (FRIDAY, 5)]
     assert stored.read([FRIDAY]).inputFiles() == friday_files
-    assert before.count() == 3
-    assert [path[-10:] for path in stored.superseded()] == ["2024-01-01", "2024-01-02"]
+    assert rows_of(spark.read.parquet(str(tmp_path)), "day", "n") == [(MONDAY, 10), (FRIDAY, 5)]
+    assert len(list(tmp_path.rglob("*.parquet"))) == 2
+
+
+def test_another_applications_folders_are_set_aside_and_not_deleted(spark, tmp_path, days):
+    publish(days((MONDAY, 1), (TUESDAY, 2)), str(tmp_path / "first"), "day")
+    inherited = shutil.copytree(tmp_path / "first", tmp_path / "inherited")
+
+    publish(days((FRIDAY, 5)), str(inherited), "day")
+
+    assert rows_of(spark.read.parquet(str(inherited)), "day", "n") == [(FRIDAY, 5)]
+    assert len(list(inherited.glob("_retired/**/*.parquet"))) == 2
+
+
+def test_a_write_that_stops_after_its_commit_is_finished_by_the_next_user(
+    spark, tmp_path, stored, days, monkeypatch
+):
+    def stop(*arguments):
+        raise OSError("made up for the test")
+
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="made up"):
+        patch.setattr(Folder, "move", stop)
+        stored.replace_dates(days((MONDAY, 10)), [MONDAY])
+
+    expected = [(MONDAY, 10), (TUESDAY, 2), (FRIDAY, 5)]
+    assert rows_of(VersionedTable(spark, str(tmp_path)).read()) == expected
+    assert rows_of(spark.read.parquet(str(tmp_path)), "day", "n") == expected
+
+
+def test_changes_may_come_in_any_order(stored, days):
+    for number in (5, 2, 3, 5, 4, 2):
+        stored.append(days((MONDAY, 100 + number)), Change("a", number))
+    assert rows_of(stored.read().where("n > 100"), "n") == [(102,), (103,), (104,), (105,)]
+    assert not stored.has(Change("a", 1))
 
 
 def test_a_change_is_applied_once_even_by_a_new_writer(spark, tmp_path, stored, days):
@@ -39,7 +74,7 @@ def test_a_failed_write_leaves_the_table_as_it_was(spark, tmp_path, stored, days
     with pytest.raises(Exception, match="made up for the test"):
         stored.replace(failing, Change("a", 0))
     reopened = VersionedTable(spark, str(tmp_path))
-    assert reopened.read().count() == 3
+    assert reopened.read().count() == spark.read.parquet(str(tmp_path)).count() == 3
     assert not reopened.has(Change("a", 0))
 
 

@@ -1,4 +1,6 @@
+from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 
@@ -22,3 +24,15 @@ def test_one_failing_action_does_not_stop_the_others(spark):
     with pytest.raises(ZeroDivisionError):
         workspace.run_together(spark, lambda: 1 / 0, lambda: done.append(spark.range(5).count()))
     assert done == [5]
+
+
+def test_scratch_tables_go_with_their_block_and_results_stay(spark):
+    def exists(rows) -> bool:
+        return Path(urlparse(rows.inputFiles()[0]).path).exists()
+
+    with workspace.Scratch(spark) as scratch:
+        step = scratch.table(spark.range(3), "step")
+        result = scratch.result(step.where("id > 0"), "result")
+        assert exists(step)
+    assert not exists(step)
+    assert result.count() == 2
