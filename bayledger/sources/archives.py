@@ -3,11 +3,11 @@
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bayledger.sources.folders import Folder
+from bayledger.sources.task_files import resolve_shared
 
 # An empty, "." or ".." step would name a file other than the one written, perhaps outside the tree.
 _INDIRECT_STEP = r"(^|/)\.{0,2}(/|\z)"
@@ -30,11 +30,12 @@ def _unpack(files: DataFrame, file_path: Column, root: str) -> None:
 
     A task that is run again writes the same bytes to the same names.
     """
-    location = Folder(files.sparkSession, root).qualified
-    location = location.removeprefix("file:").replace("s3a://", "s3://", 1)
+    folder = Folder(files.sparkSession, root)
+    folder.create()
+    location = folder.qualified
 
     def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        file_system, base = FileSystem.from_uri(location)
+        file_system, base = resolve_shared(location)
         for batch in batches:
             for path, content in zip(batch["path"].to_pylist(), batch["content"]):
                 file_system.create_dir(f"{base}/{path.rpartition('/')[0]}")

@@ -25,6 +25,9 @@ _DIALECT = {
 # Quoted text may span lines, so one task reads a part file. This keeps it to about 100 MB.
 _ROWS_PER_FILE = 2_000_000
 
+# The bytes that the line reader skips at the start of a file that has such a mark.
+_BYTE_ORDER_MARK = 3
+
 # How a value of each type is spelled. Spark's own conversions accept more, such as "1,234".
 _DATE = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 _SPELLINGS = {
@@ -41,7 +44,8 @@ def append_history(rows: DataFrame, path: str, feed: str) -> None:
     """Add ``rows`` to the feed's CSV history, creating the folder if needed.
 
     Every append makes new part files with a header each; earlier files are not touched, and
-    nothing is deduplicated.
+    nothing is deduplicated. A line feed inside a label is written as CRLF, like every line end;
+    :func:`read_history` turns it back, but other CSV readers don't.
     """
     writer = rows.select(*HISTORIES[feed].names).write.option("maxRecordsPerFile", _ROWS_PER_FILE)
     writer.options(**_DIALECT).csv(path, mode="append", lineSep="\r\n", emptyValue="")
@@ -70,14 +74,38 @@ def scan_centre_lines(
     if not in_folder_names and centre_id is None and text.inputFiles():
         raise ValueError(f"no folder in {root} names a centre, so a centre id must be given")
     centre = F.col("centre_id") if in_folder_names else F.lit(centre_id)
-    lines = text.where(~F.col("value").isin("", "\r", header, f"{header}\r")).select(
-        centre.cast("bigint").alias("centre_id"),
-        F.lit(feed).alias("feed"),
-        F.regexp_replace("value", r"\r\z", "").alias("line"),
+    lines = (
+        _without_line_ends(text)
+        .where(~F.col("line").isin("", header))
+        .select(centre.cast("bigint").alias("centre_id"), F.lit(feed).alias("feed"), "line")
     )
     return with_column_once(lines, "row", _parse_line(F.col("line"), fields))
 
 
+def _without_line_ends(text: DataFrame) -> DataFrame:
+    """Add ``line``: a ``value`` that was cut at LF, less the CR of a CRLF.
+
+    A CR at the very end of a file is text, and the reader doesn't say whether an LF followed. But
+    then the lines, each with its LF, would be one byte longer than the file.
+    """
+    place = F.struct("_metadata.file_block_start", F.monotonically_increasing_id().alias("row"))
+    lines = text.select(
+        "*", "_metadata.file_size", F.xxhash64("_metadata.file_path").alias("file"), place.alias("at")
+    )
+    surplus = F.sum(F.octet_length("value") + 1) - F.col("file_size")
+    ends_in_cr = F.col("value").endswith("\r")
+    cut_after_cr = (
+        lines.groupBy("file", "file_size")
+        .agg(F.max(F.struct("at", ends_in_cr.alias("cr"))).alias("last"), surplus.alias("surplus"))
+        .where(F.col("last.cr") & F.col("surplus").isin(1, 1 - _BYTE_ORDER_MARK))
+        .select("file", "last.at", F.lit(True).alias("unended"))
+    )
+    stripped = F.when(ends_in_cr & F.col("unended").isNull(), F.left("value", F.length("value") - 1))
+    return lines.join(cut_after_cr, ["file", "at"], "left").withColumn(
+        "line", F.coalesce(stripped, "value")
+    )
+
+
 def good_rows(lines: DataFrame) -> DataFrame:
     """The history rows among scanned lines, repeats included."""
     return lines.where(F.col("row").isNotNull()).select("centre_id", "feed", "row.*")

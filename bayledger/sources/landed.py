@@ -1,9 +1,22 @@
-"""Runs whose responses landed as files: ``centre_id=<centre>/run_id=<epoch seconds>/<file>``."""
+"""Runs whose responses landed as files: ``centre_id=<centre>/run_id=<epoch seconds>/<file>``.
 
-from pyspark.sql import Column, DataFrame, SparkSession
+There are three small files per run, far too many for Spark's file sources, which list everything
+in one place. Here tasks list the tree level by level and then read each run's own files, so only
+folder names are shuffled and nothing is gathered.
+"""
+
+import re
+from collections.abc import Iterator
+from fnmatch import fnmatchcase
+from itertools import batched, takewhile
+
+import pyarrow as pa
+from pyarrow.fs import FileSelector, FileSystem, FileType
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bayledger.sources.folders import Folder
+from bayledger.sources.task_files import resolve_shared
 
 # The file that holds each response of a run.
 RESPONSE_FILES = {
@@ -12,45 +25,92 @@ RESPONSE_FILES = {
     "page_html": "page.html",
 }
 
-_RUN_FILE = r"^/centre_id=(-?[0-9]+)/run_id=([1-9][0-9]{0,9})/([^/]+)\z"
+_LEVELS = ("centre_id=", "run_id=")
+_RUN_FOLDER = r"/centre_id=(-?[0-9]+)/run_id=([1-9][0-9]{0,9})\z"
+_RUNS_AT_ONCE = 128
 
 
 def scan_captures(spark: SparkSession, root: str) -> DataFrame:
     """Assemble the response files under ``root`` into one row per run.
 
+    ``root`` holds the centres' folders, or is a centre's or a run's own folder. It may have the
+    wildcards ``*``, ``?`` and ``[]``, as in ``landing/centre_id=*/run_id=16960*``.
+
     A missing or empty file is a failed fetch, and so is JSON that is not valid UTF-8. The page is
     only searched, so its bad bytes are replaced instead. Any other file is ignored.
     """
-    files = spark.read.load(
-        root,
-        format="binaryFile",
-        recursiveFileLookup=True,
-        pathGlobFilter="{" + ",".join(RESPONSE_FILES.values()) + "}",
-    )
-    relative_path = F.substr("path", F.lit(len(Folder(spark, root).qualified) + 1))
-    responses = (
-        files.where(F.col("length") > 0)
-        .select(
-            F.regexp_extract(relative_path, _RUN_FILE, 1).try_cast("bigint").alias("centre_id"),
-            F.regexp_extract(relative_path, _RUN_FILE, 2).try_cast("bigint").alias("run_id"),
-            F.regexp_extract(relative_path, _RUN_FILE, 3).alias("file_name"),
-            F.col("content").cast("string"),
-        )
-        .where(F.col("centre_id").isNotNull())
-    )
+    location, patterns = _split_root(spark, root)
+    n_tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    folders = spark.range(1, numPartitions=1).select(F.lit("").alias("folder"))
+    for pattern in patterns:
+        folders = _subfolders(folders, location, pattern).repartition(n_tasks, "folder")
 
-    def response(column: str) -> Column:
-        decode = F.make_valid_utf8 if column == "page_html" else F.try_validate_utf8
-        own_file = F.col("file_name") == RESPONSE_FILES[column]
-        return F.first(F.when(own_file, decode("content")), ignorenulls=True).alias(column)
-
-    return (
-        responses.groupBy("centre_id", "run_id")
-        .agg(*map(response, RESPONSE_FILES))
-        .select(
-            "centre_id",
-            "run_id",
-            F.timestamp_seconds("run_id").alias("captured_at"),
-            *RESPONSE_FILES,
-        )
+    full_name = F.concat(F.lit(location), "folder")
+    runs = folders.select(
+        F.regexp_extract(full_name, _RUN_FOLDER, 1).try_cast("bigint").alias("centre_id"),
+        F.regexp_extract(full_name, _RUN_FOLDER, 2).try_cast("bigint").alias("run_id"),
+        "folder",
+    ).where(F.col("centre_id").isNotNull())
+    return _read_responses(runs, location).select(
+        "centre_id",
+        "run_id",
+        F.timestamp_seconds("run_id").alias("captured_at"),
+        F.try_validate_utf8(F.col("parking_body").cast("string")).alias("parking_body"),
+        F.try_validate_utf8(F.col("traffic_body").cast("string")).alias("traffic_body"),
+        F.make_valid_utf8(F.col("page_html").cast("string")).alias("page_html"),
     )
+
+
+def _split_root(spark: SparkSession, root: str) -> tuple[str, list[str]]:
+    """The part of ``root`` without wildcards, and the patterns that lead from there to runs."""
+    steps = str(root).rstrip("/").split("/")
+    if not steps[-1].startswith(_LEVELS[1]):
+        missing = _LEVELS[1:] if steps[-1].startswith(_LEVELS[0]) else _LEVELS
+        if missing == _LEVELS and re.search(r"[*?\[]", steps[-1]):
+            raise ValueError(f"say what the last step of {root} matches: centre_id=* or run_id=*")
+        steps += [f"{level}*" for level in missing]
+    fixed = list(takewhile(lambda step: not re.search(r"[*?\[]", step), steps))
+    folder = Folder(spark, "/".join(fixed) or ".")
+    if not folder.exists:
+        raise FileNotFoundError(f"{folder.path} is no folder")
+    return folder.qualified, steps[len(fixed) :]
+
+
+def _subfolders(folders: DataFrame, location: str, pattern: str) -> DataFrame:
+    def list_them(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        file_system, base = resolve_shared(location)
+        for parent in (parent for batch in batches for parent in batch["folder"].to_pylist()):
+            found = (
+                f"{parent}/{entry.base_name}"
+                for entry in file_system.get_file_info(FileSelector(base + parent))
+                if entry.type == FileType.Directory and fnmatchcase(entry.base_name, pattern)
+            )
+            for names in batched(found, 10_000):
+                yield pa.record_batch({"folder": names})
+
+    return folders.mapInArrow(list_them, "folder STRING")
+
+
+def _read_run(file_system: FileSystem, folder: str) -> dict[str, bytes]:
+    responses = {}
+    for entry in file_system.get_file_info(FileSelector(folder)):
+        if entry.base_name in RESPONSE_FILES.values() and entry.is_file and entry.size:
+            with file_system.open_input_file(entry.path) as file:
+                responses[entry.base_name] = file.read()
+    return responses
+
+
+def _read_responses(runs: DataFrame, location: str) -> DataFrame:
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        file_system, base = resolve_shared(location)
+        for batch in batches:
+            for start in range(0, len(batch), _RUNS_AT_ONCE):
+                part = batch.slice(start, _RUNS_AT_ONCE)
+                found = [_read_run(file_system, base + name) for name in part["folder"].to_pylist()]
+                for column, file in RESPONSE_FILES.items():
+                    contents = pa.array([run.get(file) for run in found], pa.binary())
+                    part = part.append_column(column, contents)
+                yield part.drop_columns("folder").filter([bool(run) for run in found])
+
+    responses = ", ".join(f"{column} BINARY" for column in RESPONSE_FILES)
+    return runs.mapInArrow(read, f"centre_id BIGINT, run_id BIGINT, {responses}")

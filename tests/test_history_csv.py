@@ -87,3 +87,16 @@ def test_files_of_an_unnamed_centre_are_refused(spark, tmp_path):
     (tmp_path / "traffic.csv").write_text(HEADER)
     with pytest.raises(ValueError, match="centre"):
         history_csv.scan_centre_lines(spark, str(tmp_path), "traffic")
+
+
+@pytest.mark.parametrize("start", ["", "\ufeff"])
+def test_a_carriage_return_ends_a_line_only_before_a_line_feed(spark, tmp_path, start):
+    line = "2023-10-01 02:30:00,,9,0.5,RED"
+    for centre, ending in enumerate(["\r", "\r\n", "\n", ""]):
+        (folder := tmp_path / f"centre_id={centre}").mkdir()
+        (folder / "traffic.csv").write_bytes(f"{start}{line}\r\n{line}{ending}".encode())
+
+    rows = history_csv.good_rows(history_csv.scan_centre_lines(spark, str(tmp_path), "traffic"))
+
+    assert rows.count() == 8
+    assert rows_of(rows.where("alert_level <> 'RED'"), "centre_id", "alert_level") == [(0, "RED\r")]

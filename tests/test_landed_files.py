@@ -6,6 +6,7 @@ from datetime import UTC, datetime
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from bayledger.plans import ingestion
@@ -68,3 +69,23 @@ def test_unpacking_never_leaves_its_folder(spark, tmp_path):
     files = table(spark, "landed_files", [(1, path, b"x") for path in paths])
     unpack_landed_files(files, str(tmp_path / "landing"))
     assert [path.name for path in tmp_path.rglob("*") if path.is_file()] == ["ok"]
+
+
+def test_any_part_of_the_tree_can_be_scanned(spark, tmp_path):
+    runs = [(1, 100), (1, 250), (2, 200)]
+    files = [(centre, f"run_id={run}/page.html", b"x") for centre, run in runs]
+    unpack_landed_files(table(spark, "landed_files", files), str(tmp_path))
+
+    def found(part: str) -> list[tuple]:
+        captures = scan_captures(spark, f"{tmp_path}/{part}")
+        assert captures.inputFiles() == []
+        return rows_of(captures, "centre_id", "run_id")
+
+    assert found("centre_id=*") == runs
+    assert found("centre_id=1/") == runs[:2]
+    assert found("*/run_id=2*") == runs[1:]
+    assert found("centre_id=2/run_id=200") == runs[2:]
+    with pytest.raises(FileNotFoundError):
+        found("centre_id=3")
+    with pytest.raises(ValueError, match="last step"):
+        found("*")
