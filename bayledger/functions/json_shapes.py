@@ -1,58 +1,95 @@
-"""The shape of a JSON document.
-
-Spark's functions can't descend to an unknown depth, so this runs in Python, on Arrow batches.
-"""
-
-import json
-from collections import defaultdict
+"""The shape of a JSON document, walked level by level within its own row."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_TYPE_NAMES = {
-    dict: "object",
-    list: "array",
-    str: "string",
-    float: "number",
-    bool: "boolean",
-    type(None): "null",
-}
+from bayledger.functions.binding import let
+from bayledger.functions.json_values import MAX_DEPTH, OVER_LIMIT, is_over_limit, parse_document
+
+_SHAPES = "array<struct<json_path: string, json_type: string>>"
+_VALUES = "array<struct<json_path: string, value: variant>>"
 
 
 def json_shapes(text: Column) -> Column:
-    """The distinct (json_path, json_type) of all values; none unless ``text`` is strict JSON.
+    """The distinct (json_path, json_type) of all values; null unless ``text`` is strict JSON.
 
-    Paths look like ``$.occupancy[].id``.
+    Paths look like ``$.occupancy[].id``. The walk goes as deep as Spark can parse. A document
+    beyond the parser's limits is not passed over, but shows as ``$`` of type ``over_limit``.
     """
-    result = "array<struct<json_path: string, json_type: string>>"
-    return F.udf(_shapes, result, useArrow=True)(text)
-
-
-def _refuse(constant: str) -> None:
-    raise ValueError(f"{constant} is not standard JSON")
-
-
-def _shapes(document: str | None) -> list[tuple[str, str]]:
-    try:
-        root = json.loads(document or "", parse_int=float, parse_constant=_refuse)
-    except (ValueError, RecursionError):
-        return []
-
-    # All values at one path are taken together, so long arrays cost little more than short ones.
-    found = set()
-    pending = [("$", [root])]
-    while pending:
-        path, values = pending.pop()
-        spelled = path.encode(errors="replace").decode()
-        found.update((spelled, _TYPE_NAMES[kind]) for kind in set(map(type, values)))
-        members, elements = defaultdict(list), []
-        for value in values:
-            if type(value) is dict:
-                for key, member in value.items():
-                    members[key].append(member)
-            elif type(value) is list:
-                elements += value
-        pending.extend((f"{path}.{key}", group) for key, group in members.items())
-        if elements:
-            pending.append((f"{path}[]", elements))
-    return sorted(found)
+
+    def walk(document: Column) -> Column:
+        start = _state(F.array(F.struct(F.lit("$"), document)), F.array())
+        # Every level but the last opens a bracket, and a step with nothing pending costs nothing.
+        levels = F.array_repeat(F.lit(0), F.least(F.octet_length(text), F.lit(MAX_DEPTH)) + 1)
+        return F.aggregate(
+            levels,
+            start,
+            lambda state, _: F.when(F.size(state["pending"]) > 0, _descend(state)).otherwise(state),
+            lambda state: state["found"],
+        )
+
+    unreadable = F.array(F.struct(F.lit("$"), F.lit(OVER_LIMIT))).cast(_SHAPES)
+    return let(
+        parse_document(text),
+        lambda document: F.when(document.isNotNull(), walk(document)).when(
+            is_over_limit(text), unreadable
+        ),
+    )
+
+
+def _state(pending: Column, found: Column) -> Column:
+    return F.struct(pending.cast(_VALUES).alias("pending"), found.cast(_SHAPES).alias("found"))
+
+
+def _descend(state: Column) -> Column:
+    """Note the type of each pending value, and make its members or elements the pending ones."""
+
+    def opened(node: Column) -> Column:
+        return F.struct(
+            node["json_path"].alias("json_path"),
+            node["value"].alias("value"),
+            F.try_variant_get(node["value"], "$", "map<string, variant>").alias("members"),
+            F.try_variant_get(node["value"], "$", "array<variant>").alias("elements"),
+        )
+
+    def shape(node: Column) -> Column:
+        scalar = let(
+            F.schema_of_variant(node["value"]),
+            lambda kind: F.when(kind == "VOID", "null")
+            .when(kind.isin("STRING", "BOOLEAN"), F.lower(kind))
+            .otherwise("number"),
+        )
+        json_type = (
+            F.when(node["members"].isNotNull(), "object")
+            .when(node["elements"].isNotNull(), "array")
+            .otherwise(scalar)
+        )
+        return F.struct(node["json_path"].alias("json_path"), json_type.alias("json_type"))
+
+    def children(node: Column) -> Column:
+        def child(value: Column, *step: Column) -> Column:
+            return F.struct(F.concat(node["json_path"], *step).alias("at"), value.alias("value"))
+
+        members = F.map_entries(node["members"])
+        return F.coalesce(
+            F.transform(members, lambda member: child(member["value"], F.lit("."), member["key"])),
+            F.transform(node["elements"], lambda element: child(element, F.lit("[]"))),
+            F.array(),
+        )
+
+    return let(
+        F.transform(state["pending"], opened),
+        lambda nodes: _state(
+            F.flatten(F.transform(nodes, children)),
+            _distinct(F.concat(state["found"], F.transform(nodes, shape))),
+        ),
+    )
+
+
+def _distinct(shapes: Column) -> Column:
+    """Spark hashes strings but compares structs each with each, so shapes pass through as text."""
+    spelled = F.transform(shapes, lambda s: F.concat_ws(" ", s["json_type"], s["json_path"]))
+    return F.transform(
+        F.array_distinct(spelled),
+        lambda s: F.struct(F.substr(s, F.instr(s, " ") + 1), F.substring_index(s, " ", 1)),
+    )

@@ -9,6 +9,13 @@ from pyspark.sql import functions as F
 
 from bayledger.functions.binding import let
 
+# Spark's JSON parser has fixed limits, and one level of its depth goes to ``parse_document``.
+MAX_DEPTH = 999
+MAX_NUMBER_DIGITS = 1000
+MAX_KEY_LENGTH = 50_000
+OVER_LIMIT = "over_limit"
+
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
 _ISO_DATE = r"^(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
@@ -32,6 +39,31 @@ def parse_document(text: Column) -> Column:
     )
 
 
+def is_over_limit(text: Column) -> Column:
+    """For text that didn't parse: whether it may well be JSON, but beyond the parser's limits."""
+
+    def deepest(brackets: Column) -> Column:
+        def step(so_far: Column, bracket: Column) -> Column:
+            depth = so_far[0] + F.when(bracket.isin("[", "{"), 1).otherwise(-1)
+            return F.array(depth, F.greatest(depth, so_far[1]))
+
+        return F.aggregate(brackets, F.lit([0, 0]), step, lambda end: F.when(end[0] == 0, end[1]))
+
+    def too_much(bare: Column) -> Column:
+        depth = deepest(F.regexp_extract_all(bare, F.lit(r"[\[\]{}]"), 0))
+        numbers = F.regexp_extract_all(F.translate(bare, ".eE+-", ""), F.lit(r"\d+"), 0)
+        long_number = F.exists(numbers, lambda digits: F.length(digits) > MAX_NUMBER_DIGITS)
+        strings = F.regexp_extract_all(text, F.lit(rf"{_STRING}(?:\s*:)?"), 0)
+        long_key = F.exists(strings, lambda s: s.endswith(":") & (F.length(s) > MAX_KEY_LENGTH))
+        return let(depth, lambda d: d.isNotNull() & ((d > MAX_DEPTH) | long_number | long_key))
+
+    without_strings = F.regexp_replace(text, _STRING, " ")
+    return (F.octet_length(text) > MAX_NUMBER_DIGITS) & let(
+        without_strings,
+        lambda bare: bare.rlike(r"^(?:[\s\d\[\]{},:.eE+-]++|true|false|null)*+\z") & too_much(bare),
+    )
+
+
 def is_scalar(value: Column) -> Column:
     """True for a value that is present and is neither an object nor an array."""
     return ~F.schema_of_variant(value).endswith(">")

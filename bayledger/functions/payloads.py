@@ -9,6 +9,8 @@ is the only field set:
     the body is not exactly one JSON value
 ``invalid_payload``
     a key is missing or a member has the wrong type, at any depth
+``over_limit``
+    the body looks like JSON but nests deeper, or has a longer number or key, than Spark can parse
 """
 
 from collections.abc import Callable
@@ -158,6 +160,7 @@ def _decode(
     def verdict(document: Column, content: Column) -> Column:
         return (
             F.when(body.isNull(), FETCH_FAILED)
+            .when(document.isNull() & json.is_over_limit(body), json.OVER_LIMIT)
             .when(document.isNull(), INVALID_JSON)
             .when(~fits(content).eqNullSafe(True), INVALID_PAYLOAD)
         )

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from bayledger.functions import clock
 from bayledger.functions.json_shapes import json_shapes
+from bayledger.functions.json_values import allow_repeated_keys
 from bayledger.functions.payloads import FETCH_FAILED, hour_of_text
 from bayledger.operators import audit, runs
 from bayledger.operators.histories import newest_retrieval, run_date
@@ -26,10 +27,8 @@ def daily_health(captures: DataFrame, fallback_regions: DataFrame) -> DataFrame:
     judged = runs.judged_runs(captures).withColumns(
         {f"{feed}_ok": F.col(f"{feed}.reject_reason").isNull() for feed in FEEDS}
     )
-    # The letter lookup reads its input twice, so the large responses are left behind first.
-    slim = materialise(judged.select(*RUN, *carried, "parking", "page_map"), "judged")
     return (
-        audit.tally_entries(slim, fallback_regions, *carried)
+        audit.tally_entries(judged, fallback_regions, *carried)
         .groupBy("centre_id", run_date())
         .agg(
             F.count("*").alias("n_runs"),
@@ -154,6 +153,7 @@ def schema_drift(captures: DataFrame) -> DataFrame:
         F.map_from_arrays(F.lit(list(FEEDS)), F.array(*[f"{feed}_body" for feed in FEEDS]))
     )
     shape = ["feed", "json_path", "json_type"]
+    allow_repeated_keys(captures.sparkSession)
     return (
         captures.select("centre_id", "captured_at", bodies.alias("feed", "body"))
         .select("centre_id", "captured_at", "feed", F.inline(json_shapes(F.col("body"))))

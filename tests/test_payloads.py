@@ -6,6 +6,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from bayledger.functions.json_shapes import json_shapes
+from bayledger.functions.json_values import (
+    MAX_DEPTH,
+    MAX_KEY_LENGTH,
+    MAX_NUMBER_DIGITS,
+    allow_repeated_keys,
+)
 from bayledger.functions.numbers import six_decimals
 from bayledger.functions.payloads import decode_traffic, judge_traffic
 from bayledger.operators import parking, runs, traffic
@@ -221,6 +227,7 @@ def test_the_clock_is_fixed_at_ten_hours_and_cuts_fractions(spark):
 
 def test_shapes_cover_every_depth_of_strict_json_only(spark):
     nested = '{"a": 1, "a": [[true], {"B": null, "b": "x"}, 2.5], "\\u0063": {}}'
+    allow_repeated_keys(spark)
     texts = spark.createDataFrame([nested, None, *NOT_JSON], "string")
     assert rows_of(texts.select(F.inline(json_shapes(F.col("value"))))) == [
         ("$", "object"),
@@ -233,3 +240,33 @@ def test_shapes_cover_every_depth_of_strict_json_only(spark):
         ("$.a[][]", "boolean"),
         ("$.c", "object"),
     ]
+
+
+def test_bodies_beyond_the_parsers_limits_are_named_as_such(spark):
+    def with_extra(member: str) -> str:
+        return f"{GOOD_PARKING[:-1]}, {member}}}"
+
+    def nested(depth: int) -> str:
+        return with_extra('"x": ' + "[" * (depth - 1) + "]" * (depth - 1))
+
+    verdicts = {
+        nested(MAX_DEPTH): None,
+        with_extra(f'"x": {"9" * MAX_NUMBER_DIGITS}'): None,
+        with_extra(f'"{"k" * MAX_KEY_LENGTH}": 1'): None,
+        nested(MAX_DEPTH + 1): "over_limit",
+        nested(12_000): "over_limit",
+        with_extra(f'"x": {"9" * (MAX_NUMBER_DIGITS + 1)}'): "over_limit",
+        with_extra(f'"{"k" * (MAX_KEY_LENGTH + 1)}": 1'): "over_limit",
+        "[" * 5000: "invalid_json",
+        nested(12_000) + " trailing": "invalid_json",
+    }
+    captures = [capture(n, parking_body=body) for n, body in enumerate(verdicts)]
+    parsed = runs.parse_parking(table(spark, "captures", captures)).select(
+        "run_id", "parking.reject_reason", json_shapes(F.col("parking_body")).alias("shapes")
+    )
+
+    found = sorted(parsed.collect())
+
+    assert [row.reject_reason for row in found] == list(verdicts.values())
+    assert ("$.x" + "[]" * (MAX_DEPTH - 2), "array") in found[0].shapes
+    assert [row.shapes for row in found[3:]] == [[("$", "over_limit")]] * 4 + [None] * 2
