@@ -3,12 +3,16 @@
 A *forecast* is what one retrieval said, unambiguously, about one hour of one centre. As with
 readings, copies collapse in an aggregation keyed by the second of retrieval, which leaves any
 forecast hour with at most one row for each second in which it was on offer.
+
+Text in an aggregate would make Spark sort the whole history. So alert levels travel as a 64-bit
+hash, ``level_code``, and are spelled out only in results.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bayledger.functions import clock
+from bayledger.operators.groups import for_skewed_join
 from bayledger.schemas import ALERT_LEVELS
 
 FORECAST_HOUR = ("centre_id", "datestamp", "hour")
@@ -33,40 +37,54 @@ def lead_days() -> Column:
     return F.datediff("datestamp", clock.date_of("retrieved_at"))
 
 
-def level() -> Column:
-    """The alert level if it is a documented one, else ``OTHER``."""
-    return _level_name(_level_no())
+def level(code: Column | None = None) -> Column:
+    """The alert level of a ``level_code`` if it is a documented one, else ``OTHER``."""
+    return F.coalesce(_documented(F.col("level_code") if code is None else code), F.lit("OTHER"))
 
 
 def forecasts(traffic: DataFrame) -> DataFrame:
     """One row per forecast hour and retrieval; retrievals that contradict themselves give none."""
-    one_occupancy = F.min("occupancy") == F.max("occupancy")
-    one_level = F.min("alert_level").eqNullSafe(F.max("alert_level"))
-    all_or_no_levels = F.count("alert_level").isin(F.lit(0), F.count("*"))
+    code = _code(F.col("alert_level"))
+    agree = (F.min("occupancy") == F.max("occupancy")) & (F.min(code) == F.max(code))
     return (
         traffic.where(names_clock_hour() & (F.col("occupancy") >= 0))
         .groupBy("retrieved_at", *FORECAST_HOUR)
         .agg(
             F.max("occupancy").alias("occupancy"),
-            F.max("alert_level").alias("alert_level"),
-            (one_occupancy & one_level & all_or_no_levels).alias("agree"),
+            F.max(code).alias("level_code"),
+            agree.alias("agree"),
         )
         .where("agree")
         .drop("agree")
     )
 
 
-def newest_forecasts(traffic: DataFrame) -> DataFrame:
-    """The ``occupancy`` and :func:`level` of the last forecast made for each hour.
+def spell_levels(rows: DataFrame, traffic: DataFrame) -> DataFrame:
+    """Replace ``level_code`` by the ``alert_level`` of ``traffic`` that it stands for.
 
-    The level goes through the aggregation as a number, because text would make Spark sort.
+    Only undocumented levels are looked up. Other rows join on their own hash, which finds nothing
+    and spreads them evenly.
     """
+    code, text = F.col("level_code"), F.col("alert_level")
+    spellings = traffic.where(~text.isin(*ALERT_LEVELS)).select(text).distinct()
+    undocumented = _documented(code).isNull() & (code != _code(F.lit(None)))
+    key = F.when(undocumented, code).otherwise(F.xxhash64(*rows.columns))
+    return (
+        rows.join(for_skewed_join(spellings), undocumented & (key == _code(text)), "left")
+        .withColumn("level_code", F.coalesce(_documented(code), text))
+        .drop("alert_level")
+        .withColumnRenamed("level_code", "alert_level")
+    )
+
+
+def newest_forecasts(traffic: DataFrame) -> DataFrame:
+    """The ``occupancy`` and :func:`level` of the last forecast made for each hour."""
     return (
         forecasts(traffic)
         .groupBy(*FORECAST_HOUR)
         .agg(
             F.max_by("occupancy", "retrieved_at").alias("occupancy"),
-            _level_name(F.max_by(_level_no(), "retrieved_at")).alias("level"),
+            level(F.max_by("level_code", "retrieved_at")).alias("level"),
         )
         .withColumn("hour_no", target_hour_no())
     )
@@ -77,9 +95,9 @@ def day_ahead_forecasts(traffic: DataFrame) -> DataFrame:
     return newest_forecasts(traffic.where(lead_days() > 0))
 
 
-def _level_no() -> Column:
-    return F.array_position(F.lit(list(ALERT_LEVELS)), F.col("alert_level"))
+def _code(text: Column) -> Column:
+    return F.xxhash64(text.cast("string"))
 
 
-def _level_name(number: Column) -> Column:
-    return F.lit(["OTHER", *ALERT_LEVELS])[F.coalesce(number, F.lit(0))]
+def _documented(code: Column) -> Column:
+    return F.coalesce(*(F.when(code == _code(F.lit(name)), name) for name in ALERT_LEVELS))

@@ -5,6 +5,8 @@ the second, so copies collapse before the shuffle and a much-polled centre sprea
 From there on the clock bounds every group: a car park has at most 86,400 readings a day.
 """
 
+from decimal import Decimal
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -35,16 +37,24 @@ def counts() -> Column:
 
 def readings(parking: DataFrame) -> DataFrame:
     """One row per car park and second, with its counts, ``fill`` and ``n_source_rows``."""
+    # The order of ``counts`` as one number, since a struct in an aggregate would make Spark sort.
+    rank = F.col("occupied").cast("decimal(19)") * F.lit(Decimal(2**63)) + F.col("vacant")
     return (
         parking.where(is_usable())
+        .withColumn("rank", rank)
         .groupBy(*CAR_PARK, "retrieved_at")
-        .agg(F.max(counts()).alias("counts"), F.count("*").alias("n_source_rows"))
+        .agg(
+            F.max("occupied").alias("occupied"),
+            F.max_by("vacant", "rank").alias("vacant"),
+            F.count("*").alias("n_source_rows"),
+        )
         .select(
             *CAR_PARK,
             "retrieved_at",
-            "counts.*",
-            F.try_add("counts.occupied", "counts.vacant").alias("capacity"),
-            fill("counts.occupied", "counts.vacant").alias("fill"),
+            "occupied",
+            "vacant",
+            F.try_add("occupied", "vacant").alias("capacity"),
+            fill("occupied", "vacant").alias("fill"),
             "n_source_rows",
         )
     )

@@ -13,6 +13,7 @@ from bayledger.operators.forecasts import (
     forecasts,
     lead_days,
     newest_forecasts,
+    spell_levels,
     target_hour_no,
 )
 from bayledger.operators.readings import is_full, observed_occupancy, readings
@@ -28,17 +29,17 @@ def snapshots_with_forecast(parking: DataFrame, traffic: DataFrame) -> DataFrame
     """Each parking snapshot with the forecast for its hour that was known at that moment.
 
     This is an as-of join by one window per centre and hour. Of the forecasts made before the hour
-    only the last of each level is kept, so a window holds about 3,600 rows of either side at most.
+    only the last is kept, so a window holds 3,600 rows of either side at most.
     """
     known_from = F.greatest("retrieved_at", clock.hour_start(target_hour_no()))
     last = F.struct(
         F.max("retrieved_at").alias("forecast_at"),
         F.max_by("occupancy", "retrieved_at").alias("occupancy"),
-        "alert_level",
+        F.max_by("level_code", "retrieved_at").alias("level_code"),
     )
     known = (
         forecasts(traffic.where(clock.hour_no("retrieved_at") <= target_hour_no()))
-        .groupBy("centre_id", known_from.alias("at"), "alert_level")
+        .groupBy("centre_id", known_from.alias("at"))
         .agg(last.alias("forecast"))
     )
     snapshots = parking.groupBy("centre_id", F.col("retrieved_at").alias("at")).agg(
@@ -50,6 +51,7 @@ def snapshots_with_forecast(parking: DataFrame, traffic: DataFrame) -> DataFrame
         .withColumn("current", F.max("forecast").over(so_far))
         .where(F.col("forecast").isNull())
         .select("centre_id", F.col("at").alias("retrieved_at"), "total_occupied", "current.*")
+        .transform(spell_levels, traffic)
     )
 
 

@@ -11,6 +11,7 @@ from bayledger.operators.forecasts import (
     lead_days,
     level,
     newest_forecasts,
+    spell_levels,
 )
 from bayledger.operators.histories import newest_retrieval
 
@@ -26,15 +27,10 @@ def latest_forecast(traffic: DataFrame, as_of: str | None = None) -> DataFrame:
     """For each forecast date, all rows of the newest retrieval that covers it, unchanged.
 
     ``as_of``, a wall-clock time such as ``2023-09-18 08:00:00``, hides later retrievals.
+    Spark applies a top-1 rank before the shuffle too, so each task sends only its own newest rows.
     """
-    traffic = _known_at(traffic, as_of)
-    newest = traffic.groupBy(*FORECAST_DATE).agg(F.max("retrieved_at")).toDF("centre", "day", "at")
-    is_newest = (
-        (F.col("centre_id") == F.col("centre"))
-        & F.col("datestamp").eqNullSafe(F.col("day"))
-        & (F.col("retrieved_at") == F.col("at"))
-    )
-    return traffic.join(newest, is_newest, "left_semi")
+    rank = F.rank().over(Window.partitionBy(*FORECAST_DATE).orderBy(F.desc("retrieved_at")))
+    return _known_at(traffic, as_of).withColumn("rank", rank).where(F.col("rank") == 1).drop("rank")
 
 
 def red_hours_this_week(traffic: DataFrame, as_of: str | None = None) -> DataFrame:
@@ -133,7 +129,7 @@ def forecast_versions(traffic: DataFrame) -> DataFrame:
     """The revisions of each forecast hour, each with the period in which it was current."""
     by_retrieval = Window.partitionBy(*FORECAST_HOUR).orderBy("retrieved_at")
     whole_hour = by_retrieval.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    claim = F.struct("occupancy", "alert_level")
+    claim = F.struct("occupancy", "level_code")
     next_place = F.coalesce(F.lead("place").over(by_retrieval), F.col("n_forecasts") + 1)
     return (
         forecasts(traffic)
@@ -151,9 +147,10 @@ def forecast_versions(traffic: DataFrame) -> DataFrame:
             F.col("retrieved_at").alias("valid_from"),
             F.lead("retrieved_at").over(by_retrieval).alias("valid_to"),
             "occupancy",
-            "alert_level",
+            "level_code",
             (next_place - F.col("place")).alias("n_runs"),
         )
+        .transform(spell_levels, traffic)
     )
 
 

@@ -62,6 +62,11 @@ def fallback_changes(captures: DataFrame, fallback_regions: DataFrame) -> DataFr
     )
 
 
+def of_regions(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The ``rows`` whose centre and region id occur in ``wanted``; a much-seen id is split."""
+    return rows.join(for_skewed_join(wanted.select(REGION).distinct()), REGION, "left_semi")
+
+
 def repair_unknown_ids(
     captures: DataFrame, fallback_regions: DataFrame, reach_s: int = clock.DAY
 ) -> DataFrame:
@@ -73,10 +78,8 @@ def repair_unknown_ids(
     at = F.unix_micros("captured_at").alias("at")
     entries = parking.lettered_entries(runs.parking_runs(captures), fallback_regions)
     unknown = materialise(parking.unknown_ids(entries).select("*", at), "unknown")
-    sightings = (
-        regions.page_letters(captures)
-        .join(unknown.select(REGION).distinct(), REGION, "left_semi")
-        .select(*REGION, at, F.struct(at, "run_id", "car_park").alias("sighting"))
+    sightings = of_regions(regions.page_letters(captures), unknown).select(
+        *REGION, at, F.struct(at, "run_id", "car_park").alias("sighting")
     )
     timeline = (
         unknown.where(F.col("region_id").isNotNull())

@@ -7,13 +7,13 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bayledger.operators import forecasts, parking, traffic
+from bayledger.operators import forecasts, parking, regions, traffic
 from bayledger.operators.groups import with_group_aggregates
 from bayledger.operators.readings import readings
 from bayledger.plans import car_parks
 from bayledger.plans import forecasts as forecast_plans
 from bayledger.plans.catalogue import named_queries
-from bayledger.reports import occupancy, outlook
+from bayledger.reports import occupancy, region_ids
 from bayledger.sources.tables import Tables
 
 REPORTS = {
@@ -35,6 +35,7 @@ def as_if_large(spark, n_partitions: int = 64):
         "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "4k",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k",
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
         "spark.sql.shuffle.partitions": str(n_partitions),
     }
     before = {key: spark.conf.get(key, None) for key in settings}
@@ -48,28 +49,36 @@ def as_if_large(spark, n_partitions: int = 64):
 
 
 @pytest.mark.parametrize("name", REPORTS)
-def test_no_report_pairs_all_rows_or_calls_python_per_row(spark, awkward_dir, name):
+def test_no_report_pairs_all_rows_or_calls_python(spark, awkward_dir, name):
     plan = plan_of(REPORTS[name](spark, awkward_dir))
-    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan)
+    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", plan)
 
 
 def test_traffic_is_decoded_once_and_never_shuffled(spark, data_dir):
-    rows = traffic.forecasts(Tables(spark, data_dir).read("captures")).where("hour > 3")
+    rows = traffic.forecasts(Tables(spark, data_dir).captures).where("hour > 3")
     plan = plan_of(rows)
     assert (plan.count("from_json"), plan.count("parseJson")) == (1, 1)
     assert not re.search("Exchange|Python|parking_body|page_html", plan)
 
 
-def test_only_runs_without_a_page_map_are_shuffled(spark, data_dir):
+@pytest.mark.parametrize("operator", [parking.snapshots, regions.region_maps])
+def test_pages_are_read_and_searched_once_and_never_shuffled(spark, data_dir, operator):
     tables = Tables(spark, data_dir)
     with as_if_large(spark):
-        plan = plan_of(parking.snapshots(tables.read("captures"), tables.fallback_regions))
-    by_page, by_fallback = plan.split("SortMergeJoin")
-    assert "Exchange" not in by_page
-    assert by_page.count("parseJson") == by_fallback.count("parseJson") == 1
+        plan = plan_of(operator(tables.captures, tables.fallback_regions))
+    assert plan.count("FileScan") == 2
+    assert plan.count("(page_html") == 1 and plan.count("parseJson") <= 1
+    assert "page_html" not in plan.partition("Exchange")[0]
     assert "traffic_body" not in plan
 
 
+def test_the_latest_forecast_drops_old_rows_before_its_only_shuffle(spark, data_dir):
+    with as_if_large(spark):
+        plan = plan_of(forecast_plans.latest_forecast(spark, data_dir))
+    assert (plan.count("FileScan"), plan.count("Exchange")) == (1, 1)
+    assert re.search("WindowGroupLimit.*Partial", plan.partition("Exchange")[2])
+
+
 def test_filters_and_column_choices_reach_the_scan(spark, data_dir):
     red = plan_of(forecast_plans.red_hours_by_date(spark, data_dir))
     assert "EqualTo(alert_level,RED)" in red and "occupancy" not in red
@@ -82,12 +91,13 @@ def test_copies_collapse_before_the_first_shuffle(spark, data_dir):
     tables = Tables(spark, data_dir)
     for result in (readings(tables.parking_history), forecasts.forecasts(tables.traffic_history)):
         assert "partial_max" in plan_of(result).rpartition("Exchange")[2]
+        assert "Sort" not in plan_of(result)
 
 
 @pytest.mark.parametrize(
     "join",
     [
-        lambda rows: outlook.latest_forecast(rows),
+        lambda rows: region_ids.of_regions(rows, rows),
         lambda rows: with_group_aggregates(rows, ["centre_id"], F.count("*")),
         lambda rows: occupancy.with_names(
             rows, rows.where("id < 3").selectExpr("centre_id", "car_park", "'x' AS car_park_name")
@@ -100,8 +110,7 @@ def test_a_key_with_a_third_of_the_rows_is_split_between_tasks(spark, join, n_pa
         "id",
         "if(id % 3 = 0, 0, id) AS centre_id",
         "string(id div 90000) AS car_park",
-        "date_from_unix_date(int(id div 90000)) AS datestamp",
-        "timestamp_seconds(id div 90000) AS retrieved_at",
+        "string(id div 90000) AS region_id",
     )
     with as_if_large(spark, n_partitions):
         result = join(rows)
