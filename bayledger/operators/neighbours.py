@@ -9,31 +9,16 @@ equi-join, and a crowded cell is split into blocks, so the work of one call is b
 import math
 from collections.abc import Iterator
 from functools import partial
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from bayledger.operators.cell_trees import as_matrix, descend, grow_levels, in_root
 from bayledger.operators.groups import with_group_aggregates
-from bayledger.workspace import materialise
-
-# The cuts are placed by a sample, as Spark's own range partitioning does. These bound the sample
-# at about half a million vectors and the tree that tasks receive at 1 MB.
-_SAMPLES_PER_CELL = 16
-_MAX_DEPTH = 15
-
-
-class _Cells(NamedTuple):
-    """A balanced k-d tree over the principal axes. Node ``n`` has children ``2n`` and ``2n+1``."""
-
-    depth: int
-    rotation: np.ndarray
-    axis: np.ndarray
-    #: For each node, its lower bound, cut and upper bound on its own axis.
-    extent: np.ndarray
+from bayledger.workspace import Scratch
 
 
 def nearest_neighbours(
@@ -44,34 +29,35 @@ def nearest_neighbours(
     ``points`` has a unique ``id``, a numeric ``group`` and a ``vector``. No distance is more than
     ``slack`` times that of the true neighbour of its rank; more slack visits fewer cells.
     """
-    points = materialise(points.withColumn("to_beat", F.lit(math.inf)), "points")
-    cells = _fit_cells(points, cell_size)
     id_type = points.schema["id"].dataType
     found_type = StructType().add("id", id_type).add("peer", id_type).add("distance", "double")
 
-    @F.arrow_udf("array<int>")
-    def reach(vectors: pa.Array, radii: pa.Array) -> pa.Array:
-        return _cells_within(cells, vectors, radii)
-
-    at_home = materialise(points.withColumn("cell", reach("vector", F.lit(0.0))[0]), "placed")
-    candidates = materialise(
-        _blocks(_without_spare_copies(at_home, k), "candidates", cell_size), "candidates"
-    )
+    def place(seekers: DataFrame, radius: Column) -> DataFrame:
+        for trees in levels:
+            seekers = scratch.table(descend(seekers, trees, radius, spread_by="id"), "seekers")
+        return seekers
 
     def search(seekers: DataFrame) -> DataFrame:
         pairs = _blocks(seekers, "seekers", cell_size).join(candidates, "cell")
         return pairs.mapInArrow(partial(_search_blocks, k), found_type)
 
-    near = materialise(_best(search(at_home), k), "near")
-    kth = near.where(F.col("rank") == k).select("id", "distance")
-    away = (
-        at_home.withColumnRenamed("cell", "home")
-        .join(kth, "id", "left")
-        .withColumn("to_beat", F.least("to_beat", "distance"))
-        .withColumn("cell", F.explode(reach("vector", F.col("to_beat") / slack)))
-        .where(F.col("cell") != F.col("home"))
-    )
-    return _best(near.drop("rank").unionByName(search(away)), k)
+    with Scratch(points.sparkSession) as scratch:
+        points = scratch.table(in_root(points).withColumn("to_beat", F.lit(math.inf)), "points")
+        levels = grow_levels(points, cell_size, scratch)
+        at_home = place(points, F.lit(0.0))
+        candidates = scratch.table(
+            _blocks(_without_spare_copies(at_home, k), "candidates", cell_size), "candidates"
+        )
+        near = scratch.table(_best(search(at_home), k), "near")
+        kth = near.where(F.col("rank") == k).select("id", "distance")
+        with_radius = (
+            at_home.withColumnRenamed("cell", "home")
+            .join(kth, "id", "left")
+            .withColumn("to_beat", F.least("to_beat", "distance"))
+        )
+        reached = place(scratch.table(in_root(with_radius), "radii"), F.col("to_beat") / slack)
+        away = reached.where(F.col("cell") != F.col("home"))
+        return scratch.result(_best(near.drop("rank").unionByName(search(away)), k), "neighbours")
 
 
 def _best(found: DataFrame, k: int) -> DataFrame:
@@ -96,58 +82,6 @@ def _blocks(points: DataFrame, name: str, cell_size: int) -> DataFrame:
     )
 
 
-def _fit_cells(points: DataFrame, cell_size: int) -> _Cells:
-    n_points = points.count()
-    depth = min(math.ceil(math.log2(max(n_points / cell_size, 1))), _MAX_DEPTH)
-    axis, extent = np.zeros(2**depth, int), np.zeros((2**depth, 3))
-    if depth == 0:
-        return _Cells(depth, np.empty(0), axis, extent)
-
-    share = min(_SAMPLES_PER_CELL * 2**depth / n_points, 1.0)
-    sample = _matrix(points.select("vector").sample(share, seed=0).toArrow()[0].combine_chunks())
-    rotation = np.linalg.eigh(np.atleast_2d(np.cov(sample.T))).eigenvectors
-    unbounded = np.full(len(rotation), np.inf)
-    pending = [(1, sample @ rotation, -unbounded, unbounded)]
-    while pending:
-        node, inside, low, high = pending.pop()
-        if node >= 2**depth:
-            continue
-        widest = axis[node] = inside.var(axis=0).argmax()
-        inside = inside[inside[:, widest].argsort()]
-        middle = len(inside) // 2
-        cut = inside[middle, widest]
-        extent[node] = low[widest], cut, high[widest]
-        on_axis = np.arange(len(rotation)) == widest
-        pending.append((2 * node, inside[: middle + 1], low, np.where(on_axis, cut, high)))
-        pending.append((2 * node + 1, inside[middle:], np.where(on_axis, cut, low), high))
-    return _Cells(depth, rotation, axis, extent)
-
-
-def _matrix(vectors: pa.Array) -> np.ndarray:
-    return vectors.flatten().to_numpy().reshape(len(vectors), -1)
-
-
-def _cells_within(cells: _Cells, vectors: pa.Array, radii: pa.Array) -> pa.Array:
-    """Each vector's own cell and every other that comes nearer to it than its radius."""
-    row, node = np.arange(len(vectors)), np.ones(len(vectors), int)
-    if cells.depth and len(vectors):
-        # Unlike a matrix product, this gives a vector the same cell in whichever batch it comes.
-        turned = (_matrix(vectors)[:, :, None] * cells.rotation).sum(axis=1)
-        spare = radii.to_numpy() ** 2
-        for _ in range(cells.depth):
-            x = turned[row, cells.axis[node]]
-            low, cut, high = cells.extent[node].T
-            spare_beyond = spare + (x - x.clip(low, high)) ** 2 - (x - cut) ** 2
-            crosses = spare_beyond > 0
-            own_side = 2 * node + (x > cut)
-            row = np.concatenate([row, row[crosses]])
-            node = np.concatenate([own_side, own_side[crosses] ^ 1])
-            spare = np.concatenate([spare, spare_beyond[crosses]])
-    order = row.argsort()
-    offsets = np.searchsorted(row[order], np.arange(len(vectors) + 1))
-    return pa.ListArray.from_arrays(offsets.astype("int32"), node[order].astype("int32"))
-
-
 def _search_blocks(k: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for seekers, candidates in zip(batch["seekers"], batch["candidates"]):
@@ -159,8 +93,8 @@ def _search_block(k: int, seekers: pa.StructArray, candidates: pa.StructArray) -
     ids, groups, vectors, to_beat = seekers.flatten()
     peers, peer_groups, peer_vectors, _ = candidates.flatten()
     # A seeker s ranks candidates c by |c|^2 - 2 s.c, which is most precise near the origin.
-    origin = _matrix(peer_vectors)[0]
-    own, theirs = _matrix(vectors) - origin, _matrix(peer_vectors) - origin
+    origin = as_matrix(peer_vectors)[0]
+    own, theirs = as_matrix(vectors) - origin, as_matrix(peer_vectors) - origin
     scores = own @ (-2 * theirs.T)
     scores += (theirs**2).sum(axis=1)
     scores[groups.to_numpy()[:, None] == peer_groups.to_numpy()] = np.inf

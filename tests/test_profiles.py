@@ -3,10 +3,13 @@
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from bayledger.models.profiles import cluster_car_parks
+from bayledger.operators.cell_trees import descend, grow_levels, in_root
 from bayledger.operators.neighbours import nearest_neighbours
 from bayledger.plans import estimates
+from bayledger.workspace import Scratch
 from tests.builders import at, table
 from tests.comparison import run_sql
 
@@ -58,6 +61,18 @@ def test_search_leaves_a_cell_that_holds_only_its_own_group(spark):
     assert len(found) == 40 * 2 + 2 * 3
 
 
+def test_cells_are_split_until_each_is_small(spark):
+    points = spark.range(20_000).select(F.array(F.randn(1), F.exp(3 * F.randn(2))).alias("vector"))
+    with Scratch(spark) as scratch:
+        placed = scratch.table(in_root(points), "points")
+        levels = grow_levels(placed, 16, scratch)
+        for trees in levels:
+            placed = scratch.table(descend(placed, trees, F.lit(0.0), "vector"), "placed")
+        sizes = placed.groupBy("cell").count().toPandas()["count"]
+    assert len(levels) > 1
+    assert sizes.sum() == 20_000 and sizes.max() <= 16
+
+
 def test_similar_car_parks_are_nearly_the_nearest(spark, data_dir, profiles):
     truth = all_distances(np.stack(profiles.profile), profiles.centre_id.to_numpy())
     place = {key: i for i, key in enumerate(zip(profiles.centre_id, profiles.car_park))}
