@@ -1,98 +1,146 @@
-"""Lasting changes in a car park's demand."""
+"""Lasting changes in a car park's demand.
+
+Spark reduces the history to one row per car park and day. Each such series, whose length the
+calendar bounds, is then cut into stretches of steady demand, and the steps between them are judged.
+"""
 
 import math
+from collections.abc import Iterator
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from bayledger.functions import clock
-from bayledger.functions.numbers import clamp
 from bayledger.operators.readings import PROFILE_HOURS, hourly, without_faulty_hours
 from bayledger.schemas import CAR_PARK
 
+_SHIFTS = """
+    centre_id BIGINT, car_park STRING, shift_date DATE, direction STRING, cause STRING,
+    change DOUBLE, fill_change DOUBLE, occupied_before DOUBLE, occupied_after DOUBLE,
+    capacity_before DOUBLE, capacity_after DOUBLE, days_before INT, days_after INT"""
+
+# A day needs this many opening hours, which a run every two hours still gives.
+_MIN_HOURS = 4
+# Capacities within this ratio of each other count as the same.
+_SAME_CAPACITY = 1.03
+# Demand is followed on a logarithmic scale, in steps of one percent.
+_LEVEL_STEP = 0.01
+# In units of day-to-day noise: the most that one odd day can cost, and what a step costs.
+_ODD_DAY_COST = 4.0
+_STEP_COST = 7.0
+_LEAST_NOISE = 0.02
+
+
+class _Stretch(NamedTuple):
+    """Rows ``start`` to ``stop`` of a series, and their usual demand as a logarithm."""
 
-def lasting_shifts(
-    parking: DataFrame, min_ratio: float = 1.2, min_agreement: float = 0.85, horizon_days: int = 28
-) -> DataFrame:
+    start: int
+    stop: int
+    level: float
+
+
+def lasting_shifts(parking: DataFrame, min_ratio: float = 1.2, min_days: int = 7) -> DataFrame:
     """The dates from which a car park's demand stayed ``min_ratio`` times higher or lower.
 
-    A date is judged by comparing the days from it on with the same weekdays before it: at least a
-    week and at most ``horizon_days`` on each side, so a fixed number of comparisons per date.
-    ``change`` is their median and ``agreement`` the share that point one way, and a sale or closure
-    of a few days moves neither. Half the change must also show from one week to the next at that
-    date, and in the first and the last week, which rules out works that ended. Of nearby dates
-    that qualify, the sharpest is reported.
+    Steps are dated first, with weekdays evened out and however short their stretches, so a late
+    step is never moved to an earlier date. A step is then a shift if both levels were seen on
+    ``min_days`` days, and demand never settles half of the way back, up to the end of the data.
+    Sale days, closures and works that ended give no row, and a car park may shift more than once.
+
+    ``change`` is that of the parked cars and ``fill_change`` that of their share of the spaces.
+    ``cause`` is ``resize`` if the capacity moved the same way about then, and otherwise ``demand``.
     """
-    day, earlier, shift_day, step = (F.col(c) for c in ("day", "earlier", "shift_day", "step"))
-    car_park = Window.partitionBy(*CAR_PARK)
-    same_weekdays = (
-        Window.partitionBy(*CAR_PARK, F.pmod(day, F.lit(7)))
-        .orderBy(day)
-        .rangeBetween(1 - 2 * horizon_days, -1)
-    )
-    dates_between = F.sequence(
-        F.greatest(earlier["day"], day - horizon_days) + 1,
-        F.least(day, earlier["day"] + horizon_days),
-    )
-    comparisons = (
-        _daily_demand(parking)
-        .withColumns(
-            {
-                "first_day": F.min(day).over(car_park),
-                "last_day": F.max(day).over(car_park),
-                "earlier_days": F.collect_list(F.struct(day, "demand")).over(same_weekdays),
-            }
-        )
-        .withColumn("earlier", F.explode("earlier_days"))
-        .withColumn("shift_day", F.explode(dates_between))
-        .withColumn("step", F.log1p("demand") - F.log1p(earlier["demand"]))
-    )
 
-    def shows_half(within: Column) -> Column:
-        return F.try_divide(F.median(F.when(within, step)), F.median(step)) >= 0.5
-
-    in_first_week = earlier["day"] < F.greatest("first_day", shift_day - horizon_days) + 7
-    in_last_week = day > F.least("last_day", shift_day + horizon_days - 1) - 7
-    sudden = shows_half(day - earlier["day"] == 7)
-    rises, falls = (F.avg(moved.cast("double")) for moved in (step > 0, step < 0))
-    candidates = comparisons.groupBy(*CAR_PARK, shift_day).agg(
-        F.median(step).alias("step"),
-        F.greatest(rises, falls).alias("agreement"),
-        (sudden & shows_half(in_first_week) & shows_half(in_last_week)).alias("is_step"),
-        F.abs(F.avg(clamp(step, -0.5, 0.5))).alias("sharpness"),
-        F.median(earlier["demand"]).alias("occupied_before"),
-        F.median("demand").alias("occupied_after"),
-        F.size(F.collect_set(earlier["day"])).alias("days_before"),
-        F.size(F.collect_set(day)).alias("days_after"),
-    )
+    def judge(days: pd.DataFrame) -> pd.DataFrame:
+        days = days.sort_values("day", ignore_index=True)
+        steps = _lasting_steps(_steady_stretches(days), math.log(min_ratio), min_days)
+        return pd.DataFrame(filter(None, (_describe(days, *step, min_days) for step in steps)))
 
-    nearby = car_park.orderBy(shift_day).rangeBetween(-horizon_days, horizon_days)
-    standing = F.struct("sharpness", shift_day)
-    return (
-        candidates.where(
-            F.col("is_step")
-            & (F.abs(step) >= math.log(min_ratio))
-            & (F.col("agreement") >= min_agreement)
-            & (F.least("days_before", "days_after") >= 7)
-        )
-        .withColumn("is_sharpest", standing == F.max(standing).over(nearby))
-        .where("is_sharpest")
-        .select(
-            *CAR_PARK,
-            F.date_from_unix_date(shift_day).alias("shift_date"),
-            F.when(step > 0, "up").otherwise("down").alias("direction"),
-            F.expm1(step).alias("change"),
-            "agreement",
-            "occupied_before",
-            "occupied_after",
-            "days_before",
-            "days_after",
-        )
-    )
+    return _daily_demand(parking).groupBy(*CAR_PARK).applyInPandas(judge, _SHIFTS)
+
+
+def _steady_stretches(days: pd.DataFrame) -> list[_Stretch]:
+    """Fit the weekdays' effects and a level that moves in steps, each in turn."""
+    seen, weekday = np.log1p(days["demand"]), days["day"] % 7
+    levels = seen.rolling(7, center=True, min_periods=1).median()
+    for _ in range(3):
+        effects = (seen - levels).groupby(weekday).median()
+        evened = (seen - weekday.map(effects - effects.mean())).to_numpy()
+        levels = _cheapest_levels(evened)
+    edges = [0, *(np.flatnonzero(np.diff(levels)) + 1), len(days)]
+    return [_Stretch(a, b, np.median(evened[a:b])) for a, b in zip(edges, edges[1:])]
+
+
+def _cheapest_levels(values: np.ndarray) -> np.ndarray:
+    """A level for each value, at the least cost of misfit and steps, by dynamic programming."""
+    noise = max(np.median(np.abs(np.diff(values, prepend=values[0]))), _LEAST_NOISE)
+    grid = np.arange(values.min(), values.max() + _LEVEL_STEP, _LEVEL_STEP)
+    costs, came_from = np.zeros(len(grid)), []
+    for value in values:
+        after_step = costs.min() + _STEP_COST
+        came_from.append(np.where(costs <= after_step, np.arange(len(grid)), costs.argmin()))
+        misfit = np.minimum(np.abs(grid - value) / noise, _ODD_DAY_COST)
+        costs = np.minimum(costs, after_step) + misfit
+    path = [costs.argmin()]
+    for earlier in came_from[:0:-1]:
+        path.append(earlier[path[-1]])
+    return grid[path[::-1]]
+
+
+def _lasting_steps(
+    stretches: list[_Stretch], min_step: float, min_days: int
+) -> Iterator[tuple[_Stretch, _Stretch]]:
+    """Pairs of the usual level so far and a new one that holds.
+
+    The new level must also stand out from the longest stretch since the last shift, or the end of
+    a shallow dip would pass for one.
+    """
+    settled = [stretch for stretch in stretches if stretch.stop - stretch.start >= min_days]
+    usual = settled[:1]
+    for place, stretch in enumerate(settled):
+        latest, longest = usual[-1], max(usual, key=lambda known: known.stop - known.start)
+        step = stretch.level - latest.level
+        moves = [later.level - latest.level for later in [*settled[place:], stretches[-1]]]
+        if abs(step) < min_step:
+            usual.append(stretch)
+        elif all(move / step > 0.5 for move in [*moves, stretch.level - longest.level]):
+            yield latest, stretch
+            usual = [stretch]
+
+
+def _describe(days: pd.DataFrame, old: _Stretch, new: _Stretch, min_days: int) -> dict | None:
+    """The row of a shift, or None for a resize that is too recent or has since been undone."""
+    step, start = new.level - old.level, new.start
+    capacity = days["capacity"].rolling(3, center=True).median().fillna(days["capacity"]).to_numpy()
+    same_way = np.diff(np.log(capacity)) * np.sign(step) > math.log(_SAME_CAPACITY)
+    resizes = [row for row in np.flatnonzero(same_way) + 1 if abs(row - start) <= min_days]
+    # Capacity has no noise, so it dates a resize better than the cars do.
+    start = min(resizes, key=lambda row: abs(row - new.start), default=start)
+    before, after = capacity[start - 1 if resizes else old.stop - 1], capacity[start]
+    growth = math.log(after / before)
+    if resizes and (len(days) - start < min_days or math.log(capacity[-1] / before) / growth < 0.5):
+        return None
+    return {
+        **{key: days[key][0] for key in CAR_PARK},
+        "shift_date": pd.Timestamp(days["day"][start], unit="D").date(),
+        "direction": "up" if step > 0 else "down",
+        "cause": "resize" if resizes else "demand",
+        "change": math.expm1(step),
+        "fill_change": math.expm1(step - growth),
+        "occupied_before": math.expm1(old.level),
+        "occupied_after": math.expm1(new.level),
+        "capacity_before": before,
+        "capacity_after": after,
+        "days_before": old.stop - old.start,
+        "days_after": new.stop - start,
+    }
 
 
 def _daily_demand(parking: DataFrame) -> DataFrame:
-    """Mean occupied spaces over the opening hours of each ``day`` that has most of them.
+    """Each ``day``'s capacity, and its mean occupied spaces over the opening hours.
 
     Missing hours are made up for by the share of the day that they usually hold.
     """
@@ -108,7 +156,8 @@ def _daily_demand(parking: DataFrame) -> DataFrame:
         .groupBy(*CAR_PARK, clock.period_no("hour_no", 24).cast("int").alias("day"))
         .agg(
             F.try_divide(F.sum("mean_occupied"), F.sum("weight")).alias("demand"),
+            F.median("mean_capacity").alias("capacity"),
             F.count("*").alias("n_hours"),
         )
-        .where((2 * F.col("n_hours") >= len(PROFILE_HOURS)) & F.col("demand").isNotNull())
+        .where((F.col("n_hours") >= _MIN_HOURS) & F.col("demand").isNotNull())
     )

@@ -10,15 +10,19 @@ from bayledger.schemas import CAR_PARK
 
 # Added to a fill before its logarithm is taken, so that an empty car park has one.
 _FLOOR = 0.02
+# How many days of evidence a more general estimate of growth counts for.
+_PRIOR_DAYS = 3
 
 
 def unmet_demand(parking: DataFrame, traffic: DataFrame) -> DataFrame:
     """For each hour that a car park spent full, how many more cars would have been parked.
 
     Counts show demand only while there is room. Through a full spell, demand is taken to grow and
-    shrink from hour to hour as it does when there is room: on the same weekday if that was ever
-    seen, else on any day, else as the centre's forecast does. That curve is pinned to the counts
-    just before and just after the spell. The sum of ``unmet_cars`` is vehicle hours turned away.
+    shrink from hour to hour as it does when there is room. What was seen on that weekday is drawn
+    towards what was seen on any day, and that towards the centre's forecast, the more so the fewer
+    days showed it. The curve is pinned to the counts just before and just after the spell, but never
+    across missing hours; a spell with neither count is given no unmet demand. The sum of
+    ``unmet_cars`` is vehicle hours turned away.
 
     The windows run over a car park's hourly means, 24 rows a day, and share one shuffle.
     """
@@ -28,17 +32,21 @@ def unmet_demand(parking: DataFrame, traffic: DataFrame) -> DataFrame:
     is_full = F.col("mean_fill") >= FULL_FROM
 
     def change(value: Column) -> Column:
-        return value - F.lag(value).over(timeline)
+        follows = hour_no - F.lag(hour_no).over(timeline) == 1
+        return F.when(follows, value - F.lag(value).over(timeline))
 
     def nearest_pin(order: Column) -> Column:
-        pin = F.when(~is_full, F.struct(hour_no, (seen - F.col("curve")).alias("offset")))
-        return F.last(pin, ignorenulls=True).over(timeline.orderBy(order))
+        pin = F.when(~is_full, F.struct(hour_no, "series", (seen - F.col("curve")).alias("offset")))
+        nearest = F.last(pin, ignorenulls=True).over(timeline.orderBy(order))
+        return F.when(nearest["series"] == F.col("series"), nearest)
 
-    usual_growth = F.coalesce(
-        F.median(growth).over(Window.partitionBy(*CAR_PARK, hour, weekday)),
-        F.median(growth).over(Window.partitionBy(*CAR_PARK, hour)),
-    )
-    expected = F.coalesce(F.when(F.col("follows"), usual_growth), "forecast_growth", F.lit(0.0))
+    def drawn_towards(prior: Column, *same: Column) -> Column:
+        alike = Window.partitionBy(*CAR_PARK, *same)
+        typical, n_days = F.median(growth).over(alike), F.count(growth).over(alike)
+        blend = (typical * n_days + prior * _PRIOR_DAYS) / (n_days + _PRIOR_DAYS)
+        return F.coalesce(blend, typical, prior)
+
+    usual_growth = drawn_towards(drawn_towards(F.col("forecast_growth"), hour), hour, weekday)
     before, after = F.col("before"), F.col("after")
     progress = (hour_no - before["hour_no"]) / (after["hour_no"] - before["hour_no"])
     between = before["offset"] + (after["offset"] - before["offset"]) * progress
@@ -51,12 +59,12 @@ def unmet_demand(parking: DataFrame, traffic: DataFrame) -> DataFrame:
         .withColumn("seen", F.when(~is_full, F.log(F.col("mean_fill") + _FLOOR)))
         .withColumns(
             {
-                "follows": change(hour_no) == 1,
-                "growth": F.when(change(hour_no) == 1, change(seen)),
+                "series": hour_no - F.row_number().over(timeline),
+                "growth": change(seen),
                 "forecast_growth": change(F.log(F.col("occupancy") + _FLOOR)),
             }
         )
-        .withColumn("growth", expected)
+        .withColumn("growth", F.zeroifnull(usual_growth))
         .withColumn("curve", F.sum(growth).over(timeline))
         .withColumns({"before": nearest_pin(hour_no.asc()), "after": nearest_pin(hour_no.desc())})
         .where(is_full)

@@ -31,6 +31,13 @@ def demand_shift_detection(spark: SparkSession, data_dir: str) -> DataFrame:
     return shifts.lasting_shifts(Tables(spark, data_dir).parking_history)
 
 
+def archive_demand_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lasting changes in demand over the archive and the history together, about half a year."""
+    tables = Tables(spark, data_dir)
+    archive = tables.parking_archive
+    return shifts.lasting_shifts(archive.union(tables.parking_history.select(archive.columns)))
+
+
 def unmet_demand_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many more cars would have parked in the hours in which a car park was full."""
     tables = Tables(spark, data_dir)

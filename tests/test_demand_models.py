@@ -14,7 +14,7 @@ from bayledger.functions import clock
 from bayledger.models.demand import daily_index
 from bayledger.models.shifts import lasting_shifts
 from bayledger.models.unmet import unmet_demand
-from bayledger.operators.readings import hourly
+from bayledger.operators.readings import FULL_FROM, hourly
 from bayledger.plans import estimates
 from bayledger.sources.tables import Tables
 from tests.builders import at, on, rows_of, table
@@ -61,27 +61,34 @@ def test_smoothing_follows_the_recurrence(spark, folder):
     assert rows_of(estimates.seasonal_smoothing(spark, folder)) == expected
 
 
-def test_only_lasting_changes_are_shifts(spark):
+def history_of(spark, stories: list, n_days: int = 42):
+    """A car park per story, which gives each day's demand, or None if frozen, and its spaces."""
     rng = random.Random(9)
-    stories = {
-        "steady": lambda day: 1,
-        "rises": lambda day: 1.4 if day >= 20 else 1,
-        "falls": lambda day: 0.6 if day >= 12 else 1,
-        "sale": lambda day: 1.8 if 30 <= day < 34 else 1,
-        "works": lambda day: 0.5 if 10 <= day < 28 else 1,
-        "frozen": lambda day: None if day >= 25 else 1,
-    }
-    rows = []
-    for centre, story in enumerate(stories.values()):
-        for day in range(42):
+    rows = [(0, at("2024-02-01 12:30"), "A", 65535, 1, None, None)]
+    for centre, story in enumerate(stories):
+        for day in range(n_days):
+            demand, spaces = story(day)
             for hour in rng.sample(range(8, 22), 11):
                 usual = (300 if day % 7 >= 5 else 200) * math.sin((hour - 7) * math.pi / 15)
-                count = int(usual * story(day) * rng.gauss(1, 0.05)) if story(day) else 450
+                count = int(usual * demand * rng.gauss(1, 0.05)) if demand else 450
                 time = at("2024-01-01") + timedelta(days=day, hours=hour)
-                rows.append((centre, time, "A", count, 700 - count, None, None))
-    rows.append((0, at("2024-02-01 12:30"), "A", 65535, 1, None, None))
+                rows.append((centre, time, "A", count, spaces - count, None, None))
+    return table(spark, "parking_history", rows)
+
+
+def test_only_lasting_changes_are_shifts(spark):
+    stories = {
+        "steady": lambda day: (1, 700),
+        "rises": lambda day: (1.4 if day >= 20 else 1, 700),
+        "falls": lambda day: (0.6 if day >= 12 else 1, 700),
+        "sale": lambda day: (1.8 if 30 <= day < 34 else 1, 700),
+        "works": lambda day: (0.5 if 10 <= day < 28 else 1, 700),
+        "works just ended": lambda day: (0.5 if 10 <= day < 39 else 1, 700),
+        "frozen": lambda day: (None if day >= 25 else 1, 700),
+        "too recent": lambda day: (0.6 if day >= 36 else 1, 700),
+    }
 
-    found = lasting_shifts(table(spark, "parking_history", rows))
+    found = lasting_shifts(history_of(spark, list(stories.values())))
 
     assert rows_of(found, "centre_id", "shift_date", "direction", "change") == [
         (1, on("2024-01-21"), "up", pytest.approx(0.4, abs=0.03)),
@@ -89,6 +96,33 @@ def test_only_lasting_changes_are_shifts(spark):
     ]
 
 
+def test_a_resize_is_named_and_counts_only_if_it_lasts_and_the_cars_follow(spark):
+    stories = {
+        "cars follow": lambda day: (0.6, 420) if day >= 15 else (1, 700),
+        "cars stay": lambda day: (1, 420 if day >= 15 else 700),
+        "undone": lambda day: (0.7, 490) if 10 <= day < 26 else (1, 700),
+        "undone on the last day": lambda day: (0.7, 490) if 10 <= day < 41 else (1, 700),
+        "too recent": lambda day: (0.6, 420) if day >= 37 else (1, 700),
+        "busier though smaller": lambda day: (1.4, 600) if day >= 15 else (1, 700),
+    }
+
+    found = lasting_shifts(history_of(spark, list(stories.values())))
+
+    columns = ("centre_id", "shift_date", "cause", "capacity_after", "fill_change")
+    assert rows_of(found, *columns) == [
+        (0, on("2024-01-16"), "resize", 420, pytest.approx(0, abs=0.03)),
+        (5, on("2024-01-16"), "demand", 600, pytest.approx(0.63, abs=0.04)),
+    ]
+
+
+def test_demand_can_shift_twice_with_works_in_between(spark):
+    def story(day: int) -> tuple:
+        return (1 if day < 20 else 0.9 if 40 <= day < 44 else 1.4 if day < 70 else 2), 900
+
+    found = lasting_shifts(history_of(spark, [story], n_days=100))
+    assert rows_of(found, "shift_date") == [(on("2024-01-21"),), (on("2024-03-11"),)]
+
+
 def test_unmet_demand_follows_quieter_days_or_else_the_forecast(spark):
     def day_of(centre: int, day: str, counts: list[int]) -> list[tuple]:
         times = [at(f"{day} {10 + i}:00") for i in range(len(counts))]
@@ -124,7 +158,11 @@ def test_unmet_demand_recovers_the_cars_that_smaller_car_parks_would_have_lost(s
     truth = hourly(parking).withColumn("hour_start", clock.hour_start("hour_no")).toPandas()
     rows = unmet_demand(smaller, tables.traffic_history).toPandas().merge(truth)
 
+    assert (rows.unmet_cars >= 0).all()
+    # Where the real car park was full too, its count is not the demand.
+    known = rows[rows.mean_fill < FULL_FROM]
+    lost = known.mean_occupied - known.occupied
+    assert (known.unmet_cars - lost).abs().mean() < 0.75 * lost.mean()
     lost = rows.mean_occupied - rows.occupied
     recovered = rows.estimated_demand.clip(upper=rows.mean_capacity) - rows.occupied
-    assert (rows.unmet_cars >= 0).all()
     assert (recovered - lost).abs().mean() < 0.5 * lost.mean()
