@@ -1,37 +1,28 @@
-"""Binary files that tasks write and read themselves, because Spark has no format for them.
-
-They go through Arrow's file systems, so the folder must be a mount that all executors share or an
-``hdfs://``, ``s3://`` or ``gs://`` location.
-"""
+"""Binary files that tasks write and read themselves, because Spark has no format for them."""
 
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem, LocalFileSystem
 from pyspark.sql import SparkSession
 
 from bayledger.sources.folders import Folder
+from bayledger.sources.task_files import resolve, resolve_shared
 
 
 def new_output_folder(spark: SparkSession, path: str) -> Folder:
-    """The folder at ``path`` by its full name. It must be absent or empty."""
+    """Create the folder ``path``, which must be absent or empty, and give it by its full name."""
     folder = Folder(spark, path)
     if folder.names("."):
         raise FileExistsError(f"{path} is not empty")
+    folder.create()
     return Folder(spark, folder.qualified)
 
 
-def _resolve(location: str) -> tuple[FileSystem, str]:
-    if location.startswith("file:"):
-        return LocalFileSystem(), "/" + location.removeprefix("file:").lstrip("/")
-    return FileSystem.from_uri(location)
-
-
 def open_file(location: str) -> pa.NativeFile:
     """Open a file for reads at any offset."""
-    file_system, path = _resolve(location)
+    file_system, path = resolve(location)
     return file_system.open_input_file(path)
 
 
@@ -41,10 +32,9 @@ def create_file(location: str) -> Iterator[pa.NativeFile]:
 
     So a lost task leaves nothing that a reader would see, and a repeated one changes nothing.
     """
-    file_system, path = _resolve(location)
-    folder = path.rpartition("/")[0]
+    parent, _, name = location.rpartition("/")
+    file_system, folder = resolve_shared(parent)
     draft = f"{folder}/.{uuid.uuid4().hex}.draft"
-    file_system.create_dir(folder)
     with file_system.open_output_stream(draft, compression=None, buffer_size=1 << 20) as stream:
         yield stream
-    file_system.move(draft, path)
+    file_system.move(draft, f"{folder}/{name}")
