@@ -2,7 +2,7 @@
 
 After Kiveris et al., "Connected Components in MapReduce and Beyond" (2014). Each step is one
 aggregation and one join over the edges, whose number never grows, and long chains shrink
-geometrically. No neighbourhood is ever gathered into a row.
+geometrically. No neighbourhood is ever gathered into a row or a task.
 """
 
 from collections.abc import Sequence
@@ -10,8 +10,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bayledger.operators.groups import with_group_aggregates
-from bayledger.workspace import materialise
+from bayledger.operators.groups import with_salted_totals
+from bayledger.workspace import Scratch
 
 
 def component_roots(edges: DataFrame, *scope: str) -> DataFrame:
@@ -20,16 +20,22 @@ def component_roots(edges: DataFrame, *scope: str) -> DataFrame:
     ``edges`` has the columns ``node`` and ``root`` with ``root < node``, and any that ``scope``
     names. Nodes in different scopes are different nodes.
     """
-    edges = materialise(edges.select(*scope, "node", "root").distinct(), "edges")
-    while not _is_settled(edges, scope):
-        edges = materialise(_small_star(_large_star(edges, scope), scope), "edges")
-    return edges
+    with Scratch(edges.sparkSession) as scratch:
+        edges = scratch.table(edges.select(*scope, "node", "root").distinct(), "edges")
+        while not _is_settled(edges, scope):
+            edges = scratch.table(_small_star(_large_star(edges, scope), scope), "edges")
+        return scratch.result(edges, "roots")
 
 
 def _both_ways(edges: DataFrame, scope: Sequence[str]) -> DataFrame:
     return edges.union(edges.select(*scope, "root", "node")).toDF(*scope, "node", "other")
 
 
+def _with_least(edges: DataFrame, scope: Sequence[str], neighbour: str) -> DataFrame:
+    least = {"least": (F.min, F.col(neighbour))}
+    return with_salted_totals(edges, [*scope, "node"], least, spread_by=[neighbour])
+
+
 def _is_settled(edges: DataFrame, scope: Sequence[str]) -> bool:
     """Whether every component is a star: a node with a lesser neighbour has no other."""
     has_lesser = F.min("other") < F.col("node")
@@ -44,11 +50,10 @@ def _is_settled(edges: DataFrame, scope: Sequence[str]) -> bool:
 
 def _large_star(edges: DataFrame, scope: Sequence[str]) -> DataFrame:
     """Hang each node's greater neighbours on the least node around it."""
-    least = F.least(F.min("other"), "node").alias("root")
     return (
-        with_group_aggregates(_both_ways(edges, scope), [*scope, "node"], least)
+        _with_least(_both_ways(edges, scope), scope, "other")
         .where(F.col("other") > F.col("node"))
-        .select(*scope, F.col("other").alias("node"), "root")
+        .select(*scope, F.col("other").alias("node"), F.least("least", "node").alias("root"))
         .distinct()
     )
 
@@ -58,7 +63,7 @@ def _small_star(edges: DataFrame, scope: Sequence[str]) -> DataFrame:
     root, least = F.col("root"), F.col("least")
     moved = F.when(root == least, F.col("node")).otherwise(root)
     return (
-        with_group_aggregates(edges, [*scope, "node"], F.min(root).alias("least"))
+        _with_least(edges, scope, "root")
         .select(*scope, moved.alias("node"), least.alias("root"))
         .distinct()
     )
