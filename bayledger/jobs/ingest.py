@@ -78,7 +78,7 @@ def ingest_landed_files(
 def import_centre_histories(
     spark: SparkSession, root: str, quarantine_dir: str | None, centre_id: int | None = None
 ) -> DataFrame:
-    """The rows of both feeds' single-centre CSV files; bad lines go to ``quarantine_dir``, if any."""
+    """The rows of both feeds' single-centre CSV files; a ``quarantine_dir`` gets bad lines."""
     first, second = (history_csv.scan_centre_lines(spark, root, f, centre_id) for f in FEEDS)
     if quarantine_dir is not None:
         bad_lines = history_csv.bad_lines(first).unionByName(history_csv.bad_lines(second))

@@ -20,8 +20,8 @@ def unmet_demand(parking: DataFrame, traffic: DataFrame) -> DataFrame:
     Counts show demand only while there is room. Through a full spell, demand is taken to grow and
     shrink from hour to hour as it does when there is room. What was seen on that weekday is drawn
     towards what was seen on any day, and that towards the centre's forecast, the more so the fewer
-    days showed it. The curve is pinned to the counts just before and just after the spell, but never
-    across missing hours; a spell with neither count is given no unmet demand. The sum of
+    days showed it. The curve is pinned to the counts just before and just after the spell, but
+    never across missing hours; a spell with neither count is given no unmet demand. The sum of
     ``unmet_cars`` is vehicle hours turned away.
 
     The windows run over a car park's hourly means, 24 rows a day, and share one shuffle.

@@ -137,12 +137,12 @@ def run_messages(runs: DataFrame, fallback_regions: DataFrame) -> DataFrame:
 
     Each feed was ``appended``, with ``n_rows``, or ``failed``, with the reason as ``detail``. An
     accepted parking response may add warnings: ``fallback`` with why the page was of no use,
-    ``unknown_id`` with each such entry's ``pos`` and id, and ``set_mismatch`` with the letters seen.
+    ``unknown_id`` with each such entry's ``pos`` and id, and ``set_mismatch`` with its letters.
     """
 
     def message(feed: str, kind: str, **given: Column) -> Column:
         optional = {"pos": "int", "detail": "string", "n_rows": "bigint"}
-        values = [F.lit(given.get(name)).cast(type_).alias(name) for name, type_ in optional.items()]
+        values = [F.lit(given.get(name)).cast(optional[name]).alias(name) for name in optional]
         return F.struct(F.lit(feed).alias("feed"), F.lit(kind).alias("kind"), *values)
 
     def outcome(feed: str, rows: Column) -> Column:
@@ -152,10 +152,11 @@ def run_messages(runs: DataFrame, fallback_regions: DataFrame) -> DataFrame:
 
     accepted = F.col("parking.reject_reason").isNull()
     why_fallback = F.when(F.col("page_map").isNull(), FETCH_FAILED).otherwise("no_match")
+    fallback = message("parking", "fallback", detail=why_fallback)
     about_run = F.array(
         outcome("parking", F.col("parking.entries")),
         outcome("traffic", all_hours()),
-        F.when(accepted & F.col("used_fallback"), message("parking", "fallback", detail=why_fallback)),
+        F.when(accepted & F.col("used_fallback"), fallback),
     )
 
     letter = F.when(F.col("pos").isNotNull(), F.col("car_park"))

@@ -76,11 +76,11 @@ def descend(points: DataFrame, trees: DataFrame, radius: Column, spread_by: str)
     def parts(trees: pa.Array, vectors: pa.Array, radii: pa.Array) -> pa.Array:
         return _parts_within(trees, as_matrix(vectors), radii.to_numpy())
 
-    part = F.col("part")
+    moved = F.when(F.col("part").isNotNull(), F.xxhash64("cell", "part"))
     return (
         salted_join(points, trees, ["cell"], [spread_by], "left")
         .withColumn("part", F.explode_outer(parts("tree", "vector", radius)))
-        .withColumn("cell", F.when(part.isNull(), F.col("cell")).otherwise(F.xxhash64("cell", part)))
+        .withColumn("cell", F.coalesce(moved, "cell"))
         .select(points.columns)
     )
 

@@ -36,8 +36,8 @@ def parse_traffic(captures: DataFrame) -> DataFrame:
 def parse_page(captures: DataFrame) -> DataFrame:
     """Add ``page_map`` from region id to letter, and ``used_fallback`` where there is none."""
     page_map = built_once(captures.sparkSession.sparkContext, pages.page_map, "page_html")
-    used_fallback = F.zeroifnull(F.size("page_map")) <= 0
-    return with_column_once(captures, "page_map", page_map).withColumn("used_fallback", used_fallback)
+    with_map = with_column_once(captures, "page_map", page_map)
+    return with_map.withColumn("used_fallback", F.zeroifnull(F.size("page_map")) <= 0)
 
 
 def parking_runs(captures: DataFrame) -> DataFrame:

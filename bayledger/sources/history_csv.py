@@ -89,9 +89,8 @@ def _without_line_ends(text: DataFrame) -> DataFrame:
     then the lines, each with its LF, would be one byte longer than the file.
     """
     place = F.struct("_metadata.file_block_start", F.monotonically_increasing_id().alias("row"))
-    lines = text.select(
-        "*", "_metadata.file_size", F.xxhash64("_metadata.file_path").alias("file"), place.alias("at")
-    )
+    file = F.xxhash64("_metadata.file_path").alias("file")
+    lines = text.select("*", "_metadata.file_size", file, place.alias("at"))
     surplus = F.sum(F.octet_length("value") + 1) - F.col("file_size")
     ends_in_cr = F.col("value").endswith("\r")
     cut_after_cr = (
@@ -100,10 +99,9 @@ def _without_line_ends(text: DataFrame) -> DataFrame:
         .where(F.col("last.cr") & F.col("surplus").isin(1, 1 - _BYTE_ORDER_MARK))
         .select("file", "last.at", F.lit(True).alias("unended"))
     )
-    stripped = F.when(ends_in_cr & F.col("unended").isNull(), F.left("value", F.length("value") - 1))
-    return lines.join(cut_after_cr, ["file", "at"], "left").withColumn(
-        "line", F.coalesce(stripped, "value")
-    )
+    in_crlf = ends_in_cr & F.col("unended").isNull()
+    line = F.when(in_crlf, F.left("value", F.length("value") - 1)).otherwise(F.col("value"))
+    return lines.join(cut_after_cr, ["file", "at"], "left").withColumn("line", line)
 
 
 def good_rows(lines: DataFrame) -> DataFrame:

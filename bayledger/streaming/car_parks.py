@@ -30,7 +30,8 @@ class AvailabilityBoard(LiveView):
 
     def prepare(self, parking_history: DataFrame) -> DataFrame:
         public = parking_history.where(readings.is_usable() & (F.col("car_park") != PRIVATE_LETTER))
-        return public.select(*CAR_PARK, F.struct("retrieved_at", "occupied", "vacant").alias("newest"))
+        reading = F.struct("retrieved_at", "occupied", "vacant")
+        return public.select(*CAR_PARK, reading.alias("newest"))
 
     def read(self) -> DataFrame:
         board = self.state().select(*CAR_PARK, "newest.*")
@@ -116,10 +117,10 @@ class FullEpisodes(LiveView):
 
     def write_batch(self, batch: DataFrame, change: Change) -> None:
         super().write_batch(batch, change)
-        dates, first, last = batch.agg(
-            F.collect_set("run_date"), F.min("tick_at").cast("string"), F.max("tick_at").cast("string")
-        ).first()
-        in_reach = F.col("tick_at").between(*(F.lit(t).cast("timestamp_ntz") for t in (first, last)))
+        second = clock.to_seconds("tick_at")
+        dates, *ends = batch.agg(F.collect_set("run_date"), F.min(second), F.max(second)).first()
+        # Constant bounds let the scan skip the files of the day's other batches.
+        in_reach = F.col("tick_at").between(*(clock.from_seconds(F.lit(end or 0)) for end in ends))
         is_full = fill("counts.occupied", "counts.vacant") >= readings.FULL_FROM
         full_at = F.when(is_full, F.col("retrieved_at"))
         span = F.struct(

@@ -96,7 +96,9 @@ class LateRuns(LiveView):
         measures={"landed_at": F.max, "captured_at": F.max},
     )
     landings = LayeredUpsert(
-        keys=["run_id", "centre_id", "landing_date"], split_by="landing_date", measures=upsert.measures
+        keys=["run_id", "centre_id", "landing_date"],
+        split_by="landing_date",
+        measures=upsert.measures,
     )
     late_after_s = clock.HOUR
 

@@ -36,5 +36,5 @@ def run_stream(writer: DataStreamWriter, checkpoint_dir: str, continuous: bool =
 
 
 def stream_id(spark: SparkSession, checkpoint_dir: str) -> str:
-    """The id that a stream keeps across restarts. A new checkpoint has a new one, and counts anew."""
+    """The id that a stream keeps across restarts. A new checkpoint has a new one."""
     return json.loads(Folder(spark, checkpoint_dir).read_text("metadata"))["id"]

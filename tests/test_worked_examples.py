@@ -27,7 +27,7 @@ def time(text: str, day: int = 0):
 @pytest.fixture
 def parking(spark):
     """Centre 1's rows from (time, letter, occupied, vacant), and perhaps the two totals."""
-    return lambda *rows: table(spark, "parking_history", [(1, *row, None, None)[:7] for row in rows])
+    return lambda *rows: table(spark, "parking_history", [(1, *r, None, None)[:7] for r in rows])
 
 
 @pytest.fixture
@@ -74,7 +74,8 @@ def test_a_seconds_reading_has_the_most_cars_and_then_the_most_room(parking):
 def test_busiest_car_parks_rank_ties_by_letter_and_null_means_last(parking):
     counts = [("B", 10), ("B", 30), ("B", None), ("A", 20), ("?", 20), ("C", None), ("F", 21)]
     history = parking(*((time("09:00"), letter, n, 0) for letter, n in counts))
-    assert rows_of(occupancy.busiest_car_parks(history), "busy_rank", "car_park", "avg_occupied") == [
+    ranked = occupancy.busiest_car_parks(history)
+    assert rows_of(ranked, "busy_rank", "car_park", "avg_occupied") == [
         (1, "F", 21),
         (2, "?", 20),
         (3, "A", 20),
@@ -102,7 +103,8 @@ def test_names_belong_to_one_centre_and_may_be_missing(spark, parking):
 
 
 def test_busiest_days_go_by_their_first_peak_and_ties_by_date(parking):
-    totals = [("12:00", 0, 50), ("10:00", 0, 50), ("09:00", 1, 50), ("09:00", 2, 0), ("09:00", 3, -1)]
+    totals = [("12:00", 0, 50), ("10:00", 0, 50), ("09:00", 1, 50)]
+    totals += [("09:00", 2, 0), ("09:00", 3, -1)]
     history = parking(*((time(t, day), "A", 1, 1, total, 1) for t, day, total in totals))
     assert rows_of(occupancy.busiest_days(history), "day_rank", "peak_total", "peak_at") == [
         (1, 50, time("10:00")),
@@ -112,7 +114,8 @@ def test_busiest_days_go_by_their_first_peak_and_ties_by_date(parking):
 
 
 def test_the_weekly_profile_interpolates_quantiles_and_is_full_from_95_percent(parking):
-    history = parking(*((time("09:10", d), "A", n, 100 - n) for d, n in [(0, 15), (7, 94), (14, 95)]))
+    counts = [(0, 15), (7, 94), (14, 95)]
+    history = parking(*((time("09:10", day), "A", n, 100 - n) for day, n in counts))
     assert rows_of(occupancy.weekly_fill_profile(history)) == [
         (1, "A", 1, 9, 3, approx(0.68), approx(0.94), approx(0.948), approx(1 / 3))
     ]
@@ -156,7 +159,9 @@ def test_flow_counts_steps_of_up_to_an_hour_on_the_date_they_end(parking):
 
 def test_the_rollup_counts_a_car_park_once_over_its_weeks(parking):
     history = parking(
-        (time("23:59:59", 6), "A", 95, 5), (time("00:00", 7), "A", 5, 95), (time("09:00"), "B", 0, 300)
+        (time("23:59:59", 6), "A", 95, 5),
+        (time("00:00:00", 7), "A", 5, 95),
+        (time("09:00:00"), "B", 0, 300),
     )
     columns = ("grain", "n_readings", "n_car_parks", "n_full", "use_ratio")
     totals = occupancy.occupancy_rollup(history).where("grain IN ('all', 'week')")
@@ -168,7 +173,8 @@ def test_the_rollup_counts_a_car_park_once_over_its_weeks(parking):
 
 
 def test_the_trend_weighs_hours_alike_and_looks_back_six_days(parking):
-    counts = [("09:00", 0, 10), ("09:30", 0, 30), ("10:00", 0, 60), ("09:00", 6, 20), ("09:00", 7, 80)]
+    counts = [("09:00", 0, 10), ("09:30", 0, 30), ("10:00", 0, 60)]
+    counts += [("09:00", 6, 20), ("09:00", 7, 80)]
     history = parking(*((time(t, day), "A", n, 100 - n) for t, day, n in counts))
     found = [row[3:] for row in rows_of(occupancy.weekly_trend(history))]
     assert found == [(0.4, 0.4, 1, None), (0.2, approx(0.3), 2, None), (0.8, 0.5, 2, 0.4)]
@@ -267,7 +273,7 @@ def test_range_checks_start_just_outside_the_documented_ranges(parking, traffic)
             (noon, None, 0, 0.5, "RED"),
         ),
     )
-    assert {(feed, check): n for feed, check, n in rows_of(found, "feed", "check_name", "n_bad")} == {
+    assert {(row.feed, row.check_name): row.n_bad for row in found.collect()} == {
         ("parking", "unknown_letter"): 3,
         ("parking", "private_letter"): 1,
         ("parking", "null_count"): 3,
@@ -411,8 +417,8 @@ def test_an_alert_is_judged_as_it_stood_the_day_before_by_public_car_parks(parki
 def test_a_clock_shift_needs_24_pairs(parking, traffic):
     counts = [7 * hour % 24 for hour in range(24)]
     forecasts = traffic(*((time("00:00"), MONDAY, h, n / 100, None) for h, n in enumerate(counts)))
-    seen = enumerate([50, *counts])
-    history = parking(*((time("00:00") + timedelta(hours=h), "A", 1, 1, n, 100 - n) for h, n in seen))
+    seen = [(time("00:00") + timedelta(hours=h), n) for h, n in enumerate([50, *counts])]
+    history = parking(*((when, "A", 1, 1, n, 100 - n) for when, n in seen))
     found = rows_of(accuracy.clock_shift(history, forecasts))
     assert [(shift, n, best) for _, shift, n, _, best in found] == [(0, 24, False), (1, 24, True)]
     assert found[1][3] == approx(1)
@@ -424,7 +430,8 @@ def test_calibration_learns_before_the_last_seven_dates_and_is_tested_on_them(pa
     forecasts = traffic(
         *((time("08:00", d - 1), MONDAY + timedelta(d), 12, x, None) for d, (x, _) in days.items())
     )
-    assert rows_of(alerts.calibrate(history, forecasts)) == [approx((1, 2, 2, 0.5, 0.1, 0.15, 0.05))]
+    (line,) = rows_of(alerts.calibrate(history, forecasts))
+    assert line == approx((1, 2, 2, 0.5, 0.1, 0.15, 0.05))
 
 
 def test_the_board_is_stale_only_after_a_full_hour(spark, parking, view_of):
@@ -438,7 +445,7 @@ def test_the_board_is_stale_only_after_a_full_hour(spark, parking, view_of):
     ]
 
 
-def test_hourly_occupancy_counts_repeats_and_negatives_but_not_unknown_ids(spark, captures, view_of):
+def test_hourly_occupancy_counts_repeats_but_not_unknown_ids(spark, captures, view_of):
     body = parking_body(("a", 8, 1), ("a", 8, 1), ("a", -1, 1), ("a", None, 1), ("b", 9, 1))
     runs = captures((time("09:59:59.9"), {"parking_body": body}))
     maps = table(spark, "fallback_regions", [(1, "a", "D")])
