@@ -2,12 +2,17 @@
 
 Each stage takes all that the one before it kept. All but the last return the columns of the
 documents table, so the corpus can be inspected or used after any of them.
+
+    spark-submit corpus_pipeline.py DATA_FOLDER OUTPUT_FOLDER
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bayledger.llm import decontamination, jaccard, language, line_dedup, packing, queries
+from bayledger.session import build_session
 from bayledger.workspace import Scratch
 
 
@@ -60,3 +65,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         for name, stage in filters:
             docs = scratch.table(stage(spark, docs, sf_dir), name)
         return scratch.result(last_stage(spark, docs, sf_dir), last_name)
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data", help="the folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="a new folder for the packed sequences")
+    parser.add_argument("--local", type=int, metavar="CORES", help="run on this machine")
+    args = parser.parse_args()
+    run(build_session(args.local), args.data).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
