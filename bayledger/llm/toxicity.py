@@ -27,11 +27,11 @@ class Features:
     """Which words make up a feature. A text either has a feature or not.
 
     ``patterns`` are distances between words: ``(0, 1)`` is a bigram and ``(0, 2)`` skips a word.
-    Words are also cut to each of ``stem_lengths``, so that inflections share what they teach.
+    Longer words are also cut to each of ``stem_lengths``, so that inflections share a feature.
     """
 
     patterns: tuple[tuple[int, ...], ...] = ((0,), (0, 1), (0, 2), (0, 3))
-    stem_lengths: tuple[int, ...] = (4, 5)
+    stem_lengths: tuple[int, ...] = (4, 5, 6, 7)
     bits: int = 26
 
     def of(self, texts: pa.Array, among: pd.Index | None = None) -> tuple[np.ndarray, np.ndarray]:

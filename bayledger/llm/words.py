@@ -63,10 +63,10 @@ class Words:
         self.counts = np.diff(np.searchsorted(starts, offsets))
 
     def hashes(self, max_length: int | None = None) -> np.ndarray:
-        """A hash of each word, or of its first ``max_length`` characters."""
+        """A hash of each word, or of its first ``max_length`` characters and that more follow."""
         ends = np.minimum(self._ends, self._starts + max_length) if max_length else self._ends
         sums = (self._sums[ends] - self._sums[self._starts]) * self._scales
-        return mix(sums + (ends - self._starts).astype(np.uint64))
+        return mix(sums + (ends - self._starts + (ends < self._ends)).astype(np.uint64))
 
 
 def folded_words(texts: pa.Array) -> Words:
