@@ -78,8 +78,8 @@ def format_conversations(
     notices = turns.where(F.col("part") != 0).select("conv_id", F.lit(0).alias("part")).distinct()
 
     def examples(rows: Iterable[dict]) -> Iterator[dict]:
-        continued = None
-        for (conv_id, part, is_turn), own in groupby(rows, itemgetter("conv_id", "part", "is_turn")):
+        continued, group = None, itemgetter("conv_id", "part", "is_turn")
+        for (conv_id, part, is_turn), own in groupby(rows, group):
             if not is_turn:
                 continued = (conv_id, part)
                 continue

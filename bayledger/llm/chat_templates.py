@@ -102,7 +102,8 @@ def _find_text(
     if one == other:
         return None
     before = _longest(lambda size: one[:size] == other[:size] == output[:size], len(output))
-    after = _longest(lambda size: one[-size:] == other[-size:] == output[-size:], len(output) - before)
+    rest = len(output) - before
+    after = _longest(lambda size: one[-size:] == other[-size:] == output[-size:], rest)
     return before, len(output) - after
 
 

@@ -13,7 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bayledger.llm.arrays import from_lists, offsets_of, owners_of, ranges, runs_of, to_lists
@@ -141,7 +141,9 @@ class _IndexShard:
         rules = self._matching
         own = self._words[self._offsets[item] : self._offsets[item + 1]]
         width = min(rules.gram_words, len(own))
-        wanted, present = (grams(side, np.array([len(side)]), range(width))[0] for side in (own, around))
+        wanted, present = (
+            grams(side, np.array([len(side)]), range(width))[0] for side in (own, around)
+        )
         found = np.convolve(np.isin(wanted, present), np.ones(width)) > 0
         question, answer = np.split(found, [self._question_words[item]])
         starts, lengths = runs_of(found)
@@ -160,7 +162,7 @@ class _IndexShard:
 
 
 class BenchmarkIndex:
-    """The BM25 index of ``items``, which have an integer ``item_id``, a ``question`` and an ``answer``.
+    """The BM25 index of items with an integer ``item_id``, a ``question`` and an ``answer``.
 
     Statistics cover all items. They are broadcast in shards of about ``shard_words`` words, and
     every text is searched in every shard. A null question or answer is empty, and repeated rows
@@ -171,7 +173,7 @@ class BenchmarkIndex:
     def __init__(
         self, items: DataFrame, matching: Matching = Matching(), shard_words: int = 1_000_000
     ):
-        spark: SparkSession = items.sparkSession
+        spark = items.sparkSession
         with Scratch(spark) as scratch:
             parsed = scratch.table(_parse_items(items, matching), "test-items")
             n_items, n_words = parsed.agg(F.count("*"), F.sum(F.size("words"))).first()

@@ -117,7 +117,7 @@ def _excess(entropy: np.ndarray, usual: np.ndarray, n_symbols: np.ndarray) -> np
 
 @dataclass(frozen=True)
 class LanguageIdentifier:
-    """The models by language, each one's usual entropy, and the excess at which a text is rejected."""
+    """The models by language, their usual entropies, and the excess that rejects a text."""
 
     order: int
     models: dict[str, CharacterModel]

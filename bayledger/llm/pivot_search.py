@@ -162,7 +162,9 @@ class PivotTable:
         )
 
 
-def build_pivot_table(vectors: DataFrame, n_pivots: int = 32, sample_size: int = 2048) -> PivotTable:
+def build_pivot_table(
+    vectors: DataFrame, n_pivots: int = 32, sample_size: int = 2048
+) -> PivotTable:
     """Index every row of ``vectors``, which are as ``quantise`` gives them.
 
     The pivots are picked from the ``sample_size`` rows of least hash. They decide how much is

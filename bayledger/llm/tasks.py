@@ -46,7 +46,7 @@ def texts_of(docs: DataFrame) -> DataFrame:
 
 
 def count_groups(texts: DataFrame, group_bytes: int, row_bytes: int = 64) -> int:
-    """How many groups hold ``texts`` if each takes ``group_bytes`` and a row costs ``row_bytes``."""
+    """How many groups of ``group_bytes`` hold ``texts``, if each row adds ``row_bytes``."""
     total = texts.agg(F.sum(F.octet_length("text").cast("long") + row_bytes)).first()[0]
     return max(1, math.ceil((total or 0) / group_bytes))
 

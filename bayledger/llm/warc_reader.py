@@ -47,7 +47,7 @@ def read_archives(spark: SparkSession, path: str, split_bytes: int = 8 << 20) ->
     """One row per record of the ``.warc`` and ``.warc.gz`` files under ``path``.
 
     ``payload`` is the block without its HTTP header, and ``payload_bytes`` and ``payload_digest``
-    are computed from it. A revisit has no payload, and gives the length and digest that it declares.
+    are computed from it. A revisit has no payload, and gives the length and digest it declares.
     A record may be longer than a split. An empty folder or file gives no rows. If a file is cut off
     or damaged, so that its chain stops short of its end, an error names the place.
     """
@@ -108,7 +108,7 @@ def _chain_ends(offsets: np.ndarray, successors: np.ndarray) -> np.ndarray:
 
 
 def _reachable(candidates: DataFrame, most_splits: int, scratch: Scratch) -> DataFrame:
-    """``file, offset, exit`` of each split's first record on the chain from the start of the file."""
+    """``file, offset, exit`` of each split's first record on the chain from byte 0."""
     place = ["file", "offset"]
     targets = candidates.select("file", F.explode(F.array(F.lit(0), "exit")).alias("offset"))
     nodes = candidates.join(targets.distinct(), place, "left_semi").select(

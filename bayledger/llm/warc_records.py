@@ -46,7 +46,8 @@ def split_header(message: bytes) -> Record:
 
 
 def format_record(fields: dict[str, object], block: bytes, gzip_level: int | None) -> bytes:
-    record = format_header("WARC/1.1", fields | {"Content-Length": len(block)}) + block + _BLANK_LINE
+    header = format_header("WARC/1.1", fields | {"Content-Length": len(block)})
+    record = header + block + _BLANK_LINE
     return record if gzip_level is None else zlib.compress(record, gzip_level, _GZIP)
 
 
@@ -110,7 +111,7 @@ class Stretch:
         return block_end + len(_BLANK_LINE) if closed else None
 
     def _inflate(self, offset: int, parts: list[bytes] | None = None) -> int | None:
-        """Where the gzip member at ``offset`` ends, if there is one. Its content goes to ``parts``."""
+        """Where the gzip member at ``offset`` ends, if it is one. ``parts`` gets its content."""
         inflater, size = zlib.decompressobj(_GZIP), _FIRST_READ
         while not inflater.eof:
             if not (packed := self._read(offset, size)):

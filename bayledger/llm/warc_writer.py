@@ -33,7 +33,7 @@ def write_archives(
     gzip_level: int | None = 3,
     file_bytes: int = 1 << 30,
 ) -> int:
-    """Write one record per row of ``page_id, url, html`` to the new folder ``path``, and count them.
+    """Write a record per row of ``page_id, url, html`` to the new folder ``path``; count them.
 
     Of the pages with one payload of ``min_revisit_bytes`` or more, that with the greatest id is a
     response, and the others are revisits that refer to it and hold only HTTP headers. Only digests
