@@ -1,8 +1,8 @@
 """Deleting runs of lines that stood earlier in the corpus, by winnowing over line hashes.
 
-After Schleimer, Wilkerson and Aiken, "Winnowing" (2003). A *window* is the shortest run, from a line
-on or up to it, that is long enough to delete. Its least line hash is a fingerprint, so two copies
-of a long enough run are sure to choose the same line, whatever surrounds them.
+After Schleimer, Wilkerson and Aiken, "Winnowing" (2003). A *window* is the shortest run, from a
+line on or up to it, that is long enough to delete. Its least line hash is a fingerprint, so two
+copies of a long enough run are sure to choose the same line, whatever surrounds them.
 
 Each fingerprinted position is joined with the first position of its fingerprint, and the match is
 extended backwards and forwards over the neighbouring hashes that both carry. Every window has a
@@ -38,7 +38,7 @@ def find_repeated_lines(docs: DataFrame, min_lines: int = 3, min_words: int = 50
         anchors = scratch.table(_winnow(docs, min_lines, min_words), "line-fingerprints")
         windows = scratch.table(_extend_from_first(anchors), "line-matches")
         repeats = windows.where("matched").unionByName(_match_the_rest(windows))
-        lines = F.sort_array(F.array_distinct(F.flatten(F.collect_list("lines"))))
+        lines = F.sort_array(F.array_distinct(F.flatten(F.collect_set("lines"))))
         return scratch.result(repeats.groupBy(*_DOCUMENT).agg(lines.alias("lines")), "line-cuts")
 
 
@@ -159,7 +159,7 @@ def _extend_from_first(anchors: DataFrame) -> DataFrame:
     place = [*_DOCUMENT, "number"]
     totals = {"first": (F.min, F.struct(*place, "before", "after")), "uses": (F.sum, F.lit(1))}
     back, ahead = F.col("back"), F.col("ahead")
-    content = F.concat(F.slice("before", 1, back), F.array("fingerprint"), F.slice("after", 1, ahead))
+    content = [back, F.slice("before", 1, back), "fingerprint", F.slice("after", 1, ahead)]
     return (
         with_salted_totals(anchors, ["fingerprint"], totals, place, having=F.col("uses") > 1)
         .where(F.struct(*place) != F.struct(*(f"first.{name}" for name in place)))
@@ -173,7 +173,7 @@ def _extend_from_first(anchors: DataFrame) -> DataFrame:
         .select(
             *_DOCUMENT,
             "lines",
-            F.xxhash64(back, content).alias("content"),
+            F.xxhash64(*content).alias("content"),
             ((F.col("extends_back") >= back) & (F.col("extends_ahead") >= ahead)).alias("matched"),
         )
     )

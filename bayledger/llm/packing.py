@@ -112,7 +112,7 @@ def pack_documents(
     n_groups = count_groups(texts, group_bytes, row_bytes=256)
     return (
         texts.mapInArrow(cut, _PIECES)
-        .withColumn("group", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(n_groups)))
+        .withColumn("group", F.pmod(F.xxhash64("doc_id", "piece", "ids"), F.lit(n_groups)))
         .groupBy("group")
         .applyInArrow(pack, _SEQUENCES)
     )
