@@ -8,7 +8,9 @@
    frequent ones in pairs or triples (see ``signatures``). Linked documents share a signature.
 4. Each signature elects a leader, and a document joins the *circle* of each leader it meets. So
    no candidate pair is ever a row.
-5. Circles are cut into blocks of bounded size, and tasks verify block against block. They give back
+5. Each document is compared with its foremost leader. Those so close to it that they must link
+   with each other form its *clique*, and are never compared among themselves.
+6. Circles are cut into blocks of bounded size, and tasks verify block against block. They give back
    a spanning forest and link counts, and connected components join the forests.
 
 Shingles are compared by 64-bit hashes.
@@ -23,6 +25,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from bayledger.functions.binding import with_column_once
 from bayledger.llm.arrays import from_lists, offsets_of, owners_of
 from bayledger.llm.shingles import shared_shingles
 from bayledger.llm.signatures import prefix_signatures
@@ -35,6 +38,9 @@ _DOCUMENT_LOAD = 512
 _SLAB_COLUMNS = 2048
 _SIGN_AT_ONCE = 512
 
+# A document, one that it is connected with, and a share of its number of links.
+_FOUND = "STRUCT<doc_id: BIGINT, root: BIGINT, n_links: BIGINT>"
+
 
 def similarity_classes(
     docs: DataFrame,
@@ -53,8 +59,8 @@ def similarity_classes(
 
     A shingle is signed in pairs once ``class_limits[0]`` documents have it, in triples from
     ``class_limits[1]``, and so on. That and ``block_load`` change the cost, never the result.
-    Counting links means comparing all members of a large group of different near copies, block by
-    block. Without ``count_links``, members that link with their leader need no more comparisons.
+    Without ``count_links`` only components matter, so all that link with a leader form its clique
+    and fewer documents need comparing.
 
     A null text or one without words has no shingles and no links. Rows that share an id are one
     document with the shingles of them all, and rows with a null id are left out.
@@ -69,12 +75,11 @@ def similarity_classes(
         hopeful = sets.where(F.col("shingles").isNotNull()).drop("digest")
         heads = scratch.table(hopeful.join(heads, "doc_id"), "twin-heads")
         signatures = scratch.table(_sign(heads, ratio, class_limits), "signatures")
-        circles = scratch.table(_form_circles(signatures, heads), "circles")
-        if count_links:
-            circles = circles.withColumn("settled", F.lit(False))
-        else:
-            circles = scratch.table(_try_leaders(circles, heads, ratio), "tried-circles")
-        found = scratch.table(_verify(circles, ratio, block_load), "forests")
+        members = scratch.table(_join_circles(signatures, heads), "members")
+        cliques = scratch.table(_form_cliques(members, ratio, count_links), "cliques")
+        seats = scratch.table(_seat(members, cliques), "seats")
+        forests = _verify(_assign_blocks(seats, block_load), members, ratio)
+        found = scratch.table(forests.union(_links_within(cliques)), "forests")
         classes = _spread_to_documents(sets, twins, found, ratio)
         return scratch.result(classes if count_links else classes.drop("n_links"), "classes")
 
@@ -83,7 +88,8 @@ def drop_near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.7
     """The rows of ``docs`` whose id is the least of its component, or is null."""
     classes = similarity_classes(docs, width, threshold, count_links=False)
     later = classes.where(F.col("component_id") != F.col("doc_id")).select("doc_id")
-    return docs.join(later, docs["doc_id"] == later["doc_id"], "left_anti")
+    # The later copies grow with the corpus, so they are never broadcast.
+    return docs.join(later.hint("merge"), docs["doc_id"] == later["doc_id"], "left_anti")
 
 
 def _links[T: (Column, np.ndarray)](common: T, size: T, other_size: T, ratio: Fraction) -> T:
@@ -113,7 +119,8 @@ def _sign(heads: DataFrame, ratio: Fraction, class_limits: tuple[int, ...]) -> D
     )
     # Documents with few shingles of their own lie in the middle of their group, and should lead.
     own_share = F.floor(1000 - 1000 * F.col("n_shared") / F.col("n_shingles"))
-    rank = F.shiftleft(own_share, 52) + F.shiftrightunsigned(F.xxhash64("doc_id"), 12)
+    tie_break = F.shiftrightunsigned(F.xxhash64("doc_id"), 12)
+    rank = (F.shiftleft(own_share, 52) + tie_break).alias("rank")
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -135,8 +142,7 @@ def _sign(heads: DataFrame, ratio: Fraction, class_limits: tuple[int, ...]) -> D
     return (
         heads.join(frequent, "doc_id", "left")
         .withColumn("frequent", F.coalesce("frequent", F.array()))
-        .withColumn("rank", rank)
-        .select("doc_id", "rank", "n_shingles", "shingles", "frequent.shingle", "frequent.frequency")
+        .select("doc_id", rank, "n_shingles", "shingles", "frequent.shingle", "frequent.frequency")
         .mapInArrow(sign, "doc_id BIGINT, rank BIGINT, signature BIGINT")
     )
 
@@ -146,44 +152,75 @@ def _each(lists: pa.Array) -> list[np.ndarray]:
     return np.split(values, offsets_of(lengths)[1:-1])
 
 
-def _form_circles(signatures: DataFrame, heads: DataFrame) -> DataFrame:
-    """One row per leader and member, with the member's shingles and all its ``leaders``."""
+def _join_circles(signatures: DataFrame, heads: DataFrame) -> DataFrame:
+    """The heads that share a signature, with all their ``leaders`` and the ``foremost`` one."""
     elected = with_salted_totals(
         signatures,
         ["signature"],
-        {"first": (F.min, F.struct("rank", "doc_id")), "n_signers": (F.sum, F.lit(1))},
+        {"leader": (F.min, F.struct("rank", "doc_id")), "n_signers": (F.sum, F.lit(1))},
         spread_by=["doc_id"],
         having=F.col("n_signers") > 1,
     )
     return (
-        elected.select("doc_id", F.col("first.doc_id").alias("leader"))
-        .distinct()
-        .groupBy("doc_id")
-        .agg(F.collect_list("leader").alias("leaders"))
+        elected.groupBy("doc_id")
+        .agg(F.sort_array(F.collect_set("leader"))["doc_id"].alias("leaders"))
+        .withColumn("foremost", F.col("leaders")[0])
         .join(heads, "doc_id")
-        .withColumn("leader", F.explode("leaders"))
     )
 
 
-def _try_leaders(circles: DataFrame, heads: DataFrame, ratio: Fraction) -> DataFrame:
-    """Mark as ``settled`` the members that link with their leader."""
-    leaders = heads.select(
-        F.col("doc_id").alias("leader"), F.struct("n_shingles", "shingles").alias("lead")
+def _form_cliques(members: DataFrame, ratio: Fraction, mutual: bool) -> DataFrame:
+    """``doc_id, n_twins, clique`` of the members that are close to their foremost leader.
+
+    Two sets share at least the leader's shingles less what each lacks, and their union has at most
+    those plus what each adds. So they link if each uses up no more than half of the leeway.
+    """
+    leaders = members.select(
+        F.col("doc_id").alias("foremost"), F.struct("n_shingles", "shingles").alias("lead")
     )
-    common = F.size(F.array_intersect("shingles", "lead.shingles")).cast("long")
-    settled = _links(common, F.col("n_shingles"), F.col("lead.n_shingles"), ratio)
-    return (
-        salted_join(circles, leaders, ["leader"], spread_by=["doc_id"])
-        .withColumn("settled", settled)
-        .drop("lead")
+    size, lead_size, common = F.col("n_shingles"), F.col("lead.n_shingles"), F.col("common")
+    # Not even a twin has the leader's own shingles, so only its shared ones are a yardstick.
+    yardstick = F.size("lead.shingles").cast("long")
+    used = (yardstick - common) * ratio.denominator + (size - common) * ratio.numerator
+    within_half = 2 * used <= yardstick * (ratio.denominator - ratio.numerator)
+    linked = _links(common, size, lead_size, ratio)
+    compared = with_column_once(
+        salted_join(members.drop("leaders"), leaders, ["foremost"], spread_by=["doc_id"]),
+        "common",
+        F.size(F.array_intersect("shingles", "lead.shingles")).cast("long"),
+    )
+    close = compared.where(linked & within_half if mutual else linked)
+    return close.select("doc_id", "n_twins", F.col("foremost").alias("clique"))
+
+
+def _links_within(cliques: DataFrame) -> DataFrame:
+    """Each clique as the edges of a star, and the links that its members have among themselves."""
+    size = {"n_documents": (F.sum, F.col("n_twins"))}
+    sized = with_salted_totals(cliques, ["clique"], size, spread_by=["doc_id"])
+    counted = F.struct("doc_id", "doc_id", F.col("n_documents") - F.col("n_twins"))
+    edge = F.struct(F.greatest("doc_id", "clique"), F.least("doc_id", "clique"), F.lit(0))
+    return sized.select(F.inline(F.array(counted.cast(_FOUND), edge.cast(_FOUND))))
+
+
+def _seat(members: DataFrame, cliques: DataFrame) -> DataFrame:
+    """One row per leader and member. Those in the same clique as the leader are ``settled``."""
+    seats = members.select("doc_id", "n_shared", F.explode("leaders").alias("leader"))
+    seats = seats.join(cliques.select("doc_id", "clique"), "doc_id", "left")
+    of_leaders = cliques.select(F.col("doc_id").alias("leader"), F.col("clique").alias("leading"))
+    settled = F.coalesce(F.col("clique") == F.col("leading"), F.lit(False))
+    return salted_join(seats, of_leaders, ["leader"], ["doc_id"], "left").select(
+        "leader", "doc_id", "n_shared", "clique", settled.alias("settled")
     )
 
 
-def _verify(circles: DataFrame, ratio: Fraction, block_load: int) -> DataFrame:
-    """Rows ``doc_id, root, n_links`` of linked documents: edges, and shares of their link counts."""
+def _assign_blocks(seats: DataFrame, block_load: int) -> DataFrame:
+    """Each seat's ``block``, and how many of its circle's blocks, from the first on, it must meet.
+
+    Open blocks come first. They meet every block, and settled blocks meet only them.
+    """
     settled, load = F.col("settled"), F.col("n_shared") + _DOCUMENT_LOAD
     sized = with_salted_totals(
-        circles,
+        seats,
         ["leader"],
         {
             "open_load": (F.sum, F.when(settled, 0).otherwise(load)),
@@ -192,31 +229,34 @@ def _verify(circles: DataFrame, ratio: Fraction, block_load: int) -> DataFrame:
         spread_by=["doc_id"],
         having=F.col("open_load") > 0,
     )
-    # Open blocks come first. They meet every block, and settled blocks meet only them.
     n_open, n_settled = (F.ceil(F.col(name) / block_load) for name in ("open_load", "settled_load"))
     dealt = F.xxhash64("doc_id")
     block = F.when(settled, n_open + F.pmod(dealt, n_settled)).otherwise(F.pmod(dealt, n_open))
     n_partners = F.when(settled, n_open).otherwise(n_open + n_settled)
+    return sized.select(
+        "leader", "doc_id", "clique", block.alias("block"), n_partners.alias("n_partners")
+    )
+
+
+def _verify(seats: DataFrame, members: DataFrame, ratio: Fraction) -> DataFrame:
+    """The links outside cliques, as the edges of forests and as shares of link counts."""
 
     def compare(tile: pa.Table) -> pa.Table:
         return _compare_blocks(tile, ratio)
 
-    forests = (
-        sized.withColumn("block", block)
-        .withColumn("partner", F.explode(F.sequence(F.lit(0), n_partners - 1)))
+    return (
+        seats.join(members, "doc_id")
+        .withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("n_partners") - 1)))
         .select(
             "leader",
             F.least("block", "partner").alias("low"),
             F.greatest("block", "partner").alias("high"),
-            *("block", "doc_id", "n_twins", "n_shingles", "shingles"),
+            *("block", "doc_id", "clique", "n_twins", "n_shingles", "shingles"),
             F.filter("leaders", lambda other: other < F.col("leader")).alias("lesser_leaders"),
         )
         .groupBy("leader", "low", "high")
-        .applyInArrow(compare, "doc_id BIGINT, root BIGINT, n_links BIGINT")
+        .applyInArrow(compare, _FOUND)
     )
-    followers = circles.where(settled & (F.col("doc_id") != F.col("leader")))
-    both_ends = F.explode(F.array("doc_id", "leader"))
-    return forests.union(followers.select(both_ends, F.least("doc_id", "leader"), F.lit(1)))
 
 
 def _compare_blocks(tile: pa.Table, ratio: Fraction) -> pa.Table:
@@ -229,6 +269,8 @@ def _compare_blocks(tile: pa.Table, ratio: Fraction) -> pa.Table:
     linked = _links(common, sizes[left, None], sizes[right], ratio)
     # Two documents may meet in several circles. The one with the least leader speaks for them.
     linked &= _count_common(tile["lesser_leaders"], left, right) == 0
+    cliques = tile["clique"].combine_chunks().dictionary_encode().indices.fill_null(-1).to_numpy()
+    linked &= (cliques[left, None] != cliques[right]) | (cliques[right] < 0)
     rows, columns = np.nonzero(np.triu(linked, 1) if low == high else linked)
     ends = np.concatenate([left[rows], right[columns]])
     other_ends = np.concatenate([right[columns], left[rows]])
@@ -260,19 +302,24 @@ def _count_common(sets: pa.ChunkedArray, left: np.ndarray, right: np.ndarray) ->
 def _spread_to_documents(
     sets: DataFrame, twins: DataFrame, found: DataFrame, ratio: Fraction
 ) -> DataFrame:
-    edges = found.where(F.col("root") < F.col("doc_id")).withColumnRenamed("doc_id", "node")
-    roots = component_roots(edges).withColumnRenamed("node", "head")
+    is_edge = F.col("root") < F.col("doc_id")
+    roots = component_roots(found.where(is_edge).withColumnRenamed("doc_id", "node"))
+    head = F.col("head")
     linked_heads = (
-        found.groupBy(F.col("doc_id").alias("head"))
-        .agg(F.sum("n_links").alias("outer_links"))
-        .join(roots, "head", "left")
+        found.where(is_edge | (F.col("n_links") > 0))
+        .withColumn("head", F.explode(F.array_distinct(F.array("doc_id", "root"))))
+        .groupBy(head)
+        .agg(F.sum(F.when(head == F.col("doc_id"), F.col("n_links")).otherwise(0)).alias("outer"))
+        .join(roots.withColumnRenamed("node", "head"), "head", "left")
     )
     placed = salted_join(twins, linked_heads, ["head"], spread_by=["doc_id"], how="left")
     # Twins need not link with each other, but whatever links with one links with them all.
-    size = F.col("n_shingles")
-    inner_links = F.when(_links(F.col("n_shared"), size, size, ratio), F.col("n_twins") - 1)
-    n_links = F.zeroifnull(inner_links) + F.zeroifnull("outer_links")
-    component = F.when(n_links > 0, F.coalesce("root", "head")).otherwise(F.col("doc_id"))
+    size, outer = F.col("n_shingles"), F.col("outer")
+    inner = F.when(_links(F.col("n_shared"), size, size, ratio), F.col("n_twins") - 1)
+    component = F.when((inner > 0) | outer.isNotNull(), F.coalesce("root", head))
     return sets.join(placed, "doc_id", "left").select(
-        "doc_id", "n_shingles", component.alias("component_id"), n_links.alias("n_links")
+        "doc_id",
+        "n_shingles",
+        F.coalesce(component, "doc_id").alias("component_id"),
+        (F.zeroifnull(inner) + F.zeroifnull(outer)).alias("n_links"),
     )
