@@ -1,26 +1,33 @@
 """Token ids from a ``tokenizers`` file, several times faster than encoding each text afresh.
 
 Most tokenizers cut a text at word ends before they merge anything, and most words repeat. So texts
-are cut at such places, each different piece is encoded once per worker, and the ids are copied.
+are cut at such places, each different piece is encoded once per worker, and the ids are copied. A
+piece that is a plain word goes straight to the tokenizer's model, since normalising and splitting
+it would cost more than merging it.
 """
 
 import os
+import re
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
-from bayledger.llm.arrays import bytes_of, to_binaries
+from bayledger.llm.arrays import bytes_of, offsets_of
+from bayledger.llm.piece_cache import PieceCache
 
 ENCODE_BYTES = 4 << 20
 
-_CACHE_BYTES = 200 << 20
-_CACHE_ENTRY_BYTES = 140
-_ENCODE_AT_ONCE = 4096
+# Latin and Cyrillic letters, none of which combines with a neighbour.
+_PLAIN_LETTERS = "".join(filter(str.isalpha, map(chr, [*range(0x180), *range(0x400, 0x460)])))
+_CLOSING_PUNCTUATION = b".,;:!?)*&%$#"
 
-# A tokenizer is given pieces only if that leaves the ids of this text as they are.
-_PROBE = "It's a  test, of cuts.\nNew \n\nlines;\tand tabs...\n Café 12.5, x,y 'quoted.' 世界 end.) "
+# The short cuts are taken only if they leave the ids of this text as they are.
+_PROBE = (
+    "It's a  test, of cuts.\nNew \n\nlines;\tand tabs...\n Café, 12.5 x,y 'quoted.' 世界 end.) "
+    "LOUD!! camelCase Straße\nİz слово "
+)
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -28,17 +35,29 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
+def _is_ascii_letter(byte: np.ndarray) -> np.ndarray:
+    return (byte | 0x20) - ord("a") < 26
+
+
+def _is_accented_letter(lead: np.ndarray, trail: np.ndarray) -> np.ndarray:
+    """U+00C0 to U+00FF, but for the signs of multiplication and division."""
+    return (lead == 0xC3) & (trail != 0x97) & (trail != 0xB7)
+
+
 def _cuts(content: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """The ends of texts, of words before a space or line break, and of letters before . or ,"""
-    cut = np.zeros(len(content) + 1, dtype=bool)
-    before, after = content[:-1], content[1:]
+    """The ends of texts and of words, and the starts of lines that begin with a letter."""
+    padded = np.pad(content, (3, 2))
+    # ``at[n]`` holds the byte n places on from each position. Differences of bytes wrap around.
+    at = {n: padded[3 + n : 3 + n + len(content)] for n in range(-3, 3)}
     # Lead bytes C3 to DF and E4 to EF begin characters of which none is white space.
-    word_end = (before > 0x20) & (before < 0x7F)
-    word_end[1:] |= (before[:-1] >= 0xC3) & (before[:-1] <= 0xDF)
-    word_end[2:] |= (before[:-2] >= 0xE4) & (before[:-2] <= 0xEF)
-    letter = (before >= ord("a")) & (before <= ord("z"))
-    cut[1:-1] = word_end & ((after == ord(" ")) | (after == ord("\n")))
-    cut[1:-1] |= letter & ((after == ord(".")) | (after == ord(",")))
+    after_word = (at[-1] - 0x21 < 0x5E) | (at[-2] - 0xC3 < 0x1D) | (at[-3] - 0xE4 < 0x0C)
+    after_letter = _is_ascii_letter(at[-1]) | _is_accented_letter(at[-2], at[-1])
+    line_end = after_word & (content == ord("\n"))
+    closing = np.isin(np.arange(256), list(_CLOSING_PUNCTUATION)).take(content)
+
+    cut = np.zeros(len(content) + 1, dtype=bool)
+    cut[:-1] = line_end | (after_word & (content == ord(" "))) | (after_letter & closing)
+    cut[1:] |= line_end & (_is_ascii_letter(at[1]) | _is_accented_letter(at[1], at[2]))
     cut[offsets] = True
     return np.flatnonzero(cut)
 
@@ -56,39 +75,48 @@ class Encoder:
         self._tokenizer.no_padding()
         largest_id = max(end_id, *self._tokenizer.get_vocab().values())
         self.dtype = np.dtype("<u2" if largest_id < 1 << 16 else "<u4")
-        self._known: dict[bytes, bytes] = {}
-        self._known_bytes = 0
-        probe = pa.array([_PROBE])
-        self._may_cut = np.array_equal(self._encode(probe, True)[0], self._encode(probe, False)[0])
+        self._spelling = self._learn_spelling()
+        letters = re.escape("".join(map(chr, self._spelling)).replace(" ", ""))
+        self._plain_word = re.compile(f" ?[{letters}]+" if letters else "(?!)")
+
+        added = self._tokenizer.get_added_tokens_decoder().values()
+        probe = _PROBE + "".join(f" a {token.content} b{token.content}c" for token in added)
+        expected = self._tokenizer.encode(probe, add_special_tokens=False).ids
+        self._may_cut, self._cache = True, PieceCache(self.dtype, slot_bits=12)
+        self._may_cut = self.encode(pa.array([probe]))[0][:-1].tolist() == expected
+        # Each worker starts a cache of its own.
+        self._cache = None
+
+    def _learn_spelling(self) -> dict[int, str]:
+        """How a leading space and each plain letter reach the model, if within one word."""
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        spelling = {}
+        for character in " " + _PLAIN_LETTERS if splitter else "":
+            text = normalizer.normalize_str(f"{character}a") if normalizer else f"{character}a"
+            words = [word for word, _ in splitter.pre_tokenize_str(text)]
+            if len(words) == 1:
+                spelling[ord(character)] = words[0].removesuffix("a")
+        return spelling if ord(" ") in spelling else {}
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all ``texts`` end to end, and how many belong to each."""
-        return self._encode(texts, self._may_cut)
-
-    def _encode(self, texts: pa.Array, cut: bool) -> tuple[np.ndarray, np.ndarray]:
         content, offsets = bytes_of(texts)
-        cuts = _cuts(content, offsets) if cut else np.unique(offsets)
-        pieces = to_binaries(content, np.diff(cuts)).dictionary_encode()
-        encoded = self._look_up(pieces.dictionary.to_numpy(zero_copy_only=False).tolist())
-        stream, piece_offsets = bytes_of(pa.array(encoded, pa.large_binary()).take(pieces.indices))
-        text_offsets = piece_offsets[np.searchsorted(cuts, offsets)] // self.dtype.itemsize
-        ids = np.insert(stream.view(self.dtype), text_offsets[1:], self.end_id)
-        return ids, np.diff(text_offsets) + 1
-
-    def _look_up(self, pieces: list[bytes]) -> list[bytes]:
+        cuts = _cuts(content, offsets) if self._may_cut else np.unique(offsets)
+        self._cache = self._cache or PieceCache(self.dtype)
+        ids, counts = self._cache.ids_of(content.tobytes(), cuts, self._encode_new)
+        text_offsets = offsets_of(counts)[np.searchsorted(cuts, offsets)]
+        return np.insert(ids, text_offsets[1:], self.end_id), np.diff(text_offsets) + 1
+
+    def _encode_new(self, pieces: list[str]) -> list[list[int]]:
         # Spark already runs one task per core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        if self._known_bytes > _CACHE_BYTES:
-            self._known, self._known_bytes = {}, 0
-        encoded = list(map(self._known.get, pieces))
-        missing = [place for place, ids in enumerate(encoded) if ids is None]
-        for start in range(0, len(missing), _ENCODE_AT_ONCE):
-            places = missing[start : start + _ENCODE_AT_ONCE]
-            encodings = self._tokenizer.encode_batch_fast(
-                [pieces[place].decode() for place in places], add_special_tokens=False
-            )
-            for place, encoding in zip(places, encodings):
-                ids = np.array(encoding.ids, self.dtype).tobytes()
-                encoded[place] = self._known[pieces[place]] = ids
-                self._known_bytes += len(pieces[place]) + len(ids) + _CACHE_ENTRY_BYTES
-        return encoded
+        plain = [self._may_cut and self._plain_word.fullmatch(piece) for piece in pieces]
+        others = [piece for piece, is_plain in zip(pieces, plain) if not is_plain]
+        encodings = iter(self._tokenizer.encode_batch_fast(others, add_special_tokens=False))
+        merge = self._tokenizer.model.tokenize
+        return [
+            [token.id for token in merge(piece.translate(self._spelling))]
+            if is_plain
+            else next(encodings).ids
+            for piece, is_plain in zip(pieces, plain)
+        ]
