@@ -30,6 +30,8 @@ from bayledger.workspace import Scratch, freeing_shuffles
 
 _LAYOUT_FILE = "layout.json"
 _READ_BYTES = 4 << 20
+# Cutting is so much cheaper than encoding that one task can take several sections.
+_TOKENS_PER_CUTTING_TASK = 32 << 20
 
 # A stretch of the stream. Positions count from the start of its ``section``, a sorted partition.
 _STRETCHES = (
@@ -105,7 +107,8 @@ def write_training_shards(
         # One number per partition, like Spark's own list of tasks.
         totals = stretches.groupBy("section").sum("n_tokens").toArrow()
         sizes = np.bincount(totals[0].to_numpy(), totals[1].to_numpy()).astype(np.int64)
-        section_starts = Shared(spark, offsets_of(sizes))
+        starts = pa.table({"section": np.arange(len(sizes) + 1), "base": offsets_of(sizes)})
+        stretches = stretches.join(F.broadcast(spark.createDataFrame(starts)), "section")
         layout = Layout(
             int(sizes.sum()),
             sequence_length,
@@ -114,11 +117,13 @@ def write_training_shards(
             encoder.end_id,
             key,
         )
-        _place_documents(stretches, section_starts).write.parquet(f"{folder.path}/documents")
+        stretches.select("base", F.inline("documents")).select(
+            "doc_id", (F.col("base") + F.col("start")).alias("start"), "n_tokens"
+        ).write.parquet(f"{folder.path}/documents")
         for wave in range(waves):
             shards = range(layout.n_shards * wave // waves, layout.n_shards * (wave + 1) // waves)
             if shards:
-                fragments = _cut_fragments(stretches, section_starts, layout, shards)
+                fragments = _cut_fragments(stretches, layout, shards)
                 _write_shards(fragments, layout, shards, folder.path)
     folder.create_text(_LAYOUT_FILE, json.dumps(asdict(layout)))
     return layout
@@ -131,7 +136,7 @@ def read_layout(spark: SparkSession, path: str) -> Layout:
 def read_slots(
     location: str, layout: Layout, start: int = 0, stop: int | None = None
 ) -> Iterator[tuple[int, np.ndarray]]:
-    """What a trainer calls: blocks of sequences from slot ``start`` on, each with its first slot."""
+    """For a trainer: blocks of sequences from slot ``start`` on, each with its first slot."""
     stop = layout.n_sequences if stop is None else min(stop, layout.n_sequences)
     at_once = max(1, _READ_BYTES // layout.stride)
     while start < stop:
@@ -200,27 +205,14 @@ def _encode_in_order(docs: DataFrame, encoder: Encoder) -> DataFrame:
     return texts_of(docs).orderBy("doc_id", F.xxhash64("text")).mapInArrow(encode, _STRETCHES)
 
 
-def _place_documents(stretches: DataFrame, section_starts: Shared) -> DataFrame:
-    @F.arrow_udf("BIGINT")
-    def start_of(sections: pa.Array) -> pa.Array:
-        return pa.array(section_starts.value[sections.to_numpy()])
-
-    return stretches.select("section", F.inline("documents")).select(
-        "doc_id", (start_of("section") + F.col("start")).alias("start"), "n_tokens"
-    )
-
-
-def _cut_fragments(
-    stretches: DataFrame, section_starts: Shared, layout: Layout, shards: range
-) -> DataFrame:
+def _cut_fragments(stretches: DataFrame, layout: Layout, shards: range) -> DataFrame:
     """The sequences bound for ``shards``. One that spans stretches comes in several fragments."""
     length = layout.sequence_length
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for section, start, packed in zip(*batch.columns):
+            for first, packed in zip(batch["first"].to_pylist(), batch["packed_ids"]):
                 ids = np.frombuffer(zstandard.decompress(packed.as_buffer()), layout.dtype)
-                first = section_starts.value[section.as_py()] + start.as_py()
                 end = first + len(ids)
                 sequences = np.arange(first // length, -(-end // length))
                 starts = np.maximum(sequences * length, first)
@@ -234,13 +226,15 @@ def _cut_fragments(
                     }
                 ).filter((shard >= shards.start) & (shard < shards.stop))
 
-    return stretches.select("section", "start", "packed_ids").mapInArrow(
-        cut, "range INT, position BIGINT, ids BINARY"
+    return (
+        stretches.select((F.col("base") + F.col("start")).alias("first"), "packed_ids")
+        .coalesce(-(-layout.n_tokens // _TOKENS_PER_CUTTING_TASK))
+        .mapInArrow(cut, "range INT, position BIGINT, ids BINARY")
     )
 
 
 def _write_shards(fragments: DataFrame, layout: Layout, shards: range, location: str) -> None:
-    """The ranges are known, so nothing is sampled, and fragments are put in place without a sort."""
+    """The ranges are known, so nothing is sampled, and fragments are placed without a sort."""
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shard = shards[TaskContext.get().partitionId()]
