@@ -59,7 +59,8 @@ def remove_repeated_lines(
     so it is neither changed nor matched. Rows equal in id and text are one document, and are all
     changed alike. Texts of any length are read whole.
     """
-    cuts = find_repeated_lines(docs, min_lines, min_words)
+    # The cuts grow with the corpus, so they are never broadcast.
+    cuts = find_repeated_lines(docs, min_lines, min_words).hint("merge")
     # Packed into one column, the caller's columns can't clash with any used here.
     packed = docs.select(*_identity(), F.struct("*").alias("row"))
     text, lines = F.col("row.text"), F.col("lines")
