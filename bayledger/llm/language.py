@@ -165,15 +165,15 @@ def fit_language_identifier(
     order: int = 4,
     max_entries: int = 2_000_000,
     false_rejection: float = 0.001,
-    min_margin: float = 2.0,
+    min_margin: float = 0.5,
 ) -> LanguageIdentifier:
     """Learn from the ``text`` and ``lang`` of all ``docs``; rows with either null teach nothing.
 
     The models hold at most ``max_entries`` n-grams together. The rarest are left out, and their
     share goes to the shorter context. A tenth of the texts is scored by models of the other nine
     tenths, and the margin is set so that the share ``false_rejection`` of that tenth would be
-    rejected, but not below ``min_margin`` bits per character. If that tenth is empty, entropy
-    rejects nothing.
+    rejected, but not below ``min_margin`` bits per character. If that tenth is small the margin is
+    widened, and if it is empty, entropy rejects nothing.
     """
     labelled = docs.where(F.col("lang").isNotNull()).select(
         F.col("lang").cast("string"),
@@ -199,6 +199,8 @@ def fit_language_identifier(
     usual |= {lang: quantile(rows, "entropy", 0.5) for lang, rows in held_out.groupby("lang")}
     held_out["excess"] = _excess(held_out.entropy, held_out.lang.map(usual), held_out.n_symbols)
     margin = max(min_margin, quantile(held_out, "excess", 1 - false_rejection))
+    # Few texts can't show so rare an excess, so their tail is continued as an exponential one.
+    margin *= max(1, np.log(1 / false_rejection) / np.log1p(held_out["count"].sum()))
     return replace(final, usual_entropy=usual, margin=margin)
 
 
@@ -296,8 +298,8 @@ def _entropy_histogram(texts: DataFrame, identifier: LanguageIdentifier) -> pd.D
         .where(F.col("entropy").isNotNull())
         .groupBy(
             "lang",
-            (F.round(F.col("entropy") * 20) / 20).alias("entropy"),
-            F.pow(2, F.round(F.log2("n_symbols"))).alias("n_symbols"),
+            F.round("entropy", 2).alias("entropy"),
+            F.pow(10, F.round(F.log10("n_symbols"), 1)).alias("n_symbols"),
         )
         .count()
         .toArrow()

@@ -13,7 +13,7 @@ CLASHING = (
     "digest part piece original vector distances _salt"
 ).split()
 
-ODD_TEXTS = [None, "", " \n\t ", "12 + 34 ?!", "x", "Ünï çødé 世界 😀", "a\x00b ﻿"]
+ODD_TEXTS = [None, "", " \n\t ", "12 + 34 ?!", "x", "Ünï çødé 世界 😀", "a\x00b \ufeff"]
 
 
 def documents(spark: SparkSession, texts: list, ids: list | None = None, **more: list) -> DataFrame:

@@ -13,7 +13,8 @@ from bayledger.llm.piece_cache import PieceCache
 from bayledger.llm.tokens import Encoder, tokenizer_file
 from bayledger.llm.words import folded_words, grams, spaced_words
 
-PIECES = [*"abAB1.,'é世😀 \n\t\r\x00\x1c\x85\xa0 　́Σß", "'s", "  ", "<|endoftext|>"]
+CHARACTERS = "abAB1.,!'é×世😀Σß \n\t\r\x00\x1c\x85\xa0\u2003\u3000\u0301"
+PIECES = [*CHARACTERS, "'s", "  ", "<|endoftext|>"]
 TEXTS = st.lists(st.lists(st.sampled_from(PIECES), max_size=25).map("".join), min_size=1)
 repeatable = settings(deadline=None, derandomize=True, database=None)
 
