@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from bayledger.llm.arrays import bytes_of, offsets_of, owners_of, ranges, to_binaries, to_lists
 from bayledger.llm.tasks import Shared, count_groups, slices, texts_of
-from bayledger.llm.tokens import ENCODE_BYTES, Encoder
+from bayledger.llm.tokens import Encoder
 
 _PIECES = "doc_id BIGINT, piece INT, ids BINARY"
 _SEQUENCES = (
@@ -94,7 +94,7 @@ def pack_documents(
     longest = capacity.longest_piece
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches, ENCODE_BYTES):
+        for part in slices(batches):
             ids, counts = shared.value.encode(part["text"])
             n_pieces = -(-counts // longest)
             rows, pieces = owners_of(n_pieces), ranges(0, n_pieces)

@@ -19,9 +19,9 @@ _HASHED = np.uint64(1 << 63)
 
 
 class PieceCache:
-    """Holds up to about ``2 ** slot_bits / 2`` pieces, and starts afresh when it is full."""
+    """Has ``2 ** slot_bits`` slots of 24 bytes, and starts afresh when two thirds are taken."""
 
-    def __init__(self, dtype: np.dtype, slot_bits: int = 22):
+    def __init__(self, dtype: np.dtype, slot_bits: int = 21):
         self._dtype, self._slot_bits, self._n_slots = dtype, slot_bits, 1 << slot_bits
         self._clear()
 
@@ -41,9 +41,9 @@ class PieceCache:
         """
         content += bytes(16)
         found = [(self._pool[:0], self._spans[:0, 1])]
-        at_once = self._n_slots // 32
+        at_once = self._n_slots // 16
         for first in range(0, len(cuts) - 1, at_once):
-            if 2 * self._n_pieces > self._n_slots or len(self._pool) > 4 * self._n_slots:
+            if 3 * self._n_pieces > 2 * self._n_slots or len(self._pool) > 4 * self._n_slots:
                 self._clear()
             own = cuts[first : first + at_once + 1]
             slots = self._claim(_keys_of(content, own))

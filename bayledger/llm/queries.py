@@ -15,11 +15,14 @@ from bayledger.llm import (
     warc_reader,
     warc_writer,
 )
+from bayledger.llm.tasks import use_small_batches
 from bayledger.llm.tokens import Encoder, tokenizer_file
 from bayledger.workspace import scratch_dir
 
 
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    """Open a table of the data folder, in a session made ready for its large rows."""
+    use_small_batches(spark)
     return spark.read.parquet(f"{data_dir}/{table}.parquet")
 
 

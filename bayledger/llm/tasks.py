@@ -17,6 +17,18 @@ from bayledger.llm.arrays import offsets_of
 SLICE_BYTES = 1 << 20
 MAX_BROADCAST_BYTES = 256 << 20
 
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 << 20
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Have Spark hand texts to Python a few megabytes at a time, unless the session says otherwise.
+
+    The default is 64 MB, of which a task holds several copies outside the heap. Results are the
+    same either way. This is for applications to call, as it lasts for the session.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+
 
 class Shared:
     """A model of checked size, sent to each executor once and unpacked once per Python worker."""

@@ -17,8 +17,6 @@ from tokenizers import Tokenizer
 from bayledger.llm.arrays import bytes_of, offsets_of
 from bayledger.llm.piece_cache import PieceCache
 
-ENCODE_BYTES = 4 << 20
-
 # Latin and Cyrillic letters, none of which combines with a neighbour.
 _PLAIN_LETTERS = "".join(filter(str.isalpha, map(chr, [*range(0x180), *range(0x400, 0x460)])))
 _CLOSING_PUNCTUATION = b".,;:!?)*&%$#"

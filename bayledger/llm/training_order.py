@@ -24,12 +24,14 @@ from bayledger.llm.arrays import offsets_of, to_binaries
 from bayledger.llm.feistel import FeistelPermutation
 from bayledger.llm.files import create_file, new_output_folder, open_file
 from bayledger.llm.tasks import Shared, slices, texts_of
-from bayledger.llm.tokens import ENCODE_BYTES, Encoder
+from bayledger.llm.tokens import Encoder
 from bayledger.sources.folders import Folder
 from bayledger.workspace import Scratch, freeing_shuffles
 
 _LAYOUT_FILE = "layout.json"
 _READ_BYTES = 4 << 20
+# The text whose ids are compressed together; much less would compress worse.
+_STRETCH_BYTES = 5 << 20
 # Cutting is so much cheaper than encoding that one task can take several sections.
 _TOKENS_PER_CUTTING_TASK = 32 << 20
 
@@ -185,7 +187,7 @@ def _encode_in_order(docs: DataFrame, encoder: Encoder) -> DataFrame:
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         start = 0
-        for part in slices(batches, ENCODE_BYTES):
+        for part in slices(batches, _STRETCH_BYTES):
             ids, counts = shared.value.encode(part["text"])
             documents = pa.StructArray.from_arrays(
                 [part["doc_id"], pa.array(start + offsets_of(counts)[:-1]), pa.array(counts)],
