@@ -110,6 +110,8 @@ class VersionedTable:
     ) -> None:
         if self.has(change):
             return
+        if not self.exists and self._folder.holds("[!._]*"):
+            raise FileExistsError(f"{self._folder.path} holds other data, which would be doubled")
         number = self._manifest["version"] + 1
         version = f"version={number}-{uuid.uuid4().hex[:12]}"
         rows.write.parquet(f"{self._folder.path}/{_STAGING}/{version}", partitionBy=self.split_by)

@@ -89,3 +89,6 @@ def test_mistaken_locations_are_refused(spark, tmp_path, stored):
         VersionedTable(spark, str(tmp_path / "elsewhere")).read()
     with pytest.raises(ValueError, match="split by day"):
         VersionedTable(spark, str(tmp_path), "month")
+    stored.read().write.parquet(str(tmp_path / "plain"))
+    with pytest.raises(FileExistsError, match="other data"):
+        publish(stored.read(), str(tmp_path / "plain"))
