@@ -37,29 +37,36 @@ def counts() -> Column:
 
 def readings(parking: DataFrame) -> DataFrame:
     """One row per car park and second, with its counts, ``fill`` and ``n_source_rows``."""
-    # The order of ``counts`` as one number, since a struct in an aggregate would make Spark sort.
-    rank = F.col("occupied").cast("decimal(19)") * F.lit(Decimal(2**63)) + F.col("vacant")
     return (
         parking.where(is_usable())
-        .withColumn("rank", rank)
         .groupBy(*CAR_PARK, "retrieved_at")
-        .agg(
-            F.max("occupied").alias("occupied"),
-            F.max_by("vacant", "rank").alias("vacant"),
-            F.count("*").alias("n_source_rows"),
-        )
+        .agg(_greatest_counts().alias("counts"), F.count("*").alias("n_source_rows"))
         .select(
             *CAR_PARK,
             "retrieved_at",
-            "occupied",
-            "vacant",
-            F.try_add("occupied", "vacant").alias("capacity"),
-            fill("occupied", "vacant").alias("fill"),
+            "counts.*",
+            F.try_add("counts.occupied", "counts.vacant").alias("capacity"),
+            fill("counts.occupied", "counts.vacant").alias("fill"),
             "n_source_rows",
         )
     )
 
 
+def _greatest_counts() -> Column:
+    """``max(counts())`` of usable rows, without the sort that a struct in an aggregate causes.
+
+    Both counts are packed into one number: a long if they fit, and else a much slower decimal.
+    """
+    occupied, vacant = F.col("occupied"), F.col("vacant")
+    fits = F.greatest(occupied, vacant) < 2**31
+    packed = F.max(F.when(fits, F.shiftleft(occupied, 31) + vacant))
+    wide = F.when(~fits, occupied.cast("decimal(19)") * F.lit(Decimal(2**63)) + vacant)
+    return F.greatest(
+        F.struct(F.shiftright(packed, 31).alias("occupied"), (packed % 2**31).alias("vacant")),
+        F.struct(*(F.max_by(count, wide).alias(count) for count in ("occupied", "vacant"))),
+    )
+
+
 def unusable_rows(parking: DataFrame) -> DataFrame:
     """The history rows that can't be a reading, each with the first ``reason`` that applies."""
     occupied, vacant = F.col("occupied"), F.col("vacant")
