@@ -5,13 +5,15 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from bayledger.session import shuffle_partitions
+
 # An aggregate that can be applied again to its own results, such as min or sum, and its input.
 Total = tuple[Callable[[Column], Column], Column]
 
 
-def salt(rows: DataFrame, *columns: Column | str) -> Column:
+def _salt(rows: DataFrame, *columns: Column | str) -> Column:
     """A number below the count of shuffle partitions, fixed by ``columns``."""
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = shuffle_partitions(rows.sparkSession)
     return F.pmod(F.xxhash64(*columns), F.lit(partitions)).cast("int")
 
 
@@ -43,7 +45,7 @@ def with_salted_totals(
     task, and no small group is replicated. Rows with a null key are dropped. ``rows`` is computed
     twice, so it should be a stored table or a cheap view of one.
     """
-    salted = rows.withColumn("_salt", salt(rows, *spread_by))
+    salted = rows.withColumn("_salt", _salt(rows, *spread_by))
     group = Window.partitionBy(*keys)
     shares = (
         salted.groupBy(*keys, "_salt")
@@ -66,6 +68,6 @@ def salted_join(
     A row of ``lookup`` is copied only to the shares in which its key occurs. ``rows`` is computed
     twice, so it should be a stored table or a cheap view of one.
     """
-    salted = rows.withColumn("_salt", salt(rows, *spread_by))
+    salted = rows.withColumn("_salt", _salt(rows, *spread_by))
     copies = salted.select(*keys, "_salt").distinct().join(lookup, list(keys))
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")

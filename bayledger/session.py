@@ -49,6 +49,12 @@ LOCAL_SETTINGS = {
 }
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """How many partitions a shuffle starts with in this session."""
+    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def build_session(
     local_cores: int | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:

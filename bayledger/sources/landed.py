@@ -15,6 +15,7 @@ from pyarrow.fs import FileSelector, FileSystem, FileType
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bayledger.session import shuffle_partitions
 from bayledger.sources.folders import Folder
 from bayledger.sources.task_files import resolve_shared
 
@@ -40,7 +41,7 @@ def scan_captures(spark: SparkSession, root: str) -> DataFrame:
     only searched, so its bad bytes are replaced instead. Any other file is ignored.
     """
     location, patterns = _split_root(spark, root)
-    n_tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n_tasks = shuffle_partitions(spark)
     folders = spark.range(1, numPartitions=1).select(F.lit("").alias("folder"))
     for pattern in patterns:
         folders = _subfolders(folders, location, pattern).repartition(n_tasks, "folder")
