@@ -47,6 +47,10 @@ _USUAL_HOUR = (
 )
 _USUAL_DAY = rf'\{{"datestamp":"{_USUAL_DATE}","hours":\[{_USUAL_HOUR}(?:,{_USUAL_HOUR})*+\]\}}'
 _USUAL_TRAFFIC = rf'^\{{"traffic":\{{"days":\[{_USUAL_DAY}(?:,{_USUAL_DAY})*+\]\}}\}}\z'
+_SHORTEST_USUAL_TRAFFIC = (
+    '{"traffic":{"days":[{"datestamp":"2000-01-01",'
+    '"hours":[{"timestamp":"2000-01-01T00","occupancy":0,"alertLevel":""}]}]}}'
+)
 _USUAL_TRAFFIC_TYPE = """struct<traffic: struct<days: array<struct<
     datestamp: date,
     hours: array<struct<timestamp: string, occupancy: double, alertLevel: string>>>>>>"""
@@ -99,10 +103,22 @@ def decode_traffic(body: Column) -> Column:
 
 
 def judge_traffic(body: Column) -> Column:
-    """:func:`decode_traffic` with only the ``reject_reason``, which seldom needs any parsing."""
-    checked = _decode_any_traffic(body)["reject_reason"]
-    reason = F.when(body.rlike(_USUAL_TRAFFIC), None).otherwise(checked)
-    return F.struct(reason.alias("reject_reason"))
+    """The ``reject_reason`` of :func:`decode_traffic` and ``n_hours``, seldom with any parsing."""
+
+    def summary(reason: Column, n_hours: Column) -> Column:
+        return F.struct(reason.cast("string").alias("reject_reason"), n_hours.alias("n_hours"))
+
+    usual = summary(F.lit(None), F.regexp_count(body, F.lit('"alertLevel":')))
+    checked = let(
+        _decode_any_traffic(body),
+        lambda run: summary(run["reject_reason"], F.array_size(F.flatten(run["days"]["hours"]))),
+    )
+    return F.when(body.rlike(_USUAL_TRAFFIC), usual).otherwise(checked)
+
+
+def shortened_traffic(body: Column) -> Column:
+    """A body with the same JSON paths and types, which for a usual one has a single hour."""
+    return F.when(body.rlike(_USUAL_TRAFFIC), _SHORTEST_USUAL_TRAFFIC).otherwise(body)
 
 
 def hour_of_text(timestamp: Column) -> Column:

@@ -6,7 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from bayledger.operators import audit, parking, traffic
-from bayledger.operators.runs import slim_decoded_runs
+from bayledger.operators.runs import decoded_runs, slimmed
 from bayledger.schemas import FEEDS
 from bayledger.sources import history_csv
 from bayledger.sources.appends import append_together
@@ -53,7 +53,7 @@ def ingest_captures(
     spark = captures.sparkSession
     with Scratch(spark) as scratch:
         # Responses are decoded once for all five outputs.
-        runs = scratch.table(slim_decoded_runs(captures), "decoded")
+        runs = scratch.table(slimmed(decoded_runs(captures)), "decoded")
         entries = parking.lettered_entries(runs, fallback_regions)
         hours = traffic.forecast_rows(runs)
         writers = {

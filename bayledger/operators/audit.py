@@ -37,13 +37,12 @@ def rejected_bodies(runs: DataFrame) -> DataFrame:
 
 
 def feed_outcomes(runs: DataFrame) -> DataFrame:
-    """Two rows per decoded run: each feed's ``status``, ``reject_reason`` and ``n_rows``."""
-    content = {"parking": F.col("parking.entries"), "traffic": all_hours()}
+    """Two rows per judged run: each feed's ``status``, ``reject_reason`` and ``n_rows``."""
     outcomes = [
         F.struct(
             F.lit(feed).alias("feed"),
             F.col(f"{feed}.reject_reason"),
-            _length(content[feed]).alias("n_rows"),
+            _n_rows(feed).alias("n_rows"),
         )
         for feed in FEEDS
     ]
@@ -133,7 +132,7 @@ def run_log(runs: DataFrame, fallback_regions: DataFrame) -> DataFrame:
 
 
 def run_messages(runs: DataFrame, fallback_regions: DataFrame) -> DataFrame:
-    """What the half-hourly job has to say about each decoded run, one row per message.
+    """What the half-hourly job has to say about each judged run and its page, one row per message.
 
     Each feed was ``appended``, with ``n_rows``, or ``failed``, with the reason as ``detail``. An
     accepted parking response may add warnings: ``fallback`` with why the page was of no use,
@@ -145,17 +144,16 @@ def run_messages(runs: DataFrame, fallback_regions: DataFrame) -> DataFrame:
         values = [F.lit(given.get(name)).cast(optional[name]).alias(name) for name in optional]
         return F.struct(F.lit(feed).alias("feed"), F.lit(kind).alias("kind"), *values)
 
-    def outcome(feed: str, rows: Column) -> Column:
+    def outcome(feed: str) -> Column:
         reason = F.col(f"{feed}.reject_reason")
-        appended = message(feed, "appended", n_rows=_length(rows))
+        appended = message(feed, "appended", n_rows=_n_rows(feed))
         return F.when(reason.isNull(), appended).otherwise(message(feed, "failed", detail=reason))
 
     accepted = F.col("parking.reject_reason").isNull()
     why_fallback = F.when(F.col("page_map").isNull(), FETCH_FAILED).otherwise("no_match")
     fallback = message("parking", "fallback", detail=why_fallback)
     about_run = F.array(
-        outcome("parking", F.col("parking.entries")),
-        outcome("traffic", all_hours()),
+        *map(outcome, FEEDS),
         F.when(accepted & F.col("used_fallback"), fallback),
     )
 
@@ -184,6 +182,11 @@ def _status() -> Column:
     return F.when(F.col("reject_reason").isNull(), "ok").otherwise("failed")
 
 
+def _n_rows(feed: str) -> Column:
+    count = F.array_size("parking.entries") if feed == "parking" else F.col("traffic.n_hours")
+    return F.zeroifnull(count).cast("bigint")
+
+
 def _length(items: Column) -> Column:
     return F.coalesce(F.array_size(items), F.lit(0)).cast("bigint")
 

@@ -55,18 +55,19 @@ def decoded_runs(captures: DataFrame) -> DataFrame:
     return parse_traffic(parking_runs(captures))
 
 
-def slim_decoded_runs(captures: DataFrame) -> DataFrame:
-    """:func:`decoded_runs` for storing: of the responses' text, only what was rejected is kept."""
+def judged_runs(captures: DataFrame) -> DataFrame:
+    """Cheaper than :func:`decoded_runs`: the page is not read, and traffic hours only counted."""
+    with_parking = parse_parking(stamp_retrieved_at(captures))
+    return _with_feed(with_parking, "traffic", payloads.judge_traffic)
+
+
+def slimmed(runs: DataFrame) -> DataFrame:
+    """Decoded or judged runs for storing: of the responses' text, only what was rejected stays."""
     rejected_only = {
         f"{feed}_body": F.when(F.col(f"{feed}.reject_reason").isNotNull(), F.col(f"{feed}_body"))
         for feed in FEEDS
     }
-    return decoded_runs(captures).withColumns(rejected_only).drop("page_html")
-
-
-def judged_runs(captures: DataFrame) -> DataFrame:
-    """Like :func:`decoded_runs` but cheaper, as ``traffic`` holds only its ``reject_reason``."""
-    return _with_feed(parking_runs(captures), "traffic", payloads.judge_traffic)
+    return runs.withColumns(rejected_only).drop("page_html")
 
 
 def capture_order() -> Column:

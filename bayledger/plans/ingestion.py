@@ -91,8 +91,8 @@ def payload_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The outcome that ingesting each run and feed would have, without writing anything."""
-    decoded = runs.decoded_runs(Tables(spark, data_dir).captures)
-    return audit.feed_outcomes(decoded).select(*_OUTCOME)
+    judged = runs.judged_runs(Tables(spark, data_dir).captures)
+    return audit.feed_outcomes(judged).select(*_OUTCOME)
 
 
 def batch_ingest(spark: SparkSession, data_dir: str) -> DataFrame:

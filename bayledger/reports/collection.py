@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from bayledger.functions import clock
 from bayledger.functions.json_shapes import json_shapes
 from bayledger.functions.json_values import allow_repeated_keys
-from bayledger.functions.payloads import FETCH_FAILED, hour_of_text
+from bayledger.functions.payloads import FETCH_FAILED, hour_of_text, shortened_traffic
 from bayledger.operators import audit, runs
 from bayledger.operators.histories import newest_retrieval, run_date
 from bayledger.operators.sequences import stretches
@@ -23,7 +23,7 @@ def daily_health(captures: DataFrame, fallback_regions: DataFrame) -> DataFrame:
     """Each centre's failed feeds and warnings per date."""
     parking_ok, traffic_ok = F.col("parking_ok"), F.col("traffic_ok")
     carried = ["retrieved_at", "parking_ok", "traffic_ok", "used_fallback"]
-    judged = runs.judged_runs(captures).withColumns(
+    judged = runs.parse_page(runs.judged_runs(captures)).withColumns(
         {f"{feed}_ok": F.col(f"{feed}.reject_reason").isNull() for feed in FEEDS}
     )
     return (
@@ -148,9 +148,8 @@ def week_coverage(captures: DataFrame) -> DataFrame:
 
 def schema_drift(captures: DataFrame) -> DataFrame:
     """A census of the JSON paths and types in both feeds: how widely and when each was seen."""
-    bodies = F.explode(
-        F.map_from_arrays(F.lit(list(FEEDS)), F.array(*[f"{feed}_body" for feed in FEEDS]))
-    )
+    responses = F.array("parking_body", shortened_traffic(F.col("traffic_body")))
+    bodies = F.explode(F.map_from_arrays(F.lit(list(FEEDS)), responses))
     shape = ["feed", "json_path", "json_type"]
     allow_repeated_keys(captures.sparkSession)
     return (

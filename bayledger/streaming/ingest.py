@@ -1,7 +1,6 @@
 """The half-hourly job as a stream: each landed run reaches both histories exactly once."""
 
 from datetime import datetime
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,9 +27,10 @@ def ingest_stream(
     ``parking`` and ``traffic`` are the stored histories, on which catch-up, backfill and compaction
     work too. ``messages`` says what became of each run, and ``quarantine`` keeps rejected bodies.
 
-    A run is one row, so there is no state and no watermark, and a late run is simply appended. A
-    batch is decoded once. Each table then commits it on its own, together with the batch's number,
-    so a failure in one neither holds up the others nor makes them take the batch twice.
+    A run is one row, so there is no state and no watermark, and a late run is simply appended.
+    Traffic rows go straight to their history, and the other tables share one slim pass over the
+    batch. Each table commits on its own, together with the batch's number, so a failure in one
+    neither keeps the batch from the others nor makes them take it twice.
 
     After losing the checkpoint, catch up and backfill with what landed before some instant, and
     go on with a new checkpoint and that instant as ``landed_from``.
@@ -42,27 +42,29 @@ def ingest_stream(
 
     def write_batch(batch: DataFrame, number: int) -> None:
         change = Change(stream_id(spark, checkpoint_dir), number)
-        with Scratch(spark) as scratch:
-            decoded = scratch.table(batch, "decoded")
-            histories = {
-                "traffic": traffic.forecast_rows(decoded),
-                "parking": parking.lettered_entries(decoded, fallback_regions),
-            }
-            records = {
-                "messages": audit.run_messages(decoded, fallback_regions),
-                "quarantine": audit.rejected_bodies(decoded),
-            }
-            appends = [
-                partial(open_history(spark, f"{output_dir}/{feed}").append, as_stored(rows, feed))
-                for feed, rows in histories.items()
-            ] + [
-                partial(VersionedTable(spark, f"{output_dir}/{name}").append, rows)
-                for name, rows in records.items()
-            ]
-            run_together(spark, *(partial(append, change) for append in appends))
 
-    writer = runs.slim_decoded_runs(captures).writeStream.foreachBatch(write_batch)
-    run_stream(writer, checkpoint_dir, continuous)
+        def append(table: str, rows: DataFrame) -> None:
+            if table in HISTORIES:
+                open_history(spark, f"{output_dir}/{table}").append(as_stored(rows, table), change)
+            else:
+                VersionedTable(spark, f"{output_dir}/{table}").append(rows, change)
+
+        def append_the_small_tables() -> None:
+            with Scratch(spark) as scratch:
+                judged = runs.slimmed(runs.parse_page(runs.judged_runs(batch)))
+                judged = scratch.table(judged, "judged")
+                run_together(
+                    spark,
+                    lambda: append("parking", parking.lettered_entries(judged, fallback_regions)),
+                    lambda: append("messages", audit.run_messages(judged, fallback_regions)),
+                    lambda: append("quarantine", audit.rejected_bodies(judged)),
+                )
+
+        run_together(
+            spark, append_the_small_tables, lambda: append("traffic", traffic.forecasts(batch))
+        )
+
+    run_stream(captures.writeStream.foreachBatch(write_batch), checkpoint_dir, continuous)
 
 
 def read_ingested(spark: SparkSession, output_dir: str, table: str) -> DataFrame:

@@ -72,6 +72,10 @@ def test_pages_are_read_and_searched_once_and_never_shuffled(spark, data_dir, op
     assert "traffic_body" not in plan
 
 
+def test_verdicts_on_the_feeds_do_not_read_the_pages(spark, data_dir):
+    assert "page_html" not in plan_of(named_queries()["run_summary"](spark, data_dir))
+
+
 def test_the_latest_forecast_drops_old_rows_before_its_only_shuffle(spark, data_dir):
     with as_if_large(spark):
         plan = plan_of(forecast_plans.latest_forecast(spark, data_dir))

@@ -8,7 +8,7 @@ from pytest import approx
 from bayledger.models import alerts
 from bayledger.operators import audit
 from bayledger.operators.readings import readings
-from bayledger.operators.runs import decoded_runs
+from bayledger.operators.runs import judged_runs
 from bayledger.reports import accuracy, collection, occupancy, outlook, quality, region_ids
 from bayledger.sources.versioned import Change
 from bayledger.streaming.car_parks import AvailabilityBoard, HourlyOccupancy
@@ -341,7 +341,7 @@ def test_health_and_outcomes_count_warnings_of_accepted_runs_only(spark, capture
         (1, MONDAY, 2, 1, 2, 1, 1, 1, 1),
         (1, TUESDAY, 1, 1, 0, 0, 0, 0, 0),
     ]
-    accepted = audit.feed_outcomes(decoded_runs(runs)).where("status = 'ok' OR n_rows > 0")
+    accepted = audit.feed_outcomes(judged_runs(runs)).where("status = 'ok' OR n_rows > 0")
     assert rows_of(accepted, "run_id", "feed", "n_rows") == [(1, "parking", 2), (3, "traffic", 1)]
 
 
