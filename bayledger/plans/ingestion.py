@@ -105,7 +105,7 @@ def batch_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def incremental_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the captures into two new histories, restarting between deliveries; tally both."""
-    output_dir = _streamed(spark, data_dir)
+    output_dir = _streamed(spark, data_dir, histories_only=True)
     histories = (read_ingested(spark, output_dir, feed) for feed in FEEDS)
     return tally_histories(*histories, "centre_id", "feed", "retrieved_at").drop("n_times")
 
@@ -173,11 +173,17 @@ def _restored_csv_dir(spark: SparkSession, data_dir: str) -> str:
     return files_dir
 
 
-def _streamed(spark: SparkSession, data_dir: str) -> str:
+def _streamed(spark: SparkSession, data_dir: str, histories_only: bool = False) -> str:
     """The output folder of streaming ingestion, which stops between two deliveries."""
     tables = Tables(spark, data_dir)
     work = scratch_dir(spark, "stream-ingest")
     output_dir = f"{work}/output"
     for inboxes in replay({"captures": tables.captures}, f"{work}/inbox", n_deliveries=2):
-        ingest_stream(inboxes["captures"], tables.fallback_regions, output_dir, f"{work}/progress")
+        ingest_stream(
+            inboxes["captures"],
+            tables.fallback_regions,
+            output_dir,
+            f"{work}/progress",
+            histories_only=histories_only,
+        )
     return output_dir

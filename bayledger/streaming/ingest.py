@@ -21,11 +21,13 @@ def ingest_stream(
     continuous: bool = False,
     max_bytes_per_batch: int | None = None,
     landed_from: datetime | None = None,
+    histories_only: bool = False,
 ) -> None:
     """Append the runs of new capture files to four tables under ``output_dir``.
 
     ``parking`` and ``traffic`` are the stored histories, on which catch-up, backfill and compaction
     work too. ``messages`` says what became of each run, and ``quarantine`` keeps rejected bodies.
+    ``histories_only`` leaves those two out, as when histories are rebuilt from old captures.
 
     A run is one row, so there is no state and no watermark, and a late run is simply appended.
     Traffic rows go straight to their history, and the other tables share one slim pass over the
@@ -60,8 +62,13 @@ def ingest_stream(
                     lambda: append("quarantine", audit.rejected_bodies(judged)),
                 )
 
+        def append_parking() -> None:
+            append("parking", parking.snapshots(batch, fallback_regions))
+
         run_together(
-            spark, append_the_small_tables, lambda: append("traffic", traffic.forecasts(batch))
+            spark,
+            append_parking if histories_only else append_the_small_tables,
+            lambda: append("traffic", traffic.forecasts(batch)),
         )
 
     run_stream(captures.writeStream.foreachBatch(write_batch), checkpoint_dir, continuous)
