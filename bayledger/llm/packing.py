@@ -6,7 +6,7 @@ goes to the sequence that can take it in all three and is then left with the lea
 room (Panigrahy et al., "Heuristics for Vector Bin Packing", 2011).
 
 Pieces are dealt by hash into groups of bounded size, which are packed side by side. That is the
-only shuffle, and it costs about half a sequence per group.
+only shuffle of tokens, and it costs about half a sequence per group.
 """
 
 from collections.abc import Iterator
@@ -19,10 +19,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bayledger.llm.arrays import bytes_of, offsets_of, owners_of, ranges, to_binaries, to_lists
-from bayledger.llm.tasks import Shared, count_groups, slices, texts_of
+from bayledger.llm.tasks import Shared, count_groups, number_copies, slices, texts_of
 from bayledger.llm.tokens import Encoder
 
-_PIECES = "doc_id BIGINT, piece INT, ids BINARY"
+_PIECES = "doc_id BIGINT, copy BIGINT, piece INT, ids BINARY"
 _SEQUENCES = (
     "sequence_id BIGINT, n_tokens BIGINT, attention_cost BIGINT, doc_ids ARRAY<BIGINT>, "
     "pieces ARRAY<INT>, starts ARRAY<BIGINT>, lengths ARRAY<BIGINT>, offsets ARRAY<BIGINT>, "
@@ -87,7 +87,8 @@ def pack_documents(
     is cut, into full pieces and a rest, and those go to different groups.
 
     A null or empty text is just the end token. Every row is packed, also one with a null or
-    repeated id. Equal lengths are taken by id, so the input's order and partitions don't matter.
+    repeated id, and copies of a row are spread over all groups. Equal lengths are taken by id, so
+    the input's order and partitions don't matter.
     """
     texts = texts_of(docs)
     shared, dtype = Shared(docs.sparkSession, encoder), encoder.dtype
@@ -101,6 +102,7 @@ def pack_documents(
             yield pa.record_batch(
                 {
                     "doc_id": part["doc_id"].take(rows),
+                    "copy": part["copy"].take(rows),
                     "piece": pieces.astype(np.int32),
                     "ids": to_binaries(ids, np.minimum(counts[rows] - pieces * longest, longest)),
                 }
@@ -111,8 +113,10 @@ def pack_documents(
 
     n_groups = count_groups(texts, group_bytes, row_bytes=256)
     return (
-        texts.mapInArrow(cut, _PIECES)
-        .withColumn("group", F.pmod(F.xxhash64("doc_id", "piece", "ids"), F.lit(n_groups)))
+        number_copies(texts)
+        .mapInArrow(cut, _PIECES)
+        .withColumn("group", F.pmod(F.xxhash64("doc_id", "copy", "piece", "ids"), F.lit(n_groups)))
+        .drop("copy")
         .groupBy("group")
         .applyInArrow(pack, _SEQUENCES)
     )

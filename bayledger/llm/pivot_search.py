@@ -5,8 +5,8 @@ triangle inequality, the largest difference between a query's and a candidate's
 lower bound on their distance, and with their lengths that gives an upper bound on their inner
 product. Candidates are scored in order of that bound until none can reach the k-th best.
 
-Queries and candidates are both dealt into blocks of bounded size, and a task searches one block
-with one block. Only the pivots are sent to all tasks.
+Queries and candidates are both dealt into blocks of bounded size, however often an id or a vector
+repeats, and a task searches one block with one block. Only the pivots are sent to all tasks.
 """
 
 import math
@@ -62,7 +62,9 @@ def _farthest_first(sample: np.ndarray, n_pivots: int) -> np.ndarray:
     return np.array(pivots)
 
 
-def _with_distances(vectors: DataFrame, pivots: np.ndarray) -> DataFrame:
+def _store_with_distances(vectors: DataFrame, pivots: np.ndarray, label: str) -> DataFrame:
+    """A table of the vectors, their ``distances`` and a ``serial`` that no two rows share."""
+
     @F.arrow_udf("ARRAY<DOUBLE>")
     def to_pivots(lists: pa.Array) -> pa.Array:
         rows = _matrix(lists, pivots.shape[1]).astype(float)
@@ -72,7 +74,8 @@ def _with_distances(vectors: DataFrame, pivots: np.ndarray) -> DataFrame:
             raise OverflowError("a vector is too long for its scores to fit in 64 bits")
         return to_lists(distances.ravel(), np.full(len(rows), len(pivots)))
 
-    return vectors.select("vec_id", "vector", to_pivots("vector").alias("distances"))
+    added = {"distances": to_pivots("vector"), "serial": F.monotonically_increasing_id()}
+    return materialise(vectors.select("vec_id", "vector").withColumns(added), label)
 
 
 class CandidateBlock:
@@ -136,15 +139,15 @@ class PivotTable:
         are ranked one by one, repeated query rows count once, and an empty side gives no rows.
         """
         queries = queries.select("vec_id", "vector").distinct()
-        queries = materialise(_with_distances(queries, self.pivots), "queries")
+        queries = _store_with_distances(queries, self.pivots, "queries")
         n_rows = max(1, math.ceil(queries.count() / query_block))
         n_columns = max(1, math.ceil(self.rows.count() / candidate_block))
 
         def dealt(side: DataFrame, own: str, n_own: int, other: str, n_other: int) -> DataFrame:
             return side.select(
-                "*",
+                *("vec_id", "vector", "distances"),
                 F.lit(side is queries).alias("is_query"),
-                F.pmod(F.hash("vec_id"), F.lit(n_own)).alias(own),
+                F.pmod(F.xxhash64("serial"), F.lit(n_own)).alias(own),
                 F.explode(F.sequence(F.lit(0), F.lit(n_other - 1))).alias(other),
             )
 
@@ -172,7 +175,7 @@ def build_pivot_table(
     """
     sample = vectors.orderBy(F.xxhash64("vec_id")).limit(sample_size).select("vector").toArrow()
     pivots = _farthest_first(_matrix(sample["vector"]).astype(float), n_pivots)
-    return PivotTable(pivots, materialise(_with_distances(vectors, pivots), "pivot-table"))
+    return PivotTable(pivots, _store_with_distances(vectors, pivots, "pivot-table"))
 
 
 def _search_tile(tile: pa.Table, k: int, exclude_own: bool) -> pa.Table:

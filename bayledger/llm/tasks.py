@@ -13,11 +13,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bayledger.llm.arrays import offsets_of
+from bayledger.session import shuffle_partitions
 
 SLICE_BYTES = 1 << 20
 MAX_BROADCAST_BYTES = 256 << 20
 
 _BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 << 20
+_COPIES_AT_ONCE = 1024
 
 
 def use_small_batches(spark: SparkSession) -> None:
@@ -57,6 +59,25 @@ def texts_of(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), readable("text").alias("text"))
 
 
+def number_copies(texts: DataFrame) -> DataFrame:
+    """Add ``copy``, which counts from 0 among equal rows, so that a hash can deal them apart.
+
+    If no id repeats, only ids are shuffled. Otherwise equal rows are reduced to their count and
+    written out again by many tasks. The numbers don't depend on the rows' order or partitions.
+    """
+    count, first = F.col("count"), F.col("first")
+    if texts.groupBy("doc_id").count().where(count > 1).isEmpty():
+        return texts.withColumn("copy", F.lit(0).cast("long"))
+    numbers = F.sequence(first, F.least(first + _COPIES_AT_ONCE, count) - 1)
+    return (
+        texts.groupBy(*texts.columns)
+        .count()
+        .withColumn("first", F.explode(F.sequence(F.lit(0), count - 1, F.lit(_COPIES_AT_ONCE))))
+        .repartition(shuffle_partitions(texts.sparkSession), "doc_id", "text", first)
+        .select(*texts.columns, F.explode(numbers).alias("copy"))
+    )
+
+
 def count_groups(texts: DataFrame, group_bytes: int, row_bytes: int = 64) -> int:
     """How many groups of ``group_bytes`` hold ``texts``, if each row adds ``row_bytes``."""
     total = texts.agg(F.sum(F.octet_length("text").cast("long") + row_bytes)).first()[0]

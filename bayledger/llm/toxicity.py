@@ -15,7 +15,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bayledger.llm.arrays import offsets_of, owners_of, runs_of
-from bayledger.llm.tasks import Shared, apply_to_texts, count_groups, slices, texts_of
+from bayledger.llm.tasks import (
+    Shared,
+    apply_to_texts,
+    count_groups,
+    number_copies,
+    slices,
+    texts_of,
+)
 from bayledger.llm.words import folded_words, grams
 from bayledger.workspace import Scratch
 
@@ -124,8 +131,9 @@ def fit_toxicity_model(
 
     At most ``max_examples`` labelled ids are used, chosen by their hash. That bounds the labels,
     so they are broadcast and the corpus is not shuffled. A task learns from about ``shard_bytes``
-    of text. A null label or id teaches nothing, and an id with several labels takes the highest.
-    Without any labelled text, the model scores everything 0.
+    of text, however many rows share an id; each of them is an example. A null label or id teaches
+    nothing, and an id with several labels takes the highest. Without any labelled text, the model
+    scores everything 0.
     """
     chosen = (
         labels.dropna(subset=["doc_id", "toxic"])
@@ -140,9 +148,10 @@ def fit_toxicity_model(
 
     with Scratch(docs.sparkSession) as scratch:
         examples = scratch.table(texts_of(docs).join(F.broadcast(chosen), "doc_id"), "examples")
-        shard = F.pmod(F.hash("doc_id"), F.lit(count_groups(examples, shard_bytes)))
+        n_shards = count_groups(examples, shard_bytes)
         merged = (
-            examples.withColumn("shard", shard)
+            number_copies(examples)
+            .withColumn("shard", F.pmod(F.xxhash64("doc_id", "text", "copy"), F.lit(n_shards)))
             .groupBy("shard")
             .applyInArrow(learn, "feature BIGINT, weight DOUBLE, n_examples BIGINT")
             .groupBy("feature")

@@ -2,6 +2,7 @@
 
 import random
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -77,6 +78,18 @@ def test_null_and_repeated_ids_and_no_rows(spark, encoder):
         Capacity(documents=0)
 
 
+def test_a_row_that_is_a_third_of_the_table_is_spread_over_the_groups(spark, encoder):
+    ids = [7] * 1500 + list(range(100, 3100))
+    docs = documents(spark, ["one"] * len(ids), ids)
+
+    sequences = pack_documents(docs, encoder, group_bytes=120_000)
+
+    pieces = rows_of(unpack_pieces(sequences), "doc_id", "sequence_id")
+    assert [doc_id for doc_id, _ in pieces] == ids
+    by_group = Counter(sequence_id >> 32 for _, sequence_id in pieces)
+    assert len(by_group) == 10 and max(by_group.values()) < 1.25 * len(ids) / 10
+
+
 def test_the_sample_documents_fill_their_sequences(spark, data_dir):
     docs = queries.read(spark, data_dir, "documents").orderBy("doc_id").toPandas()
     found = queries.packed_pieces(spark, data_dir).toPandas().sort_values(["doc_id", "piece"])

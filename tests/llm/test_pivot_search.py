@@ -66,6 +66,16 @@ def test_odd_vectors(spark):
     assert table.search(vectors.limit(0)).collect() == []
 
 
+def test_copies_of_a_row_are_told_apart_and_ranked_one_by_one(spark):
+    vectors = vectors_of(spark, [(0, [2.0])] * 100 + [(i, [1.0]) for i in range(1, 201)])
+    table = build_pivot_table(vectors)
+
+    found = table.search(vectors.where("vec_id = 1"), 101, candidate_block=30)
+
+    assert table.rows.select("serial").distinct().count() == 300
+    assert [vec_id for _, vec_id in rows_of(found, "rank", "vec_id")] == [0] * 100 + [2]
+
+
 def test_no_candidates_give_no_rows(spark):
     table = build_pivot_table(vectors_of(spark, []))
     assert table.search(vectors_of(spark, [(1, [1.0])])).collect() == []

@@ -87,6 +87,16 @@ def test_texts_without_words_can_be_learned_from(spark):
     assert rows_of(score_toxicity(docs, model), "predicted") == [(1,), (1,)]
 
 
+def test_an_id_with_a_third_of_the_rows_teaches_every_shard(spark):
+    texts, ids = ["grobnitz"] * 300 + ["turnip"] * 600, [0] * 300 + list(range(1, 601))
+    labels = labels_of(spark, [(i, int(i == 0)) for i in range(601)])
+
+    model = fit_toxicity_model(documents(spark, texts, ids), labels, shard_bytes=8000)
+
+    scores = score_toxicity(documents(spark, ["grobnitz", "turnip"]), model)
+    assert rows_of(scores, "doc_id", "predicted") == [(0, 1), (1, 0)]
+
+
 def test_held_out_sample_documents_are_classified(spark, data_dir):
     labels = queries.read(spark, data_dir, "labels").toPandas()
     found = queries.toxicity_scores(spark, data_dir).toPandas()
