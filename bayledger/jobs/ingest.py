@@ -11,7 +11,7 @@ from bayledger.schemas import FEEDS
 from bayledger.sources import history_csv
 from bayledger.sources.appends import append_together
 from bayledger.sources.landed import scan_captures
-from bayledger.workspace import Scratch
+from bayledger.workspace import Scratch, run_together
 
 
 @dataclass(frozen=True)
@@ -79,7 +79,8 @@ def import_centre_histories(
     spark: SparkSession, root: str, quarantine_dir: str | None, centre_id: int | None = None
 ) -> DataFrame:
     """The rows of both feeds' single-centre CSV files; a ``quarantine_dir`` gets bad lines."""
-    first, second = (history_csv.scan_centre_lines(spark, root, f, centre_id) for f in FEEDS)
+    scans = (partial(history_csv.scan_centre_lines, spark, root, feed, centre_id) for feed in FEEDS)
+    first, second = run_together(spark, *scans)
     if quarantine_dir is not None:
         bad_lines = history_csv.bad_lines(first).unionByName(history_csv.bad_lines(second))
         bad_lines.write.parquet(quarantine_dir, "append")

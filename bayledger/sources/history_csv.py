@@ -5,12 +5,13 @@ folder of part files. :func:`scan_centre_lines` reads the older layout of one ev
 ``parking.csv`` and ``traffic.csv`` per centre, which crashes and merges have often damaged.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from bayledger.functions.binding import let, with_column_once
 from bayledger.schemas import HISTORIES
+from bayledger.workspace import materialise
 
 # The file format: a header, doubled quotes, whole seconds, and text that is never trimmed.
 _DIALECT = {
@@ -85,23 +86,43 @@ def scan_centre_lines(
 def _without_line_ends(text: DataFrame) -> DataFrame:
     """Add ``line``: a ``value`` that was cut at LF, less the CR of a CRLF.
 
-    A CR at the very end of a file is text, and the reader doesn't say whether an LF followed. But
-    then the lines, each with its LF, would be one byte longer than the file.
+    A CR at the very end of a file is text. The lines that end so are found first and stored, so
+    Spark knows how few they are and need not shuffle the others. Of a file's lines that read the
+    same as its last, any one may keep the CR.
     """
-    place = F.struct("_metadata.file_block_start", F.monotonically_increasing_id().alias("row"))
-    file = F.xxhash64("_metadata.file_path").alias("file")
-    lines = text.select("*", "_metadata.file_size", file, place.alias("at"))
-    surplus = F.sum(F.octet_length("value") + 1) - F.col("file_size")
-    ends_in_cr = F.col("value").endswith("\r")
-    cut_after_cr = (
-        lines.groupBy("file", "file_size")
-        .agg(F.max(F.struct("at", ends_in_cr.alias("cr"))).alias("last"), surplus.alias("surplus"))
-        .where(F.col("last.cr") & F.col("surplus").isin(1, 1 - _BYTE_ORDER_MARK))
-        .select("file", "last.at", F.lit(True).alias("unended"))
-    )
-    in_crlf = ends_in_cr & F.col("unended").isNull()
+    keys = {"file": F.xxhash64("_metadata.file_path"), "reading": F.xxhash64("value")}
+    lines = text.select("*", "_metadata.file_size", "_metadata.file_block_start").withColumns(keys)
+    last_lines = materialise(_cut_after_cr(lines), "cut-lines")
+    chosen = F.row_number().over(Window.partitionBy("file").orderBy("reading")) == 1
+    alike = lines.join(last_lines, list(keys), "semi").withColumn("ended", ~chosen)
+    others = lines.join(last_lines, list(keys), "anti").withColumn("ended", F.lit(True))
+    in_crlf = F.col("value").endswith("\r") & F.col("ended")
     line = F.when(in_crlf, F.left("value", F.length("value") - 1)).otherwise(F.col("value"))
-    return lines.join(cut_after_cr, ["file", "at"], "left").withColumn("line", line)
+    return others.union(alike).withColumn("line", line)
+
+
+def _cut_after_cr(lines: DataFrame) -> DataFrame:
+    """The ``file`` and ``reading`` of each last line that ends in CR with no LF after it.
+
+    The reader doesn't say whether an LF followed. But if none did, the lines, each with its LF,
+    would be one byte longer than the file.
+    """
+    with_cr = F.when(F.col("value").endswith("\r"), F.col("reading"))
+    return (
+        lines.withColumn("at", F.monotonically_increasing_id())
+        .groupBy("file", "file_size", "file_block_start")
+        .agg(
+            F.sum(F.octet_length("value") + 1).alias("n_bytes"),
+            F.max_by(with_cr, "at").alias("reading"),
+        )
+        .groupBy("file", "file_size")
+        .agg(
+            (F.sum("n_bytes") - F.col("file_size")).alias("surplus"),
+            F.max_by("reading", "file_block_start").alias("reading"),
+        )
+        .where(F.col("reading").isNotNull() & F.col("surplus").isin(1, 1 - _BYTE_ORDER_MARK))
+        .select("file", "reading")
+    )
 
 
 def good_rows(lines: DataFrame) -> DataFrame:

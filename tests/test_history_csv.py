@@ -100,3 +100,23 @@ def test_a_carriage_return_ends_a_line_only_before_a_line_feed(spark, tmp_path,
 
     assert rows.count() == 8
     assert rows_of(rows.where("alert_level <> 'RED'"), "centre_id", "alert_level") == [(0, "RED\r")]
+
+
+def test_a_file_read_by_many_tasks_keeps_only_its_last_carriage_return(spark, tmp_path):
+    line = "2023-10-01 02:30:00,,9,0.5,RED\r"
+    (tmp_path / "traffic.csv").write_bytes("\n".join([line] * 20_000).encode())
+    assert spark.read.text(str(tmp_path)).rdd.getNumPartitions() > 4
+
+    rows = history_csv.good_rows(history_csv.scan_centre_lines(spark, str(tmp_path), "traffic", 7))
+
+    assert rows_of(rows.groupBy("alert_level").count()) == [("RED", 19_999), ("RED\r", 1)]
+
+
+def test_the_lines_of_whole_files_are_not_shuffled(spark, tmp_path):
+    (tmp_path / "traffic.csv").write_bytes(b"2023-10-01 02:30:00,,9,0.5,RED\r\n" * 50_000)
+
+    rows = history_csv.good_rows(history_csv.scan_centre_lines(spark, str(tmp_path), "traffic", 7))
+
+    assert rows.toArrow().num_rows == 50_000
+    plan = rows._jdf.queryExecution().executedPlan().toString().partition("Initial Plan")[0]
+    assert plan.count("FileScan text") == 1 and "Exchange" not in plan
