@@ -21,8 +21,8 @@ from bayledger.llm.arrays import from_lists, owners_of, ranges, to_lists
 from bayledger.workspace import materialise
 
 _FIRST_ROUND = 64
-# The share of the squared magnitudes involved by which rounding could move a bound, amply.
-_ROUNDING = 1e-11
+# The share of the squared magnitudes involved by which 32-bit distances could move a bound, amply.
+_ROUNDING = 1e-6
 
 
 def quantise(embeddings: DataFrame, scale: int = 1024) -> DataFrame:
@@ -79,12 +79,16 @@ def _store_with_distances(vectors: DataFrame, pivots: np.ndarray, label: str) ->
 
 
 class CandidateBlock:
-    """Vectors with their pivot distances. ``n_scored`` counts the exact scores computed so far."""
+    """Vectors with their pivot distances. ``n_scored`` counts the exact scores computed so far.
+
+    The vectors hold whole numbers, in any type in which their inner products are exact.
+    """
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray, distances: np.ndarray):
         self._ids, self._vectors = ids, vectors
-        self._by_pivot = np.ascontiguousarray(distances.T)
-        self._squares = self._by_pivot[0] ** 2
+        self._by_pivot = np.ascontiguousarray(distances.T, np.float32)
+        self._gaps = np.empty_like(self._by_pivot)
+        self._squares = distances[:, 0] ** 2
         self._farthest = distances.max(initial=0)
         self.n_scored = 0
 
@@ -92,9 +96,8 @@ class CandidateBlock:
         self, vector: np.ndarray, distances: np.ndarray, k: int, excluded: int | None = None
     ) -> tuple[np.ndarray, np.ndarray]:
         """The ids and scores of the ``k`` best but for id ``excluded``. Ties go to lesser ids."""
-        least_distance = np.zeros(len(self._ids))
-        for column, own in zip(self._by_pivot, distances):
-            np.maximum(least_distance, np.abs(column - own), out=least_distance)
+        gaps = np.subtract(self._by_pivot, distances.astype(np.float32)[:, None], out=self._gaps)
+        least_distance = np.abs(gaps, out=gaps).max(axis=0).astype(float)
         slack = _ROUNDING * (self._farthest + distances.max()) ** 2
         ceilings = (distances[0] ** 2 + self._squares - least_distance**2) / 2 + slack
 
@@ -104,7 +107,7 @@ class CandidateBlock:
         round_size = max(k, _FIRST_ROUND)
         while len(waiting):
             taken, waiting = waiting[:round_size], waiting[round_size:]
-            exact = self._vectors[taken] @ vector
+            exact = np.einsum("ij,j->i", self._vectors.take(taken, 0), vector).astype(np.int64)
             self.n_scored += len(taken)
             if len(scores) == k:
                 taken, exact = taken[exact >= scores[-1]], exact[exact >= scores[-1]]
@@ -178,9 +181,16 @@ def build_pivot_table(
     return PivotTable(pivots, _store_with_distances(vectors, pivots, "pivot-table"))
 
 
+def _exact_type(greatest_length: float) -> type:
+    """The fastest type that holds every partial sum of an inner product of such vectors."""
+    greatest_sum = greatest_length**2
+    return np.float32 if greatest_sum < 2**23 else np.float64 if greatest_sum < 2**52 else np.int64
+
+
 def _search_tile(tile: pa.Table, k: int, exclude_own: bool) -> pa.Table:
     ids, is_query = tile["vec_id"].to_numpy(), tile["is_query"].to_numpy()
     vectors, distances = _matrix(tile["vector"]), _matrix(tile["distances"])
+    vectors = vectors.astype(_exact_type(distances[:, 0].max()))
     block = CandidateBlock(ids[~is_query], vectors[~is_query], distances[~is_query])
     found = [np.empty((3, 0), np.int64)]
     for row in np.flatnonzero(is_query):

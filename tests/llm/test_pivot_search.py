@@ -3,6 +3,7 @@
 import math
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from bayledger.llm.pivot_search import CandidateBlock, build_pivot_table, quantise
@@ -48,6 +49,18 @@ def test_pivots_spare_most_scores_when_the_vectors_lie_in_clusters():
     assert block.n_scored < 0.2 * 50 * 5000
 
 
+@pytest.mark.parametrize("size", [1400, 3000, 2**24, 2**29])
+def test_scores_that_differ_by_one_are_told_apart_at_any_magnitude(spark, size):
+    points = np.column_stack([np.full((200, 4), size - 1), np.arange(200) % 37 + 1])
+    vectors = spark.createDataFrame(pa.table({"vec_id": range(200), "vector": points.tolist()}))
+
+    found = build_pivot_table(vectors).search(vectors.where("vec_id = 0"))
+
+    scores = points @ points[0]
+    best = np.argsort(-scores, kind="stable")[:10]
+    assert rows_of(found) == [(0, rank, other, scores[other]) for rank, other in enumerate(best, 1)]
+
+
 def test_odd_vectors(spark):
     unusable = [(5, None), (6, [1.0, None]), (7, [math.nan]), (8, [-math.inf]), (None, [9.0])]
     rows = [(1, [1.0, -0.0001]), (2, [0.5]), (2, [0.5]), (3, []), (4, [0.0, 1.0, 7.0])]
