@@ -46,6 +46,15 @@ def from_lists(lists: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarra
     return values, pc.list_value_length(lists).to_numpy().astype(np.int64)
 
 
+def to_matrix(lists: pa.Array | pa.ChunkedArray, width: int = 0) -> np.ndarray:
+    """The lists as rows, filled with zeros to the longest and to at least ``width``."""
+    values, lengths = from_lists(lists)
+    width = lengths.max(initial=width)
+    matrix = np.zeros((len(lengths), width), values.dtype)
+    matrix[np.arange(width) < lengths[:, None]] = values
+    return matrix
+
+
 def to_binaries(values: np.ndarray, lengths: np.ndarray) -> pa.BinaryArray:
     """Each list's memory as one binary value, which Spark moves far faster than an array."""
     offsets = pa.array(offsets_of(lengths) * values.itemsize, pa.int32())
