@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bayledger.functions.numbers import clamp
 from bayledger.llm import (
     decontamination,
     jaccard,
@@ -10,14 +11,16 @@ from bayledger.llm import (
     line_dedup,
     packing,
     pivot_search,
+    sentence_pieces,
     toxicity,
     training_order,
     warc_reader,
     warc_writer,
+    whitening,
 )
 from bayledger.llm.tasks import use_small_batches
 from bayledger.llm.tokens import Encoder, tokenizer_file
-from bayledger.workspace import scratch_dir
+from bayledger.workspace import materialise, scratch_dir
 
 
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -116,3 +119,45 @@ def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's text without the runs of lines that stood earlier in the corpus."""
     docs = read(spark, data_dir, "documents").select("doc_id", "text")
     return line_dedup.remove_repeated_lines(docs, count_as="lines_removed")
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding on its 32 leading whitened components, with figures to check the fit by.
+
+    Embeddings are taken in fixed point, as ``floor(64 * x) + 1000000``, with the first term held
+    within 2^61 either way. ``deviation`` is n² times the squared distance from the mean, exactly.
+    """
+
+    def in_fixed_point(x: Column) -> Column:
+        return F.floor(clamp(x * 64.0, -(2.0**61), 2.0**61)) + 1_000_000
+
+    vectors = whitening.usable_vectors(read(spark, data_dir, "embeddings"))
+    vectors = vectors.withColumn("vector", F.transform("vector", in_fixed_point))
+    vectors = materialise(vectors, "fixed-point")
+    fitted = whitening.fit_whitening(vectors, n_components=32)
+    whitened = whitening.whiten(vectors, fitted)
+    return (
+        whitened.select("vec_id", "whitened", fitted.scaled_deviation("vector").alias("deviation"))
+        .select("vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened"))
+        .select(
+            "vec_id",
+            (F.col("place") + 1).alias("component"),
+            F.lit(fitted.moments.n).cast("long").alias("n"),
+            "deviation",
+            "whitened",
+            F.get(F.lit(fitted.explained), "place").alias("explained"),
+            F.lit(whitening.identity_error(whitened)).alias("identity_error"),
+        )
+    )
+
+
+def sentence_piece_digests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Encode each document to SentencePiece ids and decode those again; digest both."""
+    codec = sentence_pieces.PieceCodec(tokenizer_file("piece_bpe_32k.model"))
+    pieces, ids = sentence_pieces.SentencePieces(spark, codec), F.col("ids")
+    return sentence_pieces.encode_documents(read(spark, data_dir, "documents"), pieces).select(
+        "doc_id",
+        F.size(ids).cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(ids.cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2(pieces.decode(ids), 256).alias("decoded_sha256"),
+    )

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 # Names that the operators use for columns of their own.
 CLASHING = (
     "score verdict leaks shard group bucket shingles head leader rank row lines version "
-    "digest part piece original vector distances _salt copy count first serial"
+    "digest part piece original vector distances _salt copy count first serial "
+    "ids whitened segment position tag origin seen rows conversation"
 ).split()
 
 ODD_TEXTS = [None, "", " \n\t ", "12 + 34 ?!", "x", "Ünï çødé 世界 😀", "a\x00b \ufeff"]
