@@ -3,6 +3,7 @@
 import math
 import pickle
 from collections.abc import Callable, Iterable, Iterator
+from itertools import batched
 from typing import Any
 
 import numpy as np
@@ -11,6 +12,7 @@ import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from bayledger.llm.arrays import offsets_of
 from bayledger.session import shuffle_partitions
@@ -20,6 +22,7 @@ MAX_BROADCAST_BYTES = 256 << 20
 
 _BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 << 20
 _COPIES_AT_ONCE = 1024
+_ROWS_AT_ONCE = 128
 
 
 def use_small_batches(spark: SparkSession) -> None:
@@ -114,3 +117,21 @@ def apply_to_texts(
         return pa.concat_arrays([compute(texts[start:stop]) for start, stop in bounds])
 
     return in_slices(readable(text))
+
+
+def map_rows(
+    rows: DataFrame, change: Callable[[Iterable[dict]], Iterator[dict]], schema: pa.Schema
+) -> DataFrame:
+    """Stream each partition through ``change``, holding a few rows at a time as Python objects."""
+
+    def stream(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        incoming = (
+            row
+            for batch in batches
+            for start in range(0, len(batch), _ROWS_AT_ONCE)
+            for row in batch.slice(start, _ROWS_AT_ONCE).to_pylist()
+        )
+        for outgoing in batched(change(incoming), _ROWS_AT_ONCE):
+            yield pa.RecordBatch.from_pylist(list(outgoing), schema)
+
+    return rows.mapInArrow(stream, from_arrow_schema(schema))
