@@ -1,14 +1,17 @@
 """Parquet output that can be changed in place without losing or doubling rows.
 
 Overwriting a Parquet folder deletes before it writes, so a job that stops midway loses the table
-it was merging into. Here new rows are written under ``_staging``, and a small manifest commits
-them. Only then do the folders they replace leave the table and the new ones enter it. If a job
-stops in between, whoever opens the table next finishes those moves. A plain Parquet read of the
-folder therefore gives each row once.
-
-A replaced folder is deleted only by the application that wrote it. Any other is set aside under
-``_retired``, for its owner to expire. A table has one writer at a time, and a query that is still
-reading a replaced folder fails rather than give part of the rows.
+it was merging into. Here new rows are written under ``_staging`` and moved into a folder of their
+own, and then a small manifest commits them. Only after that do the folders they replace leave.
+
+Opening or reading a table changes nothing in it. A reader keeps the manifest that it found, so it
+sees whole writes only, and appends never disturb it. If a rewrite takes away folders that it still
+needs, it fails rather than give part of the rows.
+
+A table has one writer at a time, which also clears away what a stopped writer left behind. Between
+writes, a plain Parquet read of the folder therefore gives each row once. A replaced folder is
+deleted only by the application that wrote it. Any other is set aside under ``_retired``, for its
+owner to expire.
 """
 
 import json
@@ -18,6 +21,7 @@ from collections.abc import Callable, Iterable
 from datetime import date
 from typing import NamedTuple
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -45,10 +49,13 @@ class VersionedTable:
     def __init__(self, spark: SparkSession, path: str, *split_by: str):
         self._spark = spark
         self._folder = Folder(spark, path)
-        self._manifest = {"version": 0, "split_by": list(split_by), "folders": [], "applied": {}}
-        if names := self._manifest_names():
-            self._manifest = json.loads(self._folder.read_text(names[-1]))
-            self._settle()
+        self._manifest = self._newest_manifest() or {
+            "version": 0,
+            "split_by": list(split_by),
+            "folders": [],
+            "applied": {},
+            "displaced": [],
+        }
         if split_by and list(split_by) != self.split_by:
             stored, asked = (", ".join(columns) for columns in (self.split_by, split_by))
             raise ValueError(f"{path} is split by {stored or 'nothing'}, not by {asked}")
@@ -75,7 +82,7 @@ class VersionedTable:
         return Counter(map(_date_of, self._manifest["folders"]))
 
     def read(self, dates: Iterable[date] | None = None) -> DataFrame:
-        """The whole table, or only the given dates."""
+        """The table as it was opened or last written here: whole, or only the given dates."""
         if not self.exists:
             raise FileNotFoundError(f"no table has been written to {self._folder.path}")
         schema = StructType.fromJson(self._manifest["schema"])
@@ -85,8 +92,11 @@ class VersionedTable:
         if not folders:
             return self._spark.createDataFrame([], schema).limit(0)
         reader = self._spark.read.schema(schema).option("basePath", self._folder.path)
-        paths = [f"{self._folder.path}/{folder}" for folder in folders]
-        return reader.parquet(*paths).select(*schema.names)
+        rows = reader.parquet(*(f"{self._folder.path}/{folder}" for folder in folders))
+        # The files are listed by now, and the list is whole unless a folder was on its way out.
+        if not set(folders) <= set(self._newest_manifest()["folders"]):
+            raise FileNotFoundError(f"{self._folder.path} was rewritten after it was opened")
+        return rows.select(*schema.names)
 
     def replace(self, rows: DataFrame, change: Change | None = None) -> None:
         """Make ``rows`` the whole table."""
@@ -95,7 +105,7 @@ class VersionedTable:
     def replace_dates(
         self, rows: DataFrame, dates: Iterable[date], change: Change | None = None
     ) -> None:
-        """Make ``rows`` the content of the given dates, leaving the other dates as they are."""
+        """Take out the given dates and add ``rows``, of whichever dates, in one commit."""
         self._write(rows, _holds(dates), change)
 
     def append(self, rows: DataFrame, change: Change | None = None) -> None:
@@ -105,56 +115,76 @@ class VersionedTable:
     def _manifest_names(self) -> list[str]:
         return self._folder.matches(f"{_MANIFESTS}/*.json")
 
+    def _newest_manifest(self) -> dict | None:
+        """A commit swaps manifests, so a listing may miss both, or name one that is then gone."""
+        while names := self._manifest_names() or self._manifest_names():
+            try:
+                return json.loads(self._folder.read_text(names[-1]))
+            except Py4JJavaError:
+                if self._folder.holds(names[-1]):
+                    raise
+        return None
+
     def _write(
         self, rows: DataFrame, displaces: Callable[[str], bool], change: Change | None
     ) -> None:
-        if self.has(change):
-            return
-        if not self.exists and self._folder.holds("[!._]*"):
-            raise FileExistsError(f"{self._folder.path} holds other data, which would be doubled")
+        self._clear_away()
+        if not self.has(change):
+            self._commit(rows, displaces, change)
+            self._clear_away()
+
+    def _commit(
+        self, rows: DataFrame, displaces: Callable[[str], bool], change: Change | None
+    ) -> None:
         number = self._manifest["version"] + 1
         version = f"version={number}-{uuid.uuid4().hex[:12]}"
+        abandoned = self._folder.matches(f"version={number}-{'[0-9a-f]' * 12}")
+        if not self.exists and self._folder.matches("[!._]*") != abandoned:
+            raise FileExistsError(f"{self._folder.path} holds other data, which would be doubled")
         rows.write.parquet(f"{self._folder.path}/{_STAGING}/{version}", partitionBy=self.split_by)
-        pattern = "/".join([_STAGING, version, *(f"{column}=*" for column in self.split_by)])
-        added = [name.removeprefix(f"{_STAGING}/") for name in self._folder.matches(pattern)]
 
+        name = _manifest_name(number)
+        if any(other >= name for other in self._manifest_names()):
+            raise FileExistsError(f"another writer has changed {self._folder.path}")
+        self._folder.move(f"{_STAGING}/{version}", version)
         before, applied = self._manifest["folders"], dict(self._manifest["applied"])
         if change:
             applied[change.source] = _with_number(applied.get(change.source, []), change.number)
+        kept = [folder for folder in before if not displaces(folder)]
+        added = self._folder.matches("/".join([version, *(f"{c}=*" for c in self.split_by)]))
+        emptied = {version, *map(_version_of, before)} - set(map(_version_of, kept + added))
+        partly = [f for f in filter(displaces, before) if _version_of(f) not in emptied]
         manifest = {
             "version": number,
             "split_by": self.split_by,
             "schema": rows.schema.jsonValue(),
-            "folders": [folder for folder in before if not displaces(folder)] + added,
+            "folders": kept + added,
             "applied": applied,
-            "staged": version,
-            "displaced": list(filter(displaces, before)),
+            "displaced": [*abandoned, *sorted(emptied), *partly],
         }
-        name = f"{_MANIFESTS}/{number:012d}.json"
-        if any(other >= name for other in self._manifest_names()):
-            raise FileExistsError(f"another writer has changed {self._folder.path}")
         self._folder.create_text(name, json.dumps(manifest))
         self._manifest = manifest
-        _own_paths.update(f"{self._folder.path}/{own}" for own in [name, version, *added])
-        self._settle()
-
-    def _settle(self) -> None:
-        """Make the visible folders those of the manifest. The last move marks this as done."""
-        version = self._manifest["staged"]
-        if not self._folder.holds(f"{_STAGING}/{version}"):
-            return
-        in_use = {folder.partition("/")[0] for folder in self._manifest["folders"]}
-        emptied = set(self._folder.matches("version=*")) - in_use - {version}
-        for name in [*emptied, *self._manifest["displaced"], *self._manifest_names()[:-1]]:
-            self._let_go(name)
-        self._folder.move(f"{_STAGING}/{version}", version)
+        _own_paths.update(f"{self._folder.path}/{own}" for own in (name, version))
 
-    def _let_go(self, name: str) -> None:
-        if (path := f"{self._folder.path}/{name}") in _own_paths:
-            _own_paths.remove(path)
-            self._folder.remove(name)
-        else:
-            self._folder.move(name, f"{_RETIRED}/{self._manifest['version']}/{name}")
+    def _clear_away(self) -> None:
+        """Let go of what the manifest in hand replaced, and of nothing newer."""
+        own = _manifest_name(self._manifest["version"])
+        older = [name for name in self._manifest_names() if name < own]
+        for name in [*self._manifest["displaced"], *older]:
+            path, root = (f"{self._folder.path}/{part}" for part in (name, _version_of(name)))
+            if _own_paths & {path, root}:
+                _own_paths.discard(path)
+                self._folder.remove(name)
+            else:
+                self._folder.move(name, f"{_RETIRED}/{self._manifest['version']}/{name}")
+
+
+def _manifest_name(number: int) -> str:
+    return f"{_MANIFESTS}/{number:012d}.json"
+
+
+def _version_of(folder: str) -> str:
+    return folder.partition("/")[0]
 
 
 def _date_of(folder: str) -> date:

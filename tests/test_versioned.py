@@ -10,6 +10,10 @@ from tests.builders import on, rows_of
 MONDAY, TUESDAY, FRIDAY = on("2024-01-01"), on("2024-01-02"), on("2024-01-05")
 
 
+def stop(*arguments):
+    raise OSError("made up for the test")
+
+
 @pytest.fixture
 def days(spark):
     return lambda *rows: spark.createDataFrame(list(rows), "day DATE, n INT")
@@ -41,21 +45,70 @@ def test_another_applications_folders_are_set_aside_and_not_deleted(spark, tmp_p
     assert len(list(inherited.glob("_retired/**/*.parquet"))) == 2
 
 
-def test_a_write_that_stops_after_its_commit_is_finished_by_the_next_user(
-    spark, tmp_path, stored, days, monkeypatch
+@pytest.mark.parametrize(("step", "monday"), [("move", 1), ("create_text", 1), ("remove", 10)])
+def test_a_stopped_write_is_whole_or_absent_for_readers_and_finished_by_its_retry(
+    spark, tmp_path, stored, days, monkeypatch, step, monday
 ):
-    def stop(*arguments):
-        raise OSError("made up for the test")
+    def write(table: VersionedTable) -> None:
+        table.replace_dates(days((MONDAY, 10)), [MONDAY], Change("a", 0))
 
     with monkeypatch.context() as patch, pytest.raises(OSError, match="made up"):
-        patch.setattr(Folder, "move", stop)
-        stored.replace_dates(days((MONDAY, 10)), [MONDAY])
+        patch.setattr(Folder, step, stop)
+        write(stored)
 
+    left_behind = set(tmp_path.rglob("*"))
+    reopened = VersionedTable(spark, str(tmp_path))
+    assert rows_of(reopened.read()) == [(MONDAY, monday), (TUESDAY, 2), (FRIDAY, 5)]
+    assert set(tmp_path.rglob("*")) == left_behind
+
+    write(reopened)
     expected = [(MONDAY, 10), (TUESDAY, 2), (FRIDAY, 5)]
     assert rows_of(VersionedTable(spark, str(tmp_path)).read()) == expected
     assert rows_of(spark.read.parquet(str(tmp_path)), "day", "n") == expected
 
 
+def test_a_first_write_that_stopped_can_be_repeated(spark, tmp_path, days, monkeypatch):
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="made up"):
+        patch.setattr(Folder, "create_text", stop)
+        publish(days((MONDAY, 1)), str(tmp_path))
+    publish(days((MONDAY, 1)), str(tmp_path))
+    assert rows_of(spark.read.parquet(str(tmp_path)), "n") == [(1,)]
+
+
+@pytest.mark.parametrize("step", ["matches", "read_text"])
+def test_commits_between_any_two_steps_of_a_reader_lose_nothing(
+    spark, tmp_path, stored, days, monkeypatch, step
+):
+    plain = getattr(Folder, step)
+
+    def overtaken(folder: Folder, name: str):
+        found = plain(folder, name)
+        monkeypatch.undo()
+        stored.append(days((MONDAY, 7)))
+        stored.append(days((MONDAY, 8)))
+        return found
+
+    monkeypatch.setattr(Folder, step, overtaken)
+    seen = rows_of(VersionedTable(spark, str(tmp_path)).read(), "n")
+
+    everything = [(1,), (2,), (5,), (7,), (8,)]
+    assert seen in (everything[:3], everything)
+    assert rows_of(VersionedTable(spark, str(tmp_path)).read(), "n") == everything
+
+
+def test_a_reader_keeps_its_rows_through_appends_and_fails_after_a_rewrite(
+    spark, tmp_path, stored, days
+):
+    reader = VersionedTable(spark, str(tmp_path))
+    stored.append(days((MONDAY, 7)))
+    assert reader.read().count() == 3
+
+    stored.replace_dates(days((MONDAY, 9)), [MONDAY])
+    assert rows_of(reader.read([FRIDAY])) == [(FRIDAY, 5)]
+    with pytest.raises(Exception, match="PATH_NOT_FOUND|rewritten"):
+        reader.read()
+
+
 def test_changes_may_come_in_any_order(stored, days):
     for number in (5, 2, 3, 5, 4, 2):
         stored.append(days((MONDAY, 100 + number)), Change("a", number))
