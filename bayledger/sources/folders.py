@@ -72,6 +72,9 @@ class Folder:
         if not moved and self._files.exists(source):
             raise OSError(f"could not move {name} to {new_name} in {self.path}")
 
+    def size(self, name: str) -> int:
+        return self._files.getFileStatus(self._child(name)).getLen()
+
     def read_text(self, name: str) -> str:
         stream = self._files.open(self._child(name))
         try:

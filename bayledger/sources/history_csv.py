@@ -5,17 +5,23 @@ folder of part files. :func:`scan_centre_lines` reads the older layout of one ev
 ``parking.csv`` and ``traffic.csv`` per centre, which crashes and merges have often damaged.
 """
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StringType, StructField, StructType, TimestampNTZType
 
 from bayledger.functions.binding import let, with_column_once
 from bayledger.schemas import HISTORIES
+from bayledger.sources.folders import Folder
 from bayledger.workspace import materialise
 
+_LINE_END = "\r\n"
+
 # The file format: a header, doubled quotes, whole seconds, and text that is never trimmed.
 _DIALECT = {
     "header": "true",
+    "lineSep": _LINE_END,
     "escape": '"',
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss",
     "dateFormat": "yyyy-MM-dd",
@@ -23,8 +29,9 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
-# Quoted text may span lines, so one task reads a part file. This keeps it to about 100 MB.
-_ROWS_PER_FILE = 2_000_000
+# Quoted text may span lines, so one task reads a part file. This keeps it to about 100 MB. As a
+# power of two, it also divides the number with which each partition's row ids start.
+_ROWS_PER_FILE = 2**21
 
 # The bytes that the line reader skips at the start of a file that has such a mark.
 _BYTE_ORDER_MARK = 3
@@ -45,11 +52,34 @@ def append_history(rows: DataFrame, path: str, feed: str) -> None:
     """Add ``rows`` to the feed's CSV history, creating the folder if needed.
 
     Every append makes new part files with a header each; earlier files are not touched, and
-    nothing is deduplicated. A line feed inside a label is written as CRLF, like every line end;
-    :func:`read_history` turns it back, but other CSV readers don't.
+    nothing is deduplicated. The lines are put together here because Spark's CSV writer would turn
+    a line feed inside a label into CRLF. This way any CSV reader gets each label back unchanged.
     """
-    writer = rows.select(*HISTORIES[feed].names).write.option("maxRecordsPerFile", _ROWS_PER_FILE)
-    writer.options(**_DIALECT).csv(path, mode="append", lineSep="\r\n", emptyValue="")
+    header = ",".join(HISTORIES[feed].names) + _LINE_END
+    opens_file = F.monotonically_increasing_id() % _ROWS_PER_FILE == 0
+    line = F.concat_ws(",", *map(_spelled, HISTORIES[feed]))
+    lines = rows.select(F.concat(F.when(opens_file, header).otherwise(""), line))
+
+    folder, staging = Folder(rows.sparkSession, path), f"_staging-{uuid.uuid4().hex}"
+    writer = lines.write.option("maxRecordsPerFile", _ROWS_PER_FILE)
+    writer.text(f"{folder.path}/{staging}", compression="none", lineSep=_LINE_END)
+    for file in folder.matches(f"{staging}/part-*"):
+        name = file.removeprefix(f"{staging}/").removesuffix(".txt") + ".csv"
+        if folder.size(file):
+            folder.move(file, name)
+        else:
+            folder.create_text(name, header)
+    folder.remove(staging)
+
+
+def _spelled(field: StructField) -> Column:
+    text = F.col(field.name).cast(field.dataType).cast("string")
+    if field.dataType == TimestampNTZType():
+        text = F.substring_index(text, ".", 1)
+    elif field.dataType == StringType():
+        quoted = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
+        text = F.when(F.greatest(*map(text.contains, ',"\r\n')), quoted).otherwise(text)
+    return F.coalesce(text, F.lit(""))
 
 
 def read_history(spark: SparkSession, path: str, feed: str) -> DataFrame:

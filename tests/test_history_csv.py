@@ -1,5 +1,7 @@
 """Writing and reading CSV histories. All lines are made up, and many are damaged on purpose."""
 
+import csv
+import io
 import random
 
 import pytest
@@ -44,6 +46,21 @@ def test_appends_read_back_without_loss_and_leave_earlier_files_alone(spark, tmp
 
     assert rows_of(history_csv.read_history(spark, str(tmp_path), "traffic")) == sorted(rows * 2)
     assert {file: file.read_bytes() for file in first_files} == first_files
+    texts = (io.StringIO(content.decode(), newline="") for content in first_files.values())
+    by_another_reader = [line["alert_level"] for text in texts for line in csv.DictReader(text)]
+    assert sorted(by_another_reader) == sorted([*labels, HEADER])
+
+
+def test_every_file_has_one_header_also_without_rows(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(history_csv, "_ROWS_PER_FILE", 4)
+    history = table(spark, "traffic_history", [(1, TIME, None, 0, 0.5, "RED")] * 20).coalesce(2)
+    for rows in (history, history.limit(0)):
+        history_csv.append_history(rows, str(tmp_path), "traffic")
+
+    files = [file.read_text().splitlines() for file in tmp_path.glob("[!.]*")]
+    assert [[line for line in file if HEADER in line] for file in files] == [f[:1] for f in files]
+    assert (min(map(len, files)), max(map(len, files))) == (1, 5)
+    assert history_csv.read_history(spark, str(tmp_path), "traffic").count() == 20
 
 
 def test_good_lines_are_typed_and_bad_lines_are_kept_apart(spark, tmp_path):
