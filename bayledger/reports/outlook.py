@@ -14,6 +14,7 @@ from bayledger.operators.forecasts import (
     spell_levels,
 )
 from bayledger.operators.histories import newest_retrieval
+from bayledger.session import shuffle_partitions
 
 FORECAST_DATE = ("centre_id", "datestamp")
 
@@ -27,10 +28,26 @@ def latest_forecast(traffic: DataFrame, as_of: str | None = None) -> DataFrame:
     """For each forecast date, all rows of the newest retrieval that covers it, unchanged.
 
     ``as_of``, a wall-clock time such as ``2023-09-18 08:00:00``, hides later retrievals.
-    Spark applies a top-1 rank before the shuffle too, so each task sends only its own newest rows.
+
+    Rows are first ranked within the partition that they were read in, before the shuffle too. Copies
+    among those winners then meet only as counts, and are written out again by many tasks.
     """
-    rank = F.rank().over(Window.partitionBy(*FORECAST_DATE).orderBy(F.desc("retrieved_at")))
-    return _known_at(traffic, as_of).withColumn("rank", rank).where(F.col("rank") == 1).drop("rank")
+
+    def newest(rows: DataFrame, *salt: str) -> DataFrame:
+        by_age = Window.partitionBy(*FORECAST_DATE, *salt).orderBy(F.desc("retrieved_at"))
+        return rows.withColumn("_rank", F.rank().over(by_age)).where(F.col("_rank") == 1)
+
+    return (
+        _known_at(traffic, as_of)
+        .withColumn("_salt", F.spark_partition_id())
+        .transform(newest, "_salt")
+        .groupBy(*traffic.columns, "_salt")
+        .agg(F.count("*").cast("int").alias("_copies"))
+        .transform(newest)
+        .repartition(shuffle_partitions(traffic.sparkSession), *FORECAST_DATE, "_salt")
+        .withColumn("_copy", F.explode(F.array_repeat(F.lit(True), "_copies")))
+        .select(*traffic.columns)
+    )
 
 
 def red_hours_this_week(traffic: DataFrame, as_of: str | None = None) -> DataFrame:

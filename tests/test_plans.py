@@ -76,11 +76,11 @@ def test_verdicts_on_the_feeds_do_not_read_the_pages(spark, data_dir):
     assert "page_html" not in plan_of(named_queries()["run_summary"](spark, data_dir))
 
 
-def test_the_latest_forecast_drops_old_rows_before_its_only_shuffle(spark, data_dir):
+def test_the_latest_forecast_drops_old_rows_before_its_first_shuffle(spark, data_dir):
     with as_if_large(spark):
         plan = plan_of(forecast_plans.latest_forecast(spark, data_dir))
-    assert (plan.count("FileScan"), plan.count("Exchange")) == (1, 1)
-    assert re.search("WindowGroupLimit.*Partial", plan.partition("Exchange")[2])
+    assert (plan.count("FileScan"), plan.count("Exchange")) == (1, 3)
+    assert re.search("WindowGroupLimit.*Partial", plan.rpartition("Exchange")[2])
 
 
 def test_filters_and_column_choices_reach_the_scan(spark, data_dir):
