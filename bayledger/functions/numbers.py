@@ -40,3 +40,16 @@ def fill(occupied: str, vacant: str) -> Column:
 def clamp(value: Column, low: float = 0.0, high: float = 1.0) -> Column:
     """``value`` held between two bounds; null stays null."""
     return F.when(value < low, low).when(value > high, high).otherwise(value)
+
+
+def whole_percent(part: Column, rest: Column) -> Column:
+    """``part`` as a percentage of both counts, rounded down exactly."""
+    as_longs = F.call_function("div", 100 * part, part + rest)
+    wide = part.cast("decimal(19)")
+    as_decimals = F.call_function("div", 100 * wide, wide + rest)
+    return F.when(F.greatest(part, rest) < 2**56, as_longs).otherwise(as_decimals).cast("int")
+
+
+def row_hash(*columns: str) -> Column:
+    """A 64-bit hash that tells which columns are null. Spark's own passes over those."""
+    return F.xxhash64(*columns, *(F.col(column).isNull() for column in columns))

@@ -24,6 +24,7 @@ from bayledger.functions.binding import let
 FETCH_FAILED = "fetch_failed"
 INVALID_JSON = "invalid_json"
 INVALID_PAYLOAD = "invalid_payload"
+REJECT_REASONS = (FETCH_FAILED, INVALID_JSON, INVALID_PAYLOAD, json.OVER_LIMIT)
 
 # The members each feed must have. Leaves stay variants so that their JSON types can be checked.
 _PARKING_MEMBERS = """struct<

@@ -17,6 +17,9 @@ from bayledger.schemas import CAR_PARK, UNKNOWN_LETTER
 # The fill from which a car park counts as full.
 FULL_FROM = 0.95
 
+# Full readings that lie this far apart, or further, belong to different episodes.
+EPISODE_ENDS_AFTER_S = 45 * clock.MINUTE
+
 # The hours of day that make up a car park's profile.
 PROFILE_HOURS = range(8, 22)
 

@@ -19,6 +19,12 @@ TRIGGER_KINDS = ("dispatch", "schedule")
 FORECAST_DAYS = 7
 
 
+def trigger_kind() -> Column:
+    """A run's trigger if it is a known one, else ``other``; named ``kind``."""
+    trigger = F.col("trigger_kind")
+    return F.when(trigger.isin(*TRIGGER_KINDS), trigger).otherwise("other").alias("kind")
+
+
 def daily_health(captures: DataFrame, fallback_regions: DataFrame) -> DataFrame:
     """Each centre's failed feeds and warnings per date."""
     parking_ok, traffic_ok = F.col("parking_ok"), F.col("traffic_ok")
@@ -95,13 +101,12 @@ def gaps(parking: DataFrame) -> DataFrame:
 def trigger_reliability(captures: DataFrame) -> DataFrame:
     """Which half hours each kind of trigger covered per centre and date, and how punctually."""
     second = clock.local_seconds("captured_at")
-    trigger = F.col("trigger_kind")
     # Counting runs per second first leaves at most 86,400 rows for each centre, date and kind.
     delays = captures.groupBy(
         "centre_id",
         clock.date_of(clock.local_time("captured_at")).alias("run_date"),
         clock.period_no(second, clock.HALF_HOUR).alias("tick"),
-        F.when(trigger.isin(*TRIGGER_KINDS), trigger).otherwise("other").alias("kind"),
+        trigger_kind(),
         F.pmod(second, F.lit(clock.HALF_HOUR)).alias("delay_s"),
     ).agg(F.count("*").alias("n_runs"))
     tick = Window.partitionBy("centre_id", "run_date", "tick")

@@ -16,6 +16,9 @@ from pyspark.sql.types import (
 
 FEEDS = ("parking", "traffic")
 
+# The column of a capture that holds the response of each source.
+RESPONSES = {"parking": "parking_body", "traffic": "traffic_body", "page": "page_html"}
+
 # Car park letters: the five a complete run lists, the private one, and the mark of an
 # unresolved id.
 PUBLIC_LETTERS = ("A", "B", "C", "E", "F")

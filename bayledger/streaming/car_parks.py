@@ -104,7 +104,7 @@ class FullEpisodes(LiveView):
         keys=[*_HALF_HOUR, "retrieved_at"], split_by="run_date", measures={"counts": F.max}
     )
     spans = LayeredUpsert(keys=_HALF_HOUR, split_by="run_date", measures={"span": F.max})
-    ends_after_s = 45 * clock.MINUTE
+    ends_after_s = readings.EPISODE_ENDS_AFTER_S
 
     def prepare(self, parking_history: DataFrame) -> DataFrame:
         return parking_history.where(readings.is_usable()).select(

@@ -10,12 +10,10 @@ from bayledger.jobs.upsert import LayeredUpsert, Upsert
 from bayledger.operators import runs
 from bayledger.operators.histories import run_date
 from bayledger.operators.sequences import with_extremes
+from bayledger.schemas import RESPONSES
 from bayledger.sources.versioned import Change, VersionedTable
 from bayledger.streaming.view import LiveView
 
-# The column that holds the response of each source.
-_RESPONSES = {"parking": "parking_body", "traffic": "traffic_body", "page": "page_html"}
-
 _TICK = ["centre_id", "tick_at", "run_date"]
 
 
@@ -32,7 +30,7 @@ class KeptRuns(LiveView):
     upsert = Upsert(keys=_TICK, split_by="run_date", measures={"best": F.min, "n_runs": F.sum})
 
     def prepare(self, captures: DataFrame) -> DataFrame:
-        n_missing = sum(F.col(column).isNull().cast("int") for column in _RESPONSES.values())
+        n_missing = sum(F.col(column).isNull().cast("int") for column in RESPONSES.values())
         best_first = F.struct(n_missing.alias("n_missing"), "captured_at", "run_id")
         return _with_tick(captures).select(
             *_TICK, best_first.alias("best"), F.lit(1).alias("n_runs")
@@ -43,7 +41,7 @@ class KeptRuns(LiveView):
             "centre_id",
             "tick_at",
             "best.run_id",
-            (len(_RESPONSES) - F.col("best.n_missing")).alias("n_responses"),
+            (len(RESPONSES) - F.col("best.n_missing")).alias("n_responses"),
             (F.col("n_runs") - 1).alias("n_dropped"),
         )
 
@@ -56,13 +54,13 @@ class FetchAlarms(LiveView):
 
     streams = ("captures",)
     upsert = Upsert(
-        keys=_TICK, split_by="run_date", measures=dict.fromkeys(["n_runs", *_RESPONSES], F.sum)
+        keys=_TICK, split_by="run_date", measures=dict.fromkeys(["n_runs", *RESPONSES], F.sum)
     )
     window_s = 2 * clock.HOUR
     min_failures = 2
 
     def prepare(self, captures: DataFrame) -> DataFrame:
-        failures = [F.col(c).isNull().cast("int").alias(source) for source, c in _RESPONSES.items()]
+        failures = [F.col(c).isNull().cast("int").alias(source) for source, c in RESPONSES.items()]
         return _with_tick(captures).select(*_TICK, F.lit(1).alias("n_runs"), *failures)
 
     def read(self) -> DataFrame:
