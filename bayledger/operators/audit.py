@@ -27,12 +27,12 @@ def verdicts(runs: DataFrame) -> DataFrame:
     return runs.select(*RUN, "captured_at", F.inline(F.array(*responses)))
 
 
-def rejected_bodies(runs: DataFrame) -> DataFrame:
-    """One row per rejected response, with its text unchanged."""
+def rejected_bodies(runs: DataFrame, *more: Column) -> DataFrame:
+    """One row per rejected response, with its text unchanged and ``more`` of its verdict."""
     return (
         verdicts(runs)
         .where(F.col("reject_reason").isNotNull())
-        .select("run_id", "feed", "centre_id", "reject_reason", "body")
+        .select("run_id", "feed", "centre_id", "reject_reason", "body", *more)
     )
 
 

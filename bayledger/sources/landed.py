@@ -5,13 +5,15 @@ in one place. Here tasks list the tree level by level and then read each run's o
 folder names are shuffled and nothing is gathered.
 """
 
+import os
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from fnmatch import fnmatchcase
+from functools import partial
 from itertools import batched, takewhile
 
 import pyarrow as pa
-from pyarrow.fs import FileSelector, FileSystem, FileType
+from pyarrow.fs import FileSelector, FileSystem, FileType, LocalFileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,8 +28,11 @@ RESPONSE_FILES = {
     "page_html": "page.html",
 }
 
+RAW_RUNS = f"centre_id BIGINT, run_id BIGINT, {' BINARY, '.join(RESPONSE_FILES)} BINARY"
+
 _LEVELS = ("centre_id=", "run_id=")
 _RUN_FOLDER = r"/centre_id=(-?[0-9]+)/run_id=([1-9][0-9]{0,9})\z"
+_NAMES_AT_ONCE = 10_000
 _RUNS_AT_ONCE = 128
 
 
@@ -40,6 +45,12 @@ def scan_captures(spark: SparkSession, root: str) -> DataFrame:
     A missing or empty file is a failed fetch, and so is JSON that is not valid UTF-8. The page is
     only searched, so its bad bytes are replaced instead. Any other file is ignored.
     """
+    location, runs = list_runs(spark, root)
+    return as_captures(runs.mapInArrow(partial(read_runs, location=location), RAW_RUNS))
+
+
+def list_runs(spark: SparkSession, root: str) -> tuple[str, DataFrame]:
+    """A location, and the ``centre_id``, ``run_id`` and ``folder`` of each run folder under it."""
     location, patterns = _split_root(spark, root)
     n_tasks = shuffle_partitions(spark)
     folders = spark.range(1, numPartitions=1).select(F.lit("").alias("folder"))
@@ -52,7 +63,26 @@ def scan_captures(spark: SparkSession, root: str) -> DataFrame:
         F.regexp_extract(full_name, _RUN_FOLDER, 2).try_cast("bigint").alias("run_id"),
         "folder",
     ).where(F.col("centre_id").isNotNull())
-    return _read_responses(runs, location).select(
+    return location, runs
+
+
+def read_runs(listed: Iterable[pa.RecordBatch], location: str) -> Iterator[pa.RecordBatch]:
+    """Within a task, the ``RAW_RUNS`` of those listed run folders that hold any response."""
+    file_system, base = resolve_shared(location)
+    for batch in listed:
+        for start in range(0, len(batch), _RUNS_AT_ONCE):
+            part = batch.slice(start, _RUNS_AT_ONCE)
+            found = [_read_run(file_system, base + name) for name in part["folder"].to_pylist()]
+            for column, file in RESPONSE_FILES.items():
+                contents = pa.array([run.get(file) for run in found], pa.binary())
+                part = part.append_column(column, contents)
+            if any(found):
+                yield part.drop_columns("folder").filter([bool(run) for run in found])
+
+
+def as_captures(raw_runs: DataFrame) -> DataFrame:
+    """Runs with their responses as text, and the instant that their number stands for."""
+    return raw_runs.select(
         "centre_id",
         "run_id",
         F.timestamp_seconds("run_id").alias("captured_at"),
@@ -81,17 +111,24 @@ def _subfolders(folders: DataFrame, location: str, pattern: str) -> DataFrame:
     def list_them(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         file_system, base = resolve_shared(location)
         for parent in (parent for batch in batches for parent in batch["folder"].to_pylist()):
-            found = (
-                f"{parent}/{entry.base_name}"
-                for entry in file_system.get_file_info(FileSelector(base + parent))
-                if entry.type == FileType.Directory and fnmatchcase(entry.base_name, pattern)
-            )
-            for names in batched(found, 10_000):
-                yield pa.record_batch({"folder": names})
+            names = _folder_names(file_system, base + parent)
+            found = (f"{parent}/{name}" for name in names if fnmatchcase(name, pattern))
+            for piece in batched(found, _NAMES_AT_ONCE):
+                yield pa.record_batch({"folder": piece})
 
     return folders.mapInArrow(list_them, "folder STRING")
 
 
+def _folder_names(file_system: FileSystem, folder: str) -> Iterator[str]:
+    """On a mount, names are streamed and no entry is looked up. Arrow lists other stores whole."""
+    if isinstance(file_system, LocalFileSystem):
+        with os.scandir(folder) as entries:
+            yield from (entry.name for entry in entries if entry.is_dir())
+    else:
+        entries = file_system.get_file_info(FileSelector(folder))
+        yield from (entry.base_name for entry in entries if entry.type == FileType.Directory)
+
+
 def _read_run(file_system: FileSystem, folder: str) -> dict[str, bytes]:
     responses = {}
     for entry in file_system.get_file_info(FileSelector(folder)):
@@ -99,19 +136,3 @@ def _read_run(file_system: FileSystem, folder: str) -> dict[str, bytes]:
             with file_system.open_input_file(entry.path) as file:
                 responses[entry.base_name] = file.read()
     return responses
-
-
-def _read_responses(runs: DataFrame, location: str) -> DataFrame:
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        file_system, base = resolve_shared(location)
-        for batch in batches:
-            for start in range(0, len(batch), _RUNS_AT_ONCE):
-                part = batch.slice(start, _RUNS_AT_ONCE)
-                found = [_read_run(file_system, base + name) for name in part["folder"].to_pylist()]
-                for column, file in RESPONSE_FILES.items():
-                    contents = pa.array([run.get(file) for run in found], pa.binary())
-                    part = part.append_column(column, contents)
-                yield part.drop_columns("folder").filter([bool(run) for run in found])
-
-    responses = ", ".join(f"{column} BINARY" for column in RESPONSE_FILES)
-    return runs.mapInArrow(read, f"centre_id BIGINT, run_id BIGINT, {responses}")

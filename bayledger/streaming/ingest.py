@@ -5,13 +5,18 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bayledger.functions import clock
 from bayledger.operators import audit, parking, runs, traffic
+from bayledger.operators.histories import run_date
 from bayledger.schemas import HISTORIES
 from bayledger.sources.histories import as_stored, open_history
 from bayledger.sources.versioned import Change, VersionedTable
+from bayledger.streaming.arrivals import Arrivals
 from bayledger.streaming.runner import read_stream, run_stream, stream_id
 from bayledger.workspace import Scratch, run_together
 
+INGESTED_TABLES = (*HISTORIES, "messages", "quarantine")
+
 
 def ingest_stream(
     captures_dir: str,
@@ -44,37 +49,85 @@ def ingest_stream(
 
     def write_batch(batch: DataFrame, number: int) -> None:
         change = Change(stream_id(spark, checkpoint_dir), number)
-
-        def append(table: str, rows: DataFrame) -> None:
-            if table in HISTORIES:
-                open_history(spark, f"{output_dir}/{table}").append(as_stored(rows, table), change)
-            else:
-                VersionedTable(spark, f"{output_dir}/{table}").append(rows, change)
-
-        def append_the_small_tables() -> None:
-            with Scratch(spark) as scratch:
-                judged = runs.slimmed(runs.parse_page(runs.judged_runs(batch)))
-                judged = scratch.table(judged, "judged")
-                run_together(
-                    spark,
-                    lambda: append("parking", parking.lettered_entries(judged, fallback_regions)),
-                    lambda: append("messages", audit.run_messages(judged, fallback_regions)),
-                    lambda: append("quarantine", audit.rejected_bodies(judged)),
-                )
-
-        def append_parking() -> None:
-            append("parking", parking.snapshots(batch, fallback_regions))
-
-        run_together(
-            spark,
-            append_parking if histories_only else append_the_small_tables,
-            lambda: append("traffic", traffic.forecasts(batch)),
-        )
+        _append_batch(batch, fallback_regions, output_dir, change, histories_only)
 
     run_stream(captures.writeStream.foreachBatch(write_batch), checkpoint_dir, continuous)
 
 
+def ingest_landed_stream(
+    landing_dir: str,
+    fallback_regions: DataFrame,
+    output_dir: str,
+    checkpoint_dir: str,
+    continuous: bool = False,
+    sweep_every_s: int = clock.HALF_HOUR,
+) -> None:
+    """:func:`ingest_stream` for run folders as they land in a tree, which is left untouched.
+
+    Each folder is ingested once, however late it comes and whatever times its files carry. It must
+    appear whole, for instance by a rename. The job ends when it has caught up or, if
+    ``continuous``, looks for new folders again and again until it is stopped.
+    """
+    spark = fallback_regions.sparkSession
+    arrivals = Arrivals(spark, landing_dir, f"{checkpoint_dir}/arrivals")
+
+    def write_batch(batch: DataFrame, number: int) -> None:
+        change = Change(stream_id(spark, checkpoint_dir), number)
+        with Scratch(spark) as scratch:
+            # Opening three small files per run is the dear part, so it is done once for all tables.
+            _append_batch(scratch.table(batch, "landed"), fallback_regions, output_dir, change)
+
+    arrivals.sweep()
+    writer = arrivals.stream().writeStream.foreachBatch(write_batch)
+    writer = writer.trigger(processingTime="5 seconds" if continuous else "0 seconds")
+    query = writer.option("checkpointLocation", checkpoint_dir).start()
+    try:
+        if not continuous:
+            query.processAllAvailable()
+        while continuous and not query.awaitTermination(sweep_every_s):
+            arrivals.sweep()
+    finally:
+        query.stop()
+
+
 def read_ingested(spark: SparkSession, output_dir: str, table: str) -> DataFrame:
-    """The committed rows of one of the tables that :func:`ingest_stream` writes."""
+    """The rows that one of the ``INGESTED_TABLES`` holds now. Later batches don't change them."""
     rows = VersionedTable(spark, f"{output_dir}/{table}").read()
-    return rows.select(*HISTORIES[table].names) if table in HISTORIES else rows
+    return rows.select(*HISTORIES[table].names) if table in HISTORIES else rows.drop("run_date")
+
+
+def _append_batch(
+    batch: DataFrame,
+    fallback_regions: DataFrame,
+    output_dir: str,
+    change: Change,
+    histories_only: bool = False,
+) -> None:
+    spark = fallback_regions.sparkSession
+
+    def append(table: str, rows: DataFrame) -> None:
+        if table in HISTORIES:
+            open_history(spark, f"{output_dir}/{table}").append(as_stored(rows, table), change)
+        else:
+            VersionedTable(spark, f"{output_dir}/{table}", "run_date").append(rows, change)
+
+    def append_the_small_tables() -> None:
+        with Scratch(spark) as scratch:
+            judged = scratch.table(runs.slimmed(runs.parse_page(runs.judged_runs(batch))), "judged")
+            messages = audit.run_messages(judged, fallback_regions).select("*", run_date())
+            captured_on = clock.date_of(clock.local_time("captured_at")).alias("run_date")
+            run_together(
+                spark,
+                lambda: append("parking", parking.lettered_entries(judged, fallback_regions)),
+                lambda: append("messages", messages),
+                lambda: append("quarantine", audit.rejected_bodies(judged, captured_on)),
+            )
+
+    def append_parking() -> None:
+        append("parking", parking.snapshots(batch, fallback_regions))
+
+    run_together(
+        spark,
+        append_parking if histories_only else append_the_small_tables,
+        lambda: append("traffic", traffic.forecasts(batch)),
+    )

@@ -6,6 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bayledger.functions import clock
+from bayledger.sources.archives import unpack_landed_files
+from bayledger.sources.landed import RESPONSE_FILES
+from bayledger.workspace import materialise
 
 
 def replay(
@@ -27,6 +30,33 @@ def replay(
         yield inboxes
 
 
+def replay_landed_files(
+    landed_files: DataFrame, landing_dir: str, n_deliveries: int = 3
+) -> Iterator[None]:
+    """Restore archived files to their tree, whole folders at a time, yielding after each delivery.
+
+    The archive doesn't say when a folder landed, so no order is assumed: a centre's oldest run
+    comes last, its newest first, and the others in any delivery.
+    """
+    folder = F.substring_index("file_path", "/", 1)
+    run_id = F.regexp_extract(folder, r"^run_id=([1-9][0-9]{0,9})\z", 1).try_cast("bigint")
+    is_response = F.substr("file_path", F.length(folder) + 2).isin(*RESPONSE_FILES.values())
+    ends = (
+        landed_files.where(is_response & (F.length("content") > 0))
+        .groupBy("centre_id")
+        .agg(F.min(run_id).alias("oldest"), F.max(run_id).alias("newest"))
+    )
+    files = landed_files.join(materialise(ends, "run-ranges"), "centre_id", "left")
+    delivery = (
+        F.when(run_id == F.col("oldest"), n_deliveries - 1)
+        .when(run_id == F.col("newest"), 0)
+        .otherwise(F.pmod(F.xxhash64("centre_id", folder), F.lit(n_deliveries)))
+    )
+    for number in range(n_deliveries):
+        unpack_landed_files(files.where(delivery == number), landing_dir)
+        yield
+
+
 def _first_and_last(table: str, rows: DataFrame) -> list[int]:
     """The wall-clock seconds of a table's first and last arrival; none if it is empty."""
     if table == "captures":
