@@ -8,12 +8,16 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from bayledger.jobs import ingest, upkeep
+from bayledger.jobs.reconcile import reconcile_history
 from bayledger.plans.catalogue import named_queries
+from bayledger.reports.overview import overview
 from bayledger.schemas import FEEDS, HISTORIES
 from bayledger.session import build_session
 from bayledger.sources.tables import read_table
 from bayledger.streaming import car_parks, collection, forecasts
-from bayledger.streaming.ingest import ingest_stream
+from bayledger.streaming.bursts import PollingBursts
+from bayledger.streaming.ingest import INGESTED_TABLES, ingest_landed_stream, ingest_stream
+from bayledger.streaming.silence import SilentCentres
 
 LIVE_VIEWS = {
     "availability-board": car_parks.AvailabilityBoard,
@@ -22,6 +26,8 @@ LIVE_VIEWS = {
     "kept-runs": collection.KeptRuns,
     "fetch-alarms": collection.FetchAlarms,
     "late-runs": collection.LateRuns,
+    "silent-centres": SilentCentres,
+    "polling-bursts": PollingBursts,
     "current-forecast": forecasts.CurrentForecast,
     "red-notices": forecasts.RedNotices,
     "forecast-misses": forecasts.ForecastMisses,
@@ -76,6 +82,18 @@ def ingest_new(spark: SparkSession, args: argparse.Namespace) -> None:
     )
 
 
+def ingest_landing(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Append each run folder not yet seen to both stored histories and the log, exactly once."""
+    maps = _input(spark, args, "fallback_regions")
+    ingest_landed_stream(args.landing, maps, args.output, args.checkpoint, args.continuous)
+
+
+def analyse(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Report mean occupied spaces and RED rows from what ingestion has written so far."""
+    histories = (read_table(spark, f"{feed}_history", f"{args.histories}/{feed}") for feed in FEEDS)
+    _deliver(overview(*histories), args.output)
+
+
 def import_csv(spark: SparkSession, args: argparse.Namespace) -> None:
     """Turn single-centre CSV histories into the two history tables of a data folder."""
     rows = ingest.import_centre_histories(
@@ -106,6 +124,17 @@ def compact(spark: SparkSession, args: argparse.Namespace) -> None:
     upkeep.compact_history(_history(spark, args), args.feed, args.table)
 
 
+def merge_batches(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Merge the many small folders of a stream's four tables into one per date."""
+    for table in INGESTED_TABLES:
+        upkeep.merge_batches(spark, f"{args.histories}/{table}")
+
+
+def reconcile(spark: SparkSession, args: argparse.Namespace) -> None:
+    """List the rows that a CSV history and a stored history hold a different number of times."""
+    _deliver(reconcile_history(spark, args.csv, args.table, args.feed), args.output)
+
+
 def clean(spark: SparkSession, args: argparse.Namespace) -> None:
     """Write one reading per car park and second, and set unusable rows aside."""
     upkeep.publish_readings(_input(spark, args, "parking_history"), args.table, args.quarantine)
@@ -157,10 +186,14 @@ def _add_locations(parser: argparse.ArgumentParser, *locations: str) -> None:
         parser.add_argument(f"--{location.replace('_', '-')}", required=True, metavar="PATH")
 
 
-def _add_stream_options(parser: argparse.ArgumentParser) -> None:
+def _add_continuous(parser: argparse.ArgumentParser) -> None:
     parser.add_argument(
         "--continuous", action="store_true", help="run every 30 minutes, not just until caught up"
     )
+
+
+def _add_stream_options(parser: argparse.ArgumentParser) -> None:
+    _add_continuous(parser)
     parser.add_argument("--max-bytes-per-batch", type=int, help="work a backlog off in batches")
 
 
@@ -195,6 +228,9 @@ def build_parser() -> argparse.ArgumentParser:
     sub = command(ingest_new, "captures", "fallback_regions", "output", "checkpoint")
     sub.add_argument("--landed-from", type=_instant, help="pass over runs that landed earlier")
     _add_stream_options(sub)
+    sub = command(ingest_landing, "landing", "fallback_regions", "output", "checkpoint")
+    _add_continuous(sub)
+    command(analyse, "histories").add_argument("--output", metavar="PATH")
     sub = command(import_csv, "files", "output")
     sub.add_argument("--centre-id", type=int, help="whose files they are, if no folder name says")
 
@@ -202,6 +238,10 @@ def build_parser() -> argparse.ArgumentParser:
     sub = command(compact, "table")
     sub.add_argument("feed", choices=FEEDS)
     sub.add_argument("--history", metavar="PATH", help="what to compact, if not the table itself")
+    command(merge_batches, "histories")
+    sub = command(reconcile, "csv", "table")
+    sub.add_argument("feed", choices=FEEDS)
+    sub.add_argument("--output", metavar="PATH")
     command(backfill, "captures", "fallback_regions", "table")
     command(catch_up, "captures", "table")
     command(clean, "parking_history", "table", "quarantine")

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from bayledger.reports import occupancy, summaries
+from bayledger.reports import occupancy, summaries, visits
 from bayledger.sources.tables import Tables
 from bayledger.sources.versioned import publish
 from bayledger.workspace import scratch_dir
@@ -64,6 +64,12 @@ def overflow_alternatives(spark: SparkSession, data_dir: str) -> DataFrame:
     return occupancy.overflow_alternatives(Tables(spark, data_dir).parking_history)
 
 
+def best_visit_tradeoffs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each weekday's car parks and hours that no other beats on fill, spread and RED risk."""
+    tables = Tables(spark, data_dir)
+    return visits.best_tradeoffs(tables.parking_history, tables.traffic_history)
+
+
 def approx_fill_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a fill histogram per centre and date, and estimate percentiles from those alone."""
     histograms = summaries.daily_fill_histograms(Tables(spark, data_dir).parking_history)

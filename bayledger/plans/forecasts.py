@@ -55,6 +55,12 @@ def approx_distinct_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     return summaries.distinct_values(publish(sketches, scratch_dir(spark, "value-sketches")))
 
 
+def forecast_carry_over(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store a sketch per centre and date, and estimate from those what stays, comes and goes."""
+    sketches = summaries.daily_value_sketches(Tables(spark, data_dir).traffic_history)
+    return summaries.carry_over(publish(sketches, scratch_dir(spark, "daily-sketches")))
+
+
 def snapshots_with_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every parking snapshot with the forecast that was known for it."""
     tables = Tables(spark, data_dir)

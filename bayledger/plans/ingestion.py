@@ -1,23 +1,29 @@
 """From raw responses to the histories, step by step and from end to end."""
 
+from datetime import datetime
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bayledger.jobs import ingest
 from bayledger.operators import audit, parking, runs, traffic
 from bayledger.operators.histories import tally_histories
-from bayledger.reports import occupancy, outlook
+from bayledger.reports.overview import overview
 from bayledger.schemas import FEEDS, RUN
 from bayledger.sources import archives, landed
 from bayledger.sources.tables import Tables
 from bayledger.sources.versioned import publish
-from bayledger.streaming.ingest import ingest_stream, read_ingested
-from bayledger.streaming.replay import replay
+from bayledger.streaming.ingest import ingest_landed_stream, ingest_stream, read_ingested
+from bayledger.streaming.replay import replay, replay_landed_files
 from bayledger.workspace import scratch_dir
 
 _OUTCOME = ("run_id", "feed", "centre_id", "status", "n_rows")
 _SENT_HOUR = ("run_id", "day_pos", "hour_pos")
 
+# When readers open the histories, besides after the last run.
+_MIDNIGHT, _NOON = (datetime.fromisoformat(f"2023-10-01T{hour}:00+10:00") for hour in ("00", "12"))
+
 
 def stamp_retrieved_at(spark: SparkSession, data_dir: str) -> DataFrame:
     """The wall-clock second that each run's rows are stamped with."""
@@ -132,6 +138,30 @@ def landed_files_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def stream_landed_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream run folders into two new histories as they land; tally what each run wrote.
+
+    The folders come out of order, and the stream stops and restarts between deliveries.
+    """
+    tables = Tables(spark, data_dir)
+    work = scratch_dir(spark, "landed-stream")
+    landing, output_dir, progress = (f"{work}/{name}" for name in ("landing", "output", "progress"))
+    for _ in replay_landed_files(tables.landed_files, landing):
+        ingest_landed_stream(landing, tables.fallback_regions, output_dir, progress)
+
+    def written(table: str) -> DataFrame:
+        return read_ingested(spark, output_dir, table)
+
+    response, retrieval = [*RUN, "feed"], ["centre_id", "feed", "retrieved_at"]
+    outcomes = written("messages").where(F.col("kind").isin("appended", "failed")).drop("n_rows")
+    return (
+        outcomes.join(written("quarantine"), response, "left")
+        .join(tally_histories(*map(written, FEEDS), *retrieval), retrieval, "left")
+        .fillna(0, ["n_rows", "n_flagged"])
+        .select(*response, "retrieved_at", "reject_reason", "n_rows", "n_flagged", "value_sum")
+    )
+
+
 def history_csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Restore the archived CSV histories and read them as typed rows, setting bad lines aside."""
     files_dir = _restored_csv_dir(spark, data_dir)
@@ -141,18 +171,24 @@ def history_csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 def csv_history_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean occupied spaces per car park and RED rows per date, straight from the CSV histories."""
     rows = ingest.import_centre_histories(spark, _restored_csv_dir(spark, data_dir), None)
-
-    def listed(result: DataFrame, item: str, amount: str) -> DataFrame:
-        return result.select(
-            "centre_id",
-            F.lit(amount).alias("report"),
-            F.col(item).cast("string").alias("item"),
-            F.col(amount).cast("double").alias("amount"),
-        )
-
-    means = occupancy.mean_occupied(rows.where(F.col("feed") == "parking"))
-    reds = outlook.red_hours_by_date(rows.where(F.col("feed") == "traffic"))
-    return listed(means, "car_park", "avg_occupied").union(listed(reds, "datestamp", "red_hours"))
+    return overview(*(rows.where(F.col("feed") == feed) for feed in FEEDS))
+
+
+def analysis_during_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean occupied spaces and RED rows, as three readers find them while ingestion goes on.
+
+    Each opens the histories after another delivery, and none reads a row before the last is in.
+    """
+    tables, landed_at = Tables(spark, data_dir), F.col("landed_at")
+    work = scratch_dir(spark, "shared-histories")
+    inbox, output_dir, progress = (f"{work}/{name}" for name in ("inbox", "output", "progress"))
+    early, late, readers = landed_at < _MIDNIGHT, landed_at >= _NOON, []
+    for number, due in enumerate([early, ~early & ~late, late], 1):
+        tables.captures.where(due).write.parquet(inbox, "append")
+        ingest_stream(inbox, tables.fallback_regions, output_dir, progress, histories_only=True)
+        seen = overview(*(read_ingested(spark, output_dir, feed) for feed in FEEDS))
+        readers.append(seen.select(F.lit(number).alias("read_no"), "*"))
+    return reduce(DataFrame.union, readers)
 
 
 def _appended(rows: DataFrame, feed: str) -> DataFrame:

@@ -4,7 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from bayledger.sources.tables import Tables
 from bayledger.streaming import car_parks, collection, forecasts
+from bayledger.streaming.bursts import PollingBursts
 from bayledger.streaming.replay import replay
+from bayledger.streaming.silence import SilentCentres
 from bayledger.streaming.view import LiveView
 from bayledger.workspace import scratch_dir
 
@@ -39,6 +41,16 @@ def stream_late_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     return _replayed(spark, data_dir, collection.LateRuns)
 
 
+def stream_silent_centres(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The alarms, closed or open, for centres from which no run arrived for 75 minutes."""
+    return _replayed(spark, data_dir, SilentCentres)
+
+
+def stream_polling_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The bursts in which a centre was polled again and again within 15 minutes."""
+    return _replayed(spark, data_dir, PollingBursts)
+
+
 def latest_forecast_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current forecast for every hour, upserted as refreshes come in."""
     return _replayed(spark, data_dir, forecasts.CurrentForecast)

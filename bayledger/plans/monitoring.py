@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from bayledger.reports import collection, quality
+from bayledger.reports import collection, failures, incidents, quality
 from bayledger.sources.tables import Tables
 
 
@@ -61,3 +61,20 @@ def capacity_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 def occupancy_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The readings far from what is usual for their car park and time of week."""
     return quality.occupancy_anomalies(Tables(spark, data_dir).parking_history)
+
+
+def overlapping_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which outages, stuck counters, RED windows and full spells of a centre coincided."""
+    tables = Tables(spark, data_dir)
+    found = incidents.all_incidents(tables.captures, tables.parking_history, tables.traffic_history)
+    return incidents.coinciding(found)
+
+
+def failure_hot_spots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every combination of centre, trigger, hour, feed and reason with five failures or more."""
+    return failures.hot_spots(Tables(spark, data_dir).captures)
+
+
+def commonest_responses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The responses that come back unchanged again and again: cached answers and error pages."""
+    return failures.commonest_responses(Tables(spark, data_dir).captures)

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bayledger.functions import clock
+from bayledger.functions.numbers import row_hash
 from bayledger.operators.histories import run_date
 from bayledger.operators.readings import readings
 
@@ -13,6 +14,9 @@ FILL_STEPS = 1000
 # 2**14 registers give a standard error of 0.8% in at most 16 KB.
 _SKETCH_BITS = 14
 
+# A theta sketch of 2**14 hashes takes 128 KB. It is exact up to that many values.
+_THETA_BITS = 14
+
 
 def daily_fill_histograms(parking: DataFrame) -> DataFrame:
     """One row per centre and date, with a ``histogram`` from fill step to number of readings."""
@@ -71,3 +75,42 @@ def distinct_values(sketches: DataFrame) -> DataFrame:
         )
         .select("grain", "centre_id", "week_start", "n_rows", "n_distinct")
     )
+
+
+def daily_value_sketches(traffic: DataFrame) -> DataFrame:
+    """One row per centre and retrieval date, with a theta ``sketch`` of its distinct values.
+
+    Unlike HyperLogLog registers, these keep a sample of hashes, so they can be intersected.
+    """
+    value = row_hash("centre_id", "datestamp", "hour", "occupancy", "alert_level")
+    sketch = F.theta_sketch_agg(value, _THETA_BITS).alias("sketch")
+    return traffic.groupBy("centre_id", run_date()).agg(sketch)
+
+
+def carry_over(sketches: DataFrame, max_days_apart: int = 6) -> DataFrame:
+    """Estimate the values kept, new and gone between any two dates up to ``max_days_apart``.
+
+    There is a row per centre and pair of dates, and one with a null centre for all together. Each
+    count has a standard error of at most 0.8% of the two dates' union. A centre and date may have
+    several sketches, so late runs can simply be sketched and appended.
+    """
+    in_reach = Window.partitionBy("centre_id").orderBy(F.unix_date("run_date"))
+    later = F.collect_list(F.struct("run_date", "sketch"))
+    sets = {
+        "n_kept": F.theta_intersection("sketch", "later.sketch"),
+        "n_new": F.theta_difference("later.sketch", "sketch"),
+        "n_gone": F.theta_difference("sketch", "later.sketch"),
+    }
+    return (
+        sketches.withColumn("centre_id", F.explode(F.array("centre_id", F.lit(None))))
+        .groupBy("centre_id", "run_date")
+        .agg(F.theta_union_agg("sketch", _THETA_BITS).alias("sketch"))
+        .withColumn("later", later.over(in_reach.rangeBetween(1, max_days_apart)))
+        .withColumn("later", F.explode("later"))
+        .select(
+            "centre_id",
+            F.col("run_date").alias("from_date"),
+            F.col("later.run_date").alias("to_date"),
+            *(F.theta_sketch_estimate(values).alias(name) for name, values in sets.items()),
+        )
+    )

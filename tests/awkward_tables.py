@@ -29,11 +29,12 @@ def write_awkward_tables(folder: Path, seed: int = 0) -> str:
     rng = random.Random(seed)
     captures = _captures(rng)
     parking = _parking_history(rng)
+    third_wednesday = [(c, t - timedelta(weeks=1), *rest) for c, t, *rest in parking if t.day == 20]
     return _write(
         folder,
         {
             "captures": captures,
-            "parking_history": parking,
+            "parking_history": parking + third_wednesday,
             "parking_archive": [(c, t - timedelta(weeks=8), *rest[:3]) for c, t, *rest in parking],
             "traffic_history": _traffic_history(rng),
             "fallback_regions": [(c, f"r-{x}", x) for c in (1, 2, 9) for x in "ABCEF"],

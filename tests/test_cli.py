@@ -9,6 +9,8 @@ from bayledger.schemas import FEEDS
 from bayledger.sources import archives
 from bayledger.sources.tables import Tables, read_table
 from bayledger.sources.versioned import VersionedTable
+from bayledger.streaming.ingest import INGESTED_TABLES, read_ingested
+from bayledger.streaming.replay import replay_landed_files
 from tests.builders import rows_of
 from tests.comparison import assert_same_rows, run_sql
 
@@ -59,6 +61,30 @@ def test_landed_files_can_be_ingested(spark, run, awkward_dir, tmp_path):
     assert not read_table(spark, "parking_history", str(tmp_path / "out" / "parking")).isEmpty()
 
 
+def test_landing_folders_are_streamed_merged_analysed_and_reconciled(
+    spark, run, awkward_dir, tmp_path
+):
+    def contents() -> list:
+        return [rows_of(read_ingested(spark, f"{tmp_path}/out", name)) for name in INGESTED_TABLES]
+
+    def most_layers(name: str) -> int:
+        return max(VersionedTable(spark, f"{tmp_path}/out/{name}").layers().values())
+
+    for _ in replay_landed_files(Tables(spark, awkward_dir).landed_files, f"{tmp_path}/in", 2):
+        run("ingest-landing --landing WORK/in FALLBACK --output WORK/out --checkpoint WORK/done")
+    before = contents()
+    assert [*map(most_layers, INGESTED_TABLES)] == [2] * 4
+
+    run("merge-batches --histories WORK/out")
+
+    assert [*map(most_layers, INGESTED_TABLES)] == [1] * 4 and contents() == before
+    run("analyse --histories WORK/out --output WORK/overview")
+    assert not spark.read.parquet(f"{tmp_path}/overview").isEmpty()
+    run("ingest-files --landing WORK/in FALLBACK --output WORK/csv")
+    run("reconcile traffic --csv WORK/csv/traffic --table WORK/out/traffic --output WORK/drift")
+    assert spark.read.parquet(f"{tmp_path}/drift").isEmpty()
+
+
 def test_the_upkeep_commands_write_their_tables(spark, run, tmp_path):
     history = "DATA/parking_history.parquet"
     run(f"store parking --history {history} --table WORK/parking")

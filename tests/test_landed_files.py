@@ -38,7 +38,8 @@ def test_files_become_one_row_per_run(spark, folder):
     assert_same_rows(ingestion.capture_scan(spark, folder), assembled_by_hand(folder))
 
 
-def test_the_run_log_of_ingested_files_agrees_with_sql(spark, folder, tmp_path):
+@pytest.mark.parametrize("query", [ingestion.landed_files_ingest, ingestion.stream_landed_ingest])
+def test_the_run_log_of_ingested_files_agrees_with_sql(spark, folder, tmp_path, query):
     sql = """
     WITH written AS (
         SELECT centre_id, run_id, 'parking' AS feed, car_park = '?' AS flagged, occupied AS amount
@@ -52,7 +53,7 @@ def test_the_run_log_of_ingested_files_agrees_with_sql(spark, folder, tmp_path):
     """
     pq.write_table(assembled_by_hand(folder), tmp_path / "runs.parquet")
     expected = run_sql(folder, sql, captures=str(tmp_path / "runs.parquet"))
-    assert_same_rows(ingestion.landed_files_ingest(spark, folder), expected)
+    assert_same_rows(query(spark, folder), expected)
 
 
 def test_bad_bytes_in_a_page_are_replaced_as_python_does(spark, tmp_path):

@@ -11,6 +11,8 @@ from bayledger.plans.catalogue import duckdb_sql
 from bayledger.sources.tables import Tables
 from bayledger.sources.versioned import Change
 from bayledger.streaming import car_parks, collection, forecasts
+from bayledger.streaming.bursts import PollingBursts
+from bayledger.streaming.silence import SilentCentres
 from tests.builders import at, rows_of, table
 from tests.comparison import assert_same_rows, run_sql
 from tests.restarts import forget_last_commit
@@ -22,6 +24,8 @@ VIEWS = {
     "stream_run_dedup": collection.KeptRuns,
     "stream_fetch_alarm": collection.FetchAlarms,
     "stream_late_runs": collection.LateRuns,
+    "stream_silent_centres": SilentCentres,
+    "stream_polling_bursts": PollingBursts,
     "latest_forecast_upsert": forecasts.CurrentForecast,
     "stream_red_notices": forecasts.RedNotices,
     "stream_forecast_misses": forecasts.ForecastMisses,
