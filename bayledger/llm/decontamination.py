@@ -2,28 +2,36 @@
 
 The items are indexed by their pairs of adjacent words, without case or punctuation. Every passage
 of every document is a query, and block-max WAND returns each item whose BM25 score reaches the
-item's threshold. A hit is then verified: how much of the item's question, and how much of its
-answer, stands in the document around that passage.
+item's threshold. That is the least score that a leak of it can have, so no leak is missed. A hit is
+then verified: how much of the item's question, and how much of its answer, stands in the document.
 
-The corpus is never shuffled. The index is built by Spark and broadcast in shards of bounded size.
+The index is built by Spark and broadcast, so the corpus is not shuffled. An index that is too large
+for that is searched in several passes, with one shard of bounded size in memory at a time.
 """
 
 import math
-from dataclasses import dataclass
+from collections.abc import Iterable, Iterator
+from functools import partial, reduce
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bayledger.llm.arrays import from_lists, offsets_of, owners_of, ranges, runs_of, to_lists
-from bayledger.llm.tasks import Shared, apply_to_texts, readable
+from bayledger.llm.arrays import from_lists, offsets_of, owners_of, ranges, to_lists
+from bayledger.llm.leak_rules import TERM, Item, Matching
+from bayledger.llm.tasks import Shared, apply_to_texts, map_rows, readable
 from bayledger.llm.wand import BlockMaxIndex
 from bayledger.llm.words import folded_words, grams
 from bayledger.operators.groups import with_salted_totals
-from bayledger.workspace import Scratch
+from bayledger.workspace import Scratch, materialise
 
-_TERM = (0, 1)
+_INDEXED = pa.schema(
+    dict.fromkeys(["key", "item_id", "question_words", "width"], pa.int64())
+    | dict.fromkeys(["words", "grams", "term"], pa.list_(pa.int64()))
+    | {"weight": pa.list_(pa.float64()), "threshold": pa.float64()}
+)
 _LEAK = pa.struct(
     {
         "item_id": pa.int64(),
@@ -39,50 +47,20 @@ _LEAKS = (
 )
 
 # Where an item's question ends, by preference: before "Answer:", after the last question mark that
-# words follow, or before the last sentence.
-_QUESTION_PATTERNS = (
-    r"(?is)^(.+)\banswer\s*:",
-    r"(?s)^(.+\?)[^\p{L}\p{N}]*[\p{L}\p{N}]",
-    r"(?s)^(.+[.!])\s[^\p{L}\p{N}]*[\p{L}\p{N}]",
-)
-
-
-@dataclass(frozen=True)
-class Matching:
-    """What is retrieved, and what counts as a leak.
-
-    Passages have ``passage_words`` and overlap by ``passage_overlap``. An item is retrieved at
-    ``retrieval_share`` of the score that it gives itself, or at the worth of ``retrieval_terms`` of
-    its average terms if that is less, so that an excerpt of a long item is found too.
-
-    A word of an item overlaps if it lies in ``gram_words`` consecutive words that the document has
-    as well. The item has leaked if ``min_overlap`` of its words or of its question's words overlap,
-    and they are ``min_words`` at least; or if ``run_words`` in a row do.
-    """
-
-    k1: float = 1.2
-    b: float = 0.75
-    passage_words: int = 96
-    passage_overlap: int = 24
-    retrieval_share: float = 0.3
-    retrieval_terms: int = 8
-    gram_words: int = 4
-    min_overlap: float = 0.5
-    min_words: int = 8
-    run_words: int = 13
-
-    def __post_init__(self) -> None:
-        if not 0 <= 2 * self.passage_overlap <= self.passage_words:
-            raise ValueError("passages may overlap by at most half their length")
+# words follow, or before the last sentence. They see the text up to its last letter or digit.
+_UP_TO_LAST_WORD = r"(?s)^(.*[\p{L}\p{N}])"
+_QUESTION_PATTERNS = (r"(?is)^(.+)\banswer\s*+:", r"(?s)^(.+\?)", r"(?s)^(.+[.!])\s")
 
 
 def split_items(benchmark: DataFrame) -> DataFrame:
     """``item_id, question, answer`` from items that are one ``text``.
 
-    A text of a single sentence is all question, and a null text is empty.
+    A text of a single sentence is all question, and a null text is empty. The time taken is linear
+    in the length of a text.
     """
     text = readable("text")
-    found = [F.nullif(F.regexp_extract(text, rule, 1), F.lit("")) for rule in _QUESTION_PATTERNS]
+    words = F.regexp_extract(text, _UP_TO_LAST_WORD, 1)
+    found = [F.nullif(F.regexp_extract(words, rule, 1), F.lit("")) for rule in _QUESTION_PATTERNS]
     question = F.coalesce(*found, text)
     answer = F.substr(text, F.length(question) + 1)
     return benchmark.select("item_id", question.alias("question"), answer.alias("answer"))
@@ -98,6 +76,8 @@ class _IndexShard:
         self._thresholds = items["threshold"].to_numpy()
         words, counts = from_lists(items["words"])
         self._words, self._offsets = words.view(np.uint64), offsets_of(counts)
+        self._grams = pd.Index(pd.unique(from_lists(items["grams"])[0]))
+        self._widths = items["width"].to_numpy()
         terms, counts = from_lists(items["term"])
         owners = owners_of(counts)
         # Measured in its own threshold, every item is retrieved at 1.
@@ -106,22 +86,28 @@ class _IndexShard:
 
     def leaks(self, texts: pa.Array) -> pa.Array:
         words = folded_words(texts)
-        hashes, offsets = words.hashes(), offsets_of(words.counts)
-        best: list[dict[int, tuple[int, dict]]] = [{} for _ in texts]
-        for row, start, item, score in self._retrieve(hashes, words.counts):
-            reach = self._offsets[item + 1] - self._offsets[item]
-            own = hashes[offsets[row] : offsets[row + 1]]
-            around = own[max(start - reach, 0) : start + self._matching.passage_words + reach]
-            n_found, leak = self._verify(item, around)
-            if leak and n_found > best[row].get(item, (0,))[0]:
-                best[row][item] = n_found, leak | {"bm25": score * self._thresholds[item]}
-        return pa.array([[leak for _, leak in own.values()] for own in best], pa.list_(_LEAK))
-
-    def _retrieve(self, hashes: np.ndarray, counts: np.ndarray) -> zip:
-        """The text, the passage's first word, the item and the score of each hit."""
+        hashes, found = words.hashes(), [[] for _ in texts]
+        hits = self._retrieve(hashes, words.counts)
+        for width, own in hits.groupby(self._widths[hits["item"]]):
+            present, counts = grams(hashes, words.counts, range(width))
+            present = present.view(np.int64)
+            places = np.flatnonzero(self._grams.get_indexer(present) >= 0)
+            places = np.split(places, np.searchsorted(places, offsets_of(counts)[1:-1]))
+            for row, number, score in own.itertuples(index=False):
+                if len(at := places[row]) and (leak := self._item(number).verify(at, present[at])):
+                    bm25 = score * self._thresholds[number]
+                    found[row].append({"item_id": self._item_ids[number], "bm25": bm25} | leak)
+        return pa.array(found, pa.list_(_LEAK))
+
+    def _item(self, number: int) -> Item:
+        words = self._words[self._offsets[number] : self._offsets[number + 1]]
+        return Item(words, self._question_words[number], self._matching)
+
+    def _retrieve(self, hashes: np.ndarray, counts: np.ndarray) -> pd.DataFrame:
+        """Each text and item that a passage retrieves, with the best passage's score."""
         overlap = self._matching.passage_overlap
         stride = self._matching.passage_words - overlap
-        terms, counts = grams(hashes, counts, _TERM)
+        terms, counts = grams(hashes, counts, TERM)
         terms = self._index.term_numbers(terms)
         n_passages = -(-counts // stride)
         known = terms >= 0
@@ -132,69 +118,60 @@ class _IndexShard:
             np.concatenate([passages, passages[also_before] - 1]),
             np.concatenate([terms, terms[also_before]]),
             threshold=1.0,
-        ).sort_values(["score", "query"], ascending=[False, True])
-        rows, starts = owners_of(n_passages), ranges(0, n_passages) * stride
-        return zip(rows[hits["query"]], starts[hits["query"]], hits["item"], hits["score"])
-
-    def _verify(self, item: int, around: np.ndarray) -> tuple[int, dict | None]:
-        """How many of the item's words overlap, and what leaked if that is enough."""
-        rules = self._matching
-        own = self._words[self._offsets[item] : self._offsets[item + 1]]
-        width = min(rules.gram_words, len(own))
-        wanted, present = (
-            grams(side, np.array([len(side)]), range(width))[0] for side in (own, around)
-        )
-        found = np.convolve(np.isin(wanted, present), np.ones(width)) > 0
-        question, answer = np.split(found, [self._question_words[item]])
-        starts, lengths = runs_of(found)
-        longest_run = lengths[found[starts]].max(initial=0)
-        leaked = longest_run >= rules.run_words or any(
-            part.sum() >= max(rules.min_words, rules.min_overlap * len(part))
-            for part in (found, question)
         )
-        leak = {
-            "item_id": self._item_ids[item],
-            "question_overlap": question.mean() if len(question) else None,
-            "answer_overlap": answer.mean() if len(answer) else None,
-            "longest_run": longest_run,
-        }
-        return found.sum(), leak if leaked else None
+        hits["row"] = owners_of(n_passages)[hits["query"]]
+        return hits.groupby(["row", "item"], as_index=False)["score"].max()
 
 
 class BenchmarkIndex:
     """The BM25 index of items with an integer ``item_id``, a ``question`` and an ``answer``.
 
-    Statistics cover all items. They are broadcast in shards of about ``shard_words`` words, and
-    every text is searched in every shard. A null question or answer is empty, and repeated rows
-    count once. An item of fewer than ``matching.min_words`` can't be told from chance, and is never
-    reported.
+    Statistics cover all items, and the index is a stored table. Texts are searched in one pass for
+    every ``shard_words`` words of items. A null question or answer is empty, and repeated rows
+    count once. Items may have any length, but one without even two words has nothing to be
+    recognised by; ``n_unusable`` counts those.
     """
 
     def __init__(
         self, items: DataFrame, matching: Matching = Matching(), shard_words: int = 1_000_000
     ):
-        spark = items.sparkSession
-        with Scratch(spark) as scratch:
-            parsed = scratch.table(_parse_items(items, matching), "test-items")
-            n_items, n_words = parsed.agg(F.count("*"), F.sum(F.size("words"))).first()
-            self._shards: list[Shared] = []
-            if not n_items:
-                return
-            weighted = _weigh(parsed, n_items, n_words / n_items - 1, matching)
-            weighted = scratch.table(weighted, "test-postings")
-            n_shards = math.ceil(n_words / shard_words)
-            for shard in range(n_shards):
-                own = weighted.where(F.pmod("key", F.lit(n_shards)) == shard).toArrow()
-                if len(own):
-                    self._shards.append(Shared(spark, _IndexShard(own.sort_by("key"), matching)))
-
-    def leaks(self, text: Column | str) -> Column:
-        """The items that have leaked into ``text``, by ``item_id``, each with its overlaps."""
-
-        def in_shard(shard: Shared) -> Column:
-            return apply_to_texts(lambda texts: shard.value.leaks(texts), text, _LEAKS)
-
-        return F.sort_array(F.concat(F.array().cast(_LEAKS), *map(in_shard, self._shards)))
+        self._spark, self._matching = items.sparkSession, matching
+        with Scratch(self._spark) as scratch:
+            parsed, usable = scratch.table(_parse_items(items), "test-items"), F.size("terms") > 0
+            sizes = F.count_if(~usable), F.count_if(usable), F.zeroifnull(F.sum(F.size("terms")))
+            self.n_unusable, n_items, n_terms = parsed.agg(*sizes).first()
+            self.n_shards = math.ceil((n_terms + n_items) / shard_words)
+            if n_items:
+                weighted = _weigh(parsed.where(usable), n_items, n_terms / n_items, matching)
+                indexed = map_rows(weighted, partial(_with_thresholds, matching=matching), _INDEXED)
+                self._items = scratch.result(indexed, "test-postings")
+
+    def with_leaks(self, docs: DataFrame) -> DataFrame:
+        """Each ``row`` of ``docs``, and the ``leaks`` into its text by ``item_id``.
+
+        The passes over further shards store what they find by id and digest of the text. Spark
+        broadcasts those few findings if it measures them to be small.
+        """
+        rows, none = docs.select(F.struct("*").alias("row")), F.array().cast(_LEAKS)
+        identity = F.struct("row.doc_id", F.sha2("row.text", 256).alias("digest"))
+        stored = []
+        for number in range(1, self.n_shards):
+            if shard := self._shard(number):
+                found = rows.select(identity.alias("of"), F.explode(_leaks_in(shard)).alias("leak"))
+                stored.append(materialise(found.distinct(), "leaks"))
+                shard.release()
+
+        leaks = _leaks_in(shard) if self.n_shards and (shard := self._shard(0)) else none
+        if stored:
+            more = reduce(DataFrame.union, stored).groupBy("of").agg(F.collect_list("leak"))
+            more = materialise(more.toDF("of", "more"), "leaks")
+            rows = rows.join(more, identity == F.col("of"), "left")
+            leaks = F.concat(leaks, F.coalesce("more", none))
+        return rows.select("row", F.sort_array(leaks).alias("leaks"))
+
+    def _shard(self, number: int) -> Shared | None:
+        own = self._items.where(F.pmod("key", F.lit(self.n_shards)) == number).toArrow()
+        return Shared(self._spark, _IndexShard(own.sort_by("key"), self._matching)) if own else None
 
 
 def find_leaks(docs: DataFrame, index: BenchmarkIndex) -> DataFrame:
@@ -203,17 +180,20 @@ def find_leaks(docs: DataFrame, index: BenchmarkIndex) -> DataFrame:
     Every passage of a text is searched, however long it is. A null or empty text is clean, and so
     is every text if there are no items. Ids are only passed on, so they may be null or repeated.
     """
-    return docs.select("doc_id", index.leaks("text").alias("leaks")).select(
-        "doc_id", (F.size("leaks") > 0).alias("contaminated"), "leaks"
-    )
+    found = index.with_leaks(docs.select("doc_id", "text"))
+    return found.select("row.doc_id", (F.size("leaks") > 0).alias("contaminated"), "leaks")
 
 
 def drop_contaminated(docs: DataFrame, index: BenchmarkIndex) -> DataFrame:
     """The rows of ``docs`` into which no item has leaked."""
-    return docs.where(F.size(index.leaks("text")) == 0)
+    return index.with_leaks(docs).where(F.size("leaks") == 0).select("row.*")
+
 
+def _leaks_in(shard: Shared) -> Column:
+    return apply_to_texts(lambda texts: shard.value.leaks(texts), "row.text", _LEAKS)
 
-def _parse_items(items: DataFrame, matching: Matching) -> DataFrame:
+
+def _parse_items(items: DataFrame) -> DataFrame:
     def hashed(pattern: tuple[int, ...] | None, text: Column) -> Column:
         def compute(texts: pa.Array) -> pa.Array:
             words = folded_words(texts)
@@ -230,16 +210,15 @@ def _parse_items(items: DataFrame, matching: Matching) -> DataFrame:
             F.col("item_id").cast("long"),
             F.size(hashed(None, F.col("question"))).alias("question_words"),
             hashed(None, whole).alias("words"),
-            hashed(_TERM, whole).alias("terms"),
+            hashed(TERM, whole).alias("terms"),
         )
-        .where(F.size("words") >= max(matching.min_words, len(_TERM)))
         .distinct()
         .withColumn("key", F.xxhash64("item_id", "question_words", "words"))
     )
 
 
 def _weigh(items: DataFrame, n_items: int, mean_terms: float, matching: Matching) -> DataFrame:
-    """Each item with its different terms, their BM25 weights and its threshold."""
+    """Each item with its different terms and their BM25 weights."""
     postings = (
         items.select("key", F.size("terms").alias("n_terms"), F.explode("terms").alias("term"))
         .groupBy("key", "n_terms", "term")
@@ -248,15 +227,18 @@ def _weigh(items: DataFrame, n_items: int, mean_terms: float, matching: Matching
     tf, df, n_terms = F.col("tf"), F.col("df"), F.col("n_terms")
     idf = F.log1p((n_items - df + 0.5) / (df + 0.5))
     damping = matching.k1 * (1 - matching.b + matching.b * n_terms / mean_terms)
-    share = F.least(F.lit(matching.retrieval_share), matching.retrieval_terms / n_terms)
     return (
         with_salted_totals(postings, ["term"], {"df": (F.sum, F.lit(1))}, spread_by=["key"])
         .withColumn("weight", idf * tf * (matching.k1 + 1) / (tf + damping))
-        .groupBy("key", "n_terms")
-        .agg(
-            F.collect_list(F.struct("term", "weight")).alias("postings"),
-            (F.sum("weight") * share).alias("threshold"),
-        )
-        .select("key", "postings.term", "postings.weight", "threshold")
+        .groupBy("key")
+        .agg(F.collect_list(F.struct("term", "weight")).alias("postings"))
+        .select("key", "postings.term", "postings.weight")
         .join(items.drop("terms"), "key")
     )
+
+
+def _with_thresholds(rows: Iterable[dict], matching: Matching) -> Iterator[dict]:
+    for row in rows:
+        item = Item(np.array(row["words"]).view(np.uint64), row["question_words"], matching)
+        threshold = item.least_score(dict(zip(row["term"], row["weight"])))
+        yield row | {"width": item.width, "grams": item.grams, "threshold": threshold}

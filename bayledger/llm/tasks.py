@@ -51,6 +51,10 @@ class Shared:
             cell["value"] = pickle.loads(cell.pop("packed"))
         return cell["value"]
 
+    def release(self) -> None:
+        """Free every copy, once nothing that uses it can be computed again."""
+        self._cell.destroy()
+
 
 def readable(text: Column | str) -> Column:
     """The text with null as empty and invalid UTF-8 replaced."""

@@ -3,6 +3,7 @@
 import math
 import random
 import re
+import time
 from collections import Counter
 from itertools import pairwise
 
@@ -18,7 +19,7 @@ from tests.llm.samples import ODD_TEXTS, documents, plan_of, prose, with_clashes
 RNG = random.Random(8)
 ITEMS = [(number, prose(RNG, 20), prose(RNG, 6)) for number in range(30)]
 LONG_ITEM = (30, prose(RNG, 600), "yes")
-ODD_ITEMS = [(31, None, None), (32, "too short", ""), ITEMS[0]]
+ODD_ITEMS = [(31, None, None), (32, "short", ""), ITEMS[0]]
 
 
 def items_of(spark, rows: list[tuple]):
@@ -93,11 +94,70 @@ def test_what_counts_as_a_leak(spark, index):
     assert summary == list(cases.values())
 
 
+def is_leak(question: list, answer: list, text: list) -> bool:
+    """The default rules, tried on every stretch of the text."""
+    words = question + answer
+    width, stretch = 4 if len(words) >= 8 else len(words), 96 + 2 * len(words)
+    own, present = ([*zip(*(side[i:] for i in range(width)))] for side in (words, text))
+    for start in (place for place, gram in enumerate(present) if gram in own):
+        near = set(present[start : start + stretch - width + 1])
+        found = {i + j for i, gram in enumerate(own) if gram in near for j in range(width)}
+        marks = "".join("01"[i in found] for i in range(len(words)))
+        parts = marks, marks[: len(question)], marks[len(question) :]
+        enough = any(part.count("1") >= max(8, len(part) / 2) for part in parts)
+        if enough or "1" * 13 in marks or "0" not in marks:
+            return True
+    return False
+
+
+def test_retrieval_misses_nothing_that_checking_every_pair_finds(spark):
+    rng = random.Random(10)
+
+    def words(count: int) -> list[str]:
+        return [f"w{int(rng.paretovariate(0.3))}" for _ in range(count)]
+
+    def excerpts(item: list[str]) -> list[str]:
+        text = words(rng.randrange(80))
+        for start in rng.choices(range(-3, len(item)), k=rng.randint(1, 8)):
+            text += item[max(start, 0) :][: rng.choice([4, 5, 8, 13])] + words(rng.choice([1, 40]))
+        return text
+
+    sizes = [(rng.choice([2, 6, 8, 16, 40]), rng.choice([0, 1, 9, 30])) for _ in range(30)]
+    items = [(words(question), words(answer)) for question, answer in sizes]
+    texts = [excerpts(sum(rng.choice(items), [])) for _ in range(300)]
+    rows = [(number, *map(" ".join, item)) for number, item in enumerate(items)]
+
+    found = leaks_in(spark, BenchmarkIndex(items_of(spark, rows)), [*map(" ".join, texts)])
+
+    expected = [[i for i, item in enumerate(items) if is_leak(*item, text)] for text in texts]
+    assert [[leak.item_id for leak in own] for own in found] == expected
+    assert 50 < expected.count([]) < 250
+
+
+def test_short_items_questions_and_answers_are_found_on_their_own(spark, index):
+    question, answer = prose(RNG, 8), prose(RNG, 30)
+    items = [(1, "What is the capital of Australia?", "Canberra"), (2, question, answer)]
+    scattered = " x ".join(" ".join(answer.split()[i : i + 4]) for i in range(0, 20, 5))
+    texts = ["So what is the capital of Australia? Canberra.", items[0][1], question, scattered]
+
+    found = leaks_in(spark, BenchmarkIndex(items_of(spark, items)), texts)
+
+    assert [[leak.item_id for leak in own] for own in found] == [[1], [], [2], [2]]
+    assert (index.n_unusable, index.n_shards) == (2, 2)
+
+
+def test_a_very_long_item_is_split_in_linear_time(spark):
+    item = spark.range(1, numPartitions=1).selectExpr("id AS item_id", "repeat('? ', 200000) text")
+    started = time.monotonic()
+    assert split_items(item).first().answer == ""
+    assert time.monotonic() - started < 10
+
+
 def test_odd_rows_are_clean_and_the_corpus_is_not_shuffled(spark, index):
     texts = [*ODD_TEXTS, ITEMS[4][1], ITEMS[4][1]]
     docs = documents(spark, texts, ids=[1] * (len(texts) - 1) + [None])
     kept = drop_contaminated(docs, index)
-    assert kept.columns == docs.columns and "Exchange" not in plan_of(kept)
+    assert kept.columns == docs.columns and not re.search(r"\bExchange", plan_of(kept))
     assert Counter(row.text for row in kept.collect()) == Counter(ODD_TEXTS)
     assert find_leaks(documents(spark, []), index).collect() == []
 
