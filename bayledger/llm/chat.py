@@ -1,28 +1,30 @@
 """Formatting conversations for fine-tuning, with each turn's span and a loss mask.
 
-Rendering every prefix costs the square of the number of turns, and no model reads thousands of
-turns at once. So a long conversation becomes several examples, which different tasks render.
+A conversation is one training example. Rendering every prefix costs the square of the number of
+turns, though, and no model reads thousands of turns at once. So there is an optional window, beyond
+which a conversation becomes several examples that different tasks render.
 """
 
 import hashlib
-from collections.abc import Callable, Collection, Iterable, Iterator
-from itertools import batched, groupby
+from collections.abc import Collection, Iterable, Iterator
+from itertools import groupby
 from operator import itemgetter
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
 
 from bayledger.llm.chat_templates import MarkedTurns, Message, Span, Template, render
-from bayledger.llm.tasks import readable
+from bayledger.llm.tasks import map_rows
+from bayledger.llm.turns import split_off_long, turns_of
+from bayledger.operators.sequences import with_extremes
+from bayledger.workspace import materialise
 
-_TURN = {"turn": pa.int64(), "role": pa.string(), "trained": pa.bool_()}
+_TURN = {"turn": pa.int64(), "role": pa.string(), "trained": pa.bool_(), "repeated": pa.bool_()}
 _EXAMPLES = pa.schema(
     {
         "conv_id": pa.int64(),
         "part": pa.int64(),
-        "piece": pa.int64(),
         "is_whole": pa.bool_(),
         "text": pa.string(),
         "turns": pa.list_(pa.struct(_TURN | dict.fromkeys(Span._fields, pa.int64()))),
@@ -42,72 +44,50 @@ _DIGESTS = pa.schema(
 )
 _DIGESTED_OR_NOT = pa.schema({"digest": pa.struct(_DIGESTS), "example": pa.struct(_EXAMPLES)})
 
-_UNNUMBERED_PART = 2**63 - 1
-_ROWS_AT_ONCE = 128
-
 
 def format_conversations(
     conversations: DataFrame,
     template: Template = MarkedTurns(),
     trained_roles: Collection[str] = ("assistant",),
-    max_turns: int = 128,
+    window: int | None = None,
 ) -> DataFrame:
     """Render rows of ``conv_id, turn, role, text`` into one row per training example.
 
     An example has the formatted ``text``, its ``turns`` with their spans, and whether the template
     ``rewrites_history``. The loss mask is the text spans of the turns marked ``trained``.
 
-    Turns with the same ``turn // max_turns`` form a ``part``. A part that repeated numbers swell
-    beyond ``max_turns`` rows is cut into several ``piece``s. ``is_whole`` marks an example that
-    is all of a conversation numbered from 0.
+    With a ``window``, a conversation of more turns than that is cut into ``part``s, and
+    ``is_whole`` is false. Each part has the exchanges, prompts with their answers, that begin
+    within that many turns, after the opening system turn, which is ``repeated``. Only an exchange
+    longer than the window is itself cut. Turns count by position, so their numbers matter only for
+    their order.
 
     A null text or role is empty. Rows with a null ``turn`` come last, ties go by role and then
     text, and repeated rows are repeated turns. Rows with a null ``conv_id`` are one conversation.
     Other columns are ignored, and no rows give no examples.
     """
-    turn = F.col("turn").cast("long")
-    part = F.call_function("div", turn - F.pmod(turn, F.lit(max_turns)), F.lit(max_turns))
-    turns = conversations.select(
-        F.col("conv_id").cast("long"),
-        F.coalesce(part, F.lit(_UNNUMBERED_PART)).alias("part"),
-        turn,
-        readable("role").alias("role"),
-        readable("text").alias("text"),
-    )
-    # A row without text, sorted first, tells part 0 that there are other parts. That saves a join.
-    notices = turns.where(F.col("part") != 0).select("conv_id", F.lit(0).alias("part")).distinct()
+    turns, order = turns_of(conversations), [F.asc_nulls_last("turn"), "role", "text"]
+    short, long = (turns, None) if window is None else split_off_long(turns, window, order)
+    rows = short.withColumns({"part": F.lit(0), "is_whole": F.lit(True), "repeated": F.lit(False)})
+    if long is not None:
+        rows = rows.unionByName(_in_parts(long, window, trained_roles).select(*rows.columns))
 
     def examples(rows: Iterable[dict]) -> Iterator[dict]:
-        continued, group = None, itemgetter("conv_id", "part", "is_turn")
-        for (conv_id, part, is_turn), own in groupby(rows, group):
-            if not is_turn:
-                continued = (conv_id, part)
-                continue
-            pieces = batched(own, max_turns)
-            number, piece = 0, next(pieces)
-            while piece:
-                following = next(pieces, None)
-                alone = (part, number) == (0, 0) and not following and continued != (conv_id, part)
-                place = {"conv_id": conv_id, "part": part, "piece": number, "is_whole": alone}
-                yield place | _example(piece, template, trained_roles)
-                number, piece = number + 1, following
+        place = ("conv_id", "part", "is_whole")
+        for values, own in groupby(rows, itemgetter(*place)):
+            yield dict(zip(place, values)) | _example(list(own), template, trained_roles)
 
-    in_order = (
-        turns.unionByName(notices, allowMissingColumns=True)
-        .withColumn("is_turn", F.col("text").isNotNull())
-        .repartition("conv_id", "part")
-        .sortWithinPartitions("conv_id", "part", "is_turn", "turn", "role", "text")
-    )
-    return _map_rows(in_order, examples, _EXAMPLES)
+    rows = rows.repartition("conv_id", "part").sortWithinPartitions("conv_id", "part", *order)
+    return map_rows(rows, examples, _EXAMPLES)
 
 
 def conversation_digests(examples: DataFrame, template: MarkedTurns = MarkedTurns()) -> DataFrame:
     """Read each conversation back from its formatted text, for comparison with the source.
 
-    ``turns_sha256`` covers the role and text of each parsed turn, each followed by a line break.
-    ``loss_chars`` and ``loss_sha256`` cover the unescaped text under the loss mask. A conversation
-    of one example is digested where it lies. The examples of a longer one stream in order through
-    one digest, and are never held together.
+    ``turns_sha256`` covers the role and text of each parsed turn, each followed by a line break;
+    a repeated system turn counts once. ``loss_chars`` and ``loss_sha256`` cover the unescaped text
+    under the loss mask. A conversation of one example is digested where it lies. The examples of a
+    longer one stream in order through one digest, and are never held together.
     """
 
     def digest_whole(rows: Iterable[dict]) -> Iterator[dict]:
@@ -122,19 +102,40 @@ def conversation_digests(examples: DataFrame, template: MarkedTurns = MarkedTurn
                 yield _digest(map(itemgetter("example"), own), template)
 
     in_order = (
-        _map_rows(examples, digest_whole, _DIGESTED_OR_NOT)
+        map_rows(examples, digest_whole, _DIGESTED_OR_NOT)
         .withColumn("conv_id", F.coalesce("digest.conv_id", "example.conv_id"))
         .repartition("conv_id")
-        .sortWithinPartitions("conv_id", "example.part", "example.piece")
+        .sortWithinPartitions("conv_id", "example.part")
     )
-    return _map_rows(in_order, digest_rest, _DIGESTS)
+    return map_rows(in_order, digest_rest, _DIGESTS)
+
+
+def _in_parts(long: DataFrame, window: int, trained_roles: Collection[str]) -> DataFrame:
+    """Parts are numbered in twos, which leaves the odd numbers for the rest of a cut exchange."""
+    position, is_answer = F.col("position"), F.col("role").isin(list(trained_roles))
+
+    def with_latest(rows: DataFrame, name: str, condition: Column) -> DataFrame:
+        marked = rows.withColumn(name, F.when(condition, position))
+        found = with_extremes(marked, ["conversation"], F.floor(position / 4096), "position", name)
+        latest = found.withColumn(name, F.coalesce(name, "before")).drop("before", "after")
+        return materialise(latest, "turns")
+
+    rows = with_latest(long, "answer_at", is_answer)
+    opens_exchange = (position == 0) | (F.col("answer_at") == position - 1)
+    rows = with_latest(rows, "exchange_at", opens_exchange)
+    overrun = F.floor((position - F.col("exchange_at")) / window)
+    part = 2 * (F.floor(F.col("exchange_at") / window) + overrun) - (overrun > 0).cast("int")
+    rows = rows.withColumn("repeated", F.lit(False))
+    later_parts = rows.select("conversation", part.alias("part")).where("part > 0").distinct()
+    system = rows.where((position == 0) & (F.col("role") == "system"))
+    again = system.join(later_parts, "conversation").withColumn("repeated", F.lit(True))
+    return rows.withColumn("part", part).unionByName(again).withColumn("is_whole", F.lit(False))
 
 
 def _example(turns: Collection[dict], template: Template, trained_roles: Collection[str]) -> dict:
     rendering = render(template, [Message(row["role"], row["text"]) for row in turns])
     described = [
-        {"turn": row["turn"], "role": row["role"], "trained": row["role"] in trained_roles}
-        | span._asdict()
+        row | {"trained": row["role"] in trained_roles and not row["repeated"]} | span._asdict()
         for row, span in zip(turns, rendering.spans)
     ]
     return {
@@ -152,29 +153,12 @@ def _digest(examples: Iterable[dict], template: MarkedTurns) -> dict:
         totals["conv_id"] = example["conv_id"]
         totals["formatted_chars"] += len(formatted)
         totals["rewrites_history"] |= example["rewrites_history"]
-        for role, text in template.parse(formatted):
-            totals["n_turns"] += 1
-            turns.update(f"{role}\n{text}\n".encode())
+        for (role, text), turn in zip(template.parse(formatted), example["turns"], strict=True):
+            if not turn["repeated"]:
+                totals["n_turns"] += 1
+                turns.update(f"{role}\n{text}\n".encode())
         for turn in filter(itemgetter("trained"), example["turns"]):
             text = template.unescape(formatted[turn["text_start"] : turn["text_end"]])
             totals["loss_chars"] += len(text)
             loss.update(text.encode())
     return totals | {"turns_sha256": turns.hexdigest(), "loss_sha256": loss.hexdigest()}
-
-
-def _map_rows(
-    rows: DataFrame, change: Callable[[Iterable[dict]], Iterator[dict]], schema: pa.Schema
-) -> DataFrame:
-    """Stream each partition through ``change``, holding a few rows at a time as Python objects."""
-
-    def stream(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        incoming = (
-            row
-            for batch in batches
-            for start in range(0, len(batch), _ROWS_AT_ONCE)
-            for row in batch.slice(start, _ROWS_AT_ONCE).to_pylist()
-        )
-        for outgoing in batched(change(incoming), _ROWS_AT_ONCE):
-            yield pa.RecordBatch.from_pylist(list(outgoing), schema)
-
-    return rows.mapInArrow(stream, from_arrow_schema(schema))

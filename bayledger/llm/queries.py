@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from bayledger.functions.numbers import clamp
 from bayledger.llm import (
+    chat,
     decontamination,
     jaccard,
     language,
@@ -102,6 +103,19 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     return pivot_search.build_pivot_table(vectors).search(queries, k=10)
 
 
+def formatted_conversations(
+    spark: SparkSession, data_dir: str, more: DataFrame | None = None
+) -> DataFrame:
+    """Format every conversation, and any ``more``, and digest each as it reads back.
+
+    Beyond 1,024 turns, a conversation is formatted as several examples.
+    """
+    turns = read(spark, data_dir, "conversations")
+    if more is not None:
+        turns = turns.unionByName(more, allowMissingColumns=True)
+    return chat.conversation_digests(chat.format_conversations(turns, window=1024))
+
+
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all pages as WARC archives, and list each record as it reads back."""
     path = scratch_dir(spark, "archives")

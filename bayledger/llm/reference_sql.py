@@ -66,3 +66,23 @@ SELECT page_id, payload_bytes,
     refers_to
 FROM payloads
 """
+
+CONVERSATION_DIGESTS_SQL = r"""
+WITH turns AS (
+    SELECT conv_id, turn, coalesce(role, '') AS role, coalesce(text, '') AS text FROM conversations
+), escaped AS (
+    SELECT *, CASE WHEN role = 'assistant' THEN text ELSE '' END AS trained,
+        replace(replace(replace(text, '\', '\\'), '</turn>', '<\/turn>'), '#',
+                CASE WHEN contains(text, '###') THEN '\#' ELSE '#' END) AS shown
+    FROM turns
+)
+SELECT conv_id, count(*) AS n_turns,
+    sha256(string_agg(role || chr(10) || text || chr(10), '' ORDER BY turn NULLS LAST, role, text))
+        AS turns_sha256,
+    sum(length(trained))::BIGINT AS loss_chars,
+    sha256(string_agg(trained, '' ORDER BY turn NULLS LAST, role, text)) AS loss_sha256,
+    sum(length('### ' || role || ': ' || shown || '</turn>') + 1)::BIGINT AS formatted_chars,
+    false AS rewrites_history
+FROM escaped
+GROUP BY conv_id
+"""

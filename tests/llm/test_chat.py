@@ -94,6 +94,7 @@ def test_templates_that_rewrite_history_are_caught_and_still_masked(template, ex
 
 def test_conversations_read_back_whatever_their_rows(spark):
     long = [(("user", "assistant")[turn % 2], f"turn {turn} ###") for turn in range(500)]
+    long[0] = ("system", "Be brief.")
     huge = "very long </turn> " * 100_000
     rows = [
         *((1, turn, *message) for turn, message in reversed(list(enumerate(long)))),
@@ -103,7 +104,7 @@ def test_conversations_read_back_whatever_their_rows(spark):
         (None, 0, "user", "nobody's"),
     ]
 
-    examples = format_conversations(turns_of(spark, rows), max_turns=8).cache()
+    examples = format_conversations(turns_of(spark, rows), window=8).cache()
 
     columns = ("conv_id", "n_turns", "turns_sha256", "loss_chars", "loss_sha256")
     assert rows_of(conversation_digests(examples), *columns) == [
@@ -113,8 +114,32 @@ def test_conversations_read_back_whatever_their_rows(spark):
         (3, *digest(("user", ""), ("", ""), ("assistant", "last"))),
         (4, *digest(("assistant", huge), ("user", "a"), ("user", "b"))),
     ]
-    assert examples.selectExpr("max(size(turns))").first()[0] == 8
-    assert rows_of(examples.where("is_whole"), "conv_id") == [(None,), (4,)]
+    assert examples.selectExpr("max(size(filter(turns, t -> NOT t.repeated)))").first()[0] == 8
+    assert rows_of(examples.where("is_whole"), "conv_id") == [(None,), (3,), (4,)]
+
+
+def test_a_conversation_is_one_example_however_it_is_numbered(spark):
+    def late_rewrite(messages):
+        return "|".join(text for _, text in messages[len(messages) > 128 :])
+
+    said = [(("user", "assistant")[turn % 2], str(turn)) for turn in range(129)]
+    rows = [(step, step * turn, *own) for step in (1, 1000) for turn, own in enumerate(said)]
+    examples = format_conversations(turns_of(spark, rows), late_rewrite)
+    assert rows_of(examples, "text", "rewrites_history") == [(late_rewrite(said), True)] * 2
+
+
+def test_a_window_counts_by_position_and_keeps_answers_with_their_prompts(spark):
+    names = {"s": "system", "u": "user", "a": "assistant"}
+    rows = [(1, 1000 * turn, names[x], x) for turn, x in enumerate("suauuaauauauuua")]
+
+    def initials(messages):
+        return "".join(text for _, text in messages)
+
+    examples = format_conversations(turns_of(spark, rows), initials, window=4)
+
+    parts = rows_of(examples, "part", "text", "turns.repeated")
+    assert [text for _, text, _ in parts] == ["suauuaa", "sua", "suauuua"]
+    assert [sum(repeated) for *_, repeated in parts] == [0, 1, 1]
 
 
 def test_any_function_can_be_the_template(spark):
