@@ -2,10 +2,15 @@
 
 Training uses FTRL-proximal (McMahan et al., "Ad Click Prediction", 2013). Every coordinate has its
 own learning rate, and L1 holds it at exactly zero until the evidence for it is strong, so of
-millions of features a few hundred remain. The labelled texts are dealt into shards that are learned
-side by side, and the shards' weights are averaged.
+millions of features a few hundred remain.
+
+There is one model, however many tasks learn it. In each epoch, every shard of the labelled texts
+goes on from the same accumulators ``z`` and ``n``. What the shards add to them is summed, and L1 is
+applied to that sum, so evidence counts wherever it was seen.
 """
 
+import math
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -14,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bayledger.llm.arrays import offsets_of, owners_of, runs_of
+from bayledger.llm.arrays import from_lists, offsets_of, owners_of, runs_of, to_lists
 from bayledger.llm.tasks import (
     Shared,
     apply_to_texts,
@@ -26,8 +31,15 @@ from bayledger.llm.tasks import (
 from bayledger.llm.words import folded_words, grams
 from bayledger.workspace import Scratch
 
+# The intercept is a feature that every example has, and L1 spares it.
 _INTERCEPT = -1
 
+# A shard reports a feature that has no accumulators yet only if it moved ``z`` by this much.
+_LEAST_CHANGE = 0.25
+
+_STATE = ["feature", "z", "n"]
+_CHANGES = "bucket INT, feature ARRAY<INT>, z ARRAY<FLOAT>, n ARRAY<FLOAT>"
+
 
 @dataclass(frozen=True)
 class Features:
@@ -71,29 +83,18 @@ class Ftrl:
     l2: float = 0.1
     epochs: int = 5
 
-    def fit(
-        self, examples: list[np.ndarray], labels: np.ndarray, n_features: int
-    ) -> tuple[np.ndarray, float]:
-        """The weights and the intercept, from each example's feature numbers and 0 or 1."""
-        z, n = np.zeros(n_features + 1), np.zeros(n_features + 1)
-        # The intercept is a last feature that every example has, and L1 spares it.
-        l1 = np.append(np.full(n_features, self.l1), 0)
-        shuffler = np.random.default_rng(0)
-        for _ in range(self.epochs):
-            for example in shuffler.permutation(len(examples)):
-                own = np.append(examples[example], n_features)
-                own_z, own_n = z[own], n[own]
-                root = np.sqrt(own_n)
-                weights = self._weights(own_z, root, l1[own])
-                gradient = _sigmoid(weights.sum()) - labels[example]
-                n[own] = own_n = own_n + gradient**2
-                z[own] = own_z + gradient - (np.sqrt(own_n) - root) / self.alpha * weights
-        weights = self._weights(z, np.sqrt(n), l1)
-        return weights[:-1], float(weights[-1])
-
-    def _weights(self, z: np.ndarray, root: np.ndarray, l1: np.ndarray) -> np.ndarray:
-        beyond = np.copysign(np.maximum(np.abs(z) - l1, 0), z)
-        return -beyond / ((self.beta + root) / self.alpha + self.l2)
+    def step(
+        self, z: np.ndarray, n: np.ndarray, l1: np.ndarray, label: float, copies: int = 1
+    ) -> tuple[np.ndarray, np.ndarray, float]:
+        """The accumulators of an example's features after ``copies`` of it, and its gradient."""
+        weights = self.weights(z, n, l1)
+        gradient = _sigmoid(weights.sum()) - label
+        grown = n + copies * gradient**2
+        pull = (np.sqrt(grown) - np.sqrt(n)) / self.alpha * weights
+        return z + copies * gradient - pull, grown, gradient
+
+    def weights(self, z: np.ndarray, n: np.ndarray, l1: np.ndarray) -> np.ndarray:
+        return (np.clip(z, -l1, l1) - z) / ((self.beta + np.sqrt(n)) / self.alpha + self.l2)
 
 
 def _sigmoid(margin: np.ndarray) -> np.ndarray:
@@ -126,6 +127,7 @@ def fit_toxicity_model(
     learner: Ftrl = Ftrl(),
     max_examples: int = 200_000,
     shard_bytes: int = 16 << 20,
+    max_features: int = 100_000,
 ) -> ToxicityModel:
     """Learn ``labels`` (``doc_id``, ``toxic`` as 0 or 1) from the whole texts of ``docs``.
 
@@ -134,6 +136,9 @@ def fit_toxicity_model(
     of text, however many rows share an id; each of them is an example. A null label or id teaches
     nothing, and an id with several labels takes the highest. Without any labelled text, the model
     scores everything 0.
+
+    Between epochs, accumulators are kept for the ``max_features`` with the most evidence. One that
+    gathered too little to reach L1 at that pace starts from zero again.
     """
     chosen = (
         labels.dropna(subset=["doc_id", "toxic"])
@@ -142,32 +147,21 @@ def fit_toxicity_model(
         .orderBy(F.xxhash64("doc_id"), "doc_id")
         .limit(max_examples)
     )
-
-    def learn(shard: pa.Table) -> pa.Table:
-        return _learn_shard(shard, features, learner)
-
+    state = pd.DataFrame({"feature": [_INTERCEPT], "z": 0.0, "n": 0.0})
     with Scratch(docs.sparkSession) as scratch:
         examples = scratch.table(texts_of(docs).join(F.broadcast(chosen), "doc_id"), "examples")
+        if examples.isEmpty():
+            return ToxicityModel(features, pd.Series(dtype=float), -np.inf)
         n_shards = count_groups(examples, shard_bytes)
-        merged = (
-            number_copies(examples)
-            .withColumn("shard", F.pmod(F.xxhash64("doc_id", "text", "copy"), F.lit(n_shards)))
-            .groupBy("shard")
-            .applyInArrow(learn, "feature BIGINT, weight DOUBLE, n_examples BIGINT")
-            .groupBy("feature")
-            .agg(
-                F.sum(F.col("weight") * F.col("n_examples")).alias("weight"),
-                F.sum("n_examples").alias("n_examples"),
-            )
-            .toArrow()
-            .to_pandas()
-            .set_index("feature")
-            .sort_index()
-        )
-    if merged.empty:
-        return ToxicityModel(features, merged["weight"], -np.inf)
-    weights = merged["weight"] / merged.at[_INTERCEPT, "n_examples"]
-    return ToxicityModel(features, weights.drop(_INTERCEPT), weights.at[_INTERCEPT])
+        shard = F.pmod(F.xxhash64("doc_id", "text", "copy"), F.lit(n_shards))
+        dealt = number_copies(examples).withColumn("shard", shard)
+        for number in range(learner.epochs):
+            state = _Epoch(features, learner, n_shards, number).after(state, dealt, max_features)
+
+    l1 = np.where(state["feature"] == _INTERCEPT, 0, learner.l1)
+    weights = pd.Series(learner.weights(*state[["z", "n"]].to_numpy().T, l1), state["feature"])
+    intercept = weights.pop(_INTERCEPT)
+    return ToxicityModel(features, weights[weights != 0], intercept)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -180,30 +174,104 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 
 
-def _learn_shard(shard: pa.Table, features: Features, learner: Ftrl) -> pa.Table:
-    # Sorted, so that a task that is run again learns the same weights.
-    shard = shard.sort_by([("doc_id", "ascending"), ("text", "ascending")])
-    examples = []
-    for part in slices(shard.to_batches()):
-        rows, found = features.of(part["text"])
-        examples += np.split(found, offsets_of(np.bincount(rows, minlength=len(part)))[1:-1])
-
-    # No gradient exceeds 1, so a feature that is seen too seldom can never leave zero.
-    seen = np.concatenate(examples)
-    seen.sort()
-    enough = int(learner.l1 // learner.epochs) + 1
-    later = seen[enough - 1 :]
-    viable = pd.Index(pd.unique(later[later == seen[: len(later)]]))
-    for number, example in enumerate(examples):
-        places = viable.get_indexer(example).astype(np.int32)
-        examples[number] = places[places >= 0]
-
-    weights, intercept = learner.fit(examples, shard["toxic"].to_numpy() * 1.0, len(viable))
-    active = np.flatnonzero(weights)
-    return pa.table(
-        {
-            "feature": np.append(viable[active], _INTERCEPT).astype(np.int64),
-            "weight": np.append(weights[active], intercept),
-            "n_examples": np.full(len(active) + 1, len(shard)),
-        }
-    )
+@dataclass(frozen=True)
+class _Epoch:
+    """One pass of all shards over their examples. A state lists the intercept first."""
+
+    features: Features
+    learner: Ftrl
+    n_shards: int
+    number: int
+
+    def after(self, state: pd.DataFrame, examples: DataFrame, max_features: int) -> pd.DataFrame:
+        shared = Shared(examples.sparkSession, state)
+
+        def learn(shard: pa.Table) -> pa.Table:
+            return self._in_parcels(*self._changes(shard, shared.value))
+
+        def merge(parcels: pa.Table) -> pa.Table:
+            return self._merged(parcels, shared.value)
+
+        merged = (
+            examples.repartitionById(self.n_shards, F.col("shard").cast("int"))
+            .mapInArrow(_on_whole_partition(learn), _CHANGES)
+            .repartitionById(self.n_shards, "bucket")
+            .mapInArrow(_on_whole_partition(merge), "feature INT, z DOUBLE, n DOUBLE")
+            .orderBy(F.col("feature") != _INTERCEPT, -F.abs("z"), "feature")
+            .limit(max_features + 1)
+        )
+        with Scratch(examples.sparkSession) as scratch:
+            state = scratch.table(merged, "accumulators").toArrow().sort_by("feature").to_pandas()
+        shared.release()
+        return state
+
+    def _changes(self, shard: pa.Table, state: pd.DataFrame) -> list[np.ndarray]:
+        """The features that a shard reports, and what it adds to their ``z`` and ``n``.
+
+        Each example stands in for one in every shard, so that the accumulators move here as fast as
+        their sum will, and the shards don't all make up for the same error. That magnifies chance
+        by the root of the number of shards, so a weight that is still zero is held that much
+        harder.
+        """
+        # Sorted before it is shuffled, so that a task that is run again learns the same.
+        shard = shard.sort_by([("doc_id", "ascending"), ("text", "ascending")])
+        shard = shard.take(np.random.default_rng(self.number).permutation(len(shard)))
+        examples = []
+        for part in slices(shard.to_batches()):
+            rows, found = self.features.of(part["text"])
+            examples += np.split(found, offsets_of(np.bincount(rows, minlength=len(part)))[1:-1])
+
+        # A new feature that occurs once has no weight at that time, and needs no place of its own.
+        tracked = pd.Index(pd.unique(np.append(np.int32(state["feature"]), _repeated(examples))))
+        first_z, first_n = (np.pad(state[name], (0, len(tracked) - len(state))) for name in "zn")
+        l1 = self.learner.l1 * np.where(abs(first_z) > self.learner.l1, 1, math.sqrt(self.n_shards))
+        l1[0] = 0
+        z, n, once, gradients = first_z.copy(), first_n.copy(), [], []
+        for example, label in zip(examples, shard["toxic"].to_pylist()):
+            places = tracked.get_indexer(example)
+            own = np.append(places[places >= 0], 0)
+            z[own], n[own], gradient = self.learner.step(
+                z[own], n[own], l1[own], label, self.n_shards
+            )
+            if abs(gradient) >= _LEAST_CHANGE:
+                once.append(example[places < 0])
+                gradients.append(gradient)
+
+        z, n = (z - first_z) / self.n_shards, (n - first_n) / self.n_shards
+        reported = (abs(z) >= _LEAST_CHANGE) | (np.arange(len(z)) < len(state))
+        gradients = np.repeat(gradients, [*map(len, once)])
+        return [
+            np.concatenate([tracked[reported], *once]),
+            np.concatenate([z[reported], gradients], dtype=np.float32),
+            np.concatenate([n[reported], gradients**2], dtype=np.float32),
+        ]
+
+    def _in_parcels(self, *columns: np.ndarray) -> pa.Table:
+        buckets = columns[0] % self.n_shards
+        order = np.argsort(buckets, kind="stable")
+        lengths = np.bincount(buckets, minlength=self.n_shards)
+        lists = (to_lists(column[order], lengths) for column in columns)
+        return pa.table([np.arange(self.n_shards, dtype=np.int32), *lists], ["bucket", *_STATE])
+
+    def _merged(self, parcels: pa.Table, state: pd.DataFrame) -> pa.Table:
+        own = state[state["feature"] % self.n_shards == parcels["bucket"][0].as_py()]
+        features, z, n = (np.append(own[name], from_lists(parcels[name])[0]) for name in _STATE)
+        places, features = pd.factorize(features.astype(np.int32))
+        z, n = np.bincount(places, z), np.bincount(places, n)
+        on_course = (abs(z) > self.learner.l1 / self.learner.epochs) | (features == _INTERCEPT)
+        return pa.table([features, z, n], _STATE).filter(on_course)
+
+
+def _repeated(examples: list[np.ndarray]) -> np.ndarray:
+    found = np.concatenate(examples)
+    found.sort()
+    again = found[1:][found[1:] == found[:-1]]
+    return again[runs_of(again)[0]]
+
+
+def _on_whole_partition(change: Callable[[pa.Table], pa.Table]) -> Callable:
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if batches := list(batches):
+            yield from change(pa.Table.from_batches(batches)).to_batches()
+
+    return apply

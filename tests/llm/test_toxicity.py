@@ -3,12 +3,14 @@
 import math
 import random
 from collections import defaultdict
+from itertools import product
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from bayledger.llm import queries
-from bayledger.llm.toxicity import Ftrl, fit_toxicity_model, score_toxicity
+from bayledger.llm.toxicity import Features, Ftrl, fit_toxicity_model, score_toxicity
 from tests.builders import rows_of
 from tests.llm.samples import ODD_TEXTS, documents, plan_of, prose, with_clashes
 
@@ -50,8 +52,12 @@ def test_the_learner_follows_the_published_update():
             z[i] += gradient - own * (math.sqrt(n[i] + gradient**2) - math.sqrt(n[i])) / 0.7
             n[i] += gradient**2
 
-    weights, intercept = learner.fit(examples, labels, 12)
-    np.testing.assert_allclose([*weights, intercept], [weight(i) for i in range(13)])
+    state, l1 = np.zeros((2, 13)), np.array([learner.l1] * 12 + [0])
+    for row in np.random.default_rng(0).permutation(60):
+        own = [*examples[row], 12]
+        state[:, own] = learner.step(*state[:, own], l1[own], labels[row])[:2]
+    weights = learner.weights(*state, l1)
+    np.testing.assert_allclose(weights, [weight(i) for i in range(13)])
     assert weights[0] > 0 and (weights == 0).sum() >= 8
 
 
@@ -63,6 +69,46 @@ def test_words_pairs_and_skip_grams_are_learned_by_few_weights(spark, model):
     assert "Exchange" not in plan_of(scores)
 
 
+def test_texts_share_the_features_that_their_words_give():
+    def plain_features(words: list[str]) -> set:
+        pairs = {(gap, a, b) for gap in (1, 2, 3) for a, b in zip(words, words[gap:])}
+        stems = {(word[:size], len(word) > size) for word in words for size in range(4, 8)}
+        return {*words} | pairs | stems
+
+    rng = random.Random(5)
+    vocabulary = ["".join(rng.choices("ab", k=rng.randint(1, 9))) for _ in range(25)]
+    texts = [rng.choices(vocabulary, k=rng.randrange(20)) for _ in range(40)]
+
+    rows, found = Features().of(pa.array([", ".join(words).upper() for words in texts]))
+
+    for one, other in product(range(len(texts)), repeat=2):
+        shared = plain_features(texts[one]) & plain_features(texts[other])
+        assert len(np.intersect1d(found[rows == one], found[rows == other])) == len(shared)
+
+
+def test_a_score_is_the_sigmoid_of_the_weights_of_the_texts_features(spark, model):
+    rng, words = random.Random(6), "grobnitz soggy turnip utter walrus w1".split()
+    texts = [" ".join(rng.choices(words, k=rng.randrange(8))) for _ in range(100)]
+
+    def plain_score(text: str) -> float:
+        own = set(Features().of(pa.array([text]))[1])
+        return 1 / (1 + math.exp(-model.intercept - sum(model.weights.get(f, 0) for f in own)))
+
+    found = rows_of(score_toxicity(documents(spark, texts), model))
+    assert [score for _, score, _ in found] == pytest.approx([*map(plain_score, texts)])
+
+
+def test_a_term_too_rare_for_any_one_shard_is_learned_from_all(spark):
+    rng = random.Random(7)
+    texts = [prose(rng, 3, 10**6) + " grobnitz" * (i < 24) for i in range(1200)]
+    labels = labels_of(spark, [(i, int(i < 24)) for i in range(1200)])
+
+    model = fit_toxicity_model(documents(spark, texts), labels, shard_bytes=9000)
+
+    scores = score_toxicity(documents(spark, ["grobnitz", "turnip"]), model)
+    assert rows_of(scores, "doc_id", "predicted") == [(0, 1), (1, 0)]
+
+
 def test_the_end_of_a_very_long_text_counts(spark, model):
     long = prose(random.Random(4), 300_000)
     scores = score_toxicity(documents(spark, [long, f"{long} grobnitz"]), model)
