@@ -34,12 +34,13 @@ _SEQUENCES = (
 class Capacity:
     """What a sequence may hold, and how much the room left in each dimension weighs.
 
-    ``attention`` defaults to the cost of one full-length piece. A lower one shortens the pieces.
-    The default weights aim at few sequences, and let the other dimensions decide near ties.
+    ``documents`` defaults to one per token, and ``attention`` to the cost of one full-length piece;
+    a lower one shortens the pieces. All defaults aim at few sequences, and let the other dimensions
+    decide near ties.
     """
 
     tokens: int = 4096
-    documents: int = 512
+    documents: int | None = None
     attention: int | None = None
     weights: tuple[float, float, float] = (1.0, 1e-7, 1e-7)
 
@@ -50,7 +51,8 @@ class Capacity:
     @property
     def limits(self) -> np.ndarray:
         attention = self.tokens**2 if self.attention is None else self.attention
-        return np.array([self.tokens, self.documents, attention], dtype=float)
+        documents = self.tokens if self.documents is None else self.documents
+        return np.array([self.tokens, documents, attention], dtype=float)
 
     @property
     def longest_piece(self) -> int:

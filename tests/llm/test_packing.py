@@ -69,6 +69,10 @@ def test_every_token_is_packed_once_within_all_capacities(spark, encoder):
     assert rows_of(again) == rows_of(sequences)
 
 
+def test_very_short_texts_take_no_more_sequences_than_their_tokens(spark, encoder):
+    assert pack_documents(documents(spark, [""] * 20_000), encoder).count() == 5
+
+
 def test_null_and_repeated_ids_and_no_rows(spark, encoder):
     docs = documents(spark, ["one", "one", None], ids=[4, 4, None])
     sequences = pack_documents(docs, encoder)
