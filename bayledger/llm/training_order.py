@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from bayledger.llm.arrays import offsets_of, to_binaries
 from bayledger.llm.feistel import FeistelPermutation
 from bayledger.llm.files import create_file, new_output_folder, open_file
-from bayledger.llm.tasks import Shared, slices, texts_of
+from bayledger.llm.tasks import Shared, number_copies, slices, texts_of
 from bayledger.llm.tokens import Encoder
 from bayledger.sources.folders import Folder
 from bayledger.workspace import Scratch, freeing_shuffles
@@ -204,7 +204,8 @@ def _encode_in_order(docs: DataFrame, encoder: Encoder) -> DataFrame:
             )
             start += len(ids)
 
-    return texts_of(docs).orderBy("doc_id", F.xxhash64("text")).mapInArrow(encode, _STRETCHES)
+    in_order = number_copies(texts_of(docs)).orderBy("doc_id", F.xxhash64("text"), "copy")
+    return in_order.mapInArrow(encode, _STRETCHES)
 
 
 def _cut_fragments(stretches: DataFrame, layout: Layout, shards: range) -> DataFrame:

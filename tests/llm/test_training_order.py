@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from bayledger.llm import queries
+from bayledger.llm import queries, training_order
 from bayledger.llm.feistel import FeistelPermutation
 from bayledger.llm.tokens import Encoder, tokenizer_file
 from bayledger.llm.training_order import (
@@ -18,6 +18,7 @@ from bayledger.llm.training_order import (
 )
 from tests.builders import rows_of
 from tests.llm.samples import ODD_TEXTS, documents, failing_once, prose
+from tests.test_plans import as_if_large
 
 VOCABULARY, END = "byte_bpe_50k.json", 50256
 
@@ -113,3 +114,13 @@ def test_the_sample_documents_fill_every_slot_once(spark, data_dir):
     found = queries.training_sequences(spark, data_dir).toPandas()
     assert sorted(found.slot) == sorted(found.sequence) == list(range(len(found)))
     assert (found.n_tokens < 2048).sum() <= 1 < len(found)
+
+
+def test_a_row_that_is_a_third_of_the_table_is_encoded_by_many_tasks(spark):
+    ids = [7] * 5000 + list(range(100, 10_100))
+    docs = documents(spark, ["one"] * len(ids), ids)
+    encoder = Encoder(tokenizer_file(VOCABULARY), END)
+    with as_if_large(spark, n_partitions=12):
+        sections = training_order._encode_in_order(docs, encoder).groupBy("section").sum("n_tokens")
+        sizes = [n_tokens for _, n_tokens in sections.collect()]
+    assert sum(sizes) == 2 * len(ids) and max(sizes) < sum(sizes) / 5
