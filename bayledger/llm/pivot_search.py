@@ -5,22 +5,33 @@ triangle inequality, the largest difference between a query's and a candidate's
 lower bound on their distance, and with their lengths that gives an upper bound on their inner
 product. Candidates are scored in order of that bound until none can reach the k-th best.
 
-Queries and candidates are both dealt into blocks of bounded size, however often an id or a vector
-repeats, and a task searches one block with one block. Only the pivots are sent to all tasks.
+Candidates are never shuffled. They are stored in blocks of vectors near the same pivot, and the
+queries pass over them in broadcast batches of bounded size. A task carries each query's best from
+block to block, so a whole block is skipped when the range of its distances rules it out.
 """
 
 import math
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import cache, partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from bayledger.llm.arrays import from_lists, owners_of, ranges, to_lists
-from bayledger.workspace import materialise
+from bayledger.functions.binding import with_column_once
+from bayledger.llm.arrays import owners_of, to_lists, to_matrix
+from bayledger.llm.tasks import Shared
+from bayledger.workspace import freeing_shuffles, materialise, scratch_dir
 
 _FIRST_ROUND = 64
+_QUERY_BATCH_BYTES = 64 << 20
+_NOTHING = (np.empty(0, np.int64),) * 2
+# Stands for any score too low for 64 bits, which matters only if it is among a query's best.
+_TOO_LOW = -(2**63)
+_OVERFLOW = "two vectors are too long for their score to fit in 64 bits"
+_FOUND = "query BIGINT, query_id BIGINT, vec_id BIGINT, score BIGINT"
 # The share of the squared magnitudes involved by which 32-bit distances could move a bound, amply.
 _ROUNDING = 1e-6
 
@@ -39,14 +50,6 @@ def quantise(embeddings: DataFrame, scale: int = 1024) -> DataFrame:
     )
 
 
-def _matrix(lists: pa.Array | pa.ChunkedArray, width: int | None = None) -> np.ndarray:
-    """The lists as rows, filled with zeros to the longest and to at least ``width``."""
-    values, lengths = from_lists(lists)
-    matrix = np.zeros((len(lengths), lengths.max(initial=width or 0)), values.dtype)
-    matrix[owners_of(lengths), ranges(0, lengths)] = values
-    return matrix
-
-
 def _distances(vectors: np.ndarray, point: np.ndarray) -> np.ndarray:
     differences = vectors - point
     return np.sqrt(np.einsum("ij,ij->i", differences, differences))
@@ -63,51 +66,65 @@ def _farthest_first(sample: np.ndarray, n_pivots: int) -> np.ndarray:
 
 
 def _store_with_distances(vectors: DataFrame, pivots: np.ndarray, label: str) -> DataFrame:
-    """A table of the vectors, their ``distances`` and a ``serial`` that no two rows share."""
+    """A table of the vectors with their ``distances``; within a file, by nearest pivot."""
 
     @F.arrow_udf("ARRAY<DOUBLE>")
     def to_pivots(lists: pa.Array) -> pa.Array:
-        rows = _matrix(lists, pivots.shape[1]).astype(float)
+        rows = to_matrix(lists, pivots.shape[1]).astype(float)
         widened = np.pad(pivots, [(0, 0), (0, rows.shape[1] - pivots.shape[1])])
         distances = np.column_stack([_distances(rows, pivot) for pivot in widened])
-        if (distances[:, 0] >= 2**31).any():
-            raise OverflowError("a vector is too long for its scores to fit in 64 bits")
         return to_lists(distances.ravel(), np.full(len(rows), len(pivots)))
 
-    added = {"distances": to_pivots("vector"), "serial": F.monotonically_increasing_id()}
-    return materialise(vectors.select("vec_id", "vector").withColumns(added), label)
+    nearest = F.array_min(F.slice("distances", 2, len(pivots)))
+    rows = with_column_once(vectors.select("vec_id", "vector"), "distances", to_pivots("vector"))
+    in_order = rows.sortWithinPartitions(F.array_position("distances", nearest), nearest)
+    return materialise(in_order, label)
 
 
 class CandidateBlock:
-    """Vectors with their pivot distances. ``n_scored`` counts the exact scores computed so far.
-
-    The vectors hold whole numbers, in any type in which their inner products are exact.
-    """
+    """Vectors of longs with their pivot distances. ``n_scored`` counts the scores computed."""
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray, distances: np.ndarray):
-        self._ids, self._vectors = ids, vectors
+        self._ids, self._vectors_as = ids, cache(vectors.astype)
         self._by_pivot = np.ascontiguousarray(distances.T, np.float32)
         self._gaps = np.empty_like(self._by_pivot)
         self._squares = distances[:, 0] ** 2
-        self._farthest = distances.max(initial=0)
+        self._lows, self._highs = distances.min(axis=0), distances.max(axis=0)
         self.n_scored = 0
 
     def top(
-        self, vector: np.ndarray, distances: np.ndarray, k: int, excluded: int | None = None
+        self,
+        vector: np.ndarray,
+        distances: np.ndarray,
+        k: int,
+        excluded: int | None = None,
+        so_far: tuple[np.ndarray, np.ndarray] = _NOTHING,
     ) -> tuple[np.ndarray, np.ndarray]:
-        """The ids and scores of the ``k`` best but for id ``excluded``. Ties go to lesser ids."""
+        """The ids and scores of the ``k`` best, here or ``so_far``, but for id ``excluded``.
+
+        Ties go to lesser ids.
+        """
+        ids, scores = so_far
+        to_beat = scores[-1] if len(scores) == k else -math.inf
+        slack = _ROUNDING * (self._highs.max() + distances.max()) ** 2
+
+        def ceiling(squares: np.ndarray, least_distance: np.ndarray) -> np.ndarray:
+            return (distances[0] ** 2 + squares - least_distance**2) / 2 + slack
+
+        to_block = np.maximum(self._lows - distances, distances - self._highs).max(initial=0)
+        if ceiling(self._highs[0] ** 2, to_block) < to_beat:
+            return so_far
         gaps = np.subtract(self._by_pivot, distances.astype(np.float32)[:, None], out=self._gaps)
-        least_distance = np.abs(gaps, out=gaps).max(axis=0).astype(float)
-        slack = _ROUNDING * (self._farthest + distances.max()) ** 2
-        ceilings = (distances[0] ** 2 + self._squares - least_distance**2) / 2 + slack
+        ceilings = ceiling(self._squares, np.abs(gaps, out=gaps).max(axis=0).astype(float))
+        waiting = np.flatnonzero((ceilings >= to_beat) & (self._ids != excluded))
+        waiting = waiting[np.argsort(-ceilings[waiting])]
 
-        waiting = np.argsort(-ceilings)
-        waiting = waiting[self._ids[waiting] != excluded]
-        ids = scores = np.empty(0, np.int64)
+        vectors = self._vectors_as(_exact_type(self._highs[0] * distances[0]))[:, : len(vector)]
+        vector = vector[: vectors.shape[1]].astype(vectors.dtype)
         round_size = max(k, _FIRST_ROUND)
         while len(waiting):
             taken, waiting = waiting[:round_size], waiting[round_size:]
-            exact = np.einsum("ij,j->i", self._vectors.take(taken, 0), vector).astype(np.int64)
+            exact = _as_longs(np.einsum("ij,j->i", vectors.take(taken, 0), vector))
             self.n_scored += len(taken)
             if len(scores) == k:
                 taken, exact = taken[exact >= scores[-1]], exact[exact >= scores[-1]]
@@ -131,7 +148,7 @@ class PivotTable:
         queries: DataFrame,
         k: int = 10,
         exclude_own: bool = True,
-        query_block: int = 4096,
+        query_block: int = 65_536,
         candidate_block: int = 8192,
     ) -> DataFrame:
         """``query_id, rank, vec_id, score``: each query's ``k`` highest integer inner products.
@@ -139,33 +156,33 @@ class PivotTable:
         ``queries`` are as ``quantise`` gives them. With ``exclude_own``, the candidate of a query's
         own id takes no part. Ties go to the lesser ``vec_id``, and with fewer than ``k`` candidates
         all are returned. A shorter vector counts as filled up with zeros. Repeated candidate rows
-        are ranked one by one, repeated query rows count once, and an empty side gives no rows.
+        are ranked one by one, each different query row is ranked once, and an empty side gives no
+        rows. The search fails only if a score that it should return doesn't fit in 64 bits.
         """
+        spark = queries.sparkSession
         queries = queries.select("vec_id", "vector").distinct()
         queries = _store_with_distances(queries, self.pivots, "queries")
-        n_rows = max(1, math.ceil(queries.count() / query_block))
-        n_columns = max(1, math.ceil(self.rows.count() / candidate_block))
-
-        def dealt(side: DataFrame, own: str, n_own: int, other: str, n_other: int) -> DataFrame:
-            return side.select(
-                *("vec_id", "vector", "distances"),
-                F.lit(side is queries).alias("is_query"),
-                F.pmod(F.xxhash64("serial"), F.lit(n_own)).alias(own),
-                F.explode(F.sequence(F.lit(0), F.lit(n_other - 1))).alias(other),
+        n_queries, width = queries.agg(F.count("*"), F.zeroifnull(F.max(F.size("vector")))).first()
+        fitting = max(1, _QUERY_BATCH_BYTES // (8 * (width + len(self.pivots) + 2 * k)))
+        n_batches = max(1, math.ceil(n_queries / min(query_block, fitting)))
+        batch_no = F.pmod(F.xxhash64("vec_id", "vector"), F.lit(n_batches))
+
+        score, results = F.col("score"), scratch_dir(spark, "neighbours")
+        rank = F.row_number().over(Window.partitionBy("query").orderBy(score.desc(), "vec_id"))
+        checked = F.when(score > _TOO_LOW, score).otherwise(F.raise_error(_OVERFLOW))
+        for number in range(n_batches):
+            batch = Shared(spark, queries.where(batch_no == number).toArrow())
+            search = partial(_search, batch, k, exclude_own, candidate_block)
+            best = (
+                self.rows.mapInArrow(search, _FOUND)
+                .withColumn("rank", rank)
+                .where(F.col("rank") <= k)
+                .select("query_id", "rank", "vec_id", checked.alias("score"))
             )
-
-        def search_tile(tile: pa.Table) -> pa.Table:
-            return _search_tile(tile, k, exclude_own)
-
-        best_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-        return (
-            dealt(queries, "row", n_rows, "column", n_columns)
-            .unionByName(dealt(self.rows, "column", n_columns, "row", n_rows))
-            .groupBy("row", "column")
-            .applyInArrow(search_tile, "query_id BIGINT, vec_id BIGINT, score BIGINT")
-            .select("query_id", F.row_number().over(best_first).alias("rank"), "vec_id", "score")
-            .where(F.col("rank") <= k)
-        )
+            with freeing_shuffles(spark):
+                best.write.parquet(results, "append")
+            batch.release()
+        return spark.read.schema(best.schema).parquet(results)
 
 
 def build_pivot_table(
@@ -174,26 +191,44 @@ def build_pivot_table(
     """Index every row of ``vectors``, which are as ``quantise`` gives them.
 
     The pivots are picked from the ``sample_size`` rows of least hash. They decide how much is
-    skipped, never what is found. A vector of length 2^31 or more is refused with an error.
+    skipped, never what is found.
     """
     sample = vectors.orderBy(F.xxhash64("vec_id")).limit(sample_size).select("vector").toArrow()
-    pivots = _farthest_first(_matrix(sample["vector"]).astype(float), n_pivots)
+    pivots = _farthest_first(to_matrix(sample["vector"]).astype(float), n_pivots)
     return PivotTable(pivots, _store_with_distances(vectors, pivots, "pivot-table"))
 
 
-def _exact_type(greatest_length: float) -> type:
-    """The fastest type that holds every partial sum of an inner product of such vectors."""
-    greatest_sum = greatest_length**2
-    return np.float32 if greatest_sum < 2**23 else np.float64 if greatest_sum < 2**52 else np.int64
-
-
-def _search_tile(tile: pa.Table, k: int, exclude_own: bool) -> pa.Table:
-    ids, is_query = tile["vec_id"].to_numpy(), tile["is_query"].to_numpy()
-    vectors, distances = _matrix(tile["vector"]), _matrix(tile["distances"])
-    vectors = vectors.astype(_exact_type(distances[:, 0].max()))
-    block = CandidateBlock(ids[~is_query], vectors[~is_query], distances[~is_query])
-    found = [np.empty((3, 0), np.int64)]
-    for row in np.flatnonzero(is_query):
-        best, scores = block.top(vectors[row], distances[row], k, ids[row] if exclude_own else None)
-        found.append(np.stack([np.full(len(best), ids[row]), best, scores]))
-    return pa.table(list(np.hstack(found)), ["query_id", "vec_id", "score"])
+def _exact_type(product_of_lengths: float) -> type:
+    """The fastest type that holds every partial sum of an inner product of two such vectors."""
+    limits = {np.float32: 2**23, np.float64: 2**52, np.int64: 2**62}
+    return next((kind for kind, limit in limits.items() if product_of_lengths < limit), object)
+
+
+def _as_longs(scores: np.ndarray) -> np.ndarray:
+    if scores.dtype == object:
+        if scores.max() >= 2**63:
+            raise OverflowError(_OVERFLOW)
+        scores = np.maximum(scores, _TOO_LOW)
+    return scores.astype(np.int64)
+
+
+def _search(
+    shared: Shared, k: int, exclude_own: bool, block_size: int, candidates: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Each query's ``k`` best among one partition of the candidates."""
+
+    def columns(rows: pa.Table | pa.RecordBatch) -> tuple[np.ndarray, ...]:
+        return rows["vec_id"].to_numpy(), to_matrix(rows["vector"]), to_matrix(rows["distances"])
+
+    query_ids, vectors, distances = columns(shared.value)
+    best = [_NOTHING] * len(query_ids)
+    for batch in candidates:
+        for start in range(0, len(batch), block_size):
+            block = CandidateBlock(*columns(batch.slice(start, block_size)))
+            for row, own_id in enumerate(query_ids):
+                excluded = own_id if exclude_own else None
+                best[row] = block.top(vectors[row], distances[row], k, excluded, best[row])
+    if best:
+        rows = owners_of([len(ids) for ids, _ in best])
+        found = [rows, query_ids[rows], *map(np.concatenate, zip(*best))]
+        yield pa.record_batch(found, ["query", "query_id", "vec_id", "score"])

@@ -79,13 +79,12 @@ def test_odd_vectors(spark):
     assert table.search(vectors.limit(0)).collect() == []
 
 
-def test_copies_of_a_row_are_told_apart_and_ranked_one_by_one(spark):
+def test_copies_of_a_row_are_ranked_one_by_one(spark):
     vectors = vectors_of(spark, [(0, [2.0])] * 100 + [(i, [1.0]) for i in range(1, 201)])
     table = build_pivot_table(vectors)
 
     found = table.search(vectors.where("vec_id = 1"), 101, candidate_block=30)
 
-    assert table.rows.select("serial").distinct().count() == 300
     assert [vec_id for _, vec_id in rows_of(found, "rank", "vec_id")] == [0] * 100 + [2]
 
 
@@ -94,6 +93,23 @@ def test_no_candidates_give_no_rows(spark):
     assert table.search(vectors_of(spark, [(1, [1.0])])).collect() == []
 
 
-def test_scores_that_would_overflow_are_refused(spark):
-    with pytest.raises(Exception, match="too long"):
-        build_pivot_table(vectors_of(spark, [(1, [1e9])]))
+def test_a_block_that_cannot_beat_the_best_so_far_is_not_scored():
+    points = np.array([[1000, 0], [990, 5], [-1000, 0], [-990, 5]])
+    distances = np.linalg.norm(points[:, None] - [[0, 0], [1000, 0]], axis=2)
+    ids = np.arange(4).reshape(2, 2)
+    near, far = (CandidateBlock(own, points[own], distances[own]) for own in ids)
+
+    best = near.top(points[0], distances[0], 2)
+
+    assert far.top(points[0], distances[0], 2, so_far=best) is best and far.n_scored == 0
+
+
+def test_only_a_score_that_is_returned_has_to_fit_in_a_long(spark):
+    huge = 3_000_000 * 1024
+    vectors = vectors_of(spark, [(1, [3e6]), (2, [1.0]), (3, [-4e6]), (4, [2e6])])
+    table, first = build_pivot_table(vectors), vectors.where("vec_id = 1")
+
+    assert rows_of(table.search(first, 2)) == [(1, 1, 4, huge**2 * 2 // 3), (1, 2, 2, huge * 1024)]
+    for options in ({"k": 3}, {"k": 1, "exclude_own": False}):
+        with pytest.raises(Exception, match="too long"):
+            table.search(first, **options)
