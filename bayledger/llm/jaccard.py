@@ -31,10 +31,12 @@ from bayledger.llm.shingles import shared_shingles
 from bayledger.llm.signatures import prefix_signatures
 from bayledger.operators.components import component_roots
 from bayledger.operators.groups import salted_join, with_salted_totals
+from bayledger.session import shuffle_partitions
 from bayledger.workspace import Scratch
 
 # What a document weighs in a block beside its shingles, which bounds a block's documents too.
 _DOCUMENT_LOAD = 512
+_FEWEST_IN_BLOCK = 128
 _SLAB_COLUMNS = 2048
 _SIGN_AT_ONCE = 512
 
@@ -84,14 +86,43 @@ def similarity_classes(
         return scratch.result(classes if count_links else classes.drop("n_links"), "classes")
 
 
-def drop_near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.75) -> DataFrame:
-    """The rows of ``docs`` whose id is the least of its component, or is null."""
+def drop_near_duplicates(
+    docs: DataFrame, width: int = 5, threshold: float = 0.75, uncut: DataFrame | None = None
+) -> DataFrame:
+    """The rows of ``docs`` whose id is the least of its component, or is null.
+
+    Of rows equal in id and text, one stays. Line dedup cuts just what near copies share, after
+    which they no longer link. So ``uncut`` may give the documents as they were before: of those in
+    one component then, only the least stays as well. A document that has a line which its uncut
+    text lacks is taken for a different one.
+    """
     classes = similarity_classes(docs, width, threshold, count_links=False)
     later = classes.where(F.col("component_id") != F.col("doc_id")).select("doc_id")
+    if uncut is not None:
+        classes = similarity_classes(uncut, width, threshold, count_links=False)
+        later = later.union(_later_members(classes.join(_cut_from(docs, uncut), "doc_id", "semi")))
+    if not docs.groupBy("doc_id").count().where(F.col("count") > 1).isEmpty():
+        docs = docs.dropDuplicates(["doc_id", "text"])
     # The later copies grow with the corpus, so they are never broadcast.
     return docs.join(later.hint("merge"), docs["doc_id"] == later["doc_id"], "left_anti")
 
 
+def _cut_from(docs: DataFrame, uncut: DataFrame) -> DataFrame:
+    """The ids of the documents all of whose lines are in their uncut text."""
+    lines = F.transform(F.split("text", "\n"), lambda line: F.xxhash64(line))
+    now, before = (side.select("doc_id", lines).distinct() for side in (docs, uncut))
+    both = now.toDF("doc_id", "now").join(before.toDF("doc_id", "before"), "doc_id")
+    return both.where(F.size(F.array_except("now", "before")) == 0).select("doc_id")
+
+
+def _later_members(classes: DataFrame) -> DataFrame:
+    """The ids that are not the least of those left in their component."""
+    with Scratch(classes.sparkSession) as scratch:
+        members = scratch.table(classes, "members")
+        least = members.groupBy("component_id").agg(F.min("doc_id").alias("doc_id"))
+        return scratch.result(members.join(least, "doc_id", "left_anti").select("doc_id"), "later")
+
+
 def _links[T: (Column, np.ndarray)](common: T, size: T, other_size: T, ratio: Fraction) -> T:
     return common * ratio.denominator >= (size + other_size - common) * ratio.numerator
 
@@ -216,7 +247,8 @@ def _seat(members: DataFrame, cliques: DataFrame) -> DataFrame:
 def _assign_blocks(seats: DataFrame, block_load: int) -> DataFrame:
     """Each seat's ``block``, and how many of its circle's blocks, from the first on, it must meet.
 
-    Open blocks come first. They meet every block, and settled blocks meet only them.
+    Open blocks come first. They meet every block, and settled blocks meet only them. A crowded
+    circle gets smaller blocks than memory asks for, until it has a tile for every partition.
     """
     settled, load = F.col("settled"), F.col("n_shared") + _DOCUMENT_LOAD
     sized = with_salted_totals(
@@ -225,11 +257,19 @@ def _assign_blocks(seats: DataFrame, block_load: int) -> DataFrame:
         {
             "open_load": (F.sum, F.when(settled, 0).otherwise(load)),
             "settled_load": (F.sum, F.when(settled, load).otherwise(0)),
+            "open_seats": (F.sum, (~settled).cast("int")),
+            "settled_seats": (F.sum, settled.cast("int")),
         },
         spread_by=["doc_id"],
         having=F.col("open_load") > 0,
     )
-    n_open, n_settled = (F.ceil(F.col(name) / block_load) for name in ("open_load", "settled_load"))
+    n_pairs = F.col("open_seats").cast("double") * (F.col("open_seats") + F.col("settled_seats"))
+    side = F.sqrt(n_pairs / shuffle_partitions(seats.sparkSession))
+    side = F.greatest(side, F.lit(_FEWEST_IN_BLOCK))
+    n_open, n_settled = (
+        F.ceil(F.greatest(F.col(f"{kind}_load") / block_load, F.col(f"{kind}_seats") / side))
+        for kind in ("open", "settled")
+    )
     dealt = F.xxhash64("doc_id")
     block = F.when(settled, n_open + F.pmod(dealt, n_settled)).otherwise(F.pmod(dealt, n_open))
     n_partners = F.when(settled, n_open).otherwise(n_open + n_settled)

@@ -2,10 +2,16 @@
 
 This has to look at every shingle of the corpus. They go to buckets by hash and back to buckets by
 document as columns of *parcels*, one per slice and bucket, at about nine bytes each.
+
+Buckets grow in number with the corpus, and a parcel for each would come to hold a single shingle.
+So no task addresses more than 4,096. With more buckets than that, a parcel goes to any one in the
+right *district* of buckets, which sorts what it gets and sends it on.
 """
 
+import math
 from collections.abc import Iterator
 from fractions import Fraction
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -21,11 +27,13 @@ from bayledger.llm.words import grams, spaced_words
 _PARCELS = "bucket BIGINT, doc_ids ARRAY<BIGINT>, values ARRAY<BIGINT>, kinds ARRAY<TINYINT>"
 _SETS = "doc_id BIGINT, n_shingles BIGINT, n_shared BIGINT, digest BINARY, shingles ARRAY<BIGINT>"
 
-# What a parcel's value is: a shingle seen once so far, one known to repeat, or a row's set size.
-_UNDECIDED, _SHARED, _SIZE = np.arange(3, dtype=np.int8)
+# What a parcel's value is: a shingle seen once so far, one known to repeat that has yet to tell
+# its own bucket, one known to repeat, or a row's set size. The last two travel by document.
+_UNDECIDED, _TELLING, _SHARED, _SIZE = np.arange(4, dtype=np.int8)
 
 _SLICE_BYTES = 2 << 20
 _BUCKET_BYTES = 8 << 20
+_FAN_OUT = 4096
 
 
 def shared_shingles(docs: DataFrame, width: int, least_share: Fraction) -> DataFrame:
@@ -38,44 +46,52 @@ def shared_shingles(docs: DataFrame, width: int, least_share: Fraction) -> DataF
     n_buckets = max(
         count_groups(texts, _BUCKET_BYTES), docs.sparkSession.sparkContext.defaultParallelism
     )
+    widest, *narrower = _district_sizes(n_buckets)
 
     def scatter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, _SLICE_BYTES):
-            yield from _scatter(part, width, n_buckets).to_batches()
+            yield from _pack(*_scatter(part, width), n_buckets, widest).to_batches()
+
+    def relayed(parcels: DataFrame, district: int) -> DataFrame:
+        def send_on(arrived: pa.Table) -> pa.Table:
+            return _pack(*_unpack(arrived), n_buckets, district)
+
+        return parcels.groupBy("bucket").applyInArrow(send_on, _PARCELS)
 
     def send_back_repeats(parcels: pa.Table) -> pa.Table:
         doc_ids, values, kinds = _unpack(parcels)
         kept = (kinds != _UNDECIDED) | pd.Series(values).duplicated(keep=False).to_numpy()
-        doc_ids = doc_ids[kept]
-        return _pack(doc_ids, n_buckets, doc_ids, values[kept], kinds[kept])
+        kinds = np.maximum(kinds[kept], _SHARED)
+        return _pack(doc_ids[kept], values[kept], kinds, n_buckets, widest)
 
     def gather(parcels: pa.Table) -> pa.Table:
         return _gather(parcels, least_share)
 
-    return (
-        texts.mapInArrow(scatter, _PARCELS)
-        .groupBy("bucket")
-        .applyInArrow(send_back_repeats, _PARCELS)
-        .groupBy("bucket")
-        .applyInArrow(gather, _SETS)
-    )
+    by_shingle = reduce(relayed, narrower, texts.mapInArrow(scatter, _PARCELS))
+    repeats = by_shingle.groupBy("bucket").applyInArrow(send_back_repeats, _PARCELS)
+    return reduce(relayed, narrower, repeats).groupBy("bucket").applyInArrow(gather, _SETS)
+
+
+def _district_sizes(n_buckets: int) -> list[int]:
+    """For each hop, how many buckets a parcel's contents are bound for. The last is 1."""
+    n_hops = max(1, math.ceil(math.log(n_buckets, _FAN_OUT)))
+    return [math.ceil(n_buckets ** (1 / n_hops)) ** hop for hop in reversed(range(n_hops))]
 
 
 def _shingle(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     """The row and hash of every shingle, repeats included."""
-    words = spaced_words(texts)
-    hashes = words.hashes()
-    shingles, counts = grams(hashes, words.counts, range(width))
+    hashes, n_words = spaced_words(texts)
+    shingles, counts = grams(hashes, n_words, range(width))
     rows, values = [owners_of(counts)], [shingles]
-    for size in np.unique(words.counts[(words.counts > 0) & (words.counts < width)]):
-        short = words.counts == size
-        own_words = hashes[np.repeat(short, words.counts)]
+    for size in np.unique(n_words[(n_words > 0) & (n_words < width)]):
+        short = n_words == size
+        own_words = hashes[np.repeat(short, n_words)]
         rows.append(np.flatnonzero(short))
-        values.append(grams(own_words, words.counts[short], range(size))[0])
+        values.append(grams(own_words, n_words[short], range(size))[0])
     return np.concatenate(rows), np.concatenate(values).view(np.int64)
 
 
-def _scatter(part: pa.RecordBatch, width: int, n_buckets: int) -> pa.Table:
+def _scatter(part: pa.RecordBatch, width: int) -> tuple[np.ndarray, ...]:
     rows, shingles = _shingle(part["text"], width)
     codes = pd.factorize(shingles)[0]
     suspects = np.flatnonzero(np.bincount(codes)[codes] > 1)
@@ -84,26 +100,30 @@ def _scatter(part: pa.RecordBatch, width: int, n_buckets: int) -> pa.Table:
 
     # Of a shingle that repeats here, only the first goes to its own bucket to tell other slices.
     # The rest travel by document, so that no bucket receives all copies of a common shingle.
-    kinds = np.where(np.bincount(codes)[codes] > 1, _SHARED, _UNDECIDED)
     is_first = np.diff(np.maximum.accumulate(codes), prepend=-1) > 0
+    kinds = np.where(np.bincount(codes)[codes] > 1, _TELLING, _UNDECIDED)
+    kinds[~is_first] = _SHARED
     own_ids = part["doc_id"].to_numpy()
-    doc_ids = own_ids[rows]
-    return _pack(
-        np.concatenate([np.where(is_first, shingles, doc_ids), own_ids]),
-        n_buckets,
-        np.concatenate([doc_ids, own_ids]),
+    return (
+        np.concatenate([own_ids[rows], own_ids]),
         np.concatenate([shingles, np.bincount(rows, minlength=len(part))]),
         np.concatenate([kinds, np.full(len(part), _SIZE)]),
     )
 
 
-def _pack(keys: np.ndarray, n_buckets: int, *columns: np.ndarray) -> pa.Table:
-    buckets = mix(keys.view(np.uint64)) % np.uint64(n_buckets)
-    order = np.argsort(buckets.astype(np.min_scalar_type(n_buckets)), kind="stable")
-    buckets = buckets[order].astype(np.int64)
-    starts, lengths = runs_of(buckets)
+def _pack(
+    doc_ids: np.ndarray, values: np.ndarray, kinds: np.ndarray, n_buckets: int, district: int
+) -> pa.Table:
+    """A parcel for each ``district`` buckets, addressed to one of them by its own contents."""
+    keys = np.where(kinds < _SHARED, values, doc_ids).view(np.uint64)
+    districts = mix(keys) % np.uint64(n_buckets) // np.uint64(district)
+    order = np.argsort(districts.astype(np.min_scalar_type(n_buckets // district)), kind="stable")
+    districts = districts[order].astype(np.int64)
+    starts, lengths = runs_of(districts)
+    columns = [column[order] for column in (doc_ids, values, kinds)]
+    anywhere = (columns[0][starts] + np.add.reduceat(columns[1], starts)) % district
     return pa.table(
-        [buckets[starts], *(to_lists(column[order], lengths) for column in columns)],
+        [districts[starts] * district + anywhere, *(to_lists(own, lengths) for own in columns)],
         ["bucket", "doc_ids", "values", "kinds"],
     )
 

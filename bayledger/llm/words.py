@@ -6,8 +6,9 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 
-from bayledger.llm.arrays import bytes_of, mix, offsets_of, owners_of
+from bayledger.llm.arrays import bytes_of, mix, offsets_of, owners_of, to_binaries
 
 SPACE = ord(" ")
 OTHER, DIGIT, MARK, LETTER, IDEOGRAPH = range(5)
@@ -58,7 +59,7 @@ class Words:
         self._sums = np.zeros(size + 1, np.uint64)
         np.multiply(symbols, powers[:-1], out=self._sums[1:], dtype=np.uint64, casting="unsafe")
         np.cumsum(self._sums, out=self._sums)
-        self._scales = powers[size - starts] * np.uint64(pow(int(BASE), -size, 1 << 64))
+        self._scales = powers[size - starts] * np.uint64(pow(int(BASE), 1 - size, 1 << 64))
         self._starts, self._ends = starts, ends
         self.counts = np.diff(np.searchsorted(starts, offsets))
 
@@ -80,13 +81,22 @@ def folded_words(texts: pa.Array) -> Words:
     return Words(points, starts, np.flatnonzero(in_word & ~joined[1:]) + 1, offsets)
 
 
-def spaced_words(texts: pa.Array) -> Words:
-    """Whatever stands between ASCII white space, with A to Z in lower case."""
+def spaced_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of what stands between ASCII white space, and how many belong to each text.
+
+    A to Z count as lower case. Exact results rest on these, so they are XXH3: words can be crafted
+    that have the same polynomial hash.
+    """
     content, offsets = bytes_of(pc.ascii_lower(texts))
     content = np.insert(content, offsets[1:], SPACE)
     in_word = (content != SPACE) & ((content < ord("\t")) | (content > ord("\r")))
     edges = np.flatnonzero(np.diff(in_word, prepend=False))
-    return Words(content, edges[0::2], edges[1::2], offsets + np.arange(len(offsets)))
+    starts, ends = edges[0::2], edges[1::2]
+    words = to_binaries(content[in_word], ends - starts).dictionary_encode()
+    different = words.dictionary.to_numpy(zero_copy_only=False)
+    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, different), np.uint64, len(different))
+    counts = np.diff(np.searchsorted(starts, offsets + np.arange(len(offsets))))
+    return hashes.take(words.indices.to_numpy()), counts
 
 
 def grams(

@@ -8,7 +8,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from bayledger.llm import jaccard
+from bayledger.llm import jaccard, shingles
 from bayledger.llm.jaccard import drop_near_duplicates, similarity_classes
 from bayledger.llm.signatures import prefix_signatures
 from tests.builders import rows_of
@@ -134,3 +134,29 @@ def test_no_rows_and_a_senseless_threshold(spark):
     assert similarity_classes(documents(spark, [])).collect() == []
     with pytest.raises(ValueError, match="threshold"):
         similarity_classes(documents(spark, []), threshold=0)
+
+
+def test_relays_and_small_blocks_change_no_result(spark, corpus, monkeypatch):
+    monkeypatch.setattr(shingles, "_BUCKET_BYTES", 10_000)
+    monkeypatch.setattr(shingles, "_FAN_OUT", 4)
+    monkeypatch.setattr(jaccard, "_FEWEST_IN_BLOCK", 3)
+    found = similarity_classes(documents(spark, *corpus))
+    assert rows_of(found) == brute_force(*corpus, 5, Fraction(3, 4))
+
+
+@pytest.mark.parametrize("n_buckets", [100, 4096, 10**5, 10**7])
+def test_parcels_stay_large_however_many_buckets_there_are(n_buckets):
+    values = np.random.default_rng(0).integers(0, 2**63, 300_000)
+    kinds, district = np.zeros(len(values), np.int8), shingles._district_sizes(n_buckets)[0]
+    parcels = shingles._pack(values % 600, values, kinds, n_buckets, district)
+    assert len(parcels) <= 4096 and parcels.nbytes < 17.5 * len(values)
+
+
+def test_copies_are_still_found_after_their_shared_lines_were_cut(spark):
+    rng = random.Random(7)
+    shared, own = prose(rng, 200), [prose(rng, 10) for _ in range(5)]
+    uncut = documents(spark, [f"{shared}\n{line}" for line in own])
+    # Document 0 is gone already, and 4 is no longer the text that it was.
+    cut = {1: f"{shared}\n{own[1]}", 2: own[2], 3: own[3], 4: "something else"}
+    docs = documents(spark, [*cut.values()] * 3, [*cut] * 3)
+    assert rows_of(drop_near_duplicates(docs, uncut=uncut), "doc_id") == [(1,), (4,)]

@@ -1,16 +1,21 @@
 """The queries that SQL can state, and the pipeline."""
 
+import random
+from collections import Counter
+
 import duckdb
 import pytest
 
 import corpus_pipeline
 from bayledger.llm import queries, reference_sql
+from tests.builders import rows_of
 from tests.comparison import assert_same_rows
-from tests.llm.samples import ODD_TEXTS, documents
+from tests.llm.samples import ODD_TEXTS, documents, prose
 
 STATED = [
     (queries.near_duplicate_classes, "documents", reference_sql.NEAR_DUPLICATE_CLASSES_SQL),
     (queries.nearest_embeddings, "embeddings", reference_sql.NEAREST_EMBEDDINGS_SQL),
+    (queries.formatted_conversations, "conversations", reference_sql.CONVERSATION_DIGESTS_SQL),
     (queries.archived_pages, "pages", reference_sql.ARCHIVED_PAGES_SQL),
 ]
 
@@ -52,6 +57,29 @@ def test_each_stage_removes_what_was_planted_for_it(spark, data_dir, tmp_path):
     assert sorted(i for row in packed for i in row.doc_ids) == sorted(remaining)
 
 
+@pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
+def test_a_stage_handles_nulls_copies_and_a_very_long_text(spark, tmp_path, name, stage):
+    rng = random.Random(0)
+    repeated, long = prose(rng, 60), prose(rng, 100_000)
+    ids = [1, 2, 3, 3, 3, 4, None]
+    texts = [None, "", repeated, repeated, repeated, long, prose(rng, 60)]
+    docs = documents(spark, texts, ids, lang=["en"] * 6 + [None])
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    items = documents(spark, [prose(rng, 30), None]).withColumnRenamed("doc_id", "item_id")
+    items.write.parquet(str(tmp_path / "benchmark.parquet"))
+
+    result = stage(spark, docs, str(tmp_path))
+
+    if name == "packing":
+        firsts = [i for row in result.collect() for i, n in zip(row.doc_ids, row.pieces) if n == 0]
+        assert Counter(firsts) == Counter(ids)
+    else:
+        rows = list(zip(ids, texts))
+        kept = {"language_id": rows[2:], "near_duplicates": set(rows)}.get(name, rows)
+        assert Counter(rows_of(result, "doc_id", "text")) == Counter(kept)
+        assert result.columns == docs.columns
+
+
 @pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
 def test_a_stage_without_documents_gives_no_rows(spark, data_dir, name, stage):
     assert stage(spark, documents(spark, [], lang=[]), data_dir).collect() == []
@@ -64,3 +92,7 @@ def test_the_pipeline_packs_most_of_the_sample_and_no_text_twice(spark, data_dir
     assert 0.75 * len(texts) < len(packed) < len(texts)
     assert len({texts[doc_id] for doc_id in packed}) == len(packed)
     assert max(row.n_tokens for row in sequences) <= 4096
+    with duckdb.connect() as connection:
+        connection.read_parquet(f"{data_dir}/documents.parquet").create_view("documents")
+        classes = connection.sql(reference_sql.NEAR_DUPLICATE_CLASSES_SQL).fetchall()
+    assert len({group for doc_id, _, group, _ in classes if doc_id in packed}) == len(packed)

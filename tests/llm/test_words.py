@@ -23,17 +23,23 @@ repeatable = settings(deadline=None, derandomize=True, database=None)
 @given(TEXTS)
 def test_spaced_words_hash_alike_exactly_when_they_are_alike(texts):
     expected = [re.findall(rb"[^\x20\x09-\x0d]+", text.encode().lower()) for text in texts]
-    words = spaced_words(pa.array(["skipped", *texts])[1:])
-    assert words.counts.tolist() == list(map(len, expected))
-    pairs = set(zip((word for text in expected for word in text), words.hashes()))
+    hashes, counts = spaced_words(pa.array(["skipped", *texts])[1:])
+    assert counts.tolist() == list(map(len, expected))
+    pairs = set(zip((word for text in expected for word in text), hashes))
     assert len(pairs) == len(dict(pairs)) == len({value for _, value in pairs})
 
 
+def test_a_thue_morse_word_and_its_complement_hash_apart():
+    words = ["".join(pair[i.bit_count() % 2] for i in range(1024)) for pair in ("ab", "ba")]
+    assert len(set(spaced_words(pa.array(words))[0])) == 2
+
+
 def test_folded_words_ignore_case_and_punctuation():
     words = folded_words(pa.array(["Straße, ÉTÉ! 世界", "", "STRASSE été\n世 界...", "strand"]))
     assert words.counts.tolist() == [4, 0, 4, 1]
     assert (words.hashes()[:4] == words.hashes()[4:8]).all()
     assert words.hashes(4)[0] == words.hashes(4)[-1] != words.hashes(5)[0]
+    assert len(set(folded_words(pa.array(["cake bakery"])).hashes(4))) == 2
 
 
 def test_grams_keep_their_order_and_stay_within_a_text():
