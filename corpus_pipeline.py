@@ -1,7 +1,9 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes all that the one before it kept. All but the last return the columns of the
-documents table, so the corpus can be inspected or used after any of them.
+documents table, so the corpus can be inspected or used after any of them. Every stage reads texts
+whole, however long, and gives no rows for none. Other columns may have any names: the filters pass
+them on, and packing ignores them.
 
     spark-submit corpus_pipeline.py DATA_FOLDER OUTPUT_FOLDER
 """
@@ -18,13 +20,23 @@ from bayledger.workspace import Scratch
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn the languages from the labelled documents, and drop those that fit none."""
+    """Learn the languages from the labelled documents, and drop those that fit none.
+
+    Null and empty texts go, as does any without a letter, and a null ``lang`` teaches nothing. Rows
+    are judged one by one on their whole text, so ids may be null or repeat, and a tie between
+    languages drops nothing. Other columns stay, and no rows give none.
+    """
     use_small_batches(spark)
     return language.drop_rejected(docs, language.fit_language_identifier(docs))
 
 
 def cut_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Delete later copies of runs of lines, and the documents of which that leaves nothing."""
+    """Delete later copies of runs of lines, and the documents of which that leaves nothing.
+
+    The copy in the document of least id stays; within one id, a hash of the text decides. Null and
+    empty texts and rows with a null id pass unchanged, and repeated rows are all cut alike. Long
+    texts are read whole. Other columns stay, ``n_chars`` is counted anew, and no rows give none.
+    """
     shortened = line_dedup.remove_repeated_lines(docs, drop_emptied=True)
     if "n_chars" not in docs.columns:
         return shortened
@@ -32,19 +44,34 @@ def cut_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of near duplicates, keep the document with the least id."""
-    use_small_batches(spark)
-    return jaccard.drop_near_duplicates(docs)
+    """Of each group of near duplicates, keep the document with the least id.
+
+    Groups are found among the texts as given, and also as the data folder has them, since the stage
+    before cut the very lines that near copies share. Of repeated rows one stays. Null and empty
+    texts and null ids link with nothing, and long texts are compared whole. Other columns stay, and
+    no rows give none.
+    """
+    return jaccard.drop_near_duplicates(docs, uncut=queries.read(spark, sf_dir, "documents"))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold an item of the folder's benchmark."""
+    """Drop the documents that hold an item of the folder's benchmark.
+
+    Null and empty texts are clean, and every passage of a long one is searched. Rows are judged one
+    by one, so there are no ties and ids may be null or repeat. Other columns stay, and no rows give
+    none.
+    """
     use_small_batches(spark)
     return decontamination.drop_contaminated(docs, queries.benchmark_index(spark, sf_dir))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per sequence of up to 4,096 tokens, with its token ids and its ``doc_ids``."""
+    """One row per sequence of up to 4,096 tokens, with its token ids and its ``doc_ids``.
+
+    A null or empty text is just the end token, and a long one is cut into pieces. Every row is
+    packed, also with a null or repeated id, and equal lengths go by id. Other columns are ignored,
+    and no rows give none.
+    """
     use_small_batches(spark)
     return packing.pack_documents(docs, queries.packing_encoder())
 
