@@ -16,8 +16,9 @@ from bayledger.workspace import materialise
 def hot_spots(captures: DataFrame, min_failures: int = 5) -> DataFrame:
     """Each combination of centre, trigger, hour, feed and reason with ``min_failures`` or more.
 
-    A null attribute means any. An attempt that succeeds has no reason, so ``n_attempts`` goes by the
-    other four alone. They are the cube's dimensions, and each reason is a count within its groups.
+    A null attribute means any. An attempt that succeeds has no reason, so ``n_attempts`` goes by
+    the other four alone. They are the cube's dimensions, and each reason is a count within its
+    groups.
     """
     dimensions = ["centre_id", "hour", "kind", "feed"]
     reason, n_failed = F.col("reject_reason"), F.col("n_failed")

@@ -29,8 +29,8 @@ def latest_forecast(traffic: DataFrame, as_of: str | None = None) -> DataFrame:
 
     ``as_of``, a wall-clock time such as ``2023-09-18 08:00:00``, hides later retrievals.
 
-    Rows are first ranked within the partition that they were read in, before the shuffle too. Copies
-    among those winners then meet only as counts, and are written out again by many tasks.
+    Rows are first ranked within the partition that they were read in, before the shuffle too.
+    Copies among those winners then meet only as counts, and are written out again by many tasks.
     """
 
     def newest(rows: DataFrame, *salt: str) -> DataFrame:

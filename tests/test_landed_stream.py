@@ -96,8 +96,8 @@ def test_a_centres_runs_are_listed_and_read_in_pieces_even_after_a_stopped_sweep
 
     assert [journal.sweep(), journal.sweep()] == [2, 2]
 
-    source = arrivals.LandedRuns({"tree": f"file:{tmp_path}/in", "journal": f"file:{tmp_path}/journal"})
-    reader = source.streamReader(None)
+    options = {"tree": f"file:{tmp_path}/in", "journal": f"file:{tmp_path}/journal"}
+    reader = arrivals.LandedRuns(options).streamReader(None)
     pieces = [
         [run_id for batch in reader.read(partition) for run_id in batch["run_id"].to_pylist()]
         for partition in reader.partitions({"sweep": 1}, reader.latestOffset())
