@@ -10,12 +10,14 @@ applied to that sum, so evidence counts wherever it was seen.
 """
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
+from typing import NamedTuple, Self
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -147,6 +149,10 @@ def fit_toxicity_model(
         .orderBy(F.xxhash64("doc_id"), "doc_id")
         .limit(max_examples)
     )
+
+    def prepare(shard: pa.Table) -> pa.Table:
+        return pa.table({"arrays": [[*map(_compressed, _Shard.of(shard, features))]]})
+
     state = pd.DataFrame({"feature": [_INTERCEPT], "z": 0.0, "n": 0.0})
     with Scratch(docs.sparkSession) as scratch:
         examples = scratch.table(texts_of(docs).join(F.broadcast(chosen), "doc_id"), "examples")
@@ -154,9 +160,11 @@ def fit_toxicity_model(
             return ToxicityModel(features, pd.Series(dtype=float), -np.inf)
         n_shards = count_groups(examples, shard_bytes)
         shard = F.pmod(F.xxhash64("doc_id", "text", "copy"), F.lit(n_shards))
-        dealt = number_copies(examples).withColumn("shard", shard)
+        dealt = number_copies(examples).withColumn("shard", shard.cast("int"))
+        shards = dealt.repartitionById(n_shards, "shard").groupBy("shard")
+        shards = scratch.table(shards.applyInArrow(prepare, "arrays ARRAY<BINARY>"), "shards")
         for number in range(learner.epochs):
-            state = _Epoch(features, learner, n_shards, number).after(state, dealt, max_features)
+            state = _Epoch(learner, n_shards, number).after(state, shards, max_features)
 
     l1 = np.where(state["feature"] == _INTERCEPT, 0, learner.l1)
     weights = pd.Series(learner.weights(*state[["z", "n"]].to_numpy().T, l1), state["feature"])
@@ -174,84 +182,140 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 
 
+class _Shard(NamedTuple):
+    """Examples ready to be learned from, with their lists end to end.
+
+    A feature that several of them have, the intercept first, is named by its place in ``repeated``.
+    """
+
+    labels: np.ndarray
+    repeated: np.ndarray
+    places: np.ndarray
+    n_places: np.ndarray
+    singles: np.ndarray
+    n_singles: np.ndarray
+
+    @classmethod
+    def of(cls, rows: pa.Table, features: Features) -> Self:
+        # Sorted, so that a task that is run again numbers the examples alike.
+        rows = rows.sort_by([("doc_id", "ascending"), ("text", "ascending")])
+        examples = []
+        for part in slices(rows.to_batches()):
+            owners, found = features.of(part["text"])
+            examples += _split(found, np.bincount(owners, minlength=len(part)))
+
+        repeated, places = pd.Index(np.append(np.int32(_INTERCEPT), _repeated(examples))), []
+        for number, example in enumerate(examples):
+            own = repeated.get_indexer(example)
+            places.append(np.append(0, own[own >= 0]).astype(np.int32))
+            examples[number] = example[own < 0]
+        lists = [(np.concatenate(own), np.array([*map(len, own)])) for own in (places, examples)]
+        return cls(rows["toxic"].to_numpy(), repeated.to_numpy(), *lists[0], *lists[1])
+
+
+def _split(values: np.ndarray, lengths: np.ndarray) -> list[np.ndarray]:
+    return np.split(values, offsets_of(lengths)[1:-1])
+
+
+def _repeated(examples: list[np.ndarray]) -> np.ndarray:
+    found = np.concatenate(examples)
+    found.sort()
+    again = found[1:][found[1:] == found[:-1]]
+    return again[runs_of(again)[0]]
+
+
+def _compressed(values: np.ndarray) -> bytes:
+    """Rising numbers have small differences, whose high bytes compress to almost nothing."""
+    steps = np.diff(values.astype(np.int32, copy=False), prepend=np.int32(0))
+    return zstandard.compress(steps.view(np.uint8).reshape(-1, 4).T.tobytes())
+
+
+def _expanded(packed: pa.BinaryScalar) -> np.ndarray:
+    planes = np.frombuffer(zstandard.decompress(packed.as_buffer()), np.uint8)
+    return np.cumsum(planes.reshape(4, len(planes) // 4).T.ravel().view(np.int32), dtype=np.int32)
+
+
 @dataclass(frozen=True)
 class _Epoch:
-    """One pass of all shards over their examples. A state lists the intercept first."""
+    """One pass of all shards over their examples. A state is sorted by feature."""
 
-    features: Features
     learner: Ftrl
     n_shards: int
     number: int
 
-    def after(self, state: pd.DataFrame, examples: DataFrame, max_features: int) -> pd.DataFrame:
-        shared = Shared(examples.sparkSession, state)
+    def after(self, state: pd.DataFrame, shards: DataFrame, max_features: int) -> pd.DataFrame:
+        shared = Shared(shards.sparkSession, state)
 
-        def learn(shard: pa.Table) -> pa.Table:
-            return self._in_parcels(*self._changes(shard, shared.value))
+        def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for arrays in (arrays for batch in batches for arrays in batch["arrays"]):
+                shard = _Shard(*map(_expanded, arrays))
+                yield self._in_parcels(*self._changes(shard, shared.value))
 
         def merge(parcels: pa.Table) -> pa.Table:
             return self._merged(parcels, shared.value)
 
         merged = (
-            examples.repartitionById(self.n_shards, F.col("shard").cast("int"))
-            .mapInArrow(_on_whole_partition(learn), _CHANGES)
-            .repartitionById(self.n_shards, "bucket")
-            .mapInArrow(_on_whole_partition(merge), "feature INT, z DOUBLE, n DOUBLE")
+            shards.mapInArrow(learn, _CHANGES)
+            .groupBy("bucket")
+            .applyInArrow(merge, "feature INT, z DOUBLE, n DOUBLE")
             .orderBy(F.col("feature") != _INTERCEPT, -F.abs("z"), "feature")
             .limit(max_features + 1)
         )
-        with Scratch(examples.sparkSession) as scratch:
+        with Scratch(shards.sparkSession) as scratch:
             state = scratch.table(merged, "accumulators").toArrow().sort_by("feature").to_pandas()
         shared.release()
         return state
 
-    def _changes(self, shard: pa.Table, state: pd.DataFrame) -> list[np.ndarray]:
+    def _changes(self, shard: _Shard, state: pd.DataFrame) -> list[np.ndarray]:
         """The features that a shard reports, and what it adds to their ``z`` and ``n``.
 
+        A new feature that occurs once has no weight at that time, so it only takes on a gradient.
+        """
+        others = pd.Index(state["feature"][~state["feature"].isin(shard.repeated)], np.int32)
+        tracked = np.append(shard.repeated, others)
+        known = np.flatnonzero(others.get_indexer(shard.singles) >= 0)
+        places = (others.get_indexer(shard.singles[known]) + len(shard.repeated)).astype(np.int32)
+        more = np.split(places, np.searchsorted(known, offsets_of(shard.n_singles)[1:-1]))
+        examples = [*map(np.append, _split(shard.places, shard.n_places), more)]
+
+        before = state.set_index("feature").reindex(tracked, fill_value=0).to_numpy()
+        after, gradients = self._learned(before, examples, shard.labels)
+
+        z, n = ((after - before).T / self.n_shards).astype(np.float32)
+        reported = (before[:, 1] > 0) | (abs(z) >= _LEAST_CHANGE)
+        once = np.repeat(gradients.astype(np.float32), shard.n_singles)
+        once[known] = 0
+        telling = abs(once) >= _LEAST_CHANGE
+        pairs = (tracked, shard.singles[telling]), (z, once[telling]), (n, once[telling] ** 2)
+        return [np.append(of_tracked[reported], of_singles) for of_tracked, of_singles in pairs]
+
+    def _learned(
+        self, before: np.ndarray, examples: list[np.ndarray], labels: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The rows of ``z`` and ``n``, the intercept's first, after a pass; and each gradient.
+
         Each example stands in for one in every shard, so that the accumulators move here as fast as
         their sum will, and the shards don't all make up for the same error. That magnifies chance
         by the root of the number of shards, so a weight that is still zero is held that much
         harder.
         """
-        # Sorted before it is shuffled, so that a task that is run again learns the same.
-        shard = shard.sort_by([("doc_id", "ascending"), ("text", "ascending")])
-        shard = shard.take(np.random.default_rng(self.number).permutation(len(shard)))
-        examples = []
-        for part in slices(shard.to_batches()):
-            rows, found = self.features.of(part["text"])
-            examples += np.split(found, offsets_of(np.bincount(rows, minlength=len(part)))[1:-1])
-
-        # A new feature that occurs once has no weight at that time, and needs no place of its own.
-        tracked = pd.Index(pd.unique(np.append(np.int32(state["feature"]), _repeated(examples))))
-        first_z, first_n = (np.pad(state[name], (0, len(tracked) - len(state))) for name in "zn")
-        l1 = self.learner.l1 * np.where(abs(first_z) > self.learner.l1, 1, math.sqrt(self.n_shards))
+        l1 = self.learner.l1
+        l1 = np.where(abs(before[:, 0]) > l1, l1, l1 * math.sqrt(self.n_shards))
         l1[0] = 0
-        z, n, once, gradients = first_z.copy(), first_n.copy(), [], []
-        for example, label in zip(examples, shard["toxic"].to_pylist()):
-            places = tracked.get_indexer(example)
-            own = np.append(places[places >= 0], 0)
-            z[own], n[own], gradient = self.learner.step(
-                z[own], n[own], l1[own], label, self.n_shards
+        rows, gradients = np.ascontiguousarray(np.column_stack([before, l1])), np.empty(len(labels))
+        for example in np.random.default_rng(self.number).permutation(len(labels)):
+            own = examples[example]
+            rows[own, 0], rows[own, 1], gradients[example] = self.learner.step(
+                *rows.take(own, axis=0).T, labels[example], self.n_shards
             )
-            if abs(gradient) >= _LEAST_CHANGE:
-                once.append(example[places < 0])
-                gradients.append(gradient)
-
-        z, n = (z - first_z) / self.n_shards, (n - first_n) / self.n_shards
-        reported = (abs(z) >= _LEAST_CHANGE) | (np.arange(len(z)) < len(state))
-        gradients = np.repeat(gradients, [*map(len, once)])
-        return [
-            np.concatenate([tracked[reported], *once]),
-            np.concatenate([z[reported], gradients], dtype=np.float32),
-            np.concatenate([n[reported], gradients**2], dtype=np.float32),
-        ]
-
-    def _in_parcels(self, *columns: np.ndarray) -> pa.Table:
-        buckets = columns[0] % self.n_shards
+        return rows[:, :2], gradients
+
+    def _in_parcels(self, *columns: np.ndarray) -> pa.RecordBatch:
+        buckets = (columns[0] % self.n_shards).astype(np.min_scalar_type(self.n_shards))
         order = np.argsort(buckets, kind="stable")
         lengths = np.bincount(buckets, minlength=self.n_shards)
         lists = (to_lists(column[order], lengths) for column in columns)
-        return pa.table([np.arange(self.n_shards, dtype=np.int32), *lists], ["bucket", *_STATE])
+        return pa.record_batch([np.arange(self.n_shards, dtype="i4"), *lists], ["bucket", *_STATE])
 
     def _merged(self, parcels: pa.Table, state: pd.DataFrame) -> pa.Table:
         own = state[state["feature"] % self.n_shards == parcels["bucket"][0].as_py()]
@@ -259,19 +323,4 @@ class _Epoch:
         places, features = pd.factorize(features.astype(np.int32))
         z, n = np.bincount(places, z), np.bincount(places, n)
         on_course = (abs(z) > self.learner.l1 / self.learner.epochs) | (features == _INTERCEPT)
-        return pa.table([features, z, n], _STATE).filter(on_course)
-
-
-def _repeated(examples: list[np.ndarray]) -> np.ndarray:
-    found = np.concatenate(examples)
-    found.sort()
-    again = found[1:][found[1:] == found[:-1]]
-    return again[runs_of(again)[0]]
-
-
-def _on_whole_partition(change: Callable[[pa.Table], pa.Table]) -> Callable:
-    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if batches := list(batches):
-            yield from change(pa.Table.from_batches(batches)).to_batches()
-
-    return apply
+        return pa.table([features, z.astype(float), n.astype(float)], _STATE).filter(on_course)
