@@ -9,6 +9,7 @@ from bayledger.models import alerts
 from bayledger.operators import audit
 from bayledger.operators.readings import readings
 from bayledger.operators.runs import judged_runs
+from bayledger.plans.maintenance import shared_history_upkeep
 from bayledger.reports import accuracy, collection, occupancy, outlook, quality, region_ids
 from bayledger.sources.versioned import Change
 from bayledger.streaming.car_parks import AvailabilityBoard, HourlyOccupancy
@@ -499,3 +500,35 @@ def test_a_miss_is_measured_against_a_forecast_of_the_24_hours_before(parking, t
     assert view_of(ForecastMisses, history, forecasts) == [
         (1, time("10:00", 1), time("10:00"), 0.5, 0.75)
     ]
+
+
+def test_runs_that_land_at_midnight_and_at_noon_belong_to_the_later_stage(spark, tmp_path):
+    def run(number: int, centre: int, landed: str) -> dict:
+        return {
+            "run_id": number,
+            "centre_id": centre,
+            "captured_at": at("2023-09-30 20:00+10:00"),
+            "landed_at": at(f"{landed}+10:00"),
+            "parking_body": parking_body(*[("r", 10**number, 0)] * 2),
+        }
+
+    times = ["2023-09-30 23:59:59", "2023-10-01 00:00", "2023-10-01 11:59:59", "2023-10-01 12:00"]
+    # Each centre has two runs in one second, and each run lists one entry twice.
+    runs = [run(2 * centre + n, centre, when) for centre, when in enumerate(times) for n in (0, 1)]
+    hours = traffic_body(("2023-10-01", *[("2023-10-01T09", 0.5, "RED")] * 2))
+    tables = dict.fromkeys(["parking_history", "traffic_history", "fallback_regions"], [])
+    for name, rows in (tables | {"captures": [r | {"traffic_body": hours} for r in runs]}).items():
+        table(spark, name, rows).coalesce(1).write.parquet(str(tmp_path / f"{name}.parquet"))
+
+    found = shared_history_upkeep(spark, str(tmp_path))
+
+    assert rows_of(found, "feed", "centre_id", "n_rows", "value_sum") == [
+        ("parking", 0, 2, 20),
+        ("parking", 1, 2, 2000),
+        ("parking", 2, 2, 200_000),
+        ("parking", 3, 4, 22_000_000),
+        ("traffic", 0, 1, 0.5),
+        ("traffic", 1, 2, 1),
+        ("traffic", 2, 2, 1),
+        ("traffic", 3, 4, 2),
+    ]
