@@ -1,7 +1,9 @@
 """Running array code inside Spark tasks with bounded memory."""
 
+import ctypes
 import math
 import pickle
+import sys
 from collections.abc import Callable, Iterable, Iterator
 from itertools import batched
 from typing import Any
@@ -35,6 +37,13 @@ def use_small_batches(spark: SparkSession) -> None:
         spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
 
 
+def release_memory() -> None:
+    """Hand freed memory back to the system. A worker outlives its task, and would keep its peak."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
+
+
 class Shared:
     """A model of checked size, sent to each executor once and unpacked once per Python worker."""
 
@@ -108,6 +117,7 @@ def slices(
     for batch in batches:
         for start, stop in _slice_bounds(batch["text"], max_bytes):
             yield batch.slice(start, stop - start)
+    release_memory()
 
 
 def apply_to_texts(

@@ -10,7 +10,6 @@ applied to that sum, so evidence counts wherever it was seen.
 """
 
 import math
-from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import NamedTuple, Self
 
@@ -18,7 +17,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import zstandard
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from bayledger.llm.arrays import from_lists, offsets_of, owners_of, runs_of, to_lists
@@ -27,6 +26,7 @@ from bayledger.llm.tasks import (
     apply_to_texts,
     count_groups,
     number_copies,
+    release_memory,
     slices,
     texts_of,
 )
@@ -39,6 +39,10 @@ _INTERCEPT = -1
 # A shard reports a feature that has no accumulators yet only if it moved ``z`` by this much.
 _LEAST_CHANGE = 0.25
 
+# Shards are stored in small cells, as Spark would hold many copies of a large one.
+_CELL_BYTES = 1 << 17
+_CELLS = "shard INT, field INT, start INT, content BINARY"
+
 _STATE = ["feature", "z", "n"]
 _CHANGES = "bucket INT, feature ARRAY<INT>, z ARRAY<FLOAT>, n ARRAY<FLOAT>"
 
@@ -150,19 +154,21 @@ def fit_toxicity_model(
         .limit(max_examples)
     )
 
-    def prepare(shard: pa.Table) -> pa.Table:
-        return pa.table({"arrays": [[*map(_compressed, _Shard.of(shard, features))]]})
-
-    state = pd.DataFrame({"feature": [_INTERCEPT], "z": 0.0, "n": 0.0})
-    with Scratch(docs.sparkSession) as scratch:
-        examples = scratch.table(texts_of(docs).join(F.broadcast(chosen), "doc_id"), "examples")
-        if examples.isEmpty():
-            return ToxicityModel(features, pd.Series(dtype=float), -np.inf)
-        n_shards = count_groups(examples, shard_bytes)
-        shard = F.pmod(F.xxhash64("doc_id", "text", "copy"), F.lit(n_shards))
-        dealt = number_copies(examples).withColumn("shard", shard.cast("int"))
-        shards = dealt.repartitionById(n_shards, "shard").groupBy("shard")
-        shards = scratch.table(shards.applyInArrow(prepare, "arrays ARRAY<BINARY>"), "shards")
+    def prepare(rows: pa.Table) -> pa.Table:
+        cells = _Shard.of(rows, features).as_cells(rows["shard"][0])
+        release_memory()
+        return cells
+
+    spark, state = docs.sparkSession, pd.DataFrame({"feature": [_INTERCEPT], "z": 0.0, "n": 0.0})
+    with Scratch(spark) as scratch:
+        with Scratch(spark) as briefly:
+            examples = briefly.table(texts_of(docs).join(F.broadcast(chosen), "doc_id"), "examples")
+            if examples.isEmpty():
+                return ToxicityModel(features, pd.Series(dtype=float), -np.inf)
+            n_shards = count_groups(examples, shard_bytes)
+            shard = F.pmod(F.xxhash64("doc_id", "text", "copy"), F.lit(n_shards)).cast("int")
+            dealt = _by_shard(number_copies(examples).withColumn("shard", shard), n_shards)
+            shards = scratch.table(dealt.applyInArrow(prepare, _CELLS), "shards")
         for number in range(learner.epochs):
             state = _Epoch(learner, n_shards, number).after(state, shards, max_features)
 
@@ -209,14 +215,42 @@ class _Shard(NamedTuple):
             own = repeated.get_indexer(example)
             places.append(np.append(0, own[own >= 0]).astype(np.int32))
             examples[number] = example[own < 0]
-        lists = [(np.concatenate(own), np.array([*map(len, own)])) for own in (places, examples)]
-        return cls(rows["toxic"].to_numpy(), repeated.to_numpy(), *lists[0], *lists[1])
+        labels = rows["toxic"].to_numpy()
+        return cls(labels, repeated.to_numpy(), *_drained(places), *_drained(examples))
+
+    def as_cells(self, shard: pa.Scalar) -> pa.Table:
+        cells = [
+            (shard, np.int32(field), np.int32(start), packed[start : start + _CELL_BYTES])
+            for field, packed in enumerate(map(_compressed, self))
+            for start in range(0, len(packed), _CELL_BYTES)
+        ]
+        return pa.table([*zip(*cells)], ["shard", "field", "start", "content"])
+
+    @classmethod
+    def from_cells(cls, cells: pa.Table) -> Self:
+        places = cells.select(["field", "start"]).to_pandas().sort_values("start")
+        content = [cell.as_buffer() for cell in cells["content"]]
+        fields = (b"".join(content[row] for row in own.index) for _, own in places.groupby("field"))
+        return cls(*map(_expanded, fields))
+
+
+def _by_shard(rows: DataFrame, n_shards: int) -> GroupedData:
+    """One shard for each task, however small they are."""
+    return rows.repartitionById(n_shards, "shard").groupBy("shard")
 
 
 def _split(values: np.ndarray, lengths: np.ndarray) -> list[np.ndarray]:
     return np.split(values, offsets_of(lengths)[1:-1])
 
 
+def _drained(lists: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """The lists end to end, and their lengths. ``lists`` is emptied, so as not to hold both."""
+    joined = np.concatenate(lists), np.array([*map(len, lists)])
+    lists.clear()
+    release_memory()
+    return joined
+
+
 def _repeated(examples: list[np.ndarray]) -> np.ndarray:
     found = np.concatenate(examples)
     found.sort()
@@ -230,8 +264,8 @@ def _compressed(values: np.ndarray) -> bytes:
     return zstandard.compress(steps.view(np.uint8).reshape(-1, 4).T.tobytes())
 
 
-def _expanded(packed: pa.BinaryScalar) -> np.ndarray:
-    planes = np.frombuffer(zstandard.decompress(packed.as_buffer()), np.uint8)
+def _expanded(packed: bytes) -> np.ndarray:
+    planes = np.frombuffer(zstandard.decompress(packed), np.uint8)
     return np.cumsum(planes.reshape(4, len(planes) // 4).T.ravel().view(np.int32), dtype=np.int32)
 
 
@@ -246,16 +280,17 @@ class _Epoch:
     def after(self, state: pd.DataFrame, shards: DataFrame, max_features: int) -> pd.DataFrame:
         shared = Shared(shards.sparkSession, state)
 
-        def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for arrays in (arrays for batch in batches for arrays in batch["arrays"]):
-                shard = _Shard(*map(_expanded, arrays))
-                yield self._in_parcels(*self._changes(shard, shared.value))
+        def learn(cells: pa.Table) -> pa.Table:
+            changes = self._changes(_Shard.from_cells(cells), shared.value)
+            release_memory()
+            return self._in_parcels(*changes)
 
         def merge(parcels: pa.Table) -> pa.Table:
             return self._merged(parcels, shared.value)
 
         merged = (
-            shards.mapInArrow(learn, _CHANGES)
+            _by_shard(shards, self.n_shards)
+            .applyInArrow(learn, _CHANGES)
             .groupBy("bucket")
             .applyInArrow(merge, "feature INT, z DOUBLE, n DOUBLE")
             .orderBy(F.col("feature") != _INTERCEPT, -F.abs("z"), "feature")
@@ -273,21 +308,25 @@ class _Epoch:
         """
         others = pd.Index(state["feature"][~state["feature"].isin(shard.repeated)], np.int32)
         tracked = np.append(shard.repeated, others)
-        known = np.flatnonzero(others.get_indexer(shard.singles) >= 0)
-        places = (others.get_indexer(shard.singles[known]) + len(shard.repeated)).astype(np.int32)
-        more = np.split(places, np.searchsorted(known, offsets_of(shard.n_singles)[1:-1]))
-        examples = [*map(np.append, _split(shard.places, shard.n_places), more)]
+        examples = _split(shard.places, shard.n_places)
+        singles = _split(shard.singles, shard.n_singles)
+        for number, own in enumerate(singles):
+            places = others.get_indexer(own)
+            known = (places[places >= 0] + len(shard.repeated)).astype(np.int32)
+            examples[number] = np.append(examples[number], known)
 
         before = state.set_index("feature").reindex(tracked, fill_value=0).to_numpy()
         after, gradients = self._learned(before, examples, shard.labels)
 
         z, n = ((after - before).T / self.n_shards).astype(np.float32)
         reported = (before[:, 1] > 0) | (abs(z) >= _LEAST_CHANGE)
-        once = np.repeat(gradients.astype(np.float32), shard.n_singles)
-        once[known] = 0
-        telling = abs(once) >= _LEAST_CHANGE
-        pairs = (tracked, shard.singles[telling]), (z, once[telling]), (n, once[telling] ** 2)
-        return [np.append(of_tracked[reported], of_singles) for of_tracked, of_singles in pairs]
+        changes = [(tracked[reported], z[reported], n[reported])]
+        for own, gradient in zip(singles, gradients):
+            if abs(gradient) >= _LEAST_CHANGE:
+                new = own[others.get_indexer(own) < 0]
+                z = np.full(len(new), gradient, np.float32)
+                changes.append((new, z, z**2))
+        return [*map(np.concatenate, zip(*changes))]
 
     def _learned(
         self, before: np.ndarray, examples: list[np.ndarray], labels: np.ndarray
@@ -310,12 +349,12 @@ class _Epoch:
             )
         return rows[:, :2], gradients
 
-    def _in_parcels(self, *columns: np.ndarray) -> pa.RecordBatch:
+    def _in_parcels(self, *columns: np.ndarray) -> pa.Table:
         buckets = (columns[0] % self.n_shards).astype(np.min_scalar_type(self.n_shards))
         order = np.argsort(buckets, kind="stable")
         lengths = np.bincount(buckets, minlength=self.n_shards)
         lists = (to_lists(column[order], lengths) for column in columns)
-        return pa.record_batch([np.arange(self.n_shards, dtype="i4"), *lists], ["bucket", *_STATE])
+        return pa.table([np.arange(self.n_shards, dtype=np.int32), *lists], ["bucket", *_STATE])
 
     def _merged(self, parcels: pa.Table, state: pd.DataFrame) -> pa.Table:
         own = state[state["feature"] % self.n_shards == parcels["bucket"][0].as_py()]
