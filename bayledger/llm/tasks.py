@@ -149,3 +149,15 @@ def map_rows(
             yield pa.RecordBatch.from_pylist(list(outgoing), schema)
 
     return rows.mapInArrow(stream, from_arrow_schema(schema))
+
+
+def map_numbered_groups(
+    rows: DataFrame, number: str, n_groups: int, change: Callable[[pa.Table], pa.Table], schema: str
+) -> DataFrame:
+    """``applyInArrow`` for groups of bounded size numbered from 0: a task for each, and no sort."""
+
+    def on_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if group := list(batches):
+            yield from change(pa.Table.from_batches(group)).to_batches()
+
+    return rows.repartitionById(n_groups, number).mapInArrow(on_partition, schema)

@@ -17,7 +17,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import zstandard
-from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bayledger.llm.arrays import from_lists, offsets_of, owners_of, runs_of, to_lists
@@ -25,6 +25,7 @@ from bayledger.llm.tasks import (
     Shared,
     apply_to_texts,
     count_groups,
+    map_numbered_groups,
     number_copies,
     release_memory,
     slices,
@@ -44,6 +45,7 @@ _CELL_BYTES = 1 << 17
 _CELLS = "shard INT, field INT, start INT, content BINARY"
 
 _STATE = ["feature", "z", "n"]
+_MERGED = "feature INT, z DOUBLE, n DOUBLE"
 _CHANGES = "bucket INT, feature ARRAY<INT>, z ARRAY<FLOAT>, n ARRAY<FLOAT>"
 
 
@@ -167,8 +169,9 @@ def fit_toxicity_model(
                 return ToxicityModel(features, pd.Series(dtype=float), -np.inf)
             n_shards = count_groups(examples, shard_bytes)
             shard = F.pmod(F.xxhash64("doc_id", "text", "copy"), F.lit(n_shards)).cast("int")
-            dealt = _by_shard(number_copies(examples).withColumn("shard", shard), n_shards)
-            shards = scratch.table(dealt.applyInArrow(prepare, _CELLS), "shards")
+            dealt = number_copies(examples).withColumn("shard", shard)
+            shards = map_numbered_groups(dealt, "shard", n_shards, prepare, _CELLS)
+            shards = scratch.table(shards, "shards")
         for number in range(learner.epochs):
             state = _Epoch(learner, n_shards, number).after(state, shards, max_features)
 
@@ -234,11 +237,6 @@ class _Shard(NamedTuple):
         return cls(*map(_expanded, fields))
 
 
-def _by_shard(rows: DataFrame, n_shards: int) -> GroupedData:
-    """One shard for each task, however small they are."""
-    return rows.repartitionById(n_shards, "shard").groupBy("shard")
-
-
 def _split(values: np.ndarray, lengths: np.ndarray) -> list[np.ndarray]:
     return np.split(values, offsets_of(lengths)[1:-1])
 
@@ -288,11 +286,9 @@ class _Epoch:
         def merge(parcels: pa.Table) -> pa.Table:
             return self._merged(parcels, shared.value)
 
+        changes = map_numbered_groups(shards, "shard", self.n_shards, learn, _CHANGES)
         merged = (
-            _by_shard(shards, self.n_shards)
-            .applyInArrow(learn, _CHANGES)
-            .groupBy("bucket")
-            .applyInArrow(merge, "feature INT, z DOUBLE, n DOUBLE")
+            map_numbered_groups(changes, "bucket", self.n_shards, merge, _MERGED)
             .orderBy(F.col("feature") != _INTERCEPT, -F.abs("z"), "feature")
             .limit(max_features + 1)
         )
