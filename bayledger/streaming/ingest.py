@@ -1,8 +1,9 @@
 """The half-hourly job as a stream: each landed run reaches both histories exactly once."""
 
 from datetime import datetime
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bayledger.functions import clock
@@ -37,7 +38,8 @@ def ingest_stream(
     A run is one row, so there is no state and no watermark, and a late run is simply appended.
     Traffic rows go straight to their history, and the other tables share one slim pass over the
     batch. Each table commits on its own, together with the batch's number, so a failure in one
-    neither keeps the batch from the others nor makes them take it twice.
+    neither keeps the batch from the others nor makes them take it twice. Late runs are gathered by
+    date, so the files of a batch grow with its tasks plus its dates, not with their product.
 
     After losing the checkpoint, catch up and backfill with what landed before some instant, and
     go on with a new checkpoint and that instant as ``landed_from``.
@@ -107,27 +109,51 @@ def _append_batch(
 
     def append(table: str, rows: DataFrame) -> None:
         if table in HISTORIES:
-            open_history(spark, f"{output_dir}/{table}").append(as_stored(rows, table), change)
+            open_history(spark, f"{output_dir}/{table}").append(rows, change)
         else:
             VersionedTable(spark, f"{output_dir}/{table}", "run_date").append(rows, change)
 
     def append_the_small_tables() -> None:
         with Scratch(spark) as scratch:
             judged = scratch.table(runs.slimmed(runs.parse_page(runs.judged_runs(batch))), "judged")
-            messages = audit.run_messages(judged, fallback_regions).select("*", run_date())
-            captured_on = clock.date_of(clock.local_time("captured_at")).alias("run_date")
-            run_together(
-                spark,
-                lambda: append("parking", parking.lettered_entries(judged, fallback_regions)),
-                lambda: append("messages", messages),
-                lambda: append("quarantine", audit.rejected_bodies(judged, captured_on)),
-            )
+            tables = {
+                "parking": as_stored(parking.lettered_entries(judged, fallback_regions), "parking"),
+                "messages": audit.run_messages(judged, fallback_regions).select("*", run_date()),
+                "quarantine": audit.rejected_bodies(judged, _captured_on().alias("run_date")),
+            }
+            run_together(spark, *(partial(append, name, _by_date(tables[name])) for name in tables))
 
     def append_parking() -> None:
-        append("parking", parking.snapshots(batch, fallback_regions))
+        snapshots = parking.snapshots(batch, fallback_regions)
+        append("parking", _by_date(as_stored(snapshots, "parking")))
 
     run_together(
         spark,
         append_parking if histories_only else append_the_small_tables,
-        lambda: append("traffic", traffic.forecasts(batch)),
+        lambda: append("traffic", _traffic_rows(batch)),
     )
+
+
+def _traffic_rows(batch: DataFrame) -> DataFrame:
+    """Punctual runs, the bulk of all rows, go from scan to file. Only late ones are gathered."""
+
+    def stored(captures: DataFrame) -> DataFrame:
+        return as_stored(traffic.forecasts(captures), "traffic")
+
+    # A landed folder carries no time of landing, but it is ingested as soon as it is seen.
+    landed_at = F.col("landed_at") if "landed_at" in batch.columns else F.current_timestamp()
+    is_late = F.datediff(clock.date_of(clock.local_time(landed_at)), _captured_on()) > 1
+    is_late = is_late.eqNullSafe(True)
+    return _by_date(stored(batch.where(is_late))).union(stored(batch.where(~is_late)))
+
+
+def _by_date(rows: DataFrame) -> DataFrame:
+    """Gather a small date into one file, and cut a large one into many.
+
+    Late runs bring dozens of dates, and otherwise every task would write a tiny file for each.
+    """
+    return rows.hint("rebalance", "run_date")
+
+
+def _captured_on() -> Column:
+    return clock.date_of(clock.local_time("captured_at"))

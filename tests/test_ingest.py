@@ -1,5 +1,7 @@
 """Batch and streaming ingestion, down to the rows on disk. All responses are made up."""
 
+from collections import Counter
+
 import pytest
 from pyspark import TaskContext
 from pyspark.errors import StreamingQueryException
@@ -157,6 +159,33 @@ def test_the_stream_says_what_became_of_each_run(spark, tmp_path):
     ]
 
 
+def test_late_runs_get_one_file_a_date_however_many_tasks_read_them(spark, tmp_path):
+    run = capture(
+        1,
+        parking_body=parking_body(("r-a", 1, 2)),
+        traffic_body=traffic_body(("2024-01-02", ("2024-01-02T09:00:00", 0.5, "RED"))),
+    )
+    days_late = F.make_dt_interval((F.col("run_id") % 3 * 5).cast("int"))
+    captures = (
+        table(spark, "captures", [run])
+        .withColumn("run_id", F.explode(F.sequence(F.lit(1).cast("bigint"), F.lit(120))))
+        .withColumn("landed_at", F.when(F.col("run_id") != 3, F.col("captured_at")))
+        .withColumn("captured_at", F.col("captured_at") - days_late)
+    )
+    inbox, output, progress = (str(tmp_path / name) for name in ("inbox", "output", "progress"))
+    captures.repartition(4).write.parquet(inbox)
+    maps = table(spark, "fallback_regions", [])
+
+    ingest_stream(inbox, maps, output, progress)
+
+    for feed in FEEDS:
+        assert rows_of(read_ingested(spark, output, feed)) == history_rows(captures, maps, feed)
+    for name, n_punctual in [("traffic", 4), ("parking", 1), ("messages", 1)]:
+        files = read_ingested(spark, output, name).inputFiles()
+        dates = Counter(file.split("/")[-2].removeprefix("run_date=") for file in files)
+        assert dates == {"2024-01-02": n_punctual, "2023-12-28": 1, "2023-12-23": 1}
+
+
 def test_a_retried_delivery_doubles_no_output(spark, awkward_dir, tmp_path):
     tables = Tables(spark, awkward_dir)
     failing = F.raise_error("made up for the test").cast("string")
