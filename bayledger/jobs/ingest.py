@@ -52,14 +52,15 @@ def ingest_captures(
     """
     spark = captures.sparkSession
     with Scratch(spark) as scratch:
-        # Responses are decoded once for all five outputs.
+        # Responses are decoded, and letters looked up, once for all five outputs.
         runs = scratch.table(slimmed(decoded_runs(captures)), "decoded")
-        entries = parking.lettered_entries(runs, fallback_regions)
+        logged = scratch.table(audit.logged_entries(runs, fallback_regions), "entries")
+        entries = logged.where(logged["pos"].isNotNull())
         hours = traffic.forecast_rows(runs)
         writers = {
             "traffic": partial(history_csv.append_history, hours, feed="traffic"),
             "parking": partial(history_csv.append_history, entries, feed="parking"),
-            "run_log": audit.run_log(runs, fallback_regions).write.parquet,
+            "run_log": audit.run_log(runs, logged).write.parquet,
             "quarantine": audit.rejected_bodies(runs).write.parquet,
             "unknown_ids": parking.unknown_ids(entries).write.parquet,
         }

@@ -1,17 +1,14 @@
 """What became of each run: rejections, row counts and doubts about its car parks."""
 
 from collections.abc import Sequence
-from operator import add
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bayledger.functions.binding import with_column_once
 from bayledger.functions.numbers import six_decimals
 from bayledger.functions.payloads import FETCH_FAILED
 from bayledger.operators.parking import flatten_entries, look_up_letters
-from bayledger.operators.traffic import all_hours
-from bayledger.schemas import FEEDS, PUBLIC_LETTERS, RUN, UNKNOWN_LETTER
+from bayledger.schemas import FEEDS, PARKING_HISTORY, PUBLIC_LETTERS, RUN, UNKNOWN_LETTER
 
 
 def verdicts(runs: DataFrame) -> DataFrame:
@@ -56,13 +53,18 @@ def tally_entries(runs: DataFrame, fallback_regions: DataFrame, *carried: str) -
     run's ``carried`` columns.
     """
     entries = look_up_letters(flatten_entries(runs, keep_empty_runs=True), fallback_regions)
-    letter = F.when(F.col("pos").isNotNull(), F.col("car_park"))
-    return entries.groupBy(*RUN, *carried).agg(
-        F.count("pos").alias("n_entries"),
-        F.count_if(letter == UNKNOWN_LETTER).alias("n_unknown"),
-        F.sum(F.col("occupied").cast("double")).alias("sum_occupied"),
-        F.sort_array(F.collect_set(letter)).alias("letters"),
-    )
+    return _tally(entries, *carried)
+
+
+def logged_entries(runs: DataFrame, fallback_regions: DataFrame) -> DataFrame:
+    """All that the history and the logs need of the parking feed, from one lookup of the letters.
+
+    There is a row per lettered entry, and for a run without entries one whose ``pos`` is null.
+    """
+    with_reason = runs.withColumn("reject_reason", F.col("parking.reject_reason"))
+    entries = look_up_letters(flatten_entries(with_reason, keep_empty_runs=True), fallback_regions)
+    about_run = ("run_id", "captured_at", "reject_reason", "used_fallback")
+    return entries.select(*about_run, "pos", "region_id", *PARKING_HISTORY.names)
 
 
 def letters_differ(expected: Sequence[str] = PUBLIC_LETTERS) -> Column:
@@ -89,21 +91,15 @@ def letter_mismatches(
     )
 
 
-def run_log(runs: DataFrame, fallback_regions: DataFrame) -> DataFrame:
-    """The record that ingestion keeps of each run and feed.
+def run_log(runs: DataFrame, entries: DataFrame) -> DataFrame:
+    """The record that ingestion keeps of each decoded run and feed, given their logged entries.
 
     ``n_rows``, ``n_flagged`` (unknown letters, or RED hours) and ``value_sum`` (occupied spaces,
     or occupancy) let the histories be checked against the log. Accepted parking responses also
     say whether they ``used_fallback``, which ``letters`` they had and if those are a ``mismatch``.
     """
     accepted = F.col("reject_reason").isNull()
-    parking = tally_entries(
-        runs.withColumn("reject_reason", F.col("parking.reject_reason")),
-        fallback_regions,
-        "retrieved_at",
-        "reject_reason",
-        "used_fallback",
-    ).select(
+    parking = _tally(entries, "retrieved_at", "reject_reason", "used_fallback").select(
         *RUN,
         F.lit("parking").alias("feed"),
         "retrieved_at",
@@ -116,17 +112,17 @@ def run_log(runs: DataFrame, fallback_regions: DataFrame) -> DataFrame:
         F.when(accepted, letters_differ()).alias("mismatch"),
     )
 
-    # Each run's hours are tallied within its own row.
-    hours = F.col("hours")
-    ratios = F.transform(hours["raw_occupancy"], lambda ratio: six_decimals(ratio))
-    traffic = with_column_once(runs, "hours", all_hours()).select(
-        *RUN,
-        F.lit("traffic").alias("feed"),
-        "retrieved_at",
-        "traffic.reject_reason",
-        _length(hours).alias("n_rows"),
-        _length(F.filter(hours["alert_level"], lambda level: level == "RED")).alias("n_flagged"),
-        F.when(_length(hours) > 0, F.aggregate(ratios, F.lit(0.0), add)).alias("value_sum"),
+    # Generated code adds up a run's hours where they are read, so one row per run is shuffled.
+    traffic = (
+        runs.select(*RUN, "retrieved_at", "traffic.reject_reason", "traffic.days.hours")
+        .withColumn("hours", F.explode_outer("hours"))
+        .select("*", F.inline_outer("hours"))
+        .groupBy(*RUN, F.lit("traffic").alias("feed"), "retrieved_at", "reject_reason")
+        .agg(
+            F.count("raw_occupancy").alias("n_rows"),
+            F.count_if(F.col("alert_level") == "RED").alias("n_flagged"),
+            F.sum(six_decimals(F.col("raw_occupancy"))).alias("value_sum"),
+        )
     )
     return parking.unionByName(traffic, allowMissingColumns=True).withColumn("status", _status())
 
@@ -178,6 +174,16 @@ def run_messages(runs: DataFrame, fallback_regions: DataFrame) -> DataFrame:
     )
 
 
+def _tally(entries: DataFrame, *carried: str) -> DataFrame:
+    letter = F.when(F.col("pos").isNotNull(), F.col("car_park"))
+    return entries.groupBy(*RUN, *carried).agg(
+        F.count("pos").alias("n_entries"),
+        F.count_if(letter == UNKNOWN_LETTER).alias("n_unknown"),
+        F.sum(F.col("occupied").cast("double")).alias("sum_occupied"),
+        F.sort_array(F.collect_set(letter)).alias("letters"),
+    )
+
+
 def _status() -> Column:
     return F.when(F.col("reject_reason").isNull(), "ok").otherwise("failed")
 
@@ -187,9 +193,5 @@ def _n_rows(feed: str) -> Column:
     return F.zeroifnull(count).cast("bigint")
 
 
-def _length(items: Column) -> Column:
-    return F.coalesce(F.array_size(items), F.lit(0)).cast("bigint")
-
-
 def _sorted_letters(letters: Sequence[str]) -> Column:
     return F.lit(sorted(set(letters))).cast("array<string>")
