@@ -3,6 +3,7 @@
 Results never depend on these settings, so any session will do.
 """
 
+import sys
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
@@ -36,6 +37,10 @@ CLUSTER_SETTINGS = {
     "spark.sql.adaptive.coalescePartitions.initialPartitionNum": "8192",
 }
 
+# Without its native library, Hadoop starts a chmod process for every local file and folder that it
+# makes. Linux can start one without Java's helper program in between.
+_CHEAP_PROCESSES = " -Djdk.lang.Process.launchMechanism=vfork" if sys.platform == "linux" else ""
+
 LOCAL_SETTINGS = {
     # Local files are cheap to open and list, and captures inflate a hundredfold when read.
     "spark.sql.files.openCostInBytes": "65536",
@@ -43,6 +48,7 @@ LOCAL_SETTINGS = {
     # All tasks share one heap, in which most objects die young and pauses don't matter.
     "spark.driver.extraJavaOptions": (
         "-XX:+UseParallelGC -Xmn512m -XX:MetaspaceSize=256m -XX:+UseTransparentHugePages"
+        + _CHEAP_PROCESSES
     ),
     "spark.buffer.pageSize": "2m",
     "spark.ui.showConsoleProgress": "false",
