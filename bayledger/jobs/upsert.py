@@ -70,8 +70,16 @@ class LayeredUpsert(Upsert):
     max_layers: int = 12
 
     def apply(self, rows: DataFrame, table_dir: str, change: Change) -> None:
-        table = self._open(rows.sparkSession, table_dir)
-        table.append(self._filed(rows), change)
+        self.add_layer(rows, table_dir, change)
+        self.merge_deep_dates(rows.sparkSession, table_dir)
+
+    def add_layer(self, rows: DataFrame, table_dir: str, change: Change) -> None:
+        """Append ``rows`` once per change, which disturbs no reader of the earlier layers."""
+        self._open(rows.sparkSession, table_dir).append(self._filed(rows), change)
+
+    def merge_deep_dates(self, spark: SparkSession, table_dir: str) -> None:
+        """Rewrite as one layer each date that has too many."""
+        table = self._open(spark, table_dir)
         if deep := [day for day, layers in table.layers().items() if layers > self.max_layers]:
             table.replace_dates(self._filed(table.read(deep)), deep)
 

@@ -12,6 +12,7 @@ from bayledger.reports.occupancy import with_names
 from bayledger.schemas import CAR_PARK, PRIVATE_LETTER, UNKNOWN_LETTER
 from bayledger.sources.versioned import Change
 from bayledger.streaming.view import LiveView
+from bayledger.workspace import run_together
 
 _HALF_HOUR = [*CAR_PARK, "run_date", "tick_at"]
 
@@ -95,8 +96,8 @@ class FullEpisodes(LiveView):
     A late row can displace the reading of its second and so make or break an episode. The state
     therefore holds all readings, to which each batch is appended. The full readings of a half hour
     are too close together to be in different episodes, so each half hour has at most one *span*. A
-    batch works out again only the spans of the car parks and half hours that it touches, and
-    reading the view joins the spans up.
+    batch works out again only the spans that it can change, a half hour that was never full has
+    none, and reading the view joins the spans up.
     """
 
     streams = ("parking_history",)
@@ -116,29 +117,48 @@ class FullEpisodes(LiveView):
         )
 
     def write_batch(self, batch: DataFrame, change: Change) -> None:
-        super().write_batch(batch, change)
-        second = clock.to_seconds("tick_at")
-        dates, *ends = batch.agg(F.collect_set("run_date"), F.min(second), F.max(second)).first()
-        # Constant bounds let the scan skip the files of the day's other batches.
-        in_reach = F.col("tick_at").between(*(clock.from_seconds(F.lit(end or 0)) for end in ends))
+        spans = self._changed_spans(batch, change.number)
+        run_together(
+            self.spark,
+            lambda: self.upsert.add_layer(batch, self.state_dir, change),
+            lambda: self.spans.apply(spans, f"{self.view_dir}/spans", change),
+        )
+        # Merging forgets displaced readings, so it waits until their spans have been withdrawn.
+        self.upsert.merge_deep_dates(self.spark, self.state_dir)
+
+    def _changed_spans(self, batch: DataFrame, batch_no: int) -> DataFrame:
+        """The spans in which the batch touches a second that has, or had, a full reading."""
         is_full = fill("counts.occupied", "counts.vacant") >= readings.FULL_FROM
         full_at = F.when(is_full, F.col("retrieved_at"))
         span = F.struct(
-            F.lit(change.number).cast("bigint").alias("batch_no"),
+            F.lit(batch_no).cast("bigint").alias("batch_no"),
             F.min(full_at).alias("started_at"),
             F.max(full_at).alias("last_full_at"),
             F.count(full_at).alias("n_readings"),
             F.min(F.when(is_full, F.col("counts.vacant"))).alias("min_vacant"),
         )
-        spans = (
-            self.upsert.unmerged(self.spark, self.state_dir, dates)
-            .where(in_reach)
-            .join(batch.select(_HALF_HOUR).distinct(), _HALF_HOUR, "left_semi")
-            .transform(self.upsert.merged)
+        is_new = F.max("is_new").alias("is_new")
+        return (
+            self._with_stored_neighbours(batch)
+            .groupBy(*self.upsert.keys)
+            .agg(F.max("counts").alias("counts"), F.max(is_full).alias("ever_full"), is_new)
+            .where("ever_full")
             .groupBy(_HALF_HOUR)
-            .agg(span.alias("span"))
+            .agg(span.alias("span"), is_new)
+            .where("is_new")
         )
-        self.spans.apply(spans, f"{self.view_dir}/spans", change)
+
+    def _with_stored_neighbours(self, batch: DataFrame) -> DataFrame:
+        """The batch's rows, marked ``is_new``, and those stored for the same stretch of time."""
+        new = batch.withColumn("is_new", F.lit(True))
+        if not self.upsert.dates(self.spark, self.state_dir):
+            return new
+        second = clock.to_seconds("tick_at")
+        dates, *ends = batch.agg(F.collect_set("run_date"), F.min(second), F.max(second)).first()
+        # Constant bounds let the scan skip the files of the day's other batches.
+        in_reach = F.col("tick_at").between(*(clock.from_seconds(F.lit(end or 0)) for end in ends))
+        stored = self.upsert.unmerged(self.spark, self.state_dir, dates).where(in_reach)
+        return new.unionByName(stored.withColumn("is_new", F.lit(False)))
 
     def read(self) -> DataFrame:
         in_order = Window.partitionBy(*CAR_PARK).orderBy("started_at")

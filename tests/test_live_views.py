@@ -2,6 +2,7 @@
 
 from dataclasses import replace
 from datetime import timedelta
+from types import SimpleNamespace
 
 import pyarrow.parquet as pq
 import pytest
@@ -100,6 +101,29 @@ def test_a_small_late_batch_rewrites_nothing_and_adds_little(spark, tmp_path):
     assert rows_of(view.read().where("centre_id = 3"), "n_readings") == [(20,), (27,)]
 
 
+def test_a_span_is_withdrawn_even_if_its_batch_stops_halfway(spark, tmp_path, monkeypatch):
+    view = car_parks.FullEpisodes(spark, str(tmp_path))
+    view.upsert = replace(view.upsert, max_layers=1)
+
+    def write(number: int, *readings: tuple) -> None:
+        rows = [(1, at(time), "A", *counts, None, None) for time, *counts in readings]
+        batch = view.prepare(table(spark, "parking_history", rows))
+        view.write_batch(batch, Change("stream", number))
+
+    def fail(*arguments: object) -> None:
+        raise OSError("made up for the test")
+
+    write(0, ("2024-01-01 09:00", 99, 1), ("2024-01-01 15:00", 5, 95))
+    assert sum(stored_rows(tmp_path / "spans").values()) == 1
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="made up"):
+        patch.setattr(view, "spans", SimpleNamespace(apply=fail))
+        write(1, ("2024-01-01 09:00", 100, 100))
+    write(1, ("2024-01-01 09:00", 100, 100))
+
+    assert view.read().isEmpty()
+    assert sum(stored_rows(tmp_path / "state").values()) == 2
+
+
 def test_the_board_does_not_grow_over_twenty_batches_on_the_same_keys(spark, tmp_path):
     names = table(spark, "car_parks", [(1, "A", "North")])
     view = car_parks.AvailabilityBoard(spark, str(tmp_path), car_parks=names)
