@@ -3,9 +3,11 @@
 Most tokenizers cut a text at word ends before they merge anything, and most words repeat. So texts
 are cut at such places, each different piece is encoded once per worker, and the ids are copied. A
 piece that is a plain word goes straight to the tokenizer's model, since normalising and splitting
-it would cost more than merging it.
+it would cost more than merging it. A tokenizer with any step that is not known to allow this is
+given whole texts instead, so the ids are the tokenizer's own either way.
 """
 
+import json
 import os
 import re
 from pathlib import Path
@@ -21,7 +23,20 @@ from bayledger.llm.piece_cache import PieceCache
 _PLAIN_LETTERS = "".join(filter(str.isalpha, map(chr, [*range(0x180), *range(0x400, 0x460)])))
 _CLOSING_PUNCTUATION = b".,;:!?)*&%$#"
 
-# The short cuts are taken only if they leave the ids of this text as they are.
+# The steps of a tokenizer file that never look across a cut, as far as their settings matter.
+_WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+_LOCAL_NORMALIZERS = (
+    {"type": "NFC"},
+    {"type": "Lowercase"},
+    {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
+)
+_BYTE_SPELLING = {"type": "ByteLevel", "add_prefix_space": False}
+_WORD_SPLITTERS = (
+    _BYTE_SPELLING | {"use_regex": True},
+    {"type": "Split", "pattern": {"Regex": _WORD_PATTERN}, "behavior": "Removed", "invert": True},
+)
+
+# Even then, the short cuts must leave the ids of this text as they are.
 _PROBE = (
     "It's a  test, of cuts.\nNew \n\nlines;\tand tabs...\n Café, 12.5 x,y 'quoted.' 世界 end.) "
     "LOUD!! camelCase Straße\nİz слово "
@@ -60,6 +75,33 @@ def _cuts(content: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return np.flatnonzero(cut)
 
 
+def _allows_cuts(settings: dict) -> bool:
+    """Whether a tokenizer with these settings encodes a text as it encodes the text's pieces."""
+
+    def steps(step: dict | None, nested: str) -> list[dict]:
+        if step and step["type"] == "Sequence":
+            return [inner for outer in step[nested] for inner in steps(outer, nested)]
+        return [step] if step else []
+
+    def is_among(step: dict, *known: dict) -> bool:
+        return any(kind.items() <= step.items() for kind in known)
+
+    def stays_whole(token: dict) -> bool:
+        content, ends = bytes_of(pa.array([token["content"]]))
+        flags = ("single_word", "lstrip", "rstrip", "normalized")
+        is_marker = re.fullmatch(r"\S*[<>\[\]|]\S*", token["content"]) is not None
+        return is_marker and len(_cuts(content, ends)) == 2 and not any(map(token.get, flags))
+
+    splitter, *later = steps(settings["pre_tokenizer"], "pretokenizers") or [{}]
+    normalizers = steps(settings["normalizer"], "normalizers")
+    return (
+        all(is_among(step, *_LOCAL_NORMALIZERS) for step in normalizers)
+        and is_among(splitter, *_WORD_SPLITTERS)
+        and all(is_among(step, _BYTE_SPELLING) for step in later)
+        and all(map(stays_whole, settings["added_tokens"]))
+    )
+
+
 class Encoder:
     """Encodes texts without special tokens and ends each with ``end_id``.
 
@@ -80,8 +122,9 @@ class Encoder:
         added = self._tokenizer.get_added_tokens_decoder().values()
         probe = _PROBE + "".join(f" a {token.content} b{token.content}c" for token in added)
         expected = self._tokenizer.encode(probe, add_special_tokens=False).ids
-        self._may_cut, self._cache = True, PieceCache(self.dtype, slot_bits=12)
-        self._may_cut = self.encode(pa.array([probe]))[0][:-1].tolist() == expected
+        self._cache = PieceCache(self.dtype, slot_bits=12)
+        self._may_cut = _allows_cuts(json.loads(self._tokenizer.to_str()))
+        self._may_cut &= self.encode(pa.array([probe]))[0][:-1].tolist() == expected
         # Each worker starts a cache of its own.
         self._cache = None
 

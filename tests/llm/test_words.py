@@ -7,7 +7,7 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from tokenizers import Tokenizer, normalizers
+from tokenizers import Tokenizer, normalizers, pre_tokenizers
 
 from bayledger.llm.piece_cache import PieceCache
 from bayledger.llm.tokens import Encoder, tokenizer_file
@@ -70,6 +70,34 @@ def test_cached_ids_are_the_tokenizers_own(tokenizers, texts):
     assert found == [[*plain.encode(text, add_special_tokens=False).ids, 1] for text in texts]
 
 
+@pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
+def test_tokenizers_that_split_at_words_are_given_pieces(name):
+    assert Encoder(tokenizer_file(name), end_id=1)._may_cut
+
+
+@pytest.mark.parametrize(
+    ("step", "value"),
+    [
+        ("normalizer", normalizers.Replace("car park", "garage")),
+        (
+            "pre_tokenizer",
+            pre_tokenizers.Sequence(
+                [
+                    pre_tokenizers.Split("car park", "removed"),
+                    pre_tokenizers.ByteLevel(add_prefix_space=False),
+                ]
+            ),
+        ),
+    ],
+)
+def test_a_tokenizer_that_looks_across_words_is_given_whole_texts(tmp_path, step, value):
+    plain, text = Tokenizer.from_file(tokenizer_file("byte_bpe_50k.json")), "a car park here"
+    setattr(plain, step, value)
+    plain.save(path := str(tmp_path / "tokenizer.json"))
+    ids, _ = Encoder(path, end_id=1).encode(pa.array([text]))
+    assert ids.tolist() == [*plain.encode(text, add_special_tokens=False).ids, 1]
+
+
 def test_a_cache_stays_right_when_it_overflows_and_asks_once_when_it_does_not():
     rng = np.random.default_rng(0)
     pieces = ["x" * rng.integers(20) + "\x00" * rng.integers(1, 4) for _ in range(3000)]
