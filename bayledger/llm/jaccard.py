@@ -274,7 +274,30 @@ def _assign_blocks(seats: DataFrame, block_load: int) -> DataFrame:
     block = F.when(settled, n_open + F.pmod(dealt, n_settled)).otherwise(F.pmod(dealt, n_open))
     n_partners = F.when(settled, n_open).otherwise(n_open + n_settled)
     return sized.select(
-        "leader", "doc_id", "clique", block.alias("block"), n_partners.alias("n_partners")
+        *("leader", "doc_id", "clique"),
+        block.alias("block"),
+        n_open.alias("n_open"),
+        n_partners.alias("n_partners"),
+    )
+
+
+def _deal_tiles(seated: DataFrame) -> DataFrame:
+    """Each seat once per *tile*: the blocks ``low`` and ``high`` that one comparison takes.
+
+    A circle's tiles go to the tasks in turn, from a task chosen by its leader. Dealt by a hash,
+    several tiles of a crowded circle would meet in one task while others got none.
+    """
+    n_tasks = shuffle_partitions(seated.sparkSession)
+    low, high, n_open = F.col("low"), F.col("high"), F.col("n_open")
+    # The tiles of two open blocks form a triangle, and those with a settled block a rectangle.
+    rim = F.least(high, n_open)
+    number = F.shiftright(rim * (rim + 1), 1) + (high - rim) * n_open + low
+    task = (F.pmod(F.xxhash64("leader"), F.lit(n_tasks)) + number) % n_tasks
+    return (
+        seated.withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("n_partners") - 1)))
+        .withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
+        .withColumn("task", task.cast("int"))
+        .repartitionById(n_tasks, "task")
     )
 
 
@@ -284,19 +307,13 @@ def _verify(seats: DataFrame, members: DataFrame, ratio: Fraction) -> DataFrame:
     def compare(tile: pa.Table) -> pa.Table:
         return _compare_blocks(tile, ratio)
 
-    return (
-        seats.join(members, "doc_id")
-        .withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("n_partners") - 1)))
-        .select(
-            "leader",
-            F.least("block", "partner").alias("low"),
-            F.greatest("block", "partner").alias("high"),
-            *("block", "doc_id", "clique", "n_twins", "n_shingles", "shingles"),
-            F.filter("leaders", lambda other: other < F.col("leader")).alias("lesser_leaders"),
-        )
-        .groupBy("leader", "low", "high")
-        .applyInArrow(compare, _FOUND)
+    seated = seats.join(members, "doc_id").select(
+        *seats.columns,
+        *("n_twins", "n_shingles", "shingles"),
+        F.filter("leaders", lambda other: other < F.col("leader")).alias("lesser_leaders"),
     )
+    tiles = _deal_tiles(seated).groupBy("task", "leader", "low", "high")
+    return tiles.applyInArrow(compare, _FOUND)
 
 
 def _compare_blocks(tile: pa.Table, ratio: Fraction) -> pa.Table:

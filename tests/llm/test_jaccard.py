@@ -2,17 +2,19 @@
 
 import random
 import re
+from collections import Counter
 from fractions import Fraction
 from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from bayledger.llm import jaccard, shingles
 from bayledger.llm.jaccard import drop_near_duplicates, similarity_classes
 from bayledger.llm.signatures import prefix_signatures
 from tests.builders import rows_of
-from tests.llm.samples import ODD_TEXTS, documents, prose
+from tests.llm.samples import ODD_TEXTS, documents, plan_of, prose
 
 
 def brute_force(texts: list, ids: list, width: int, threshold: Fraction) -> list[tuple]:
@@ -123,6 +125,30 @@ def test_a_large_group_of_close_copies_is_not_compared_pair_by_pair(spark, monke
     assert n_compared == [0]
 
 
+@pytest.mark.parametrize(("n_open", "n_settled"), [(1800, 0), (300, 2000)])
+def test_the_tiles_of_a_crowded_circle_are_dealt_evenly(spark, n_open, n_settled):
+    seats = spark.range(n_open + n_settled).selectExpr(
+        "7L leader", "id doc_id", "100L n_shared", "7L clique", f"id >= {n_open} settled"
+    )
+    tiles = jaccard._deal_tiles(jaccard._assign_blocks(seats, block_load=60_000))
+
+    placed = tiles.select(F.spark_partition_id(), "low", "high").distinct().collect()
+    tiles_per_task = Counter(task for task, *_ in placed).values()
+    assert len(placed) == len({(low, high) for _, low, high in placed}) > 80
+    assert len(tiles_per_task) == 8 and max(tiles_per_task) - min(tiles_per_task) <= 1
+
+
+def test_dealt_tiles_are_not_shuffled_again(spark):
+    seats = spark.range(4).selectExpr(
+        "7L leader", "id doc_id", "id clique", "id block", "4L n_open", "4L n_partners"
+    )
+    members = spark.range(4).selectExpr(
+        "id doc_id", "1L n_twins", "1L n_shingles", "array(5L) shingles", "array(7L) leaders"
+    )
+    plan = plan_of(jaccard._verify(seats, members, Fraction(3, 4)))
+    assert "shufflepartitionidpassthrough" in plan and not re.search(r"hashpartitioning.*low", plan)
+
+
 def test_one_of_each_group_stays_with_all_its_columns(spark):
     docs = documents(spark, ["a b", "A  b", "a b", "c", None, None], ids=[5, 3, None, 4, 6, 7])
     kept = drop_near_duplicates(docs)
