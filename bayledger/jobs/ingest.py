@@ -4,7 +4,9 @@ from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from bayledger.functions.binding import with_column_once
 from bayledger.operators import audit, parking, traffic
 from bayledger.operators.runs import decoded_runs, slimmed
 from bayledger.schemas import FEEDS
@@ -56,9 +58,8 @@ def ingest_captures(
         runs = scratch.table(slimmed(decoded_runs(captures)), "decoded")
         logged = scratch.table(audit.logged_entries(runs, fallback_regions), "entries")
         entries = logged.where(logged["pos"].isNotNull())
-        hours = traffic.forecast_rows(runs)
         writers = {
-            "traffic": partial(history_csv.append_history, hours, feed="traffic"),
+            "traffic": partial(history_csv.append_lines, _traffic_lines(runs), feed="traffic"),
             "parking": partial(history_csv.append_history, entries, feed="parking"),
             "run_log": audit.run_log(runs, logged).write.parquet,
             "quarantine": audit.rejected_bodies(runs).write.parquet,
@@ -68,6 +69,15 @@ def ingest_captures(
     return Ledger(output_dir)
 
 
+def _traffic_lines(runs: DataFrame) -> DataFrame:
+    """Times and dates are dear to spell, so that is done once for all the hours of a day."""
+    of_day = history_csv.csv_fields("traffic", "centre_id", "retrieved_at", "datestamp")
+    of_hour = history_csv.csv_fields("traffic", "hour", "occupancy", "alert_level")
+    days = with_column_once(traffic.flatten_days(runs), "of_day", of_day)
+    hours = traffic.shorten_occupancy(traffic.read_hour(traffic.hours_of_days(days)))
+    return hours.select(F.concat_ws(",", "of_day", of_hour).alias("line"))
+
+
 def ingest_landed_files(
     landing_dir: str, fallback_regions: DataFrame, output_dir: str, delivery: str | None = None
 ) -> Ledger:

@@ -55,13 +55,22 @@ def append_history(rows: DataFrame, path: str, feed: str) -> None:
     nothing is deduplicated. The lines are put together here because Spark's CSV writer would turn
     a line feed inside a label into CRLF. This way any CSV reader gets each label back unchanged.
     """
+    append_lines(rows.select(csv_fields(feed, *HISTORIES[feed].names).alias("line")), path, feed)
+
+
+def csv_fields(feed: str, *names: str) -> Column:
+    """The named columns of the feed's history as they stand in a line, with commas between."""
+    return F.concat_ws(",", *(_spelled(HISTORIES[feed][name]) for name in names))
+
+
+def append_lines(lines: DataFrame, path: str, feed: str) -> None:
+    """:func:`append_history` for rows whose :func:`csv_fields` are already joined as ``line``."""
     header = ",".join(HISTORIES[feed].names) + _LINE_END
     opens_file = F.monotonically_increasing_id() % _ROWS_PER_FILE == 0
-    line = F.concat_ws(",", *map(_spelled, HISTORIES[feed]))
-    lines = rows.select(F.concat(F.when(opens_file, header).otherwise(""), line))
+    headed = lines.select(F.concat(F.when(opens_file, header).otherwise(""), "line"))
 
-    folder, staging = Folder(rows.sparkSession, path), f"_staging-{uuid.uuid4().hex}"
-    writer = lines.write.option("maxRecordsPerFile", _ROWS_PER_FILE)
+    folder, staging = Folder(lines.sparkSession, path), f"_staging-{uuid.uuid4().hex}"
+    writer = headed.write.option("maxRecordsPerFile", _ROWS_PER_FILE)
     writer.text(f"{folder.path}/{staging}", compression="none", lineSep=_LINE_END)
     for file in folder.matches(f"{staging}/part-*"):
         name = file.removeprefix(f"{staging}/").removesuffix(".txt") + ".csv"
