@@ -79,6 +79,7 @@ def ingest_new(spark: SparkSession, args: argparse.Namespace) -> None:
         args.continuous,
         args.max_bytes_per_batch,
         args.landed_from,
+        remember_days=args.remember_days,
     )
 
 
@@ -162,7 +163,7 @@ def live(spark: SparkSession, args: argparse.Namespace) -> None:
     lookups = {table: _input(spark, args, table) for table in view_type.lookups}
     view = view_type(spark, args.view_dir, **lookups)
     inboxes = {table: getattr(args, table) for table in view.streams}
-    view.update(inboxes, args.continuous, args.max_bytes_per_batch)
+    view.update(inboxes, args.continuous, args.max_bytes_per_batch, args.remember_days)
     _deliver(view.read(), args.output)
 
 
@@ -195,6 +196,11 @@ def _add_continuous(parser: argparse.ArgumentParser) -> None:
 def _add_stream_options(parser: argparse.ArgumentParser) -> None:
     _add_continuous(parser)
     parser.add_argument("--max-bytes-per-batch", type=int, help="work a backlog off in batches")
+    parser.add_argument(
+        "--remember-days",
+        type=int,
+        help="bound memory: take files modified this long before the newest for already read",
+    )
 
 
 def build_parser() -> argparse.ArgumentParser:

@@ -28,12 +28,14 @@ def ingest_stream(
     max_bytes_per_batch: int | None = None,
     landed_from: datetime | None = None,
     histories_only: bool = False,
+    remember_days: int | None = None,
 ) -> None:
     """Append the runs of new capture files to four tables under ``output_dir``.
 
     ``parking`` and ``traffic`` are the stored histories, on which catch-up, backfill and compaction
     work too. ``messages`` says what became of each run, and ``quarantine`` keeps rejected bodies.
     ``histories_only`` leaves those two out, as when histories are rebuilt from old captures.
+    ``remember_days`` bounds the memory of a stream that runs for years; see ``read_stream``.
 
     A run is one row, so there is no state and no watermark, and a late run is simply appended.
     Traffic rows go straight to their history, and the other tables share one slim pass over the
@@ -45,7 +47,7 @@ def ingest_stream(
     go on with a new checkpoint and that instant as ``landed_from``.
     """
     spark = fallback_regions.sparkSession
-    captures = read_stream(spark, "captures", captures_dir, max_bytes_per_batch)
+    captures = read_stream(spark, "captures", captures_dir, max_bytes_per_batch, remember_days)
     if landed_from is not None:
         captures = captures.where(F.col("landed_at") >= landed_from)
 

@@ -10,19 +10,31 @@ from bayledger.sources.folders import Folder
 
 COLLECTION_INTERVAL = "30 minutes"
 
+_A_CENTURY_OF_DAYS = 36_500
+
 
 def read_stream(
-    spark: SparkSession, table: str, inbox_dir: str, max_bytes_per_batch: int | None = None
+    spark: SparkSession,
+    table: str,
+    inbox_dir: str,
+    max_bytes_per_batch: int | None = None,
+    remember_days: int | None = None,
 ) -> DataFrame:
     """The rows of ``table`` as their files appear in ``inbox_dir``.
 
     ``max_bytes_per_batch`` has a backlog worked off in several batches instead of one.
+
+    Spark holds the name of every file that it has read in memory. With ``remember_days`` it holds
+    only those modified within that many days of the newest, and takes any older file for read.
+    That loses nothing where a file's time is that of its arrival, as in an object store, however
+    old its rows are. Leave it unset if files are moved in with the times that they had before.
     """
+    if remember_days is not None and remember_days < 1:
+        raise ValueError("files must be remembered for at least a day")
     reader = spark.readStream.schema(schemas.TABLES[table])
     if max_bytes_per_batch is not None:
         reader = reader.option("maxBytesPerTrigger", max_bytes_per_batch)
-    # By default a file is skipped if it was modified a week before the newest, as late ones may be.
-    return reader.option("maxFileAge", "36500d").parquet(inbox_dir)
+    return reader.option("maxFileAge", f"{remember_days or _A_CENTURY_OF_DAYS}d").parquet(inbox_dir)
 
 
 def run_stream(writer: DataStreamWriter, checkpoint_dir: str, continuous: bool = False) -> None:

@@ -52,10 +52,11 @@ class LiveView(ABC):
         inboxes: Mapping[str, str],
         continuous: bool = False,
         max_bytes_per_batch: int | None = None,
+        remember_days: int | None = None,
     ) -> None:
         """Take in the files that are new in each streamed table's inbox folder."""
         streams = {
-            name: read_stream(self.spark, name, inboxes[name], max_bytes_per_batch)
+            name: read_stream(self.spark, name, inboxes[name], max_bytes_per_batch, remember_days)
             for name in self.streams
         }
         writer = self.prepare(**streams).writeStream.foreachBatch(
