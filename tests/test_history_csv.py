@@ -1,12 +1,14 @@
 """Writing and reading CSV histories. All lines are made up, and many are damaged on purpose."""
 
 import csv
+import gzip
 import io
 import random
 
 import pytest
 
 from bayledger.sources import history_csv
+from bayledger.sources.tables import read_table
 from tests.builders import at, on, rows_of, table
 
 TIME = at("2023-10-01 02:30:00")
@@ -63,6 +65,24 @@ def test_every_file_has_one_header_also_without_rows(spark, tmp_path, monkeypatc
     assert history_csv.read_history(spark, str(tmp_path), "traffic").count() == 20
 
 
+def test_gzip_files_hold_the_same_text_and_read_back_alike(spark, tmp_path):
+    rows = [(i, TIME, None, 0, 0.5, 'a,"b"\r\nÜ\n') for i in range(500)]
+    history = table(spark, "traffic_history", rows).coalesce(1)
+    folder = str(tmp_path / "small")
+    history_csv.append_history(history, str(tmp_path / "plain"), "traffic")
+    history_csv.append_history(history, folder, "traffic", gzip=True)
+
+    (plain,), (small,) = tmp_path.glob("plain/*.csv"), tmp_path.glob("small/*.csv.gz")
+    assert gzip.decompress(small.read_bytes()) == plain.read_bytes()
+    assert small.stat().st_size < plain.stat().st_size / 5
+    assert rows_of(read_table(spark, "traffic_history", folder)) == rows
+
+    history_csv.append_history(history.limit(0), folder, "traffic", gzip=True)
+    (empty,) = tmp_path.glob("small/*.csv")
+    assert empty.read_bytes().decode() == f"centre_id,{HEADER}\r\n"
+    assert rows_of(history_csv.read_history(spark, folder, "traffic")) == rows
+
+
 def test_good_lines_are_typed_and_bad_lines_are_kept_apart(spark, tmp_path):
     stamp = "2023-10-01 02:30:00"
     good = {
