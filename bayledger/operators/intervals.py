@@ -66,6 +66,8 @@ def _starts_within(
     entries = hosts.withColumn("bin", F.explode(F.sequence(bin_of(first), bin_of(last))))
     starts = guests.withColumn("level", F.explode(F.lit(levels).cast("array<int>")))
     starts = starts.withColumn("bin", bin_of(start))
+    # Spark would judge both sides by the small files that they are unfolded from, and broadcast.
+    starts, entries = starts.hint("merge"), entries.hint("merge")
     return (
         salted_join(starts, entries, [*keys, "level", "bin"], spread_by=[guest])
         .where(start.between(first, last))

@@ -46,6 +46,14 @@ def test_a_crowded_key_under_one_endless_interval_is_split_between_tasks(spark):
     assert sum(sizes) == 30_000 and max(sizes) < 10_000
 
 
+def test_intervals_in_small_files_are_not_broadcast(spark, tmp_path):
+    folder = str(tmp_path / "intervals")
+    spark.range(500).selectExpr("id AS key", "0L AS first", "200L AS last").write.parquet(folder)
+    joined = overlap_join(spark.read.parquet(folder), spark.read.parquet(folder), ["key"])
+    assert len(joined.collect()) == 500
+    assert "Broadcast" not in plan_of(joined)
+
+
 def test_fusing_equals_a_sweep(spark):
     rows, expected = random_intervals(random.Random(1), 3000, [0, 0, 1, 2, 30]), []
     for key, first, last in sorted(rows):
