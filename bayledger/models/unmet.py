@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from bayledger.functions import clock
 from bayledger.operators.forecasts import newest_forecasts
 from bayledger.operators.readings import FULL_FROM, hourly, without_faulty_hours
+from bayledger.operators.shuffles import tasks_for
 from bayledger.schemas import CAR_PARK
 
 # Added to a fill before its logarithm is taken, so that an empty car park has one.
@@ -54,8 +55,9 @@ def unmet_demand(parking: DataFrame, traffic: DataFrame) -> DataFrame:
     demand = F.greatest(wanted * F.col("mean_capacity"), "mean_occupied")
 
     forecast = newest_forecasts(traffic).select("centre_id", "hour_no", "occupancy")
+    hours = hourly(parking).join(forecast.hint("merge"), ["centre_id", "hour_no"], "left")
     return (
-        without_faulty_hours(hourly(parking).join(forecast, ["centre_id", "hour_no"], "left"))
+        without_faulty_hours(hours.repartition(tasks_for(parking), *CAR_PARK))
         .withColumn("seen", F.when(~is_full, F.log(F.col("mean_fill") + _FLOOR)))
         .withColumns(
             {

@@ -1,8 +1,8 @@
 """Trustworthy forecasts from the traffic history, which has repeats and contradictions in it.
 
-A *forecast* is what one retrieval said, unambiguously, about one hour of one centre. As with
-readings, copies collapse in an aggregation keyed by the second of retrieval, which leaves any
-forecast hour with at most one row for each second in which it was on offer.
+A *forecast* is what one retrieval said, unambiguously, about one hour of one centre. The history
+is shuffled once, by centre and forecast date. Copies collapse by the second of retrieval, which
+leaves any forecast hour with at most one row for each second in which it was on offer.
 
 Text in an aggregate would make Spark sort the whole history. So alert levels travel as a 64-bit
 hash, ``level_code``, and are spelled out only in results.
@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from bayledger.functions import clock
 from bayledger.operators.groups import for_skewed_join
+from bayledger.operators.shuffles import collapse_by_centre
 from bayledger.schemas import ALERT_LEVELS
 
 FORECAST_HOUR = ("centre_id", "datestamp", "hour")
@@ -43,12 +44,21 @@ def level(code: Column | None = None) -> Column:
 
 
 def forecasts(traffic: DataFrame) -> DataFrame:
-    """One row per forecast hour and retrieval; retrievals that contradict themselves give none."""
-    code = _code(F.col("alert_level"))
+    """One row per forecast hour and retrieval; retrievals that contradict themselves give none.
+
+    The result is partitioned by ``centre_id`` and ``datestamp``.
+    """
+    claims = traffic.where(names_clock_hour() & (F.col("occupancy") >= 0)).select(
+        "retrieved_at", *FORECAST_HOUR, "occupancy", _code(F.col("alert_level")).alias("level_code")
+    )
+    return collapse_by_centre(claims, ["datestamp"], _unambiguous)
+
+
+def _unambiguous(claims: DataFrame) -> DataFrame:
+    code = F.col("level_code")
     agree = (F.min("occupancy") == F.max("occupancy")) & (F.min(code) == F.max(code))
     return (
-        traffic.where(names_clock_hour() & (F.col("occupancy") >= 0))
-        .groupBy("retrieved_at", *FORECAST_HOUR)
+        claims.groupBy("retrieved_at", *FORECAST_HOUR)
         .agg(
             F.max("occupancy").alias("occupancy"),
             F.max(code).alias("level_code"),

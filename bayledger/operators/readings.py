@@ -1,7 +1,7 @@
 """Trustworthy measurements from the parking history, which has repeats and nonsense in it.
 
-A *reading* is the one usable row of a car park and second. Choosing it is an aggregation keyed by
-the second, so copies collapse before the shuffle and a much-polled centre spreads over all tasks.
+A *reading* is the one usable row of a car park and second. Choosing it takes one shuffle, by centre
+and period of time, before which the copies of a much-polled centre collapse.
 From there on the clock bounds every group: a car park has at most 86,400 readings a day.
 """
 
@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from bayledger.functions import clock
 from bayledger.functions.numbers import are_usable_counts, fill
+from bayledger.operators.shuffles import collapse_by_centre
 from bayledger.schemas import CAR_PARK, UNKNOWN_LETTER
 
 # The fill from which a car park counts as full.
@@ -40,18 +41,35 @@ def counts() -> Column:
 
 def readings(parking: DataFrame) -> DataFrame:
     """One row per car park and second, with its counts, ``fill`` and ``n_source_rows``."""
-    return (
-        parking.where(is_usable())
-        .groupBy(*CAR_PARK, "retrieved_at")
-        .agg(_greatest_counts().alias("counts"), F.count("*").alias("n_source_rows"))
-        .select(
-            *CAR_PARK,
-            "retrieved_at",
-            "counts.*",
-            F.try_add("counts.occupied", "counts.vacant").alias("capacity"),
-            fill("counts.occupied", "counts.vacant").alias("fill"),
-            "n_source_rows",
+    return readings_by(parking, run_date=clock.date_of("retrieved_at")).drop("run_date")
+
+
+def readings_by(parking: DataFrame, **periods: Column) -> DataFrame:
+    """The :func:`readings` with ``periods``, which are columns made from ``retrieved_at``.
+
+    Grouping them by the centre, all periods and any other keys needs no further shuffle.
+    """
+    keys = [*CAR_PARK, "retrieved_at", *periods]
+
+    def choose(rows: DataFrame) -> DataFrame:
+        return (
+            rows.groupBy(*keys)
+            .agg(_greatest_counts().alias("counts"), F.sum("n_source_rows").alias("n_source_rows"))
+            .select(*keys, "n_source_rows", "counts.*")
         )
+
+    usable = parking.where(is_usable()).withColumns({**periods, "n_source_rows": F.lit(1)})
+    # What the rows of a run share comes first, so that it compresses as one piece.
+    usable = usable.select(
+        "centre_id", "retrieved_at", *periods, "n_source_rows", "car_park", "occupied", "vacant"
+    )
+    return collapse_by_centre(usable, list(periods), choose).select(
+        *keys,
+        "occupied",
+        "vacant",
+        F.try_add("occupied", "vacant").alias("capacity"),
+        fill("occupied", "vacant").alias("fill"),
+        "n_source_rows",
     )
 
 
@@ -85,8 +103,8 @@ def unusable_rows(parking: DataFrame) -> DataFrame:
 def hourly(parking: DataFrame) -> DataFrame:
     """The readings of each car park and clock hour (``hour_no``), summed up."""
     return (
-        readings(parking)
-        .groupBy(*CAR_PARK, clock.hour_no("retrieved_at").alias("hour_no"))
+        readings_by(parking, hour_no=clock.hour_no("retrieved_at"))
+        .groupBy(*CAR_PARK, "hour_no")
         .agg(
             F.count("*").alias("n_readings"),
             F.avg("fill").alias("mean_fill"),
