@@ -1,7 +1,7 @@
 """Traffic forecasts set against what the car parks later reported.
 
-Both histories are reduced before they meet, and they meet on the centre and clock hour, where one
-side has a single row. No join multiplies rows.
+Both histories are reduced before they meet, and they meet on the centre and clock hour or date,
+where one side has a single row. No join multiplies rows.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -18,6 +18,7 @@ from bayledger.operators.forecasts import (
 )
 from bayledger.operators.readings import is_full, observed_occupancy, readings
 from bayledger.schemas import PRIVATE_LETTER
+from bayledger.workspace import materialise
 
 CENTRE_HOUR = ["centre_id", "hour_no"]
 
@@ -134,10 +135,10 @@ def clock_shift(
     )
     is_best = F.col("correlation").isNotNull() & (F.row_number().over(best_first) == 1)
     return (
-        newest_forecasts(traffic)
+        _with_actuals(newest_forecasts(traffic), parking, margin=abs(max_shift))
         .withColumn("shift_hours", F.explode(F.sequence(F.lit(-max_shift), F.lit(max_shift))))
-        .withColumn("hour_no", F.col("hour_no") + F.col("shift_hours"))
-        .join(observed_occupancy(parking), CENTRE_HOUR)
+        .withColumn("actual", F.try_element_at("actuals", F.col("hour_no") + F.col("shift_hours")))
+        .where(F.col("actual").isNotNull())
         .groupBy("centre_id", "shift_hours")
         .agg(
             F.count("*").alias("n_pairs"),
@@ -146,3 +147,22 @@ def clock_shift(
         .where(F.col("n_pairs") >= min_pairs)
         .withColumn("is_best", is_best)
     )
+
+
+def _with_actuals(predicted: DataFrame, parking: DataFrame, margin: int = 0) -> DataFrame:
+    """Add ``actuals``, a map from ``hour_no`` over the forecast date and ``margin`` hours around.
+
+    Forecasts are partitioned by centre and date already, so only the observations move. Dates
+    without any are left out.
+    """
+    hour_no = F.col("hour_no")
+    days = F.sequence(clock.period_no(hour_no - margin, 24), clock.period_no(hour_no + margin, 24))
+    observed = (
+        observed_occupancy(parking)
+        .withColumn("day_no", F.explode(days))
+        .groupBy("centre_id", clock.date_of_hour(F.col("day_no") * 24).alias("datestamp"))
+        .agg(F.map_from_entries(F.collect_list(F.struct(hour_no, "actual"))).alias("actuals"))
+    )
+    # Once stored, they have no number of partitions that Spark could impose on the forecasts.
+    stored = materialise(observed, "observed-dates")
+    return predicted.join(stored.hint("merge"), ["centre_id", "datestamp"])
