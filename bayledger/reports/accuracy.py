@@ -59,10 +59,13 @@ def snapshots_with_forecast(parking: DataFrame, traffic: DataFrame) -> DataFrame
 
 def forecast_errors(parking: DataFrame, traffic: DataFrame) -> DataFrame:
     """Every forecast made before its hour began, with its ``error``: forecast minus observed."""
+    in_advance = forecasts(traffic.where(clock.hour_no("retrieved_at") < target_hour_no()))
     return (
-        forecasts(traffic.where(clock.hour_no("retrieved_at") < target_hour_no()))
+        _with_actuals(in_advance, parking)
         .withColumns({"hour_no": target_hour_no(), "lead_days": lead_days()})
-        .join(observed_occupancy(parking), CENTRE_HOUR)
+        .withColumn("actual", F.try_element_at("actuals", "hour_no"))
+        .where(F.col("actual").isNotNull())
+        .drop("actuals")
         .withColumn("error", F.col("occupancy") - F.col("actual"))
     )
 
