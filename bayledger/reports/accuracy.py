@@ -16,7 +16,7 @@ from bayledger.operators.forecasts import (
     spell_levels,
     target_hour_no,
 )
-from bayledger.operators.readings import is_full, observed_occupancy, readings
+from bayledger.operators.readings import is_full, observed_occupancy, readings_by
 from bayledger.schemas import PRIVATE_LETTER
 from bayledger.workspace import materialise
 
@@ -105,9 +105,10 @@ def error_bands(parking: DataFrame, traffic: DataFrame, accuracy: int = 1000) ->
 
 def alert_outcomes(parking: DataFrame, traffic: DataFrame) -> DataFrame:
     """How often each day-ahead alert level was followed by a full public car park."""
+    public = parking.where(F.col("car_park") != PRIVATE_LETTER)
     outcomes = (
-        readings(parking.where(F.col("car_park") != PRIVATE_LETTER))
-        .groupBy("centre_id", clock.hour_no("retrieved_at").alias("hour_no"))
+        readings_by(public, hour_no=clock.hour_no("retrieved_at"))
+        .groupBy(*CENTRE_HOUR)
         .agg(F.bool_or(is_full()).alias("was_full"))
     )
     return (
