@@ -9,6 +9,7 @@ from bayledger.operators.forecasts import lead_days
 from bayledger.operators.histories import run_date
 from bayledger.operators.readings import readings
 from bayledger.operators.sequences import stretches
+from bayledger.operators.shuffles import collapse_by_centre
 from bayledger.schemas import ALERT_LEVELS, CAR_PARK, HISTORIES, PRIVATE_LETTER, UNKNOWN_LETTER
 
 _COUNTS = ("occupied", "vacant", "total_occupied", "total_vacant")
@@ -155,9 +156,14 @@ def _count_failures(history: DataFrame, feed: str, checks: dict[str, Column]) ->
     failures = [
         F.sum(F.when(failed, copies).otherwise(0)).alias(name) for name, failed in checks.items()
     ]
+    columns = HISTORIES[feed].names
+
+    def count_copies(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*columns).agg(F.sum(copies).alias("count"))
+
+    singles = history.select(F.lit(1).alias("count"), *columns)
     return (
-        history.groupBy(*HISTORIES[feed].names)
-        .count()
+        collapse_by_centre(singles, ["retrieved_at"], count_copies)
         .groupBy("centre_id")
         .agg(F.sum(copies).alias("n_rows"), F.sum(copies - 1).alias("repeated_row"), *failures)
         .unpivot(["centre_id", "n_rows"], None, "check_name", "n_bad")
