@@ -17,21 +17,28 @@ from bayledger.workspace import materialise
 
 
 def with_previous(
-    rows: DataFrame, keys: Sequence[str], seconds: str, values: Sequence[str], within: int
+    rows: DataFrame,
+    keys: Sequence[str],
+    seconds: str,
+    values: Sequence[str],
+    within: int,
+    n_tasks: int | None = None,
 ) -> DataFrame:
     """Add ``previous``: ``seconds`` and ``values`` of the row before, if it is ``within`` reach.
 
     Buckets are days. The rows at the end of a day are copied into the next, so the table is read
-    and shuffled once. ``seconds`` must be unique within a series.
+    and shuffled once, into ``n_tasks`` if given. ``seconds`` must be unique within a series.
     """
     now = F.col(seconds)
     own_day = clock.period_no(now, clock.DAY)
     reached_days = F.sequence(own_day, clock.period_no(now + within, clock.DAY))
     in_day = Window.partitionBy(*keys, "_day").orderBy(seconds)
     previous = F.col("previous")
+    by_day = rows.withColumn("_day", F.explode(reached_days))
+    if n_tasks is not None:
+        by_day = by_day.repartition(n_tasks, *keys, "_day")
     return (
-        rows.withColumn("_day", F.explode(reached_days))
-        .withColumn("previous", F.lag(F.struct(seconds, *values)).over(in_day))
+        by_day.withColumn("previous", F.lag(F.struct(seconds, *values)).over(in_day))
         .where(F.col("_day") == own_day)
         .withColumn("previous", F.when(now - previous[seconds] <= within, previous))
         .drop("_day")
