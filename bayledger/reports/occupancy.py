@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from bayledger.functions import clock
 from bayledger.functions.numbers import fill
 from bayledger.operators.histories import run_date
-from bayledger.operators.readings import hourly, is_full, readings
+from bayledger.operators.readings import hourly, is_full, readings, readings_by
 from bayledger.operators.sequences import with_previous
 from bayledger.operators.shuffles import tasks_for
 from bayledger.schemas import CAR_PARK, PRIVATE_LETTER, UNKNOWN_LETTER
@@ -216,8 +216,8 @@ def overflow_alternatives(parking: DataFrame) -> DataFrame:
     """How often each other public car park had the most room while a car park was full."""
     roomiest_first = F.struct(-F.col("vacant"), "car_park", "vacant")
     return (
-        readings(parking.where(F.col("car_park") != PRIVATE_LETTER))
-        .groupBy("centre_id", "retrieved_at")
+        readings_by(parking.where(F.col("car_park") != PRIVATE_LETTER), run_date=run_date())
+        .groupBy("centre_id", "run_date", "retrieved_at")
         .agg(
             F.collect_list(F.when(is_full(), F.col("car_park"))).alias("full_letters"),
             F.min(F.when(~is_full(), roomiest_first)).alias("roomiest"),
