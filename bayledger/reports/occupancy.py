@@ -71,13 +71,10 @@ def busiest_days(parking: DataFrame, top: int = 5) -> DataFrame:
 
 def weekly_fill_profile(parking: DataFrame) -> DataFrame:
     """The usual fill of each car park by weekday (1 is Monday) and hour, with exact quantiles."""
+    weekday = F.weekday(clock.date_of("retrieved_at")) + 1
     return (
-        readings(parking)
-        .groupBy(
-            *CAR_PARK,
-            (F.weekday(clock.date_of("retrieved_at")) + 1).alias("weekday"),
-            F.hour("retrieved_at").alias("hour"),
-        )
+        readings_by(parking, weekday=weekday, hour=F.hour("retrieved_at"))
+        .groupBy(*CAR_PARK, "weekday", "hour")
         .agg(
             F.count("*").alias("n_readings"),
             F.avg("fill").alias("mean_fill"),
