@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bayledger.llm.arrays import from_lists, mix, offsets_of, owners_of, runs_of, to_lists
-from bayledger.llm.tasks import count_groups, slices, texts_of
+from bayledger.llm.tasks import count_groups, releasing, slices, texts_of
 from bayledger.llm.words import grams, spaced_words
 
 _PARCELS = "bucket BIGINT, doc_ids ARRAY<BIGINT>, values ARRAY<BIGINT>, kinds ARRAY<TINYINT>"
@@ -56,7 +56,7 @@ def shared_shingles(docs: DataFrame, width: int, least_share: Fraction) -> DataF
         def send_on(arrived: pa.Table) -> pa.Table:
             return _pack(*_unpack(arrived), n_buckets, district)
 
-        return parcels.groupBy("bucket").applyInArrow(send_on, _PARCELS)
+        return parcels.groupBy("bucket").applyInArrow(releasing(send_on), _PARCELS)
 
     def send_back_repeats(parcels: pa.Table) -> pa.Table:
         doc_ids, values, kinds = _unpack(parcels)
@@ -68,8 +68,9 @@ def shared_shingles(docs: DataFrame, width: int, least_share: Fraction) -> DataF
         return _gather(parcels, least_share)
 
     by_shingle = reduce(relayed, narrower, texts.mapInArrow(scatter, _PARCELS))
-    repeats = by_shingle.groupBy("bucket").applyInArrow(send_back_repeats, _PARCELS)
-    return reduce(relayed, narrower, repeats).groupBy("bucket").applyInArrow(gather, _SETS)
+    repeats = by_shingle.groupBy("bucket").applyInArrow(releasing(send_back_repeats), _PARCELS)
+    by_document = reduce(relayed, narrower, repeats)
+    return by_document.groupBy("bucket").applyInArrow(releasing(gather), _SETS)
 
 
 def _district_sizes(n_buckets: int) -> list[int]:

@@ -2,6 +2,9 @@
 
 from collections import Counter
 
+import pyarrow as pa
+
+from bayledger.llm import tasks
 from bayledger.llm.tasks import number_copies, texts_of
 from tests.llm.samples import documents, plan_of
 
@@ -20,3 +23,17 @@ def test_texts_with_ids_of_their_own_are_not_shuffled(spark):
     numbered = number_copies(texts_of(documents(spark, ["a", "a"])))
     assert sorted(numbered.collect()) == [(0, "a", 0), (1, "a", 0)]
     assert "Exchange" not in plan_of(numbered)
+
+
+def test_working_memory_is_handed_back_once_a_group_is_done(monkeypatch):
+    group, in_use = pa.table({"n": range(100_000)}), []
+    monkeypatch.setattr(tasks, "release_memory", lambda: in_use.append(pa.total_allocated_bytes()))
+
+    def count_twice(rows: pa.Table) -> pa.Table:
+        doubled = pa.concat_tables([rows, rows]).combine_chunks()
+        in_use.append(pa.total_allocated_bytes())
+        return pa.table({"n": [len(doubled)]})
+
+    assert tasks.releasing(count_twice)(group).to_pylist() == [{"n": 200_000}]
+    at_work, at_release = in_use
+    assert at_release < at_work - group.nbytes
