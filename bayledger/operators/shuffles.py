@@ -5,12 +5,17 @@ memory, remove next to nothing, and scatter the rows of a run, which compress we
 """
 
 import math
+import threading
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 ROWS_PER_TASK = 750_000
+ROWS_PER_SPLIT = 2_000_000
+
+_SPLITS_SETTING = "spark.sql.files.minPartitionNum"
+_splits_lock = threading.Lock()
 
 # A centre is crowded if it has more than one in this many of the rows.
 _CROWDED_SHARE = 100
@@ -21,8 +26,11 @@ type Step = Callable[[DataFrame], DataFrame]
 
 
 def tasks_for(rows: DataFrame) -> int:
-    """How many tasks ``rows`` need. They are counted, as their files' size says little."""
-    return _tasks(rows, rows.count())
+    """How many tasks to shuffle ``rows`` into. They are counted, as their files' size says little.
+
+    The session's scans are split to match; see :func:`size_shuffle`.
+    """
+    return size_shuffle(rows.sparkSession, rows.count())
 
 
 def collapse_by_centre(rows: DataFrame, periods: Sequence[str], collapse: Step) -> DataFrame:
@@ -41,7 +49,7 @@ def collapse_by_centre(rows: DataFrame, periods: Sequence[str], collapse: Step)
     is_crowded = F.col("centre_id").isin([centre for centre in crowded if centre is not None])
     ordinary = rows.where(~is_crowded | F.col("centre_id").isNull())
     thinned = ordinary.unionByName(collapse(rows.where(is_crowded)))
-    n_tasks = _tasks(rows, n_rows)
+    n_tasks = size_shuffle(rows.sparkSession, n_rows)
     return collapse(packed(thinned, lambda slim: slim.repartition(n_tasks, "centre_id", *periods)))
 
 
@@ -70,5 +78,16 @@ def packed(rows: DataFrame, shuffle: Step) -> DataFrame:
     return shuffle(slim).withColumns(restored).drop("_both")
 
 
-def _tasks(rows: DataFrame, n_rows: int) -> int:
-    return max(math.ceil(n_rows / ROWS_PER_TASK), rows.sparkSession.sparkContext.defaultParallelism)
+def size_shuffle(spark: SparkSession, n_rows: int) -> int:
+    """Split scans finely enough to send ``n_rows``, and return how many tasks should receive them.
+
+    Beyond 200 receivers, a sending task holds all its rows, and what it spills is written twice.
+    A split of the usual 128 MB can have 80 million forecasts. The session's least number of splits
+    is therefore raised, never lowered, and stays so because the plan runs later.
+    """
+    n_cores = spark.sparkContext.defaultParallelism
+    n_splits = math.ceil(n_rows / ROWS_PER_SPLIT)
+    with _splits_lock:
+        if n_splits > int(spark.conf.get(_SPLITS_SETTING, None) or n_cores):
+            spark.conf.set(_SPLITS_SETTING, n_splits)
+    return max(math.ceil(n_rows / ROWS_PER_TASK), n_cores)
