@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from bayledger.reports import accuracy, outlook, summaries
 from bayledger.sources.tables import Tables
-from bayledger.sources.versioned import publish
+from bayledger.sources.versioned import COMPACT_CODEC, publish
 from bayledger.workspace import scratch_dir
 
 
@@ -46,7 +46,7 @@ def alert_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
 def forecast_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the forecast history shrunk to its revisions, and return it."""
     versions = outlook.forecast_versions(Tables(spark, data_dir).traffic_history)
-    return publish(versions, scratch_dir(spark, "forecast-versions"))
+    return publish(versions, scratch_dir(spark, "forecast-versions"), codec=COMPACT_CODEC)
 
 
 def approx_distinct_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:

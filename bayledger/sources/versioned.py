@@ -27,6 +27,9 @@ from pyspark.sql.types import StructType
 
 from bayledger.sources.folders import Folder
 
+# For tables that exist to save space. Unlike Snappy, it shrinks columns of numbers too.
+COMPACT_CODEC = "zstd"
+
 _MANIFESTS, _STAGING, _RETIRED = "_manifests", "_staging", "_retired"
 
 _OPEN_FILES_SETTING, _OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters", 48
@@ -48,7 +51,8 @@ class VersionedTable:
     The last of those columns is the finest, and the *dates* of the methods below are its values.
     """
 
-    def __init__(self, spark: SparkSession, path: str, *split_by: str):
+    def __init__(self, spark: SparkSession, path: str, *split_by: str, codec: str | None = None):
+        self._codec = codec
         self._spark = spark
         self._folder = Folder(spark, path)
         self._manifest = self._newest_manifest() or {
@@ -145,7 +149,8 @@ class VersionedTable:
             raise FileExistsError(f"{self._folder.path} holds other data, which would be doubled")
         if self.split_by:
             _write_dates_side_by_side(rows.sparkSession)
-        rows.write.parquet(f"{self._folder.path}/{_STAGING}/{version}", partitionBy=self.split_by)
+        staged = f"{self._folder.path}/{_STAGING}/{version}"
+        rows.write.parquet(staged, partitionBy=self.split_by, compression=self._codec)
 
         name = _manifest_name(number)
         if any(other >= name for other in self._manifest_names()):
@@ -221,8 +226,11 @@ def _with_number(spans: list[list[int]], number: int) -> list[list[int]]:
     return merged
 
 
-def publish(rows: DataFrame, path: str, *split_by: str) -> DataFrame:
-    """Make ``rows`` the whole table at ``path`` and return the table as written."""
-    table = VersionedTable(rows.sparkSession, path, *split_by)
+def publish(rows: DataFrame, path: str, *split_by: str, codec: str | None = None) -> DataFrame:
+    """Make ``rows`` the whole table at ``path`` and return the table as written.
+
+    ``codec`` is the Parquet compression to use instead of the session's.
+    """
+    table = VersionedTable(rows.sparkSession, path, *split_by, codec=codec)
     table.replace(rows)
     return table.read()
