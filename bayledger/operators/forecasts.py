@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bayledger.functions import clock
-from bayledger.operators.shuffles import collapse_by_centre
+from bayledger.operators.shuffles import Label, collapse_by_centre
 from bayledger.schemas import ALERT_LEVELS
 from bayledger.workspace import materialise
 
@@ -51,7 +51,8 @@ def forecasts(traffic: DataFrame) -> DataFrame:
     claims = traffic.where(names_clock_hour() & (F.col("occupancy") >= 0)).select(
         "retrieved_at", *FORECAST_HOUR, "occupancy", _code(F.col("alert_level")).alias("level_code")
     )
-    return collapse_by_centre(claims, ["datestamp"], _unambiguous)
+    codes = Label("level_code", [_code(F.lit(name)) for name in ALERT_LEVELS])
+    return collapse_by_centre(claims, ["datestamp"], _unambiguous, codes)
 
 
 def _unambiguous(claims: DataFrame) -> DataFrame:

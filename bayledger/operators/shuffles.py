@@ -7,8 +7,9 @@ memory, remove next to nothing, and scatter the rows of a run, which compress we
 import math
 import threading
 from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 ROWS_PER_TASK = 750_000
@@ -20,11 +21,18 @@ _splits_lock = threading.Lock()
 # A centre is crowded if it has more than one in this many of the rows.
 _CROWDED_SHARE = 100
 
-_HOUR_BITS = 5
+_HOUR_BITS, _LABEL_BITS = 5, 3
 
 type Step = Callable[[DataFrame], DataFrame]
 
 
+class Label(NamedTuple):
+    """A column that nearly always holds one of up to seven ``usual`` constants."""
+
+    name: str
+    usual: Sequence[Column]
+
+
 def tasks_for(rows: DataFrame) -> int:
     """How many tasks to shuffle ``rows`` into. They are counted, as their files' size says little.
 
@@ -33,7 +41,9 @@ def tasks_for(rows: DataFrame) -> int:
     return size_shuffle(rows.sparkSession, rows.count())
 
 
-def collapse_by_centre(rows: DataFrame, periods: Sequence[str], collapse: Step) -> DataFrame:
+def collapse_by_centre(
+    rows: DataFrame, periods: Sequence[str], collapse: Step, label: Label | None = None
+) -> DataFrame:
     """``collapse(rows)``, partitioned by ``centre_id`` and the columns ``periods``.
 
     Groups and windows whose keys include those columns need no further shuffle. ``collapse`` is
@@ -50,32 +60,41 @@ def collapse_by_centre(rows: DataFrame, periods: Sequence[str], collapse: Step)
     ordinary = rows.where(~is_crowded | F.col("centre_id").isNull())
     thinned = ordinary.unionByName(collapse(rows.where(is_crowded)))
     n_tasks = size_shuffle(rows.sparkSession, n_rows)
-    return collapse(packed(thinned, lambda slim: slim.repartition(n_tasks, "centre_id", *periods)))
+    gathered = packed(thinned, lambda slim: slim.repartition(n_tasks, "centre_id", *periods), label)
+    return collapse(gathered)
 
 
-def packed(rows: DataFrame, shuffle: Step) -> DataFrame:
-    """``shuffle(rows)``, during which a forecast's ``hour`` and ``occupancy`` share one number.
+def packed(rows: DataFrame, shuffle: Step, label: Label | None = None) -> DataFrame:
+    """``shuffle(rows)``, during which ``hour``, ``occupancy`` and a ``label`` share one number.
 
-    A double doesn't compress, but its millionths do. Values that would not come back exactly
-    travel as they are, and so do tables without those columns.
+    A double doesn't compress, but its millionths do, and neighbouring forecasts then differ in
+    four bytes. Values that would not come back exactly travel as they are, and so do tables
+    without those columns.
     """
     if not {"hour", "occupancy"} <= set(rows.columns):
         return shuffle(rows)
-    hour, occupancy, both = F.col("hour"), F.col("occupancy"), F.col("_both")
+    hour, occupancy, sent = F.col("hour"), F.col("occupancy"), F.col("_packed")
+    low_bits = _HOUR_BITS + _LABEL_BITS
     millionths = F.rint(occupancy * 1e6)
     fits = hour.between(0, 23) & millionths.between(1, 2**40) & (millionths / 1e6 == occupancy)
-    slim = rows.withColumns(
-        {
-            "hour": F.when(fits, None).otherwise(hour),
-            "occupancy": F.when(fits, None).otherwise(occupancy),
-            "_both": F.when(fits, F.shiftleft(millionths.cast("bigint"), _HOUR_BITS) + hour),
-        }
-    )
-    restored = {
-        "hour": F.coalesce(hour, (both % 2**_HOUR_BITS).cast("int")),
-        "occupancy": F.coalesce(occupancy, F.shiftright(both, _HOUR_BITS) / 1e6),
+    number = F.when(fits, F.shiftleft(millionths.cast("bigint"), low_bits) + hour)
+    unpacked = {
+        "hour": (sent % 2**_HOUR_BITS).cast("int"),
+        "occupancy": F.shiftright(sent, low_bits) / 1e6,
     }
-    return shuffle(slim).withColumns(restored).drop("_both")
+    if label:
+        usual = list(zip(range(1, 2**_LABEL_BITS), label.usual, strict=False))
+        place = F.coalesce(*(F.when(F.col(label.name) == value, n) for n, value in usual))
+        number += F.shiftleft(place, _HOUR_BITS)
+        sent_place = F.shiftright(sent, _HOUR_BITS) % 2**_LABEL_BITS
+        unpacked[label.name] = F.coalesce(*(F.when(sent_place == n, value) for n, value in usual))
+    slim = (
+        rows.withColumn("_packed", number)
+        .withColumn("_plain", F.when(sent.isNull(), F.struct(*unpacked)))
+        .drop(*unpacked)
+    )
+    restored = {name: F.coalesce(value, f"_plain.{name}") for name, value in unpacked.items()}
+    return shuffle(slim).withColumns(restored).select(*rows.columns)
 
 
 def size_shuffle(spark: SparkSession, n_rows: int) -> int:
