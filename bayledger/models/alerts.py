@@ -69,7 +69,7 @@ def calibrate(parking: DataFrame, traffic: DataFrame) -> DataFrame:
 
     return (
         day_ahead_forecasts(traffic)
-        .join(observed_occupancy(parking), ["centre_id", "hour_no"])
+        .join(observed_occupancy(parking), ["centre_id", "datestamp", "hour_no"])
         .withColumn("is_training", is_training_date(F.col("datestamp"), parking))
         .withColumns(
             {

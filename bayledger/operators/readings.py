@@ -148,11 +148,16 @@ def profiles(parking: DataFrame) -> DataFrame:
 
 
 def observed_occupancy(parking: DataFrame) -> DataFrame:
-    """Each centre's ``actual`` share of spaces in use per clock hour, by the feed's totals."""
+    """Each centre's ``actual`` share of spaces in use per clock hour, by the feed's totals.
+
+    The result is partitioned by ``centre_id`` and the hour's ``datestamp``.
+    """
+    datestamp = clock.date_of("retrieved_at").alias("datestamp")
+    totals = parking.where(are_usable_counts("total_occupied", "total_vacant")).select(
+        "centre_id", datestamp, "retrieved_at", "total_occupied", "total_vacant"
+    )
     return (
-        parking.where(are_usable_counts("total_occupied", "total_vacant"))
-        .select("centre_id", "retrieved_at", "total_occupied", "total_vacant")
-        .distinct()
-        .groupBy("centre_id", clock.hour_no("retrieved_at").alias("hour_no"))
+        collapse_by_centre(totals, ["datestamp"], lambda rows: rows.distinct())
+        .groupBy("centre_id", "datestamp", clock.hour_no("retrieved_at").alias("hour_no"))
         .agg(F.avg(fill("total_occupied", "total_vacant")).alias("actual"))
     )

@@ -160,12 +160,13 @@ def _with_actuals(predicted: DataFrame, parking: DataFrame, margin: int = 0) ->
     without any are left out.
     """
     hour_no = F.col("hour_no")
-    days = F.sequence(clock.period_no(hour_no - margin, 24), clock.period_no(hour_no + margin, 24))
-    observed = (
-        observed_occupancy(parking)
-        .withColumn("day_no", F.explode(days))
-        .groupBy("centre_id", clock.date_of_hour(F.col("day_no") * 24).alias("datestamp"))
-        .agg(F.map_from_entries(F.collect_list(F.struct(hour_no, "actual"))).alias("actuals"))
+    hours = observed_occupancy(parking).where(hour_no.isNotNull())
+    if margin:
+        first, last = (clock.period_no(hour_no + reach, 24) for reach in (-margin, margin))
+        hours = hours.withColumn("day_no", F.explode(F.sequence(first, last)))
+        hours = hours.withColumn("datestamp", clock.date_of_hour(F.col("day_no") * 24))
+    observed = hours.groupBy("centre_id", "datestamp").agg(
+        F.map_from_entries(F.collect_list(F.struct(hour_no, "actual"))).alias("actuals")
     )
     # Once stored, they have no number of partitions that Spark could impose on the forecasts.
     stored = materialise(observed, "observed-dates")
