@@ -4,8 +4,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bayledger.models.holdout import is_training_date
+from bayledger.operators.actuals import with_actual
 from bayledger.operators.forecasts import day_ahead_forecasts
-from bayledger.operators.readings import observed_occupancy
 from bayledger.schemas import ALERT_LEVELS
 
 # Occupancy has six decimals, so a band of this width holds at most 50,000 different values.
@@ -68,8 +68,7 @@ def calibrate(parking: DataFrame, traffic: DataFrame) -> DataFrame:
         return F.avg(F.when(~is_training, F.abs(prediction - actual)))
 
     return (
-        day_ahead_forecasts(traffic)
-        .join(observed_occupancy(parking), ["centre_id", "datestamp", "hour_no"])
+        with_actual(day_ahead_forecasts(traffic), parking)
         .withColumn("is_training", is_training_date(F.col("datestamp"), parking))
         .withColumns(
             {

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bayledger.functions import clock
+from bayledger.operators.actuals import with_actual, with_actuals
 from bayledger.operators.forecasts import (
     day_ahead_forecasts,
     forecasts,
@@ -16,9 +17,8 @@ from bayledger.operators.forecasts import (
     spell_levels,
     target_hour_no,
 )
-from bayledger.operators.readings import is_full, observed_occupancy, readings_by
+from bayledger.operators.readings import is_full, readings_by
 from bayledger.schemas import PRIVATE_LETTER
-from bayledger.workspace import materialise
 
 CENTRE_HOUR = ["centre_id", "hour_no"]
 
@@ -61,11 +61,8 @@ def forecast_errors(parking: DataFrame, traffic: DataFrame) -> DataFrame:
     """Every forecast made before its hour began, with its ``error``: forecast minus observed."""
     in_advance = forecasts(traffic.where(clock.hour_no("retrieved_at") < target_hour_no()))
     return (
-        _with_actuals(in_advance, parking)
-        .withColumns({"hour_no": target_hour_no(), "lead_days": lead_days()})
-        .withColumn("actual", F.try_element_at("actuals", "hour_no"))
-        .where(F.col("actual").isNotNull())
-        .drop("actuals")
+        in_advance.withColumns({"hour_no": target_hour_no(), "lead_days": lead_days()})
+        .transform(with_actual, parking)
         .withColumn("error", F.col("occupancy") - F.col("actual"))
     )
 
@@ -139,7 +136,7 @@ def clock_shift(
     )
     is_best = F.col("correlation").isNotNull() & (F.row_number().over(best_first) == 1)
     return (
-        _with_actuals(newest_forecasts(traffic), parking, margin=abs(max_shift))
+        with_actuals(newest_forecasts(traffic), parking, margin=abs(max_shift))
         .withColumn("shift_hours", F.explode(F.sequence(F.lit(-max_shift), F.lit(max_shift))))
         .withColumn("actual", F.try_element_at("actuals", F.col("hour_no") + F.col("shift_hours")))
         .where(F.col("actual").isNotNull())
@@ -151,23 +148,3 @@ def clock_shift(
         .where(F.col("n_pairs") >= min_pairs)
         .withColumn("is_best", is_best)
     )
-
-
-def _with_actuals(predicted: DataFrame, parking: DataFrame, margin: int = 0) -> DataFrame:
-    """Add ``actuals``, a map from ``hour_no`` over the forecast date and ``margin`` hours around.
-
-    Forecasts are partitioned by centre and date already, so only the observations move. Dates
-    without any are left out.
-    """
-    hour_no = F.col("hour_no")
-    hours = observed_occupancy(parking).where(hour_no.isNotNull())
-    if margin:
-        first, last = (clock.period_no(hour_no + reach, 24) for reach in (-margin, margin))
-        hours = hours.withColumn("day_no", F.explode(F.sequence(first, last)))
-        hours = hours.withColumn("datestamp", clock.date_of_hour(F.col("day_no") * 24))
-    observed = hours.groupBy("centre_id", "datestamp").agg(
-        F.map_from_entries(F.collect_list(F.struct(hour_no, "actual"))).alias("actuals")
-    )
-    # Once stored, they have no number of partitions that Spark could impose on the forecasts.
-    stored = materialise(observed, "observed-dates")
-    return predicted.join(stored.hint("merge"), ["centre_id", "datestamp"])
