@@ -34,6 +34,9 @@ _MANIFESTS, _STAGING, _RETIRED = "_manifests", "_staging", "_retired"
 
 _OPEN_FILES_SETTING, _OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters", 48
 
+# A writing task that meets more dates than this holds and sorts the rest of its rows.
+DATES_SIDE_BY_SIDE = _OPEN_FILES - 1
+
 # The folders and manifests that this application wrote and has not yet replaced.
 _own_paths: set[str] = set()
 

@@ -10,14 +10,18 @@ from bayledger.functions import clock
 from bayledger.operators import audit, parking, runs, traffic
 from bayledger.operators.histories import run_date
 from bayledger.schemas import HISTORIES
+from bayledger.session import shuffle_partitions
 from bayledger.sources.histories import as_stored, open_history
-from bayledger.sources.versioned import Change, VersionedTable
+from bayledger.sources.versioned import DATES_SIDE_BY_SIDE, Change, VersionedTable
 from bayledger.streaming.arrivals import Arrivals
 from bayledger.streaming.runner import read_stream, run_stream, stream_id
 from bayledger.workspace import Scratch, run_together
 
 INGESTED_TABLES = (*HISTORIES, "messages", "quarantine")
 
+# To this many partitions a task sends its rows as they come. For more it holds them all first.
+_STREAMED_PARTITIONS = 200
+
 
 def ingest_stream(
     captures_dir: str,
@@ -137,7 +141,11 @@ def _append_batch(
 
 
 def _traffic_rows(batch: DataFrame) -> DataFrame:
-    """Punctual runs, the bulk of all rows, go from scan to file. Only late ones are gathered."""
+    """Punctual runs, the bulk of all rows, go from scan to file. Late ones are gathered.
+
+    So are the smaller dates of a backlog that has more than a task can write side by side, which
+    would else hold all the forecasts of its split in memory.
+    """
 
     def stored(captures: DataFrame) -> DataFrame:
         return as_stored(traffic.forecasts(captures), "traffic")
@@ -146,7 +154,10 @@ def _traffic_rows(batch: DataFrame) -> DataFrame:
     landed_at = F.col("landed_at") if "landed_at" in batch.columns else F.current_timestamp()
     is_late = F.datediff(clock.date_of(clock.local_time(landed_at)), _captured_on()) > 1
     is_late = is_late.eqNullSafe(True)
-    return _by_date(stored(batch.where(is_late))).union(stored(batch.where(~is_late)))
+    dates = batch.where(~is_late).groupBy(_captured_on().alias("day")).count()
+    largest = [row["day"] for row in dates.orderBy(F.desc("count"), "day").take(DATES_SIDE_BY_SIDE)]
+    direct = (~is_late & _captured_on().isin(largest)).eqNullSafe(True)
+    return _by_date(stored(batch.where(~direct))).union(stored(batch.where(direct)))
 
 
 def _by_date(rows: DataFrame) -> DataFrame:
@@ -154,7 +165,8 @@ def _by_date(rows: DataFrame) -> DataFrame:
 
     Late runs bring dozens of dates, and otherwise every task would write a tiny file for each.
     """
-    return rows.hint("rebalance", "run_date")
+    n_partitions = min(shuffle_partitions(rows.sparkSession), _STREAMED_PARTITIONS)
+    return rows.hint("rebalance", n_partitions, "run_date")
 
 
 def _captured_on() -> Column:
