@@ -81,10 +81,12 @@ def _greatest_counts() -> Column:
     occupied, vacant = F.col("occupied"), F.col("vacant")
     fits = F.greatest(occupied, vacant) < 2**31
     packed = F.max(F.when(fits, F.shiftleft(occupied, 31) + vacant))
-    wide = F.when(~fits, occupied.cast("decimal(19)") * F.lit(Decimal(2**63)) + vacant)
+    base = F.lit(Decimal(2**63))
+    wide = F.max(F.when(~fits, occupied.cast("decimal(19)") * base + vacant))
+    high, low = F.call_function("div", wide, base), (wide % base).cast("bigint")
     return F.greatest(
         F.struct(F.shiftright(packed, 31).alias("occupied"), (packed % 2**31).alias("vacant")),
-        F.struct(*(F.max_by(count, wide).alias(count) for count in ("occupied", "vacant"))),
+        F.struct(high.alias("occupied"), low.alias("vacant")),
     )
 
 

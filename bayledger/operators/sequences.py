@@ -7,7 +7,7 @@ bucket is brought together to carry the result across the cuts, so results stay
 Key columns must not be null, and ``bucket`` must not decrease as ``position`` grows.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -22,12 +22,15 @@ def with_previous(
     seconds: str,
     values: Sequence[str],
     within: int,
-    n_tasks: int | None = None,
+    gather: Callable[[DataFrame, str], DataFrame] | None = None,
 ) -> DataFrame:
     """Add ``previous``: ``seconds`` and ``values`` of the row before, if it is ``within`` reach.
 
     Buckets are days. The rows at the end of a day are copied into the next, so the table is read
-    and shuffled once, into ``n_tasks`` if given. ``seconds`` must be unique within a series.
+    and shuffled once. ``seconds`` must be unique within a series.
+
+    ``gather`` takes the rows and the name of their day's column, and does that shuffle itself. It
+    may merge rows as they meet, and ``seconds`` need be unique only after that.
     """
     now = F.col(seconds)
     own_day = clock.period_no(now, clock.DAY)
@@ -35,8 +38,8 @@ def with_previous(
     in_day = Window.partitionBy(*keys, "_day").orderBy(seconds)
     previous = F.col("previous")
     by_day = rows.withColumn("_day", F.explode(reached_days))
-    if n_tasks is not None:
-        by_day = by_day.repartition(n_tasks, *keys, "_day")
+    if gather is not None:
+        by_day = gather(by_day, "_day")
     return (
         by_day.withColumn("previous", F.lag(F.struct(seconds, *values)).over(in_day))
         .where(F.col("_day") == own_day)

@@ -4,8 +4,6 @@ Every report aggregates first. Windows then run over summaries whose size the ca
 seven letters fix, or over one car park's readings of a single day.
 """
 
-import math
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -14,7 +12,6 @@ from bayledger.functions.numbers import fill
 from bayledger.operators.histories import run_date
 from bayledger.operators.readings import hourly, is_full, readings, readings_by
 from bayledger.operators.sequences import with_previous
-from bayledger.operators.shuffles import tasks_for
 from bayledger.schemas import CAR_PARK, PRIVATE_LETTER, UNKNOWN_LETTER
 
 
@@ -230,7 +227,11 @@ def overflow_alternatives(parking: DataFrame) -> DataFrame:
 
 
 def _steps(parking: DataFrame, within: int) -> DataFrame:
-    timed = readings(parking).withColumn("second", clock.to_seconds("retrieved_at"))
-    # The readings within reach of the next day are shuffled for that day too.
-    n_tasks = math.ceil(tasks_for(parking) * (1 + within / clock.DAY))
-    return with_previous(timed, CAR_PARK, "second", ["occupied", "vacant"], within, n_tasks)
+    """Readings with their ``previous``, which is found in the task that chooses them."""
+    second = clock.to_seconds("retrieved_at")
+
+    def gather(rows: DataFrame, day: str) -> DataFrame:
+        return readings_by(rows, **{day: F.col(day)}).withColumn("second", second)
+
+    timed = parking.withColumn("second", second)
+    return with_previous(timed, CAR_PARK, "second", ["occupied", "vacant"], within, gather)
