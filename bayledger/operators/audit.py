@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from bayledger.functions.numbers import six_decimals
 from bayledger.functions.payloads import FETCH_FAILED
 from bayledger.operators.parking import flatten_entries, look_up_letters
+from bayledger.operators.shuffles import tasks_for
 from bayledger.schemas import FEEDS, PARKING_HISTORY, PUBLIC_LETTERS, RUN, UNKNOWN_LETTER
 
 
@@ -133,6 +134,9 @@ def run_messages(runs: DataFrame, fallback_regions: DataFrame) -> DataFrame:
     Each feed was ``appended``, with ``n_rows``, or ``failed``, with the reason as ``detail``. An
     accepted parking response may add warnings: ``fallback`` with why the page was of no use,
     ``unknown_id`` with each such entry's ``pos`` and id, and ``set_mismatch`` with its letters.
+
+    Collecting letters makes a task sort all its entries, so those are counted and dealt out first.
+    ``runs`` is read three times and should be a stored table.
     """
 
     def message(feed: str, kind: str, **given: Column) -> Column:
@@ -154,11 +158,14 @@ def run_messages(runs: DataFrame, fallback_regions: DataFrame) -> DataFrame:
     )
 
     letter = F.when(F.col("pos").isNotNull(), F.col("car_park"))
+    unknown_id = F.when(letter == UNKNOWN_LETTER, F.col("region_id"))
     unknown = message("parking", "unknown_id", pos=F.col("pos"), detail=F.col("region_id"))
     mismatch = message("parking", "set_mismatch", detail=F.array_join("letters", ","))
     entries = flatten_entries(runs.where(accepted), keep_empty_runs=True)
     about_letters = (
         look_up_letters(entries, fallback_regions)
+        .select(*RUN, "retrieved_at", "pos", "car_park", unknown_id.alias("region_id"))
+        .repartition(tasks_for(entries), *RUN)
         .groupBy(*RUN, "retrieved_at")
         .agg(
             F.collect_list(F.when(letter == UNKNOWN_LETTER, unknown)).alias("unknown"),
